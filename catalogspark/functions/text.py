@@ -9,14 +9,14 @@ from catalogspark.functions.basic import ColumnOrName, column
 
 # The characters with the Unicode White_Space property. Spark's own trim knows only the space.
 WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0 "
-    "           "
-    "    　"
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 WHITE_SPACE_RUN = r"\p{IsWhite_Space}+"
 
 # In names, the soft hyphen and typographic dashes become "-", and these characters are deleted.
-DASHES = "[­‑-—]"
+DASHES = "[\u00ad\u2011-\u2014]"
 FOREIGN_TO_NAMES = r"[^\p{L}\p{N}_ ,.()/-]"
 
 

@@ -92,8 +92,10 @@ def first_per_group(rows: DataFrame, groups: Sequence[str], order: ColumnOrName)
     return rows.groupBy(*groups).agg(first).select(*groups, "_first.*")
 
 
-def medians(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact median of a positive column in each non-null group, as `name`.
+def medians(
+    rows: DataFrame, groups: Sequence[str], value: str, name: str, fewest: int = 1
+) -> DataFrame:
+    """The exact median of a positive column, in each non-null group of at least `fewest` rows.
 
     Only the one or two blocks that hold the middle are sorted, as distinct values with counts.
     """
@@ -101,7 +103,7 @@ def medians(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> Da
     keys = [*groups, "_block"]
     counted = blocks.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
     middle_blocks = _with_block_sizes(counted, groups, F.col("_copies")).where(
-        "_whole BETWEEN 2 * _before AND 2 * (_before + _inside)"
+        f"_whole >= {fewest} AND _whole BETWEEN 2 * _before AND 2 * (_before + _inside)"
     )
     reached = F.col("_before") + F.sum("_copies").over(Window.partitionBy(keys).orderBy(value))
     return (

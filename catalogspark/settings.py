@@ -37,7 +37,7 @@ class Settings:
         lookup_cap: The most rows that one run enriches; 0 or None means all.
         next_batch_size: The rows picked for the next capped run; 0 or None means all.
         save_every: Enrichment saves its progress after about this many rows.
-        fresh: Enrichment ignores the progress saved in `out_dir`.
+        fresh: Enrichment and upserts start from the input tables, not from what `out_dir` holds.
         stream_batches: The number of batches in which a table is replayed as a stream.
     """
 

@@ -53,8 +53,11 @@ class Table:
         start = max((at for at, name in enumerate(versions) if f"-{WHOLE}-" in name), default=0)
         return [f"{self.path}/{name}" for name in versions[start:]]
 
-    def read(self) -> DataFrame:
+    def read(self, or_empty: StructType | str | None = None) -> DataFrame:
+        """The current rows. A table never written is an error, unless `or_empty` gives a schema."""
         folders = self.current_folders()
+        if not folders and or_empty:
+            return self.spark.createDataFrame([], or_empty)
         if not folders:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         schema = StructType.fromJson(json.loads(self.files.read_text(f"{folders[-1]}/{SCHEMA}")))
@@ -70,11 +73,21 @@ class Table:
             self._write(rows, folder, partition_by)
         return formats.read(self.spark, folder, self.file_format, rows.schema)
 
-    def add(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. A `batch` whose number the table has already reached is left out."""
-        if batch is None or batch > self._last_number():
-            with self.new_version(ADDED, batch) as folder:
-                self._write(rows, folder)
+    def clear(self, schema: str) -> None:
+        """Make the table exist, with these columns and no rows."""
+        with self.new_version() as folder:
+            self.files.write_text(f"{folder}/{SCHEMA}", StructType.fromDDL(schema).json())
+
+    def has_batch(self, batch: int) -> bool:
+        return batch <= self._last_number()
+
+    def add(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Add rows and return them. A `batch` that the table already has is not added again."""
+        if batch is not None and self.has_batch(batch):
+            return rows
+        with self.new_version(ADDED, batch) as folder:
+            self._write(rows, folder)
+        return formats.read(rows.sparkSession, folder, self.file_format, rows.schema)
 
     def compact(self, beyond: int = 1) -> None:
         """Fold the table into one whole version if it is made up of more than `beyond`."""
