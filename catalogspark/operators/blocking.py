@@ -9,6 +9,7 @@ different tasks. No bucket is dropped or truncated.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from catalogspark.operators.columns import stack
 from catalogspark.operators.ordering import spread
 from catalogspark.session import materialize_measured
 
+log = logging.getLogger(__name__)
+
 # Items on each side of a tile. A bucket that outgrows one tile is crowded.
 TILE = 1024
 
@@ -97,7 +100,9 @@ def _cheapest_levels(entries: DataFrame, split: Split | None, tile: int) -> list
         totals.append(spent + level.crowded_work)
         next_split = level.crowded_entries * ENTRIES_PER_SPLIT * COMPARISONS_PER_ENTRY
         if split is None or len(levels) > MOST_SPLITS or spent + next_split >= min(totals):
-            return levels[: totals.index(min(totals)) + 1]
+            splits = totals.index(min(totals))
+            log.info("The join costs about %d comparisons after %d splits", min(totals), splits)
+            return levels[: splits + 1]
         entries = split(level.where_crowded("semi"), len(levels))
 
 

@@ -35,19 +35,16 @@ IS_SETTLED = "coalesce(outcome IN ('found', 'not_found'), false)"
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response with the first `cid` and `properties` in it, or its `malformed_payload`."""
-    # Read as a member of an outer object, a payload with text after its end is malformed too.
-    wrapped = F.expr("""if(http_status = 200, concat('{"body": ', payload, '}'), NULL)""")
-    parsed = F.from_json(wrapped, f"body {PAYLOAD_SCHEMA}, corrupt string", STRICT_JSON)
-    return (
-        responses.withColumn("parsed", parsed)
-        .selectExpr(
-            "* EXCEPT (payload, parsed)",
-            "if(parsed.corrupt IS NULL, NULL, payload) AS malformed_payload",
-            "if(parsed.corrupt IS NULL, parsed.body, NULL) AS body",
-            "string(get(body.IdentifierList.CID, 0)) AS cid",
-            "get(body.PropertyTable.Properties, 0) AS properties",
-        )
-        .drop("body")
+    # Spark's reader ignores whatever follows a complete object, and may keep the start of a broken
+    # one. So the payload goes inside an outer object, whose last member shows that all was read.
+    wrapped = F.expr("""if(http_status = 200, '{"body": ' || payload || ', "ended": true}', NULL)""")
+    schema = f"body {PAYLOAD_SCHEMA}, ended boolean, corrupt string"
+    body = "if(parsed.ended AND parsed.corrupt IS NULL, parsed.body, NULL)"
+    return responses.withColumn("parsed", F.from_json(wrapped, schema, STRICT_JSON)).selectExpr(
+        "* EXCEPT (payload, parsed)",
+        f"if(parsed IS NOT NULL AND {body} IS NULL, payload, NULL) AS malformed_payload",
+        f"string(get({body}.IdentifierList.CID, 0)) AS cid",
+        f"get({body}.PropertyTable.Properties, 0) AS properties",
     )
 
 

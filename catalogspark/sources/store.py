@@ -26,14 +26,14 @@ from catalogspark.sources.files import FileSystem
 log = logging.getLogger(__name__)
 
 COMPLETE = "_COMPLETE"
-SCHEMA = "_schema.json"
+LAYOUT = "_layout.json"
 
 # A version holds either rows to add or the whole table. With equal numbers, the whole sorts last.
 ADDED, WHOLE = "added", "whole"
 
 
 class Table:
-    """A stored table. With a `key`, added rows replace earlier rows with the same key."""
+    """A stored table. If it is written with a `key`, added rows replace those with the same key."""
 
     def __init__(
         self, spark: SparkSession, path: str, file_format: str = "parquet", key: Sequence[str] = ()
@@ -60,12 +60,13 @@ class Table:
             return self.spark.createDataFrame([], or_empty)
         if not folders:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        schema = StructType.fromJson(json.loads(self.files.read_text(f"{folders[-1]}/{SCHEMA}")))
-        rows = formats.read(self.spark, folders, self.file_format, schema)
-        if len(folders) == 1 or not self.key:
+        layout = json.loads(self.files.read_text(f"{folders[-1]}/{LAYOUT}"))
+        schema = StructType.fromJson(layout["schema"])
+        rows = formats.read(self.spark, folders, layout["format"], schema)
+        if len(folders) == 1 or not layout["key"]:
             return rows
         newest = F.max_by(F.struct(*schema.names), F.col("_metadata.file_path"))
-        return rows.groupBy(self.key).agg(newest.alias("newest")).select("newest.*")
+        return rows.groupBy(layout["key"]).agg(newest.alias("newest")).select("newest.*")
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the content of the table, and return them as read back."""
@@ -76,7 +77,7 @@ class Table:
     def clear(self, schema: str) -> None:
         """Make the table exist, with these columns and no rows."""
         with self.new_version() as folder:
-            self.files.write_text(f"{folder}/{SCHEMA}", StructType.fromDDL(schema).json())
+            self._describe(StructType.fromDDL(schema), folder)
 
     def has_batch(self, batch: int) -> bool:
         return batch <= self._last_number()
@@ -105,7 +106,12 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         formats.write(rows, folder, self.file_format, partition_by)
-        self.files.write_text(f"{folder}/{SCHEMA}", rows.schema.json())
+        self._describe(rows.schema, folder)
+
+    def _describe(self, schema: StructType, folder: str) -> None:
+        """Save what a reader needs, so that the table's path is enough to read it."""
+        layout = {"format": self.file_format, "key": self.key, "schema": schema.jsonValue()}
+        self.files.write_text(f"{folder}/{LAYOUT}", json.dumps(layout))
 
     def _versions(self) -> list[str]:
         return self.files.folders_holding(self.path, COMPLETE)

@@ -18,7 +18,7 @@ from catalogspark.session import materialize, together
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
 from catalogspark.sources.suppliers import parse_csv_files, read_supplier_folder, rows_per_file
-from catalogspark.streaming.runner import arriving_rows, catch_up, maintain
+from catalogspark.streaming.runner import arriving_rows, catch_up, file_watcher, maintain
 
 ENRICHED_SCHEMA = """
     listing_id bigint, canonical_cas string, outcome string, cid string, smiles string,
@@ -35,8 +35,7 @@ def stream_drop_folder(
     store = Store(spark, settings.out_dir)
     offers, skipped = store.table("arrived_offers"), store.table("quarantine/skipped_arrivals")
     if settings.supplier_path:
-        reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
-        arriving = read_supplier_folder(reader.option("maxFileAge", "36500d"), settings.supplier_path)
+        arriving = read_supplier_folder(file_watcher(spark, FILES_PER_BATCH), settings.supplier_path)
     else:
         arriving = arriving_rows(store, data_dir, "catalogue_files", settings.stream_batches)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from catalogspark.sources.files import FileSystem
 from catalogspark.sources.store import Store
@@ -15,6 +16,11 @@ from catalogspark.sources.tables import COSTLY_TASK_BYTES, SCHEMAS, read_table,
 BATCHES_BEFORE_COMPACTION = 32
 
 
+def file_watcher(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those dated over a week back."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def arriving_rows(store: Store, data_dir: str, name: str, batches: int) -> DataFrame:
     """The table as a stream that takes about `batches` batches to catch up.
 
@@ -31,7 +37,7 @@ def arriving_rows(store: Store, data_dir: str, name: str, batches: int) -> DataF
             landing.replace(read_table(spark, data_dir, name).repartition(batches * max(per_batch, 1)))
         (folder,) = landing.current_folders()
     files = FileSystem(spark, folder).count_files(folder, "[^_.]*")
-    reader = spark.readStream.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1))
+    reader = file_watcher(spark, max(math.ceil(files / batches), 1))
     return reader.schema(SCHEMAS[name]).parquet(folder)
 
 

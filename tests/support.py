@@ -68,7 +68,9 @@ def _sorted(rows):
         return value.timestamp() if isinstance(value, datetime) else value
 
     def place(value):
-        return (value is None, round(value, 6) if isinstance(value, float) else value)
+        if value is None or value != value:
+            return (1, str(value))
+        return (0, round(value, 6) if isinstance(value, float) else value)
 
     flat = [tuple(map(plain, row.values() if isinstance(row, dict) else row)) for row in rows]
     return sorted(flat, key=lambda row: [place(value) for value in row])
