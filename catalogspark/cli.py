@@ -11,7 +11,7 @@ from pathlib import Path
 import yaml
 
 from catalogspark.jobs import JOBS
-from catalogspark.session import build_session
+from catalogspark.session import build_session, temporary_steps
 from catalogspark.settings import Settings
 from catalogspark.sources.store import Store
 
@@ -60,6 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = JOBS[arguments.job]
     options = {"settings": settings} if "settings" in inspect.signature(job).parameters else {}
     table = Store(spark, settings.out_dir).table(f"results/{arguments.job}", arguments.format)
-    result = table.replace(job(spark, arguments.data_dir, **options))
+    with temporary_steps(spark):
+        result = table.replace(job(spark, arguments.data_dir, **options))
     print(*table.current_folders())
     return int(arguments.job in GATES and not result.where(GATES[arguments.job]).isEmpty())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -30,17 +30,15 @@ def mapped(key: ColumnOrName, table: Mapping[Any, Any], otherwise: Any = None) -
     return F.coalesce(F.try_element_at(entries, column(key)), F.lit(otherwise))
 
 
-def rounded_ratio(part: ColumnOrName, whole: ColumnOrName, decimals: int) -> Column:
-    """The quotient of two counts, rounded half up; 0 when `whole` is 0."""
-    return F.coalesce(F.round(F.try_divide(part, whole), decimals), F.lit(0.0))
+def places_in(array: str, wanted: Sequence[str]) -> Column:
+    """The first place of each wanted value in an array column, from 1; 0 where it is absent."""
+    return F.array([F.array_position(array, value) for value in wanted]).cast("array<int>")
 
 
-def percent(part: ColumnOrName, whole: ColumnOrName, decimals: int | None = None) -> Column:
-    """`part` as a percentage of `whole`, rounded half up if asked; 0 when `whole` is 0."""
-    hundredfold = column(part) * 100.0
-    if decimals is None:
-        return F.coalesce(F.try_divide(hundredfold, whole), F.lit(0.0))
-    return rounded_ratio(hundredfold, whole, decimals)
+def percent(part: ColumnOrName, whole: ColumnOrName, decimals: int) -> Column:
+    """`part` as a percentage of `whole`, rounded half up; 0 when `whole` is 0."""
+    share = F.try_divide(column(part) * 100.0, whole)
+    return F.coalesce(F.round(share, decimals), F.lit(0.0))
 
 
 def nan_to_null(number: ColumnOrName) -> Column:

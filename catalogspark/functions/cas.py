@@ -5,18 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from catalogspark.functions.basic import ColumnOrName
+from catalogspark.functions.basic import ColumnOrName, column
 from catalogspark.functions.text import or_empty
 
 FEWEST_DIGITS = 5
 MOST_DIGITS = 10
+HYPHENATED = r"\A[0-9]{2,}+-[0-9]{2}-[0-9]\z"
+
+
+def cas_key(raw: ColumnOrName) -> Column:
+    """The digits of a field, hyphenated as in '56-81-5'; null if there are too few."""
+    text = column(raw)
+    digits = F.regexp_replace(text, "[^0-9]+", "")
+    repaired = F.regexp_replace(digits, "^(.+)(..)(.)$", "$1-$2-$3")
+    return F.when(text.rlike(HYPHENATED), text).when(has_cas(text), repaired)
 
 
 def canonical_cas(raw: ColumnOrName) -> Column:
-    """The digits of a field, hyphenated as in '56-81-5'; empty text if there are too few."""
-    digits = F.regexp_replace(or_empty(raw), "[^0-9]+", "")
-    enough = F.regexp_extract(digits, f"[0-9]{{{FEWEST_DIGITS},}}", 0)
-    return F.regexp_replace(enough, "^(.+)(..)(.)$", "$1-$2-$3")
+    """`cas_key` as the catalogue shows it, with empty text for no number."""
+    return or_empty(cas_key(raw))
 
 
 def has_cas(raw: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from catalogspark.functions.basic import ColumnOrName
+from catalogspark.functions.basic import ColumnOrName, column
 
 # Possessive repetition keeps the matcher from recursing, so fields may be of any length.
 QUOTED = '"(?:[^"]++|"")*+"'
@@ -38,7 +38,9 @@ def records_after_first_line(text: ColumnOrName, separator: ColumnOrName) -> Col
 def raw_fields(record: ColumnOrName, separator: ColumnOrName) -> Column:
     """The fields of one record, still in their quotes."""
     closed = F.concat(record, separator)
-    return F.regexp_extract_all(closed, _pattern(FIELD_AND_SEPARATOR, separator), 1)
+    around_quotes = F.regexp_extract_all(closed, _pattern(FIELD_AND_SEPARATOR, separator), 1)
+    at_every_separator = F.split(record, _pattern(r"\SEP", separator))
+    return F.when(column(record).contains('"'), around_quotes).otherwise(at_every_separator)
 
 
 def unquoted(field: Column) -> Column:
@@ -48,6 +50,12 @@ def unquoted(field: Column) -> Column:
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), quote)).otherwise(field)
 
 
+def value_at(raw: ColumnOrName, place: Column) -> Column:
+    """The value of the raw field at a place, from 1; null if that is empty or missing."""
+    field = F.get(raw, place - 1)
+    return F.when(~field.isin("", '""'), unquoted(field))
+
+
 def fields(record: ColumnOrName, separator: ColumnOrName) -> Column:
     """The values of one record's fields."""
     return F.transform(raw_fields(record, separator), unquoted)

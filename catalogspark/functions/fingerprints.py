@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from catalogspark.functions.basic import ColumnOrName
+from catalogspark.functions.text import folded, shingles
 from catalogspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,6 +27,11 @@ def fold_to_bits(features: ColumnOrName) -> Column:
     return bit_set(F.transform(features, lambda feature: F.pmod(F.hash(feature), size)))
 
 
+def name_bits(name: ColumnOrName) -> Column:
+    """The fingerprint of a name's trigrams, whatever its case and spacing."""
+    return fold_to_bits(shingles(folded(name)))
+
+
 def _mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble integers with the SplitMix64 generator."""
     mixed = values.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
@@ -53,7 +59,8 @@ def partition_keys(bits: ColumnOrName, is_own_class: Column, threshold: float, s
         while largest[-2] < sizes.max(initial=0):
             largest.append(max(largest[-1] + 1, int(largest[-1] / threshold)))
         classes = np.searchsorted(largest, sizes) + ~own.to_numpy(zero_copy_only=False)
-        parts = (2 * (1 - threshold) / (1 + threshold) * np.array(largest)[classes]).astype(int) + 1
+        most_differing = 2 * (1 - threshold) / (1 + threshold) * np.array(largest)[classes]
+        parts = most_differing.astype(int) + 1
 
         starts = _offsets(parts)
         part_numbers = np.arange(starts[-1]) - np.repeat(starts[:-1], parts)

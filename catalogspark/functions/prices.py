@@ -2,45 +2,47 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from catalogspark.functions.basic import ColumnOrName, column, finite, first_that_applies, mapped
 from catalogspark.settings import Rates
 
-# Number notations, in the order in which they are tried.
-FRENCH_GROUPED = r"\d{1,3}(?:\.\d{3})+,\d{1,2}"
-ENGLISH_GROUPED = r"\d{1,3}(?:,\d{3})+\.\d{1,2}"
-DECIMAL = r"\d+[.,]\d+"
-WHOLE = r"\d+"
+# Number notations, in the order in which they are tried: French and English with thousands
+# separators, then with a decimal mark only, then whole. Currency symbols are deleted beforehand.
+NOTATIONS = (
+    r"\d{1,3}(?:\.\d{3})+,\d{1,2}",
+    r"\d{1,3}(?:,\d{3})+\.\d{1,2}",
+    r"\d+[.,]\d+",
+    r"\d+",
+)
+CURRENCY_SYMBOLS = "$€£¥"
 
 # What gives away the currency and the unit of a lower-cased price; the first hit wins.
-CURRENCY_MARKS = {"USD": r"\$|usd", "GBP": "£|gbp", "CHF": "chf"}
-UNIT_MARKS = {"l": "/l|per l", "g": "/g|per g", "ml": "/ml|per ml"}
+CURRENCY_MARKS = {"$": "USD", "usd": "USD", "£": "GBP", "gbp": "GBP", "chf": "CHF"}
+UNIT_MARKS = {"/l": "l", "per l": "l", "/g": "g", "per g": "g", "/ml": "ml", "per ml": "ml"}
 
 CONVERTIBLE_UNITS = ("kg", "g", "l", "ml")
 
+# Binary arithmetic can leave an exact half, such as 13.85 * 1.013, below it by this share.
+ROUNDING_ERROR = 2e-15
+
 
 def amount(price: ColumnOrName) -> Column:
     """The number in a price such as '1.234,56 €/kg' or '$1,234.56/kg'; null if there is none."""
-    bare = F.regexp_replace(price, "[$€£¥]", "")
-
-    def found(pattern: str) -> Column:
-        return F.regexp_substr(bare, F.lit(pattern))
-
-    comma, dot = F.lit(","), F.lit(".")
-    ungrouped = F.coalesce(
-        F.replace(found(FRENCH_GROUPED), dot),
-        F.replace(found(ENGLISH_GROUPED), comma),
-        found(DECIMAL),
-        found(WHOLE),
-    )
-    return F.replace(ungrouped, comma, dot).cast("double")
+    bare = reduce(F.replace, map(F.lit, CURRENCY_SYMBOLS), column(price))
+    before_number = "|".join(f".*?(?={notation})" for notation in NOTATIONS)
+    number = F.regexp_extract(bare, rf"(?s)\A(?:{before_number})({'|'.join(NOTATIONS)})", 1)
+    ungrouped = F.regexp_replace(number, r"[.,](?=\d+[.,])", "")
+    return F.replace(ungrouped, F.lit(","), F.lit(".")).try_cast("double")
 
 
 def _first_mark(price: ColumnOrName, marks: dict[str, str], otherwise: str) -> Column:
     text = F.lower(price)
-    return first_that_applies(((text.rlike(mark), name) for name, mark in marks.items()), otherwise)
+    cases = ((text.contains(mark), meaning) for mark, meaning in marks.items())
+    return first_that_applies(cases, otherwise)
 
 
 def detected_currency(price: ColumnOrName) -> Column:
@@ -71,5 +73,4 @@ def eur_per_kg(
     kilograms = F.when(unit.isin("kg", "g"), 1.0).when(
         unit.isin("l", "ml") & (column(density) > 0), finite(density)
     )
-    # Binary arithmetic can leave an exact half, such as 13.85 * 1.013, a hair below it.
-    return F.round(F.round(per_kg_or_litre / kilograms, 9), 4)
+    return F.rint(per_kg_or_litre / kilograms * (10_000 * (1 + ROUNDING_ERROR))) / 10_000

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +17,14 @@ WHITE_SPACE = (
 )
 WHITE_SPACE_RUN = r"\p{IsWhite_Space}+"
 
-# In names, the soft hyphen and typographic dashes become "-", and these characters are deleted.
-DASHES = "[\u00ad\u2011-\u2014]"
-FOREIGN_TO_NAMES = r"[^\p{L}\p{N}_ ,.()/-]"
+# In names, the soft hyphen and typographic dashes become "-". Besides spaces, only these stay.
+DASHES = "­‑-—"
+KEPT_IN_NAMES = r"\p{L}\p{N}_,.()/\-"
+
+# Most names are ASCII words with single spaces between them, and only their case has to change.
+# Java tests a class that lists its characters faster than one made of ranges.
+TIDY_WORD = f"[{ascii_letters}{digits}_,.()/-]+"
+TIDY_NAME = rf"\A(?>{TIDY_WORD})(?: {TIDY_WORD})*+\z"
 
 
 def trim(text: ColumnOrName, also: str = "") -> Column:
@@ -61,17 +68,41 @@ def folded(text: ColumnOrName) -> Column:
     return F.regexp_replace(F.lower(trim(text)), WHITE_SPACE_RUN, " ")
 
 
+def _tidied(name: Column) -> Column:
+    hyphenated = F.regexp_replace(folded(name), f"[{DASHES}]", "-")
+    return F.regexp_replace(hyphenated, f"[^ {KEPT_IN_NAMES}]", "")
+
+
+def _capitalised(tidy: Column) -> Column:
+    # initcap capitalises only after a space, so every other word start borrows one, marked by a
+    # character that no tidy name holds. Unlike a loop over words, this is compiled code.
+    spaced = F.regexp_replace(tidy, r"[^\p{L} ](?=\p{L})", "$0~ ")
+    return F.replace(F.initcap(spaced), F.lit("~ "))
+
+
 def clean_name(name: ColumnOrName) -> Column:
     """A name in the catalogue's spelling: ' PEG–7 (oil)/c12h' gives 'Peg-7 (Oil)/C12H'.
 
     Null gives empty text. Symbols are deleted last, so they may leave doubled or outer spaces.
     """
-    hyphenated = F.regexp_replace(folded(or_empty(name)), DASHES, "-")
-    plain = F.regexp_replace(hyphenated, FOREIGN_TO_NAMES, "")
-    # initcap capitalises only after a space, so every other word start borrows one, marked by a
-    # character that no cleaned name holds. Unlike a loop over words, this is compiled code.
-    spaced = F.regexp_replace(plain, r"[^\p{L} ](?=\p{L})", "$0~ ")
-    return F.replace(F.initcap(spaced), F.lit("~ "))
+    text = or_empty(name)
+    return _capitalised(F.when(text.rlike(TIDY_NAME), text).otherwise(_tidied(text)))
+
+
+def lower_name(name: ColumnOrName) -> Column:
+    """`clean_name` in lower case, which is how names are compared, at a fraction of its cost."""
+    text = or_empty(name)
+    return F.lower(F.when(text.rlike(TIDY_NAME), text).otherwise(_capitalised(_tidied(text))))
+
+
+def has_name(name: ColumnOrName) -> Column:
+    """Whether `clean_name` would leave anything besides spaces. Never null."""
+    return or_empty(name).rlike(f"[{KEPT_IN_NAMES}{DASHES}]")
+
+
+def name_key(name: ColumnOrName) -> Column:
+    """`lower_name` as something to join on: null where nothing but spaces would be left."""
+    return F.when(has_name(name), lower_name(name))
 
 
 def listed_entries(text: ColumnOrName) -> Column:

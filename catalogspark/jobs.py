@@ -40,6 +40,7 @@ JOBS = {
         suppliers.supplier_sheet_parse,
         suppliers.supplier_page_parse,
         suppliers.supplier_folder_ingest,
+        suppliers.supplier_file_report,
         harmonization.name_normalize,
         harmonization.cas_normalize,
         harmonization.cas_split_validate,
@@ -96,10 +97,13 @@ JOBS = {
         chemistry.smiles_validate,
         chemistry.structure_properties,
         chemistry.circular_fingerprints,
+        chemistry.structure_table,
         similarity.fingerprint_index,
         similarity.text_fingerprints,
         similarity.similar_ingredients,
         similarity.structure_search,
+        similarity.computed_structure_search,
+        similarity.similar_name_search,
         similarity.similar_structure_pairs,
         similarity.similar_structure_pairs_approx,
         similarity.structure_families,

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.operators.columns import stack
-from catalogspark.operators.ordering import spread
+from catalogspark.operators.partitioning import sample_for_sizing, spread
 from catalogspark.session import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,11 @@ log = logging.getLogger(__name__)
 # Items on each side of a tile. A bucket that outgrows one tile is crowded.
 TILE = 1024
 
+# Buckets are sized on a sample with this many items to a tile, and only if there are more items
+# than fill a few tiles.
+SIGHTINGS_PER_TILE = 64
+FEW_TILES = 8
+
 # Shuffling an entry costs about this many comparisons; a split makes about this many of each.
 COMPARISONS_PER_ENTRY = 40
 ENTRIES_PER_SPLIT = 16
@@ -51,44 +56,52 @@ class _Level:
 
 
 def matching_pairs(
-    entries: DataFrame, accept: Column, split: Split | None = None, tile: int = TILE
+    entries: DataFrame, item_count: int, accept: Column, split: Split, tile: int = TILE
 ) -> DataFrame:
     """The distinct pairs of items, as `a` and `b`, that share a bucket and satisfy `accept`.
 
     Args:
         entries: One row per item and bucket, with `bucket` (a long), `item` (a small struct) and
             the flags `as_a` and `as_b`, which say on what sides of a pair it may stand there.
+        item_count: The number of distinct items on the larger side.
         accept: A cheap test on `a` and `b`. It runs inside the join, so that the pairs it turns
             down are never emitted.
         split: Given some entries and the number of the split, returns their entries in finer
             buckets, such that wanted pairs still share one.
         tile: The number of items on each side of a tile.
     """
+    if item_count > FEW_TILES * tile:
+        entries = _relieve_crowding(entries, split, tile)
+    # Spark's size estimates ignore how entries multiply, so it must not choose to broadcast them.
+    side_a, side_b = _side(entries, "a", "b", tile), _side(entries, "b", "a", tile).hint("merge")
+    return side_a.join(side_b, "bucket").where(accept).select("a", "b").distinct()
+
+
+def _relieve_crowding(entries: DataFrame, split: Split, tile: int) -> DataFrame:
+    """The entries after splitting. Buckets that are still crowded get `size_a` and `size_b`."""
     *coarser, finest = _cheapest_levels(entries, split, tile)
     parts = [level.where_crowded("anti") for level in coarser]
     parts.append(finest.where_crowded("left") if finest.crowded_entries else finest.entries)
-    placed = stack(parts)
-
-    def side(own: str, other: str) -> DataFrame:
-        members = placed.where(f"as_{own}").withColumnRenamed("item", own)
-        if finest.crowded_entries:
-            own_tile = F.pmod(F.xxhash64(own), _tiles(own, tile))
-            other_tiles = F.explode(F.sequence(F.lit(0), _tiles(other, tile) - 1))
-            members = members.select(
-                "bucket", own, own_tile.alias(f"tile_{own}"), other_tiles.alias(f"tile_{other}")
-            ).withColumn("bucket", F.xxhash64("bucket", "tile_a", "tile_b"))
-        return spread(members.select("bucket", own), "bucket")
+    return stack(parts)
 
-    # Spark's size estimates ignore how entries multiply, so it must not choose to broadcast them.
-    met = side("a", "b").join(side("b", "a").hint("merge"), "bucket")
-    return met.where(accept).select("a", "b").distinct()
+
+def _side(entries: DataFrame, own: str, other: str, tile: int) -> DataFrame:
+    """One side of the join, in which each tile of a crowded bucket is a bucket of its own."""
+    members = entries.where(f"as_{own}").withColumnRenamed("item", own)
+    if "size_a" in entries.columns:
+        own_tile = F.pmod(F.xxhash64(own), _tiles(own, tile))
+        other_tiles = F.explode(F.sequence(F.lit(0), _tiles(other, tile) - 1))
+        members = members.select(
+            "bucket", own, own_tile.alias(f"tile_{own}"), other_tiles.alias(f"tile_{other}")
+        ).withColumn("bucket", F.xxhash64("bucket", "tile_a", "tile_b"))
+    return spread(members.select("bucket", own), "bucket")
 
 
 def _tiles(side: str, tile: int) -> Column:
     return F.greatest(F.ceil(F.col(f"size_{side}") / tile), F.lit(1))
 
 
-def _cheapest_levels(entries: DataFrame, split: Split | None, tile: int) -> list[_Level]:
+def _cheapest_levels(entries: DataFrame, split: Split, tile: int) -> list[_Level]:
     """Split crowded buckets while that may still pay, and stop where the work was least."""
     levels: list[_Level] = []
     totals: list[float] = []
@@ -99,7 +112,7 @@ def _cheapest_levels(entries: DataFrame, split: Split | None, tile: int) -> list
         spent += level.other_work
         totals.append(spent + level.crowded_work)
         next_split = level.crowded_entries * ENTRIES_PER_SPLIT * COMPARISONS_PER_ENTRY
-        if split is None or len(levels) > MOST_SPLITS or spent + next_split >= min(totals):
+        if len(levels) > MOST_SPLITS or spent + next_split >= min(totals):
             splits = totals.index(min(totals))
             log.info("The join costs about %d comparisons after %d splits", min(totals), splits)
             return levels[: splits + 1]
@@ -107,8 +120,11 @@ def _cheapest_levels(entries: DataFrame, split: Split | None, tile: int) -> list
 
 
 def _measure(entries: DataFrame, tile: int) -> _Level:
-    sizes = entries.groupBy("bucket").agg(
-        F.expr("double(count_if(as_a)) AS size_a"), F.expr("double(count_if(as_b)) AS size_b")
+    one_in = max(tile // SIGHTINGS_PER_TILE, 1)
+    sizes = (
+        sample_for_sizing(entries, "item", one_in)
+        .groupBy("bucket")
+        .agg(*(F.expr(f"{one_in}D * count_if(as_{side}) AS size_{side}") for side in "ab"))
     )
     # Buckets that are not crowded are summed up in one row, whose bucket is null.
     summed = sizes.groupBy(

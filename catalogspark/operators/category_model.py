@@ -61,7 +61,9 @@ def train(examples: DataFrame) -> DataFrame:
             "aggregate(others, 0L, (n, cell) -> n + cell.count) AS rows",
         )
     )
-    at_large = held_out.where("word = ''").selectExpr("fold", "transform(seen, n -> n / rows) prior")
+    at_large = held_out.where("word = ''").selectExpr(
+        "fold", "transform(seen, n -> n / rows) AS prior"
+    )
     return (
         held_out.join(F.broadcast(at_large), "fold")
         .selectExpr("*", "zip_with(seen, prior, (n, p) -> (n + p) / (rows + 1)) AS shares")
@@ -88,7 +90,7 @@ def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
         .select(
             *row,
             F.try_element_at(F.lit(list(CATEGORIES)), winner).alias("predicted_category"),
-            F.expr("array_max(votes) / aggregate(votes, 0L, (total, n) -> total + n) AS confidence"),
+            F.expr("array_max(votes) / aggregate(votes, 0L, (sum, n) -> sum + n) AS confidence"),
         )
     )
 

@@ -35,8 +35,13 @@ def consolidate(inventory: DataFrame | None, offers: DataFrame | None) -> DataFr
 
 
 def unify(consolidated: DataFrame, threshold: float) -> DataFrame:
-    """Harmonise and de-duplicate consolidated rows. Inventory rows count as the earlier ones."""
+    """Harmonise and de-duplicate consolidated rows. In `row_order`, the inventory comes first."""
     columns = consolidated.drop("origin_id", "row_no").columns
     order = F.expr(f"struct(source <> '{INVENTORY_SOURCE}' AS is_offer, origin_id, row_no)")
     rated = rate_records(consolidated, F.coalesce("inci_name", "ingredient_name"), order, columns)
-    return deduplicate(rated, columns, threshold).drop("merged_rows")
+    return deduplicate(rated, [*columns, "row_order"], threshold).drop("merged_rows")
+
+
+def in_catalogue_order(unified: DataFrame) -> DataFrame:
+    """Sort unified rows by registry number. Those without one follow, in the order they came."""
+    return unified.orderBy(F.col("canonical_cas") == "", "canonical_cas", "row_order")

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from catalogspark.functions.basic import ColumnOrName, column
 from catalogspark.functions.cas import has_cas
-from catalogspark.functions.text import clean_name
+from catalogspark.functions.text import clean_name, lower_name
 from catalogspark.operators.columns import without_nans
 from catalogspark.operators.graphs import EDGES_PER_TASK, first_claims
 from catalogspark.operators.harmonization import trust_order, with_number
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.name_matching import similar_names
 from catalogspark.operators.ordering import first_per_group
-from catalogspark.session import materialize
+from catalogspark.session import materialize, materialize_measured, together
 
 
 def rate_records(
@@ -43,7 +43,8 @@ def merge_by_number(rated: DataFrame, columns: Sequence[str]) -> DataFrame:
     size per number, so a huge group shrinks before the shuffle, and a stream can keep it as state.
     """
     most_complete = F.expr("struct(-completeness, row_order)")
-    earliest = (f"min_by(`{name}`, nvl2(`{name}`, row_order, NULL)) AS `{name}`" for name in columns)
+    quoted = [f"`{name}`" for name in columns]
+    earliest = (f"min_by({name}, nvl2({name}, row_order, NULL)) AS {name}" for name in quoted)
     merged = (
         with_number(rated)
         .groupBy("canonical_cas")
@@ -58,7 +59,7 @@ def merge_by_number(rated: DataFrame, columns: Sequence[str]) -> DataFrame:
         "canonical_cas",
         "canonical_name",
         "merged_rows",
-        *(f"coalesce(base.`{name}`, `{name}`) AS `{name}`" for name in columns),
+        *(f"coalesce(base.{name}, {name}) AS {name}" for name in quoted),
     )
 
 
@@ -74,21 +75,22 @@ def thin_by_name(
     Of records with equal name and completeness, only the first can survive or drop another that
     the first doesn't. So all copies of a name shrink to one contender per level of completeness.
     """
-    kept = list(dict.fromkeys([*columns, "row_order", "completeness"]))
-    named = (
-        rated.where(~has_cas("cas"))
-        .select(*kept, clean_name("raw_name").alias("canonical_name"))
-        .withColumn("name", F.lower("canonical_name"))
-    )
+    kept = dict.fromkeys([*columns, "raw_name", "row_order", "completeness"])
+    named = rated.where(~has_cas("cas")).select(*kept, lower_name("raw_name").alias("name"))
     contenders = materialize(first_per_group(named, ["name", "completeness"], "row_order"))
-    meetings = materialize(_meetings(contenders, threshold))
+    dropped = _dropped(_meetings(contenders, threshold), edges_per_task)
+    survivors = contenders.join(dropped, "row_order", "anti")
+    return survivors.select(clean_name("raw_name").alias("canonical_name"), *columns)
+
 
-    dropped_before_visit = first_claims(meetings.where("src_wins"), edges_per_task).toDF("dst", "by")
-    dropped_in_visit = lookup(meetings.where("NOT src_wins"), dropped_before_visit, "dst", "src")
-    dropped_in_visit = dropped_in_visit.where("by IS NULL OR by > src")
-    dropped = dropped_before_visit.select("dst").union(dropped_in_visit.select("src"))
-    survivors = contenders.join(dropped.toDF("row_order").distinct(), "row_order", "anti")
-    return survivors.select("canonical_name", *columns)
+def _dropped(meetings: DataFrame, edges_per_task: int) -> DataFrame:
+    """The `row_order` of each contender that loses a meeting which does take place."""
+    meetings, counts = materialize_measured(meetings, won=F.count_if("src_wins"))
+    claims = first_claims(meetings.where("src_wins"), edges_per_task, counts["won"])
+    before_visit = claims.withColumnRenamed("node", "dst")
+    lost = lookup(meetings.where("NOT src_wins"), before_visit, "dst", "src")
+    in_visit = lost.where("claimed_by IS NULL OR claimed_by > src")
+    return before_visit.select("dst").union(in_visit.select("src")).toDF("row_order").distinct()
 
 
 def _meetings(contenders: DataFrame, threshold: float) -> DataFrame:
@@ -110,6 +112,9 @@ def _meetings(contenders: DataFrame, threshold: float) -> DataFrame:
 
 def deduplicate(rated: DataFrame, columns: Sequence[str], threshold: float) -> DataFrame:
     """The merged record of each registry number, and the survivors among those without one."""
-    survivors = thin_by_name(rated, columns, threshold)
-    survivors = survivors.selectExpr("*", "'' AS canonical_cas", "1L AS merged_rows")
-    return merge_by_number(rated, columns).unionByName(survivors)
+    merged, survivors = together(
+        rated.sparkSession,
+        lambda: materialize(merge_by_number(rated, columns)),
+        lambda: thin_by_name(rated, columns, threshold),
+    )
+    return merged.unionByName(survivors.selectExpr("*", "'' AS canonical_cas", "1L AS merged_rows"))

@@ -37,7 +37,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response with the first `cid` and `properties` in it, or its `malformed_payload`."""
     # Spark's reader ignores whatever follows a complete object, and may keep the start of a broken
     # one. So the payload goes inside an outer object, whose last member shows that all was read.
-    wrapped = F.expr("""if(http_status = 200, '{"body": ' || payload || ', "ended": true}', NULL)""")
+    payload = F.expr("if(http_status = 200, payload, NULL)")
+    wrapped = F.concat(F.lit('{"body": '), payload, F.lit(', "ended": true}'))
     schema = f"body {PAYLOAD_SCHEMA}, ended boolean, corrupt string"
     body = "if(parsed.ended AND parsed.corrupt IS NULL, parsed.body, NULL)"
     return responses.withColumn("parsed", F.from_json(wrapped, schema, STRICT_JSON)).selectExpr(
@@ -67,7 +68,10 @@ def resolve_compounds(parsed: DataFrame) -> DataFrame:
         "cas",
         f"{outcome} AS outcome",
         "cid",
-        *(f"if(found.SMILES <> '', found.{key}, NULL) AS {name}" for key, name in PROPERTIES.items()),
+        *(
+            f"if(found.SMILES <> '', found.{member}, NULL) AS {name}"
+            for member, name in PROPERTIES.items()
+        ),
     )
 
 
@@ -85,7 +89,8 @@ def enrich_inventory(
     """Add the compound columns, whether the row was `tried`, and whether it is now `checked`."""
     tried = F.isnotnull("cas") & within_cap(inventory.dropna(subset="cas"), "line_id", cap)
     asking = inventory.withColumn("asked", F.when(tried, F.col("cas")))
-    return lookup(asking, compounds.withColumnRenamed("cas", "asked"), "asked", "line_id").selectExpr(
+    answers = compounds.withColumnRenamed("cas", "asked")
+    return lookup(asking, answers, "asked", "line_id").selectExpr(
         *inventory.columns,
         *COMPOUND_COLUMNS,
         f"{IS_SETTLED} AS checked",

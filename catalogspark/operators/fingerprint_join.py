@@ -17,7 +17,7 @@ from catalogspark.functions.fingerprints import bit_set, minhash_keys, partition
 from catalogspark.operators.blocking import TILE, Split, matching_pairs
 from catalogspark.operators.columns import with_costly_columns
 from catalogspark.operators.joins import lookup
-from catalogspark.operators.ordering import spread
+from catalogspark.operators.partitioning import spread
 from catalogspark.session import materialize_counted
 
 # The filters use a threshold lower by this much, so that rounding cannot cost a pair.
@@ -90,7 +90,8 @@ class FingerprintGroups:
         )
         miss_per_band = max(1 - threshold**band_size, MISS_CHANCE)
         bands = math.ceil(math.log(MISS_CHANCE, miss_per_band))
-        entries = self._start().withColumn("bucket", F.explode(minhash_keys("bits", bands, band_size)))
+        keys = minhash_keys("bits", bands, band_size)
+        entries = self._start().withColumn("bucket", F.explode(keys))
 
         def split(crowded: DataFrame, depth: int) -> DataFrame:
             classed = _in_two_classes(crowded) if depth == 1 else crowded
@@ -115,7 +116,7 @@ class FingerprintGroups:
         accept = f"{differing} <= {(1 - least) / (1 + least)}D * (a.size + b.size) AND a < b"
         fingerprints = self.rows.select("group_id", "bits")
         candidates = (
-            matching_pairs(entries, F.expr(accept), split, tile)
+            matching_pairs(entries, self.count, F.expr(accept), split, tile)
             .selectExpr("a.id AS group_a", "b.id AS group_b")
             .join(fingerprints.toDF("group_a", "bits_a"), "group_a")
             .join(fingerprints.toDF("group_b", "bits_b"), "group_b")
@@ -135,5 +136,6 @@ def _in_two_classes(entries: DataFrame) -> DataFrame:
 
 
 def _split_by_parts(entries: DataFrame, depth: int, least: float) -> DataFrame:
-    keyed = entries.withColumn("key", F.explode(partition_keys("bits", F.col("as_b"), least, depth)))
+    keys = partition_keys("bits", F.col("as_b"), least, depth)
+    keyed = entries.withColumn("key", F.explode(keys))
     return keyed.withColumn("bucket", F.xxhash64("bucket", "key")).drop("key")

@@ -82,16 +82,21 @@ def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
 
-def first_claims(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def first_claims(
+    edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, size: int | None = None
+) -> DataFrame:
     """The outcome of visiting nodes in order, where each unclaimed one claims its successors.
 
     `edges` has `src` and `dst`, whose values sort in visiting order, with `src` before `dst`.
-    Returns each claimed `node` with the node that claimed it first, `claimed_by`.
+    Give their number as `size` if they are stored already. Returns each claimed `node` with the
+    node that claimed it first, `claimed_by`.
 
     Nodes that nothing can claim any more act all at once (Blelloch, Fineman and Shun, SPAA 2012).
     Where a long chain makes that slow, the next pass settles the earliest edges in order instead.
     """
-    edges, size = materialize_counted(edges.select("src", "dst"))
+    edges = edges.select("src", "dst")
+    if size is None:
+        edges, size = materialize_counted(edges)
     claims = []
     slow = False
     while size > edges_per_task:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from catalogspark.functions.basic import ColumnOrName, mapped
 from catalogspark.functions.cas import canonical_cas, has_cas
-from catalogspark.functions.text import clean_name, trimmed_or_null
+from catalogspark.functions.text import clean_name, name_key, trimmed_or_null
 from catalogspark.operators.columns import with_costly_columns
 from catalogspark.operators.joins import lookup
 
@@ -23,11 +23,6 @@ def trust_order(order: ColumnOrName) -> Column:
     return F.struct(mapped("source", ranks, len(ranks)), order)
 
 
-def name_key(name: ColumnOrName) -> Column:
-    """The cleaned name as something to match on: null where nothing but spaces is left."""
-    return F.regexp_substr(clean_name(name), F.lit("^ *+.+"))
-
-
 def with_number(records: DataFrame) -> DataFrame:
     """The records that have a registry number, with it as `canonical_cas`."""
     return records.where(has_cas("cas")).withColumn("canonical_cas", canonical_cas("cas"))
@@ -77,12 +72,13 @@ def suggest_numbers(listings: DataFrame) -> DataFrame:
     evidence = with_costly_columns(with_number(listings), name=key).dropna(subset="name")
     lacking = listings.where(~has_cas("cas")).select("listing_id", key.alias("name"))
     votes = tally_votes(evidence, ["name"], "canonical_cas")
+    status = "CASE candidate_count WHEN 0 THEN 'unknown' WHEN 1 THEN 'unique' ELSE 'ambiguous' END"
     return lookup(lacking, votes, "name", "listing_id").selectExpr(
         "listing_id",
         "top_value AS suggested_cas",
         "coalesce(top_rows, 0) AS support",
         "coalesce(value_count, 0) AS candidate_count",
-        "CASE candidate_count WHEN 0 THEN 'unknown' WHEN 1 THEN 'unique' ELSE 'ambiguous' END status",
+        f"{status} AS status",
     )
 
 

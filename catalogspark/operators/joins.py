@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.functions.basic import mapped
+from catalogspark.operators.partitioning import sample_for_sizing
 from catalogspark.session import shuffle_width
 
 # Key frequencies are estimated on a sample. That decides only where rows go, never which do.
-SAMPLE_FRACTION = 0.02
+ROWS_PER_SIGHTING = 50
 FEWEST_SIGHTINGS = 10
 
 # Each key beyond these holds under 0.4% of the rows, and is left to adaptive skew handling.
 MOST_SALTED_KEYS = 256
 
+# Shares land on tasks by hash, so several small ones even out better than one large one.
+SHARES_PER_TASK = 8
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "left"
@@ -29,7 +33,7 @@ def lookup(
     them, and only those keys' table rows are copied. `how` is "left", "inner", "semi" or "anti".
     """
     keys = [on] if isinstance(on, str) else list(on)
-    shares = {} if _within_broadcast_limit(table) else hot_key_shares(rows, keys)
+    shares = {} if _within_broadcast_limit(table) else _hot_key_shares(rows, keys, spread_by)
     if not shares:
         return rows.join(table, keys, how)
     share_count = mapped(F.xxhash64(*keys), shares, 1)
@@ -38,14 +42,19 @@ def lookup(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _hot_key_shares(rows: DataFrame, keys: Sequence[str], spread_by: str) -> dict[int, int]:
     """For the hash of each key that would fill over half a task, the shares to split it into."""
-    sighted = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    sample = sample_for_sizing(rows, spread_by, ROWS_PER_SIGHTING)
+    sighted = sample.select(F.xxhash64(*keys).alias("key_hash"))
     commonest = sighted.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
     sightings = dict(commonest.take(MOST_SALTED_KEYS + 1))
     total = sightings.pop(None, 0)
-    share = max(total / shuffle_width(rows.sparkSession) / 2, FEWEST_SIGHTINGS)
-    return {key: math.ceil(count / share) for key, count in sightings.items() if count > share}
+    per_task = total / shuffle_width(rows.sparkSession)
+    return {
+        key: math.ceil(SHARES_PER_TASK * count / per_task)
+        for key, count in sightings.items()
+        if count > max(per_task / 2, FEWEST_SIGHTINGS)
+    }
 
 
 def _within_broadcast_limit(table: DataFrame) -> bool:

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogspark.functions.cas import canonical_cas, has_cas
-from catalogspark.functions.text import clean_name, null_if_empty, without_white_space
-from catalogspark.operators.columns import stack, with_costly_columns
+from catalogspark.functions.cas import cas_key, has_cas
+from catalogspark.functions.text import lower_name, name_key, null_if_empty, without_white_space
+from catalogspark.operators.columns import with_costly_columns
 from catalogspark.operators.graphs import EDGES_PER_TASK, connected_components
-from catalogspark.operators.harmonization import name_key
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.name_matching import match_names, similar_names
-from catalogspark.session import materialize
+from catalogspark.session import materialize, together
 
 
 def link_listings(listings: DataFrame, ingredients: DataFrame) -> DataFrame:
@@ -22,8 +21,8 @@ def link_listings(listings: DataFrame, ingredients: DataFrame) -> DataFrame:
     its number finds nothing.
     """
     by_number = (
-        ingredients.where(has_cas("cas_no"))
-        .groupBy(canonical_cas("cas_no").alias("_number"))
+        with_costly_columns(ingredients, _number=cas_key("cas_no"))
+        .groupBy("_number")
         .agg(F.min("ingredient_id").alias("_by_number"))
     )
     by_name = (
@@ -31,7 +30,7 @@ def link_listings(listings: DataFrame, ingredients: DataFrame) -> DataFrame:
         .groupBy("_name")
         .agg(F.min("ingredient_id").alias("_by_name"))
     )
-    numbered = listings.withColumn("_number", canonical_cas("cas"))
+    numbered = listings.withColumn("_number", cas_key("cas"))
     first_try = lookup(numbered, by_number, "_number", "listing_id")
     name = F.when(F.isnull("_by_number"), name_key("ingredient_name"))
     return lookup(first_try.withColumn("_name", name), by_name, "_name", "listing_id").selectExpr(
@@ -48,14 +47,13 @@ def linked_listings(listings: DataFrame, ingredients: DataFrame) -> DataFrame:
 
 def suggest_links(listings: DataFrame, ingredients: DataFrame, threshold: float) -> DataFrame:
     """For listings that nothing links exactly, the ingredient with the most similar name."""
-    unlinked = link_listings(listings, ingredients).where("ingredient_id IS NULL")
-    unlinked = materialize(
-        unlinked.select("listing_id", F.lower(name_key("ingredient_name")).alias("name"))
+    left_over = link_listings(listings, ingredients).where("ingredient_id IS NULL")
+    sought = left_over.select("listing_id", name_key("ingredient_name").alias("name"))
+    official = ingredients.groupBy(name_key("inci_name").alias("name")).agg(
+        F.min("ingredient_id").alias("ingredient_id"), F.count("*").alias("bearers")
     )
-    known = materialize(
-        ingredients.groupBy(F.lower(name_key("inci_name")).alias("name")).agg(
-            F.min("ingredient_id").alias("ingredient_id"), F.count("*").alias("bearers")
-        )
+    unlinked, known = together(
+        listings.sparkSession, lambda: materialize(sought), lambda: materialize(official)
     )
     best = materialize(
         match_names(unlinked, known, threshold)
@@ -72,8 +70,7 @@ def suggest_links(listings: DataFrame, ingredients: DataFrame, threshold: float)
 
 def unnumbered_names(listings: DataFrame) -> DataFrame:
     """The lower-cased, non-empty `name` of each listing that has no registry number."""
-    name = F.lower(clean_name("ingredient_name"))
-    named = with_costly_columns(listings.where(~has_cas("cas")), name=name)
+    named = with_costly_columns(listings.where(~has_cas("cas")), name=lower_name("ingredient_name"))
     return named.select("name").where("name <> ''")
 
 
@@ -101,16 +98,15 @@ def cluster_entities(listings: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Listings that agree in all three values become one node. Each node is tied to the first node
     with each of its values, so a value shared by n nodes makes n edges, not all their pairs.
     """
-    keys = ["number", "name", "ec"]
+    values = {
+        "number": cas_key("cas"),
+        "name": name_key("ingredient_name"),
+        "ec": null_if_empty(without_white_space("ec")),
+    }
+    marks = F.array([F.concat(F.lit(f"{kind} "), kind) for kind in values])
     keyed = materialize(
-        listings.select(
-            "listing_id",
-            null_if_empty(canonical_cas("cas")).alias("number"),
-            name_key("ingredient_name").alias("name"),
-            null_if_empty(without_white_space("ec")).alias("ec"),
-        ).selectExpr(
-            "listing_id",
-            f"array_compact(array({', '.join(f"'{key} ' || {key}" for key in keys)})) AS marks",
+        with_costly_columns(listings, **values).select(
+            "listing_id", F.array_compact(marks).alias("marks")
         )
     )
     nodes = keyed.groupBy("marks").agg(F.min("listing_id").alias("src"), F.count("*").alias("rows"))

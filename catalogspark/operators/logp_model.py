@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from catalogspark.functions.basic import finite
 from catalogspark.functions.fingerprints import FINGERPRINT_BITS, bit_set
-from catalogspark.operators.ordering import spread
+from catalogspark.operators.partitioning import spread
 from catalogspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -42,7 +42,9 @@ def as_examples(structures: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame, labelled_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+def train(
+    examples: DataFrame, labelled_rows: int, rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
     """For each `fold`, the `weights` learnt without it: one per bit, then the intercept."""
     shards = max(math.ceil(labelled_rows / rows_per_shard), 1)
     lessons = examples.dropna(subset="known_logp").selectExpr(

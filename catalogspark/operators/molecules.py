@@ -5,6 +5,8 @@ A molecule's atoms stay together in one array column, so none of this needs a sh
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from catalogspark.functions.smiles import parse_smiles
 from catalogspark.functions.text import is_filled, trim
 from catalogspark.operators.columns import with_costly_columns
 
+# A fingerprint describes each atom up to this many bonds away.
+RADIUS = 2
+
 # The valences of the elements that may be written without brackets.
 VALENCES = """map(
     'C', array(4), 'O', array(2), 'N', array(3), 'S', array(2, 4, 6), 'P', array(3, 5),
@@ -37,10 +42,13 @@ def read_molecules(rows: DataFrame) -> DataFrame:
     """
     parsed = rows.where(is_filled("smiles")).withColumn("parsed", parse_smiles(trim("smiles")))
     unpacked = parsed.selectExpr("* EXCEPT (parsed)", "parsed.atoms", "parsed.rings AS ring_atoms")
-    hydrogen = thousandths(F.lit("H"))
-    parts = F.zip_with("atoms", "hydrogens", lambda atom, n: thousandths(atom.element) + n * hydrogen)
+    per_atom = F.zip_with(
+        "atoms",
+        "hydrogens",
+        lambda atom, hydrogens: thousandths(atom.element) + hydrogens * thousandths(F.lit("H")),
+    )
     filled = unpacked.withColumn("hydrogens", F.expr(HYDROGENS))
-    return with_costly_columns(filled, mol_weight=total_weight(parts))
+    return with_costly_columns(filled, mol_weight=total_weight(per_atom))
 
 
 def measure_structures(rows: DataFrame) -> DataFrame:
@@ -75,22 +83,30 @@ def read_skeletons(rows: DataFrame) -> DataFrame:
     return with_costly_columns(bonded, atoms=F.expr(skeleton)).drop("hydrogens", "heavy_bonds")
 
 
-def fingerprint_structures(rows: DataFrame, radius: int = 2) -> DataFrame:
-    """Add the circular fingerprint of each valid structure (Rogers and Hahn, 2010).
+def add_fingerprints(skeletons: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Add `environment_count` and the `bits` of a circular fingerprint (Rogers and Hahn, 2010).
 
     An atom's environment at each radius is a hash of its previous one and its neighbours', taken
     in sorted order, so the way a structure is written doesn't matter.
     """
     own = """transform(atoms, atom -> if(atom.element = 'H', NULL, xxhash64(
-        atom.element, atom.aromatic, atom.charge, atom.hydrogens, size(atom.bonds), atom.on_ring)))"""
-    grown = with_costly_columns(read_skeletons(rows), radius_0=F.expr(own))
-    for step in range(radius):
-        wider = f"""zip_with(atoms, radius_{step}, (atom, own) -> nvl2(own, xxhash64(own, sort_array(
-            transform(atom.bonds, bond -> xxhash64(bond.order, radius_{step}[bond.atom])))), NULL))"""
-        grown = with_costly_columns(grown, **{f"radius_{step + 1}": F.expr(wider)})
-    distinct = (F.array_distinct(F.array_compact(f"radius_{step}")) for step in range(radius + 1))
+        atom.element, atom.aromatic, atom.charge, atom.hydrogens,
+        size(atom.bonds), atom.on_ring)))"""
+    names = [f"radius_{step}" for step in range(radius + 1)]
+    grown = with_costly_columns(skeletons, radius_0=F.expr(own))
+    for previous, name in pairwise(names):
+        wider = f"""zip_with(atoms, {previous}, (atom, own) -> nvl2(own, xxhash64(own, sort_array(
+            transform(atom.bonds, bond -> xxhash64(bond.order, {previous}[bond.atom])))), NULL))"""
+        grown = with_costly_columns(grown, **{name: F.expr(wider)})
+    distinct = (F.array_distinct(F.array_compact(name)) for name in names)
     return grown.withColumn("environments", F.concat(*distinct)).select(
-        *rows.columns,
+        *skeletons.columns,
         F.size("environments").alias("environment_count"),
         fold_to_bits("environments").alias("bits"),
     )
+
+
+def fingerprint_structures(rows: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """The rows with a valid `smiles`, with its `environment_count` and `bits`."""
+    fingerprinted = add_fingerprints(read_skeletons(rows), radius)
+    return fingerprinted.select(*rows.columns, "environment_count", "bits")

@@ -9,6 +9,7 @@ none that qualifies is missed, and the exact ratio is computed only for the few
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from catalogspark.functions.sequence_ratio import sequence_ratio
 from catalogspark.operators.blocking import TILE, matching_pairs
 from catalogspark.operators.columns import with_costly_columns
-from catalogspark.operators.ordering import spread
-from catalogspark.session import materialize
+from catalogspark.operators.partitioning import spread
+from catalogspark.session import materialize_counted
 
 # The filters use a threshold lower by this much, so that rounding cannot cost a pair.
 MARGIN = 1e-9
@@ -26,6 +27,13 @@ MARGIN = 1e-9
 PARITY = "aggregate(split(name, ''), 0L, (mask, letter) -> mask ^ shiftleft(1L, ascii(letter)))"
 
 
+class _Sketched(NamedTuple):
+    """Distinct names, each with the `item` of a few numbers that stands for it in the join."""
+
+    rows: DataFrame
+    size: int
+
+
 def similar_names(names: DataFrame, threshold: float, tile: int = TILE) -> DataFrame:
     """The pairs of distinct `name` values whose ratio reaches `threshold` in either direction.
 
@@ -42,7 +50,9 @@ def similar_names(names: DataFrame, threshold: float, tile: int = TILE) -> DataF
     return scored.where(F.greatest("ratio_ab", "ratio_ba") >= threshold)
 
 
-def match_names(names: DataFrame, known: DataFrame, threshold: float, tile: int = TILE) -> DataFrame:
+def match_names(
+    names: DataFrame, known: DataFrame, threshold: float, tile: int = TILE
+) -> DataFrame:
     """Each distinct `name` with every `known_name` to which its `ratio` reaches `threshold`."""
     pairs = _candidates(_sketched(names), _sketched(known), threshold, tile)
     pairs = pairs.toDF("name", "known_name")
@@ -50,14 +60,13 @@ def match_names(names: DataFrame, known: DataFrame, threshold: float, tile: int
     return scored.where(F.col("ratio") >= threshold)
 
 
-def _sketched(names: DataFrame) -> DataFrame:
-    """The distinct non-empty names, each with the few numbers that stand for it in the join."""
+def _sketched(names: DataFrame) -> _Sketched:
     item = f"named_struct('size', length(name), 'id', xxhash64(name), 'parity', {PARITY}) AS item"
     distinct = names.select("name").where("name <> ''").distinct()
-    return materialize(spread(distinct, "name").selectExpr("name", item))
+    return _Sketched(*materialize_counted(spread(distinct, "name").selectExpr("name", item)))
 
 
-def _candidates(probes: DataFrame, wholes: DataFrame, threshold: float, tile: int) -> DataFrame:
+def _candidates(probes: _Sketched, wholes: _Sketched, threshold: float, tile: int) -> DataFrame:
     """Pairs of a `probe` and a `whole` name that pass every filter short of the ratio itself."""
     least = threshold - MARGIN
     within_one_set = probes is wholes
@@ -73,11 +82,11 @@ def _candidates(probes: DataFrame, wholes: DataFrame, threshold: float, tile: in
     if within_one_set:
         accept += " AND a <= b"
         close = f"(a < b OR probe < whole) AND {close}"
-    entries = split(start(probes, True).union(start(wholes, False)), 0)
+    entries = split(start(probes.rows, True).union(start(wholes.rows, False)), 0)
     pairs = (
-        matching_pairs(entries, F.expr(accept), split, tile)
-        .join(probes.toDF("probe", "a"), "a")
-        .join(wholes.toDF("whole", "b"), "b")
+        matching_pairs(entries, max(probes.size, wholes.size), F.expr(accept), split, tile)
+        .join(probes.rows.toDF("probe", "a"), "a")
+        .join(wholes.rows.toDF("whole", "b"), "b")
     )
     return spread(pairs.where(close).select("probe", "whole"), "probe", "whole")
 

@@ -15,13 +15,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogspark.functions.cas import canonical_cas
+from catalogspark.functions.cas import cas_key
 from catalogspark.functions.fingerprints import fold_to_bits
-from catalogspark.functions.text import clean_name, folded, null_if_empty, shingles
+from catalogspark.functions.text import folded, lower_name, null_if_empty, shingles
 from catalogspark.operators.fingerprint_join import FingerprintGroups
 from catalogspark.operators.harmonization import tally_votes
 from catalogspark.operators.joins import lookup
-from catalogspark.operators.ordering import spread
+from catalogspark.operators.partitioning import spread
 
 CANDIDATE_SIMILARITY = 0.7
 LINK_PROBABILITY = 0.5
@@ -34,7 +34,8 @@ FEATURES = {
     "trigram_similarity": "similarity",
     "edits": "ln(1 + levenshtein(name.text, known.text))",
     "length_gap": "ln(1 + abs(length(name.text) - length(known.text)))",
-    "same_digits": "regexp_replace(name.text, '[^0-9]', '') = regexp_replace(known.text, '[^0-9]', '')",
+    "same_digits": """regexp_replace(name.text, '[^0-9]+', '')
+                    = regexp_replace(known.text, '[^0-9]+', '')""",
     "same_start": "left(name.text, 2) = left(known.text, 2)",
     "same_end": "right(name.text, 3) = right(known.text, 3)",
     "extends_known": "startswith(name.text, known.text)",
@@ -48,13 +49,13 @@ def spell_listings(listings: DataFrame) -> DataFrame:
     """Each listing's name as comparable `text`, and its `number`; either may be null."""
     return listings.select(
         "listing_id",
-        null_if_empty(folded(clean_name("ingredient_name"))).alias("text"),
-        null_if_empty(canonical_cas("cas")).alias("number"),
+        null_if_empty(folded(lower_name("ingredient_name"))).alias("text"),
+        cas_key("cas").alias("number"),
     )
 
 
 def describe_names(spelt: DataFrame) -> DataFrame:
-    """Each distinct `text`: its `listings`, commonest `number`, the `agreement` on it, and `bits`."""
+    """Each distinct `text`: its `listings`, commonest `number`, `agreement` on it, and `bits`."""
     votes = tally_votes(spelt.dropna(subset="text"), ["text"], "number")
     return spread(votes, "text").select(
         "text",
@@ -68,7 +69,9 @@ def describe_names(spelt: DataFrame) -> DataFrame:
 def candidate_pairs(names: DataFrame) -> DataFrame:
     """Each `name` with the similar `known` ones, which have a number, and the pair's `features`."""
     index = names.selectExpr(
-        "xxhash64(text) AS ingredient_id", "struct(text, listings, number, agreement) AS name", "bits"
+        "xxhash64(text) AS ingredient_id",
+        "struct(text, listings, number, agreement) AS name",
+        "bits",
     )
     groups = FingerprintGroups.of(index)
     members = groups.label(index).select("group_id", "name")
@@ -95,7 +98,8 @@ def train(pairs: DataFrame) -> dict[str, float]:
     )
     same, different = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if min(same, different) < len(FEATURES):
-        return {"intercept": math.log((same + 0.5) / (different + 1)), **dict.fromkeys(FEATURES, 0.0)}
+        odds = (same + 0.5) / (different + 1)
+        return {"intercept": math.log(odds), **dict.fromkeys(FEATURES, 0.0)}
     learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-3)
     fitted = learner.fit(examples)
     return {"intercept": fitted.intercept, **dict(zip(FEATURES, map(float, fitted.coefficients)))}
@@ -129,12 +133,20 @@ def evaluate(pairs: DataFrame, matches: DataFrame) -> DataFrame:
 def link_unnumbered(spelt: DataFrame, names: DataFrame, matches: DataFrame) -> DataFrame:
     """A number for each listing without one: that of the same name, else the model's, else none."""
     same_name = names.dropna(subset="number").selectExpr(
-        "text", "number suggested_cas", "text matched_name", "agreement probability", "'same_name' method"
+        "text",
+        "number AS suggested_cas",
+        "text AS matched_name",
+        "agreement AS probability",
+        "'same_name' AS method",
     )
     learnt = matches.where("name.number IS NULL").selectExpr(
         "name.text", "known.number", "known.text", "probability", "'model'"
     )
     lacking = spelt.where("number IS NULL")
     return lookup(lacking, same_name.union(learnt), "text", "listing_id").selectExpr(
-        "listing_id", "suggested_cas", "matched_name", "probability", "coalesce(method, 'none') method"
+        "listing_id",
+        "suggested_cas",
+        "matched_name",
+        "probability",
+        "coalesce(method, 'none') AS method",
     )

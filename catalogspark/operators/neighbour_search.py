@@ -1,40 +1,53 @@
 """The ingredients nearest to requested fingerprints.
 
-Without a threshold any ingredient may be among the nearest, so the index is scanned once. Each
+Without a threshold any ingredient may be among the nearest, so the whole index is scanned. Each
 task scores its rows against a bounded page of requests and passes on only its own best few.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from catalogspark.operators.joins import lookup
 from catalogspark.operators.ordering import first_per_group, top_per_group
-from catalogspark.session import materialize_counted, new_shared_folder, ship_with_tasks
+from catalogspark.session import materialize_counted, materialize_measured, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 DEFAULT_TOP_N = 5
 
-# The most requests that are sent to the tasks at once. More are answered in further scans.
+# Up to this many requests go to every task, and the index stays where it is. Beyond that, pages
+# of requests meet shards of the index in a shuffle.
 REQUESTS_PER_SCAN = 2000
+ROWS_PER_SHARD = 200_000
+ROWS_PER_BATCH = 10_000
 
-CANDIDATE_SCHEMA = """
-    ingredient_id bigint, inci_name string, smiles string,
-    request_id bigint, top_n int, similarity double"""
+CANDIDATE = pa.schema(
+    {
+        "request_id": pa.int64(),
+        "top_n": pa.int32(),
+        "ingredient_id": pa.int64(),
+        "inci_name": pa.string(),
+        "smiles": pa.string(),
+        "similarity": pa.float64(),
+    }
+)
 
 
 def resolve_names(requests: DataFrame, ingredients: DataFrame) -> DataFrame:
     """The requests by name, with `ingredient_id` and `smiles` of the first ingredient so named."""
     named = requests.dropna(subset="inci_name").select("request_id", "inci_name", "top_n")
-    bearers = ingredients.select("inci_name", "ingredient_id", "smiles").join(named, "inci_name", "semi")
+    known = ingredients.select("inci_name", "ingredient_id", "smiles")
+    bearers = lookup(known, named, "inci_name", "ingredient_id", "semi")
     return named.join(first_per_group(bearers, ["inci_name"], "ingredient_id"), "inci_name", "left")
 
 
@@ -46,35 +59,46 @@ def nearest_ingredients(
     A request has `request_id`, `top_n`, `bits`, and an `inci_name` whose bearers are passed over
     unless it is null. Similarity is rounded to 3 decimals before ranking; ties go to the lowest id.
     """
-    spark = requests.sparkSession
     wanted = requests.selectExpr(
         "request_id", f"coalesce(top_n, {DEFAULT_TOP_N}) AS top_n", "inci_name", "bits"
-    )
-    wanted, count = materialize_counted(wanted.where("top_n > 0 AND bits IS NOT NULL"))
-    if count <= requests_per_scan:
-        return _answer(wanted.collect(), index)
-    answers = new_shared_folder(spark, "neighbours")
-    for page in batched(wanted.toLocalIterator(), requests_per_scan):
-        _answer(page, index).write.parquet(answers, mode="append")
-    return spark.read.parquet(answers)
+    ).where("top_n > 0 AND bits IS NOT NULL")
+    searched = index.select("ingredient_id", "inci_name", "smiles", "bits")
 
+    page = [request.asDict() for request in wanted.take(requests_per_scan + 1)]
+    if len(page) <= requests_per_scan:
+        most = max((request["top_n"] for request in page), default=0)
+        best = searched.mapInArrow(partial(_best_of_each_batch, page), from_arrow_schema(CANDIDATE))
+    else:
+        wanted, measured = materialize_measured(wanted, count=F.count("*"), most=F.max("top_n"))
+        most, pages = measured["most"], math.ceil(measured["count"] / requests_per_scan)
+        best = _best_of_each_shard(wanted, pages, searched)
 
-def _answer(page: Sequence[Row], index: DataFrame) -> DataFrame:
-    scan = partial(_best_of_each_batch, [tuple(request) for request in page])
-    searched = index.select("ingredient_id", "inci_name", "smiles", "bits")
-    ranked = top_per_group(
-        searched.mapInArrow(scan, CANDIDATE_SCHEMA),
-        ["request_id"],
-        [F.desc("similarity"), "ingredient_id"],
-        max((request.top_n for request in page), default=0),
-    )
+    ranked = top_per_group(best, ["request_id"], [F.desc("similarity"), "ingredient_id"], most)
     return ranked.where("rank <= top_n").select(
         "request_id", "rank", "ingredient_id", "inci_name", "smiles", "similarity"
     )
 
 
+def _best_of_each_shard(requests: DataFrame, pages: int, index: DataFrame) -> DataFrame:
+    index, rows = materialize_counted(index)
+    shards = max(math.ceil(rows / ROWS_PER_SHARD), 1)
+    paged = requests.selectExpr(
+        "*", f"pmod(hash(request_id), {pages}) page", f"explode(sequence(0, {shards - 1})) shard"
+    )
+    sharded = index.selectExpr(
+        "*", f"pmod(hash(ingredient_id), {shards}) shard", f"explode(sequence(0, {pages - 1})) page"
+    )
+    tiles = paged.groupBy("page", "shard").cogroup(sharded.groupBy("page", "shard"))
+    return tiles.applyInArrow(_best_of_tile, from_arrow_schema(CANDIDATE))
+
+
+def _best_of_tile(page: pa.Table, shard: pa.Table) -> pa.Table:
+    best = _best_of_each_batch(page.to_pylist(), shard.to_batches(ROWS_PER_BATCH))
+    return pa.Table.from_batches(best, CANDIDATE)
+
+
 def _best_of_each_batch(
-    page: list[tuple], batches: Iterator[pa.RecordBatch]
+    page: list[dict], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["ingredient_id"].to_numpy()
@@ -82,20 +106,22 @@ def _best_of_each_batch(
         positions, codes = np.unique(batch["bits"].flatten().to_numpy(), return_inverse=True)
         is_set = np.zeros((len(positions), len(batch)), dtype=bool)
         is_set[codes, np.repeat(np.arange(len(batch)), sizes)] = True
-        described = batch.drop_columns("bits")
-
-        for request_id, top_n, name, bits in page:
-            shared = is_set[np.isin(positions, bits)].sum(axis=0)
-            either = np.maximum(sizes + len(bits) - shared, 1)
-            similarity = (2000 * shared + either) // (2 * either) / 1000
-            order = np.lexsort((ids, -similarity))
-            if name is not None:
-                is_other = pc.not_equal(batch["inci_name"], name).fill_null(True)
+
+        for request in page:
+            shared = is_set[np.isin(positions, request["bits"])].sum(axis=0)
+            either = np.maximum(sizes + len(request["bits"]) - shared, 1)
+            thousandths = (2000 * shared + either) // (2 * either)
+            order = np.lexsort((ids, -thousandths))
+            if request["inci_name"] is not None:
+                is_other = pc.not_equal(batch["inci_name"], request["inci_name"]).fill_null(True)
                 order = order[is_other.to_numpy(zero_copy_only=False)[order]]
-            best = order[:top_n]
-            yield (
-                described.take(best)
-                .append_column("request_id", pa.repeat(pa.scalar(request_id, pa.int64()), len(best)))
-                .append_column("top_n", pa.repeat(pa.scalar(top_n, pa.int32()), len(best)))
-                .append_column("similarity", pa.array(similarity[best]))
-            )
+            best = order[: request["top_n"]]
+            columns = {
+                "request_id": np.full(len(best), request["request_id"]),
+                "top_n": np.full(len(best), request["top_n"]),
+                "ingredient_id": ids[best],
+                "inci_name": batch["inci_name"].take(best),
+                "smiles": batch["smiles"].take(best),
+                "similarity": thousandths[best] / 1000,
+            }
+            yield pa.record_batch(columns, schema=CANDIDATE)

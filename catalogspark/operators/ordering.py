@@ -12,18 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogspark.functions.basic import ColumnOrName
-from catalogspark.session import materialize, shuffle_width
+from catalogspark.session import materialize
 
-# A median's blocks each span 0.07% of the value, whatever its magnitude.
-BLOCKS_PER_DOUBLING = 1024
+# A median's blocks each span 1% of the value, whatever its magnitude.
+BLOCKS_PER_DOUBLING = 64
 
 # Up to this many first rows are merged from each task's own first rows, without a sort.
 SHORT_HEAD = 10_000
 
 
-def _with_block_sizes(rows: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
-    """Per group and `_block`: the weight `_inside` it, `_before` it and in the `_whole` group."""
-    sizes = rows.groupBy(*groups, "_block").agg(F.sum(weight).alias("_inside"))
+def _block_sizes(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group and `_block`: the rows `_inside` it, `_before` it and in the `_whole` group."""
+    sizes = rows.groupBy(*groups, "_block").agg(F.count("*").alias("_inside"))
     in_order = Window.partitionBy(*groups).orderBy("_block")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return sizes.select(
@@ -52,7 +52,7 @@ def number_rows(
         blocks = rows.withColumn("_block", block)
     keys = [*groups, "_block"]
     place = F.row_number().over(Window.partitionBy(keys).orderBy(*order))
-    located = blocks.join(_with_block_sizes(blocks, groups, F.lit(1)), keys)
+    located = blocks.join(_block_sizes(blocks, groups), keys)
     return located.select(*rows.columns, (F.col("_before") + place).alias(name))
 
 
@@ -102,7 +102,7 @@ def medians(
     blocks = rows.withColumn("_block", F.floor(F.log2(value) * BLOCKS_PER_DOUBLING))
     keys = [*groups, "_block"]
     counted = blocks.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    middle_blocks = _with_block_sizes(counted, groups, F.col("_copies")).where(
+    middle_blocks = _block_sizes(blocks, groups).where(
         f"_whole >= {fewest} AND _whole BETWEEN 2 * _before AND 2 * (_before + _inside)"
     )
     reached = F.col("_before") + F.sum("_copies").over(Window.partitionBy(keys).orderBy(value))
@@ -113,8 +113,3 @@ def medians(
         .groupBy(*groups)
         .agg(F.avg(value).alias(name))
     )
-
-
-def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Deal out rows that are small but costly to process, which Spark would pack into one task."""
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys)

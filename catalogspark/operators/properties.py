@@ -11,8 +11,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogspark.functions.text import is_filled
 from catalogspark.operators.columns import with_costly_columns
-from catalogspark.operators.molecules import read_skeletons
+from catalogspark.operators.molecules import add_fingerprints, read_skeletons
+from catalogspark.operators.partitioning import spread
+from catalogspark.session import materialize
 
 AtomRules = Mapping[str, Mapping[str, float]]
 
@@ -173,13 +176,13 @@ def _contribution(rules: AtomRules, otherwise: float) -> Column:
     return F.expr(f"coalesce(CASE {' '.join(branches)} END, {otherwise})")
 
 
-def describe_atoms(rows: DataFrame, key: str) -> DataFrame:
-    """One row per heavy atom of each valid structure, with the columns that the rules test.
+def _describe_atoms(skeletons: DataFrame, key: str) -> DataFrame:
+    """One row per heavy atom of each molecule, with the columns that the rules test.
 
     `doubles`, `triples`, `aryls`, `substituent` and `double_partner` leave out the bonds of the
     atom's own aromatic rings. "Beyond" are the other atoms on its first neighbour.
     """
-    ringed = with_costly_columns(read_skeletons(rows), aromatic_rings=F.expr(AROMATIC_RINGS))
+    ringed = with_costly_columns(skeletons, aromatic_rings=F.expr(AROMATIC_RINGS))
     located = """transform(atoms, (atom, at) -> named_struct(
         'element', atom.element,
         'charge', atom.charge,
@@ -223,12 +226,11 @@ def describe_atoms(rows: DataFrame, key: str) -> DataFrame:
     return with_costly_columns(atoms, **{name: F.expr(sql) for name, sql in surroundings.items()})
 
 
-def estimate_properties(rows: DataFrame, key: str) -> DataFrame:
-    """The `logp`, `tpsa`, `hbd` and `hba` of each row with a valid `smiles`, by its unique `key`."""
+def _sum_contributions(skeletons: DataFrame, key: str) -> DataFrame:
     of_hydrogens = F.col("hydrogens") * _contribution(LOGP_OF_HYDROGEN, LOGP_OF_OTHER_HYDROGEN)
     logp = _contribution(LOGP_OF_ATOM, LOGP_OF_OTHER_METAL) + of_hydrogens
     return (
-        describe_atoms(rows, key)
+        _describe_atoms(skeletons, key)
         .groupBy(key)
         .agg(
             F.round(F.sum(logp), 2).cast("double").alias("logp"),
@@ -237,3 +239,19 @@ def estimate_properties(rows: DataFrame, key: str) -> DataFrame:
             F.count_if(F.expr(IS_ACCEPTOR)).cast("int").alias("hba"),
         )
     )
+
+
+def estimate_properties(rows: DataFrame, key: str) -> DataFrame:
+    """The `logp`, `tpsa`, `hbd` and `hba` of each row with a valid `smiles`, by unique `key`."""
+    return _sum_contributions(read_skeletons(rows), key)
+
+
+def compute_structures(rows: DataFrame) -> DataFrame:
+    """The `structures` table for the `smiles` in `rows`; all else is null for an invalid one.
+
+    A structure is read once, however many rows have it.
+    """
+    distinct = rows.select("smiles").where(is_filled("smiles")).distinct()
+    skeletons = materialize(read_skeletons(spread(distinct, "smiles")))
+    described = distinct.join(_sum_contributions(skeletons, "smiles"), "smiles", "left")
+    return described.join(add_fingerprints(skeletons).select("smiles", "bits"), "smiles", "left")

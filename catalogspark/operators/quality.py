@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from catalogspark.functions.basic import first_that_applies, percent
 from catalogspark.functions.cas import has_cas
 from catalogspark.functions.text import is_filled
-from catalogspark.operators.columns import stack, without_nans
+from catalogspark.operators.columns import stack
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.star import STAR
 
@@ -19,13 +19,15 @@ ACCEPTANCE_CHECKS = {
     "row_count": ("count(*)", ">= 50", True),
     "duplicate_names": ("count(inci_name) - count(DISTINCT inci_name)", "= 0", True),
     "null_names": ("count(*) - count(inci_name)", "= 0", True),
-    "cas_pct": ("coalesce(try_divide(100D * count(cas_no), count(*)), 0)", "> 70", False),
-    "function_pct": ("coalesce(try_divide(100D * count(function_list), count(*)), 0)", "> 80", False),
+    "cas_pct": ("100D * count(cas_no) / greatest(count(*), 1)", "> 70", False),
+    "function_pct": ("100D * count(function_list) / greatest(count(*), 1)", "> 80", False),
 }
 ACCEPTANCE_COLUMNS = ("inci_name", "cas_no", "function_list")
 
 
-def _offenders(rows: DataFrame, table: str, row_id: str, rule: str, columns: Sequence[str]) -> DataFrame:
+def _offenders(
+    rows: DataFrame, table: str, row_id: str, rule: str, columns: Sequence[str]
+) -> DataFrame:
     return rows.select(
         F.lit(table).alias("table_name"),
         F.col(row_id).alias("row_id"),
@@ -38,7 +40,8 @@ def _dangling(tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
     for name, rows in tables.items():
         row_id = rows.columns[0]
         for key, parent in STAR[name].parents.items():
-            orphans = lookup(rows.dropna(subset=key), tables[parent].select(key), key, row_id, "anti")
+            referring, known = rows.dropna(subset=key), tables[parent].select(key)
+            orphans = lookup(referring, known, key, row_id, "anti")
             yield _offenders(orphans, name, row_id, "foreign_key", [key])
 
 
@@ -49,7 +52,9 @@ def _null_or_repeated(tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
             yield _offenders(rows.where(F.isnull(required)), name, row_id, "not_null", [required])
         if key := list(STAR[name].unique):
             keyed = rows.select(row_id, *key).dropna(subset=key)
-            spans = keyed.groupBy(key).agg(F.min(row_id).alias("first"), F.max(row_id).alias("last"))
+            spans = keyed.groupBy(key).agg(
+                F.min(row_id).alias("first"), F.max(row_id).alias("last")
+            )
             repeats = lookup(keyed, spans.where("first < last"), key, row_id, "inner")
             yield _offenders(repeats.where(f"{row_id} > first"), name, row_id, "unique", key)
 
@@ -60,7 +65,7 @@ def dangling_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every row of the given star tables with each not-null, unique or foreign-key rule it breaks."""
+    """Every row of these star tables with each not-null, unique or foreign-key rule it breaks."""
     return stack([*_null_or_repeated(tables), *_dangling(tables)])
 
 
@@ -121,26 +126,3 @@ def error_rates(listings: DataFrame, groups: Sequence[Column], limit: float) ->
         .selectExpr("*", "error_count / row_count AS error_rate")
         .withColumn("tripped", F.col("error_rate") > limit)
     )
-
-
-def count_by_source(rows: DataFrame, find_duplicates: bool) -> DataFrame:
-    """Per `source`, if there is such a column: `rows`, `duplicated` and each column's `missing`.
-
-    Finding duplicated rows shuffles the distinct rows; without it, this is one scan.
-    """
-    names = rows.columns
-    if find_duplicates:
-        weighted = rows.groupBy(names).agg(F.count("*").alias("_copies"))
-    else:
-        weighted = rows.withColumn("_copies", F.lit(1))
-    missing = ", ".join(f"sum(nvl2(`{name}`, 0, _copies)) AS `{name}`" for name in names)
-    source = "source" if "source" in names else "string(NULL)"
-    return (
-        without_nans(weighted)
-        .groupBy(F.expr(f"{source} AS source"))
-        .agg(
-            F.sum("_copies").alias("rows"),
-            F.expr("sum(_copies - 1) AS duplicated"),
-            F.expr(f"struct({missing}) AS missing"),
-        )
-    )

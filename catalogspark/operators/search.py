@@ -68,7 +68,8 @@ def match_requests(prepared: DataFrame, ingredients: DataFrame) -> DataFrame:
         allowed = F.when(F.size(wanted) > 0, F.array_intersect(every, wanted)).otherwise(every)
         entered = entered.withColumn(name, F.explode(allowed))
     classes = ["main_category", "matter_type"]
-    entered = materialize(entered.select(*classes, "request_id", "pattern", "plain_text", "wanted_roles"))
+    conditions = ["pattern", "plain_text", "wanted_roles"]
+    entered = materialize(entered.select(*classes, "request_id", *conditions))
     met = lookup(_searchable(ingredients), entered, classes, "ingredient_id", "inner")
     return met.where(MATCHES_REQUEST).select("request_id", *ingredients.columns, *classes)
 

@@ -1,7 +1,7 @@
 """The rows of the star schema's tables, and the rules that those tables must keep.
 
-Wherever it can, a row takes the id of the first source row behind it. Such ids are unique and the
-same on every run, and need neither a sequence nor a sort.
+Ingredients, suppliers and the rows made from listings take the id of the first source row behind
+them. Such ids are unique and the same on every run, and need neither a sequence nor a sort.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from catalogspark.functions.text import (
     clean_name,
+    has_name,
     null_if_blank,
     null_if_empty,
     role_set,
     trimmed_or_null,
 )
-from catalogspark.operators.columns import with_costly_columns
-from catalogspark.operators.harmonization import name_key, trust_order
+from catalogspark.operators.columns import stack
+from catalogspark.operators.harmonization import trust_order
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.linking import linked_listings
 from catalogspark.operators.ordering import assign_ids, first_per_group
@@ -90,6 +91,11 @@ STAR = {
 HAS_NAME = "coalesce(inci_name, '') <> ''"
 
 
+def _with_new_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Ids for a table that is written whole, and that no other table refers to."""
+    return rows.withColumn(name, F.monotonically_increasing_id() + 1)
+
+
 def importable(catalogue: DataFrame) -> DataFrame:
     """The columns of an exported catalogue that are loaded; absent ones are null."""
     return conform(catalogue, f"{STAR['ingredients'].schema}, function_list string")
@@ -112,7 +118,7 @@ def role_rows(catalogue: DataFrame, ingredients: DataFrame) -> DataFrame:
     """The roles that any catalogue row of a name lists, for the loaded ingredient of that name."""
     listed = listed_roles(importable(catalogue), "inci_name").distinct()
     pairs = listed.join(ingredients, "inci_name").select("ingredient_id", "role")
-    return assign_ids(pairs, "role_id", pairs.columns)
+    return _with_new_ids(pairs, "role_id")
 
 
 def with_role_text(ingredients: DataFrame, roles: DataFrame) -> DataFrame:
@@ -173,19 +179,20 @@ def with_supplier_names(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def synonym_rows(listings: DataFrame, ingredients: DataFrame) -> DataFrame:
     """The other names under which each ingredient is listed, with their most trusted source."""
-    linked = linked_listings(listings, ingredients)
-    names = (
-        with_costly_columns(linked, synonym=name_key("ingredient_name"))
-        .groupBy("ingredient_id", "synonym")
+    linked = linked_listings(listings.where(has_name("ingredient_name")), ingredients)
+    official = ingredients.selectExpr("ingredient_id", "inci_name AS ingredient_name")
+    return (
+        stack([linked, official])
+        .groupBy("ingredient_id", clean_name("ingredient_name").alias("synonym"))
         .agg(
             F.min("listing_id").alias("synonym_id"),
             F.min_by("source", trust_order("listing_id")).alias("source"),
             F.count("*").alias("listing_count"),
+            F.bool_or(F.isnull("listing_id")).alias("is_official"),
         )
+        .where("NOT is_official")
+        .drop("is_official")
     )
-    official = with_costly_columns(ingredients, official=clean_name("inci_name"))
-    compared = names.join(official.select("ingredient_id", "official"), "ingredient_id")
-    return compared.where("synonym <> official").drop("official")
 
 
 def availability_rows(listings: DataFrame, ingredients: DataFrame) -> DataFrame:
@@ -200,10 +207,11 @@ def regulatory_rows(listings: DataFrame, ingredients: DataFrame) -> DataFrame:
     """Every restriction that an ingredient's own row or its listings state."""
     linked = linked_listings(listings.where("restriction IS NOT NULL"), ingredients)
     stated = ["ingredient_id", trimmed_or_null("restriction").alias("restriction")]
-    return (
+    counted = (
         ingredients.select(*stated, F.lit(True).alias("own"))
         .union(linked.select(*stated, F.lit(False)))
         .dropna()
         .groupBy("ingredient_id", "restriction")
         .agg(F.bool_or("own").alias("in_catalogue"), F.expr("count_if(NOT own) AS listing_count"))
     )
+    return _with_new_ids(counted, "reg_id")

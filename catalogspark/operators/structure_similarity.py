@@ -13,7 +13,8 @@ from catalogspark.operators.blocking import TILE
 from catalogspark.operators.fingerprint_join import FingerprintGroups
 from catalogspark.operators.graphs import EDGES_PER_TASK, connected_components, first_claims
 from catalogspark.operators.joins import lookup
-from catalogspark.operators.ordering import spread, top_per_group
+from catalogspark.operators.ordering import top_per_group
+from catalogspark.operators.partitioning import spread
 from catalogspark.session import materialize
 
 
@@ -54,7 +55,7 @@ def ingredient_pairs(
 
 
 def _with_cluster_sizes(index: DataFrame, groups: FingerprintGroups, leads: DataFrame) -> DataFrame:
-    """Each ingredient with its group's `lead`, by default itself, and the `size` of what it leads."""
+    """Each ingredient with its group's `lead`, by default itself, and that cluster's `size`."""
     led = groups.rows.join(leads, "group_id", "left")
     led = led.withColumn("lead", F.coalesce("lead", "group_id"))
     sizes = materialize(led.groupBy("lead").agg(F.sum("members").alias("size")))
@@ -95,7 +96,8 @@ def representatives(
         .where("src < dst")
     )
     taken = first_claims(edges, edges_per_task)
-    leads = turns.join(taken.selectExpr("node.group_id", "claimed_by.group_id lead"), "group_id", "left")
+    followers = taken.selectExpr("node.group_id", "claimed_by.group_id AS lead")
+    leads = turns.join(followers, "group_id", "left")
     return _with_cluster_sizes(index, groups, leads).selectExpr(
         "ingredient_id",
         "coalesce(neighbour_count, 0) AS neighbour_count",
@@ -126,7 +128,8 @@ def all_neighbours(index: DataFrame, threshold: float, count: int) -> DataFrame:
         )
     ).selectExpr("group_id AS other_group", "neighbour_id", "neighbour_name")
     near = groups.reach(groups.likely_pairs(threshold)).join(on_offer, "other_group")
-    listed = F.expr("sort_array(collect_list(struct(-similarity distance, neighbour_id, neighbour_name)))")
+    entry = F.expr("struct(-similarity AS distance, neighbour_id, neighbour_name)")
+    listed = F.sort_array(F.collect_list(entry))
     shortlists = materialize(shortlist(near).groupBy("group_id").agg(listed.alias("shortlist")))
     allowed = """filter(shortlist, it ->
         it.neighbour_id <> ingredient_id AND (it.neighbour_name = inci_name) IS NOT TRUE)"""
@@ -138,7 +141,7 @@ def all_neighbours(index: DataFrame, threshold: float, count: int) -> DataFrame:
 
 
 def substitutes(priced: DataFrame, threshold: float) -> DataFrame:
-    """For each ingredient, the cheapest unrestricted one that is similar, shares a role and costs less.
+    """For each ingredient, the cheapest similar, unrestricted and cheaper one that shares a role.
 
     `priced` is an index with `price`, `restriction` and `function_list`. Only the cheapest member
     of a group in each role can be anyone's choice, so only that one is offered to similar groups.
@@ -160,11 +163,12 @@ def substitutes(priced: DataFrame, threshold: float) -> DataFrame:
         .groupBy(F.col("group_id").alias("other_group"), "role")
         .agg(F.expr("min(struct(price, ingredient_id)) AS offer"))
     )
+    choice = F.expr("struct(offer.price, -similarity AS distance, offer.ingredient_id)")
     choices = materialize(
         groups.reach(groups.similar_pairs(threshold))
         .join(offers, "other_group")
         .groupBy("group_id", "role")
-        .agg(F.expr("min(struct(offer.price, -similarity distance, offer.ingredient_id)) AS choice"))
+        .agg(F.min(choice).alias("choice"))
     )
     return (
         lookup(roles, choices, ["group_id", "role"], "ingredient_id", "inner")

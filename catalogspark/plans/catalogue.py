@@ -8,14 +8,15 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogspark.operators.consolidation import consolidate, unify
+from catalogspark.operators.consolidation import consolidate, in_catalogue_order, unify
 from catalogspark.operators.enrichment import enrich_inventory
 from catalogspark.operators.inventory import clean_inventory
 from catalogspark.operators.pricing import PRICE, normalize_prices
-from catalogspark.plans.enrichment import enrich_saved_inventory, known_compounds
-from catalogspark.plans.exports import Profile
+from catalogspark.operators.profiling import as_metrics
+from catalogspark.plans.enrichment import clean_and_enrich, known_compounds
+from catalogspark.plans.exports import Profile, profile_table
 from catalogspark.plans.inventory import parsed_lines, save_clean_inventory
-from catalogspark.plans.suppliers import has_supplier_folder, supplier_rows
+from catalogspark.plans.suppliers import has_supplier_folder, ingest_folder, supplier_rows
 from catalogspark.session import materialize, together
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
@@ -26,66 +27,79 @@ log = logging.getLogger(__name__)
 def source_consolidate(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The enriched inventory and all supplier rows in one table with the columns of both."""
-    inventory = clean_inventory(parsed_lines(spark, data_dir, settings))
-    enriched = enrich_inventory(inventory, known_compounds(spark, data_dir), settings.lookup_cap)
-    return consolidate(enriched, supplier_rows(spark, data_dir, settings))
+    """The enriched inventory and all supplier rows in one table with the columns of both.
 
-
-def _build(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, Profile]:
-    started = time.monotonic()
-    store = Store(spark, settings.out_dir)
-
-    def inventory_stage() -> DataFrame | None:
-        if not settings.use_inventory:
-            return None
-        clean, compounds = together(
-            spark,
-            lambda: save_clean_inventory(parsed_lines(spark, data_dir, settings), store),
-            lambda: materialize(known_compounds(spark, data_dir)) if settings.use_lookups else None,
-        )
-        if compounds is None:
-            return clean
-        return enrich_saved_inventory(store, compounds, settings.lookup_cap)
-
-    def supplier_stage() -> DataFrame | None:
-        if settings.use_suppliers and has_supplier_folder(spark, data_dir, settings):
-            return supplier_rows(spark, data_dir, settings, store)
-        log.info("No supplier folder in use, so there are no supplier rows and no prices")
-        return None
-
-    inventory, offers = together(spark, inventory_stage, supplier_stage)
-    unified = unify(consolidate(inventory, offers), settings.fuzzy_threshold)
-    if offers is None:
-        priced = unified.withColumn(PRICE, F.lit(None).cast("double"))
-    else:
-        priced = normalize_prices(unified, settings.rates).select(*unified.columns, PRICE)
-
-    # CSV cannot tell null from empty text, so the Parquet table is the one that others build on.
-    catalogue = store.publish("catalogue", priced)
-    _, profile = together(
+    Nothing is merged yet. `origin_id` and `row_no` lead back to the line or file of each row.
+    """
+    inventory, compounds, offers = together(
         spark,
-        lambda: store.publish("catalogue_csv", catalogue, "csv"),
-        lambda: Profile(catalogue, find_duplicates=False),
+        lambda: materialize(clean_inventory(parsed_lines(spark, data_dir, settings))),
+        lambda: materialize(known_compounds(spark, data_dir)),
+        lambda: supplier_rows(spark, data_dir, settings),
     )
-    profile.save(store, "catalogue", run_seconds=round(time.monotonic() - started, 2))
-    return catalogue, profile
+    return consolidate(enrich_inventory(inventory, compounds, settings.lookup_cap), offers)
 
 
 def catalogue_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the harmonised, de-duplicated and priced catalogue, and export it with its summary."""
-    return _build(spark, data_dir, settings)[0]
+    """Build the harmonised, de-duplicated and priced catalogue, and export it with its summary.
+
+    Rows that share a registry number are merged; of the others, near-duplicate names are dropped.
+    The clean inventory, the enriched one and the supplier rows are saved on the way.
+    """
+    return _build(Store(spark, settings.out_dir), data_dir, settings)[0]
 
 
 def catalogue_build_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the catalogue and return its size, structure coverage, sources and missing values."""
-    catalogue, profile = _build(spark, data_dir, settings)
+    _, profile = _build(Store(spark, settings.out_dir), data_dir, settings)
     overall = {
-        "rows": F.col("row_count"),
-        "columns": F.lit(len(catalogue.columns)),
-        "smiles_count": F.col("smiles_count"),
-        "smiles_pct": F.col("smiles_pct"),
+        "rows": "row_count",
+        "columns": "column_count",
+        "smiles_count": "smiles_count",
+        "smiles_pct": "smiles_pct",
     }
-    return profile.as_metrics(overall, "null_pct")
+    return as_metrics(profile.by_source, overall, "null_pct")
+
+
+def _inventory_rows(store: Store, data_dir: str, settings: Settings) -> DataFrame | None:
+    if not settings.use_inventory:
+        return None
+    if not settings.use_lookups:
+        return save_clean_inventory(parsed_lines(store.spark, data_dir, settings), store)
+    return clean_and_enrich(store, data_dir, settings)
+
+
+def _offer_rows(store: Store, data_dir: str, settings: Settings) -> DataFrame | None:
+    if settings.use_suppliers and has_supplier_folder(store.spark, data_dir, settings):
+        return ingest_folder(store, data_dir, settings)
+    log.info("No supplier folder in use, so there are no supplier rows and no prices")
+    return None
+
+
+def _build(store: Store, data_dir: str, settings: Settings) -> tuple[DataFrame, Profile]:
+    started = time.monotonic()
+    inventory, offers = together(
+        store.spark,
+        lambda: _inventory_rows(store, data_dir, settings),
+        lambda: _offer_rows(store, data_dir, settings),
+    )
+    unified = unify(consolidate(inventory, offers), settings.fuzzy_threshold)
+    if offers is None:
+        priced = unified.withColumn(PRICE, F.lit(None).cast("double"))
+    else:
+        priced = normalize_prices(unified, settings.rates).select(*unified.columns, PRICE)
+    rows = priced.drop("row_order")
+    exported = in_catalogue_order(priced).drop("row_order") if settings.ordered_export else rows
+
+    # CSV cannot tell null from empty text, so the Parquet table is the one that others build on.
+    catalogue, _, profile = together(
+        store.spark,
+        lambda: store.publish("catalogue", rows),
+        lambda: store.publish("catalogue_csv", exported, "csv"),
+        lambda: profile_table(rows, store, "catalogue", find_duplicates=False),
+    )
+    seconds = round(time.monotonic() - started, 2)
+    store.report("catalogue", {"run_seconds": seconds, **profile.summary})
+    return catalogue, profile

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from catalogspark.functions import elements
 from catalogspark.operators import descriptors, molecules
-from catalogspark.operators.properties import estimate_properties
+from catalogspark.operators.properties import compute_structures, estimate_properties
+from catalogspark.plans.stored import stored_table, structures_of
 from catalogspark.session import materialize, materialize_measured
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
-from catalogspark.sources.tables import read_table
+from catalogspark.sources.tables import has_table, read_table
 
 
 def _attached(spark: SparkSession, data_dir: str) -> DataFrame:
-    return descriptors.attach_descriptors(
-        read_table(spark, data_dir, "ingredients"), read_table(spark, data_dir, "structures")
-    )
+    ingredients = read_table(spark, data_dir, "ingredients")
+    return descriptors.attach_descriptors(ingredients, structures_of(ingredients, data_dir))
 
 
 def _written_structures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +46,13 @@ def descriptor_attach(
     return attached.select(shown)
 
 
-def descriptor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def descriptor_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much of the catalogue has a structure, and how much has stored descriptors."""
     return descriptors.coverage(
-        read_table(spark, data_dir, "ingredients"),
-        read_table(spark, data_dir, "molecular_descriptors"),
+        stored_table(spark, data_dir, settings, "ingredients"),
+        stored_table(spark, data_dir, settings, "molecular_descriptors"),
     )
 
 
@@ -78,4 +80,17 @@ def circular_fingerprints(
 ) -> DataFrame:
     """A saved 2048-bit fingerprint of radius 2 for each valid structure."""
     fingerprints = molecules.fingerprint_structures(_written_structures(spark, data_dir))
-    return Store(spark, settings.out_dir).publish("circular_fingerprints", fingerprints.drop("smiles"))
+    store = Store(spark, settings.out_dir)
+    return store.publish("circular_fingerprints", fingerprints.drop("smiles"))
+
+
+def structure_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptors and fingerprint of every structure that an ingredient or a listing has.
+
+    The result has the form of the `structures` table, and takes its place for users who have no
+    chemistry toolkit to supply one.
+    """
+    written = read_table(spark, data_dir, "ingredients").select("smiles")
+    if has_table(spark, data_dir, "listings"):
+        written = written.union(read_table(spark, data_dir, "listings").select("smiles"))
+    return compute_structures(written)

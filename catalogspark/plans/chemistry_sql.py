@@ -28,7 +28,8 @@ SELECT count(*) AS ingredients_total, count(*) FILTER (smiles <> '') AS with_smi
        count(stored) AS with_descriptors,
        {percent("with_descriptors", "ingredients_total", 1)} AS descriptor_coverage_pct,
        ingredients_total - with_descriptors AS invalid_or_missing_smiles
-FROM ingredients LEFT JOIN (SELECT DISTINCT ingredient_id, true AS stored FROM molecular_descriptors)
+FROM ingredients
+LEFT JOIN (SELECT DISTINCT ingredient_id, true AS stored FROM molecular_descriptors)
     USING (ingredient_id)"""
 
 ROLE_PROFILES = f"""

@@ -15,39 +15,46 @@ from catalogspark.operators.deduplication import (
 )
 from catalogspark.operators.name_matching import similar_names
 from catalogspark.operators.pricing import PRICE, normalize_prices
+from catalogspark.session import together
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
 from catalogspark.sources.tables import read_table
 
 
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listings", spread=True)
+
+
 def dedup_exact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of each registry number merged into the most complete one, its gaps filled."""
-    listings = read_table(spark, data_dir, "listings")
+    listings = _listings(spark, data_dir)
     merged = merge_by_number(rate_listings(listings), listings.columns)
     return merged.select("canonical_cas", "listing_id", "merged_rows", *listings.columns[1:])
 
 
 def dedup_fuzzy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The listings without a registry number that remain once near-duplicate names are dropped."""
-    listings = read_table(spark, data_dir, "listings")
-    survivors = thin_by_name(
-        rate_listings(listings), ["listing_id", "completeness"], settings.fuzzy_threshold
+    rated = rate_listings(_listings(spark, data_dir))
+    survivors, before = together(
+        spark,
+        lambda: thin_by_name(rated, ["listing_id", "completeness"], settings.fuzzy_threshold),
+        read_table(spark, data_dir, "listings").where(~has_cas("cas")).count,
     )
     return Store(spark, settings.out_dir).publish(
         "fuzzy_survivors",
         survivors.select("listing_id", "canonical_name", "completeness"),
-        rows_before=F.lit(listings.where(~has_cas("cas")).count()),
+        rows_before=F.lit(before),
         rows_after=F.count("*"),
     )
 
 
 def dedup_hybrid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Harmonise, merge, thin and price the listings, and publish the result."""
-    listings = read_table(spark, data_dir, "listings")
+    listings = _listings(spark, data_dir)
     unified = deduplicate(rate_listings(listings), listings.columns, settings.fuzzy_threshold)
     identity = ["listing_id", "canonical_cas", "canonical_name", "merged_rows"]
     details = ["source", "supplier", "ec", "function_list", "smiles", "price_raw", PRICE]
-    before = F.lit(listings.count())
+    before = F.lit(read_table(spark, data_dir, "listings").count())
     return Store(spark, settings.out_dir).publish(
         "deduplicated_listings",
         normalize_prices(unified, settings.rates).select(*identity, *details),
@@ -73,15 +80,13 @@ def name_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings resolved into substances through shared registry numbers and names."""
-    return linking.cluster_entities(read_table(spark, data_dir, "listings", spread=True))
+    return linking.cluster_entities(_listings(spark, data_dir))
 
 
 def listing_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue ingredient of every listing, by registry number or else by name."""
-    linked = linking.link_listings(
-        read_table(spark, data_dir, "listings", spread=True),
-        read_table(spark, data_dir, "ingredients"),
-    )
+    ingredients = read_table(spark, data_dir, "ingredients")
+    linked = linking.link_listings(_listings(spark, data_dir), ingredients)
     return linked.select("listing_id", "ingredient_id", "matched_by")
 
 
@@ -89,8 +94,5 @@ def listing_fuzzy_link(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The ingredient probably meant by each misspelt listing that no exact rule links."""
-    return linking.suggest_links(
-        read_table(spark, data_dir, "listings", spread=True),
-        read_table(spark, data_dir, "ingredients"),
-        settings.fuzzy_threshold,
-    )
+    ingredients = read_table(spark, data_dir, "ingredients")
+    return linking.suggest_links(_listings(spark, data_dir), ingredients, settings.fuzzy_threshold)

@@ -20,26 +20,38 @@ from catalogspark.sources.tables import read_table
 ENRICHED_INGREDIENTS = "enriched_ingredients"
 
 
+def _parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.parse_responses(read_table(spark, data_dir, "lookup_responses"))
+
+
 def known_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = read_table(spark, data_dir, "lookup_responses")
-    return enrichment.resolve_compounds(enrichment.parse_responses(responses))
+    """What the compound service has answered for each registry number."""
+    return enrichment.resolve_compounds(_parsed_responses(spark, data_dir))
 
 
 def enrich_saved_inventory(store: Store, compounds: DataFrame, cap: int | None = None) -> DataFrame:
     """Enrich the clean inventory in `store`, which must exist, and save the result beside it."""
     inventory = store.table(CLEAN_INVENTORY, "csv").read()
-    enriched, counts = observe(
+    enriched = store.publish(
+        "enriched_inventory",
         enrichment.enrich_inventory(inventory, compounds, cap),
-        {
-            "tried": F.count_if("tried"),
-            "found": F.count("smiles"),
-            "not_found": F.expr("count_if(checked AND smiles IS NULL)"),
-            "unanswered": F.expr("count_if(tried AND NOT checked)"),
-        },
+        tried=F.count_if("tried"),
+        found=F.count("smiles"),
+        not_found=F.expr("count_if(checked AND smiles IS NULL)"),
+        unanswered=F.expr("count_if(tried AND NOT checked)"),
+    ).drop("tried")
+    store.publish("enriched_inventory_csv", enriched, "csv")
+    return enriched
+
+
+def clean_and_enrich(store: Store, data_dir: str, settings: Settings) -> DataFrame:
+    """Save the clean inventory of a release, then the enriched one, and return that."""
+    _, compounds = together(
+        store.spark,
+        lambda: save_clean_inventory(parsed_lines(store.spark, data_dir, settings), store),
+        lambda: materialize(known_compounds(store.spark, data_dir)),
     )
-    saved = store.publish("enriched_inventory", enriched.drop("tried"), "csv")
-    store.report("enriched_inventory", counts.get)
-    return saved
+    return enrich_saved_inventory(store, compounds, settings.lookup_cap)
 
 
 def _saved_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,21 +68,18 @@ def _current_ingredients(spark: SparkSession, data_dir: str, settings: Settings)
 
 def compound_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each registry number's compound and properties, from the service's latest answers."""
-    parsed = materialize(enrichment.parse_responses(read_table(spark, data_dir, "lookup_responses")))
+    parsed = materialize(_parsed_responses(spark, data_dir))
     malformed = parsed.dropna(subset="malformed_payload").drop("cid", "properties")
     Store(spark, settings.out_dir).quarantine("malformed_payloads", malformed)
     return enrichment.resolve_compounds(parsed)
 
 
 def compound_enrich(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The clean inventory with compound id, structure, formula and systematic name, saved as CSV."""
-    store = Store(spark, settings.out_dir)
-    _, compounds = together(
-        spark,
-        lambda: save_clean_inventory(parsed_lines(spark, data_dir, settings), store),
-        lambda: materialize(known_compounds(spark, data_dir)),
-    )
-    enriched = enrich_saved_inventory(store, compounds, settings.lookup_cap)
+    """The clean inventory with compound id, structure, formula and systematic name.
+
+    A row stays unchecked until the service has answered for it, so that a later run asks again.
+    """
+    enriched = clean_and_enrich(Store(spark, settings.out_dir), data_dir, settings)
     return enriched.select("inci_name", "cas", *enrichment.COMPOUND_COLUMNS, "checked")
 
 
@@ -135,7 +144,9 @@ def enrich_resume(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     )
 
 
-def enrich_run_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def enrich_run_stats(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What a run of `enrich_resume` from the present state achieves, and the coverage after it."""
     state = _current_ingredients(spark, data_dir, settings)
     is_target = enrichment.is_target(state, settings.lookup_cap)

@@ -2,59 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from catalogspark.operators.quality import count_by_source
-from catalogspark.session import materialize, together
+from catalogspark.operators import profiling
+from catalogspark.session import observe, together
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
 from catalogspark.sources.tables import read_table
 
 
-class Profile:
-    """The size, sources and missing values of a table, counted in one pass."""
-
-    def __init__(self, rows: DataFrame, find_duplicates: bool) -> None:
-        self.columns = rows.columns
-        self.by_source = materialize(count_by_source(rows, find_duplicates))
-        missing = ", ".join(
-            f"'{name}', coalesce(round(100D * sum(missing.`{name}`) / sum(rows), 2), 0)"
-            for name in self.columns
-        )
-        totals = [
-            "coalesce(sum(rows), 0) AS row_count",
-            "coalesce(sum(duplicated), 0) AS duplicated_rows",
-            f"map({missing}) AS missing_pct",
-        ]
-        if "smiles" in self.columns:
-            totals += [
-                "coalesce(sum(rows - missing.smiles), 0) AS smiles_count",
-                "coalesce(round(100D * sum(rows - missing.smiles) / sum(rows), 1), 0) AS smiles_pct",
-            ]
-        self.totals = self.by_source.selectExpr(*totals)
-
-    def save(self, store: Store, name: str, **more: Any) -> dict[str, Any]:
-        """Write the totals as a JSON report, and the rows per source as JSON records beside it."""
-        figures = {**more, "column_count": len(self.columns), "column_names": self.columns}
-        figures |= self.totals.first().asDict()
-        store.report(name, figures)
-        if "source" in self.columns:
-            store.publish(f"{name}_sources", self.by_source.select("source", "rows"), "json")
-        return figures
-
-    def as_metrics(self, overall: Mapping[str, Column], missing_metric: str) -> DataFrame:
-        """One row per `metric` and `subject`: `overall` ones on the totals, then the details."""
-        named = [value.cast("double").alias(name) for name, value in overall.items()]
-        whole = self.totals.select(named).unpivot([], None, "metric", "metric_value")
-        return (
-            whole.selectExpr("metric", "'' AS subject", "metric_value")
-            .union(self.totals.select(F.lit(missing_metric), F.explode("missing_pct")))
-            .union(self.by_source.dropna(subset="source").selectExpr("'source_rows'", "source", "rows"))
-        )
+class Profile(NamedTuple):
+    """A table's counts for each source, and the figures for its JSON summary."""
+
+    by_source: DataFrame
+    summary: dict[str, Any]
+
+
+def profile_table(rows: DataFrame, store: Store, name: str, find_duplicates: bool) -> Profile:
+    """Profile a table. Its sources may be many, so their counts are saved as JSON records."""
+    counted = profiling.count_by_source(rows, find_duplicates)
+    observed, totals = observe(counted, profiling.totals(rows.columns))
+    by_source = store.publish(f"{name}_sources", observed, "json")
+    summary = {**totals.get, "column_names": rows.columns}
+    summary["missing_pct"] = dict(zip(rows.columns, summary["missing_pct"]))
+    return Profile(by_source, summary)
 
 
 def export_csv(rows: DataFrame, store: Store, name: str, has_unique_id: bool = False) -> DataFrame:
@@ -63,34 +36,41 @@ def export_csv(rows: DataFrame, store: Store, name: str, has_unique_id: bool = F
     Rows with a unique id cannot be duplicates, which spares the shuffle that would look for them.
     """
     table = store.table(name, "csv")
-    exported, profile = together(
-        store.spark, lambda: table.replace(rows), lambda: Profile(rows, not has_unique_id)
-    )
-    read_back, summary = together(
+    read_back, profile = together(
         store.spark,
-        exported.count,
-        lambda: profile.save(store, name, path=table.current_folders()[0]),
+        lambda: table.replace(rows).count(),
+        lambda: profile_table(rows, store, name, find_duplicates=not has_unique_id),
     )
-    if read_back != summary["row_count"]:
-        raise OSError(f"Exported {summary['row_count']} rows to {table.path} but read {read_back}")
-    return exported
+    store.report(name, {"path": table.current_folders()[0], **profile.summary})
+    if read_back != (written := profile.summary["row_count"]):
+        raise OSError(f"Exported {written} rows to {table.path} but read {read_back}")
+    return table.read()
+
 
+def catalogue_export(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Export the catalogue as CSV with a JSON summary, and return it as read back.
 
-def catalogue_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Export the catalogue as CSV with a JSON summary, and return it as read back."""
+    Every value survives the round trip, except that CSV cannot tell empty text from null.
+    """
     ingredients = read_table(spark, data_dir, "ingredients")
     store = Store(spark, settings.out_dir)
     return export_csv(ingredients, store, "catalogue_export", has_unique_id=True)
 
 
 def export_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Profile the listings: size, duplicated rows, rows per source and missing values."""
+    """Profile the listings: size, duplicated rows, rows per source and missing values.
+
+    `listing_id` is left out, so that a row delivered again under a new id counts as a duplicate.
+    """
+    store = Store(spark, settings.out_dir)
     listings = read_table(spark, data_dir, "listings").drop("listing_id")
-    profile = Profile(listings, find_duplicates=True)
-    profile.save(Store(spark, settings.out_dir), "listings_summary")
+    profile = profile_table(listings, store, "listings_summary", find_duplicates=True)
+    store.report("listings_summary", profile.summary)
     overall = {
-        "n_rows": F.col("row_count"),
-        "n_cols": F.lit(len(listings.columns)),
-        "duplicated_rows": F.col("duplicated_rows"),
+        "n_rows": "row_count",
+        "n_cols": "column_count",
+        "duplicated_rows": "duplicated_rows",
     }
-    return profile.as_metrics(overall, "missing_pct")
+    return profiling.as_metrics(profile.by_source, overall, "missing_pct")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogspark.operators import inventory
-from catalogspark.session import materialize_measured, together
+from catalogspark.session import materialize, materialize_measured, together
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.inventory import INVENTORY_COLUMNS, parse_inventory, read_inventory_folder
 from catalogspark.sources.store import Store
@@ -19,53 +21,61 @@ def parsed_lines(spark: SparkSession, data_dir: str, settings: Settings) -> Data
     """The parsed lines of the raw files at `inventory_path`, or else of the table of lines."""
     if settings.inventory_path:
         return parse_inventory(read_inventory_folder(spark, settings.inventory_path))
-    return parse_inventory(read_table(spark, data_dir, "inventory_lines"))
+    return parse_inventory(read_table(spark, data_dir, "inventory_lines", spread=True))
 
 
-def _read_release(parsed: DataFrame, store: Store) -> tuple[DataFrame, dict[str, int]]:
-    """Parse the lines once, set aside what cannot be used, and count what was found."""
-    lines, counts = materialize_measured(
-        parsed,
-        files_with_header=F.expr("count_if(kind = 'header')"),
-        headerless_lines=F.expr("count_if(kind = 'headerless')"),
-        long_records=F.expr("count_if(kind = 'long')"),
-        records=F.expr("count_if(kind = 'record')"),
-        named_records=F.count_if(inventory.is_named()),
-    )
+def _set_aside_unusable(lines: DataFrame, store: Store) -> None:
     headerless = lines.where("kind = 'headerless'").groupBy("file_name").count()
     too_long = lines.where("kind = 'long'").select("line_id", "file_name", "line_text")
     together(
         store.spark,
-        lambda: store.quarantine("inventory_files_without_header", headerless),
+        lambda: store.quarantine("inventory_files_without_header", headerless, logging.ERROR),
         lambda: store.quarantine("long_inventory_records", too_long),
     )
-    return lines, counts
 
 
 def save_clean_inventory(parsed: DataFrame, store: Store) -> DataFrame:
     """Clean a parsed release and save it as CSV. Fails if there are files but none has a header."""
-    lines, counts = _read_release(parsed, store)
-    if counts["headerless_lines"] and not counts["files_with_header"]:
+    lines, counts = materialize_measured(
+        parsed,
+        lines=F.count("*"),
+        headers=F.expr("count_if(kind = 'header')"),
+        long_records=F.expr("count_if(kind = 'long')"),
+        records=F.expr("count_if(kind = 'record')"),
+        named_records=F.count_if(inventory.is_named()),
+    )
+    if counts["lines"] and not counts["headers"]:
+        _set_aside_unusable(lines, store)
         raise ValueError("No inventory file has a header with an 'INCI name' column")
-    return store.publish(
-        CLEAN_INVENTORY,
-        inventory.clean_inventory(lines),
-        "csv",
-        long_records=F.lit(counts["long_records"]),
-        nameless_records=F.lit(counts["records"] - counts["named_records"]),
-        repeated_records=counts["named_records"] - F.count("*"),
-        kept_records=F.count("*"),
+    figures = {
+        "long_records": F.lit(counts["long_records"]),
+        "nameless_records": F.lit(counts["records"] - counts["named_records"]),
+        "repeated_records": counts["named_records"] - F.count("*"),
+        "kept_records": F.count("*"),
+    }
+    saved, _ = together(
+        store.spark,
+        lambda: store.publish(CLEAN_INVENTORY, inventory.clean_inventory(lines), "csv", **figures),
+        lambda: _set_aside_unusable(lines, store),
     )
+    return saved
 
 
 def inventory_parse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The records of the raw inventory files, as written. Sets aside what is malformed."""
-    lines, _ = _read_release(parsed_lines(spark, data_dir, settings), Store(spark, settings.out_dir))
+    """The records of the raw inventory files, as written.
+
+    Files without a header and records with too many fields are set aside.
+    """
+    lines = materialize(parsed_lines(spark, data_dir, settings))
+    _set_aside_unusable(lines, Store(spark, settings.out_dir))
     return lines.where("kind = 'record'").select("line_id", *INVENTORY_COLUMNS)
 
 
 def inventory_etl(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """One clean row per official ingredient name, saved as CSV."""
+    """One clean row per official ingredient name, saved as CSV.
+
+    Values are trimmed, placeholders become null, and the first record of a name is kept whole.
+    """
     parsed = parsed_lines(spark, data_dir, settings)
     return save_clean_inventory(parsed, Store(spark, settings.out_dir))
 
@@ -77,7 +87,9 @@ def inventory_load_report(
     return inventory.account_for_lines(parsed_lines(spark, data_dir, settings))
 
 
-def inventory_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def inventory_upsert(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge a new release into the saved catalogue, keeping the enrichment that is still valid."""
     store = Store(spark, settings.out_dir)
     catalogue = store.table("merged_catalogue")
@@ -87,8 +99,8 @@ def inventory_upsert(spark: SparkSession, data_dir: str, settings: Settings = DE
         saved = inventory.saved_by_name(read_table(spark, data_dir, "ingredients"))
     release = inventory.clean_inventory(parsed_lines(spark, data_dir, settings))
     merged = catalogue.replace(inventory.merge_release(saved, release))
-    changes = merged.where("action IN ('inserted', 'updated')").select(
-        "inci_name", "action", "old_values", F.struct(*inventory.RELEASED_COLUMNS).alias("new_values")
-    )
+    new_values = F.struct(*inventory.RELEASED_COLUMNS).alias("new_values")
+    changed = merged.where("action IN ('inserted', 'updated')")
+    changes = changed.select("inci_name", "action", "old_values", new_values)
     store.publish("catalogue_changes", changes)
     return merged.drop("old_values")

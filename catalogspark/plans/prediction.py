@@ -1,4 +1,4 @@
-"""Jobs that learn from the catalogue to fill its gaps. Each saves its model and its test figures."""
+"""Jobs that learn from the catalogue to fill its gaps. Each saves its model and test figures."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from catalogspark.sources.store import Store
 from catalogspark.sources.tables import read_table
 
 
-def category_predict(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def category_predict(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict the category from name and description, for ingredients whose roles are missing."""
     store = Store(spark, settings.out_dir)
     ingredients = read_table(spark, data_dir, "ingredients", spread=True)
@@ -25,7 +27,7 @@ def category_predict(spark: SparkSession, data_dir: str, settings: Settings = DE
         "predicted_categories",
         category_model.predict(examples, model),
         labelled_rows=labelled,
-        held_out_accuracy=F.try_divide(F.expr("count_if(predicted_category = known_category)"), labelled),
+        held_out_accuracy=F.expr("avg(int(predicted_category = known_category))"),
         commonest_category_share=F.try_divide(commonest, labelled),
     )
 
@@ -52,7 +54,8 @@ def name_match_learned(
 ) -> DataFrame:
     """Suggest a registry number for listings without one, from names learnt to mean the same."""
     store = Store(spark, settings.out_dir)
-    spelt = materialize(name_model.spell_listings(read_table(spark, data_dir, "listings", spread=True)))
+    listings = read_table(spark, data_dir, "listings", spread=True)
+    spelt = materialize(name_model.spell_listings(listings))
     names = materialize(name_model.describe_names(spelt))
     pairs = materialize(name_model.candidate_pairs(names))
     weights = name_model.train(pairs)

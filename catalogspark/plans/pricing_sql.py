@@ -12,7 +12,8 @@ def with_prices(table: str) -> str:
     return rf"""
 SELECT *, regexp_replace(price_raw, '[$€£¥]', '', 'g') AS bare,
        coalesce(
-           translate(nullif(regexp_extract(bare, '\d{{1,3}}(\.\d{{3}})+,\d{{1,2}}'), ''), ',.', '.'),
+           translate(nullif(regexp_extract(bare, '\d{{1,3}}(\.\d{{3}})+,\d{{1,2}}'), ''),
+                     ',.', '.'),
            replace(nullif(regexp_extract(bare, '\d{{1,3}}(,\d{{3}})+\.\d{{1,2}}'), ''), ',', ''),
            replace(nullif(regexp_extract(bare, '\d+[.,]\d+'), ''), ',', '.'),
            nullif(regexp_extract(bare, '\d+'), ''))::DOUBLE AS amount,

@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogspark.functions.cas import canonical_cas
-from catalogspark.functions.text import clean_name, null_if_empty, or_empty
+from catalogspark.functions.cas import cas_key
+from catalogspark.functions.text import lower_name, null_if_empty, or_empty
 from catalogspark.operators import quality
+from catalogspark.plans.stored import stored_table
 from catalogspark.session import together
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
@@ -24,21 +25,23 @@ SKETCH_PRECISION = 14
 FEEDS_NAMED = 100
 
 
-def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _stored_tables(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, DataFrame]:
     names = ("ingredients", "functional_roles", "molecular_descriptors")
-    return {name: read_table(spark, data_dir, name) for name in names}
+    return {name: stored_table(spark, data_dir, settings, name) for name in names}
 
 
-def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def integrity_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Dangling rows, repeated names and registry-number coverage of the stored tables."""
-    return quality.integrity(_stored_tables(spark, data_dir))
+    return quality.integrity(_stored_tables(spark, data_dir, settings))
 
 
 def constraint_violations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every stored row that breaks a not-null, uniqueness or foreign-key rule."""
-    found = quality.violations(_stored_tables(spark, data_dir))
+    found = quality.violations(_stored_tables(spark, data_dir, settings))
     return Store(spark, settings.out_dir).publish("constraint_violations", found)
 
 
@@ -87,8 +90,8 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     The overall figures merge the sources' sketches, so the listings are read once.
     """
     values = {
-        "distinct_cas": null_if_empty(canonical_cas("cas")),
-        "distinct_names": null_if_empty(clean_name("ingredient_name")),
+        "distinct_cas": cas_key("cas"),
+        "distinct_names": null_if_empty(lower_name("ingredient_name")),
         # Sketches skip empty text, which is a supplier's name like any other.
         "distinct_suppliers": F.concat(F.lit("supplier "), "supplier"),
     }

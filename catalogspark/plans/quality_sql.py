@@ -29,7 +29,8 @@ VIOLATIONS = f"""
 INTEGRITY = f"""
 SELECT (SELECT count(*) FROM ({VIOLATIONS}) WHERE rule = 'foreign_key') AS fk_violations,
        (SELECT count(inci_name)
-        FROM (SELECT inci_name FROM ingredients GROUP BY ALL HAVING count(*) > 1)) AS duplicate_inci,
+        FROM (SELECT inci_name FROM ingredients GROUP BY ALL HAVING count(*) > 1))
+       AS duplicate_inci,
        count(*) - count(nullif(cas_no, '')) AS ingredients_without_cas,
        count(*) AS ingredients_total,
        {percent("count(nullif(cas_no, ''))", "count(*)", 1)} AS cas_coverage_pct

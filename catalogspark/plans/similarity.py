@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogspark.functions.fingerprints import bit_set, fold_to_bits
+from catalogspark.functions.fingerprints import bit_set, fold_to_bits, name_bits
 from catalogspark.functions.text import folded, is_filled, shingles
 from catalogspark.operators import structure_similarity
 from catalogspark.operators.fingerprint_join import build_index
+from catalogspark.operators.molecules import fingerprint_structures
 from catalogspark.operators.neighbour_search import nearest_ingredients, resolve_names
 from catalogspark.operators.pricing import PRICE
 from catalogspark.plans.pricing import ingredient_offers
@@ -23,6 +24,8 @@ RELATED = 0.7
 NEIGHBOURING = 0.6
 NEIGHBOURS_KEPT = 5
 
+SAVED_INDEX = "fingerprint_index"
+
 
 def _index(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     ingredients = read_table(spark, data_dir, "ingredients")
@@ -32,6 +35,18 @@ def _index(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     )
 
 
+def _searched_index(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The index that `fingerprint_index` saved in `out_dir`, or else one built now."""
+    saved = Store(spark, settings.out_dir).table(SAVED_INDEX)
+    return saved.read() if saved.exists() and not settings.fresh else _index(spark, data_dir)
+
+
+def _structure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests without their names, so that no ingredient is passed over."""
+    requests = read_table(spark, data_dir, "similarity_requests")
+    return requests.withColumn("inci_name", F.lit(None).cast("string"))
+
+
 def _fingerprints(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return materialize(_index(spark, data_dir).select("ingredient_id", "bits", *more))
 
@@ -48,7 +63,7 @@ def fingerprint_index(
 ) -> DataFrame:
     """Build and save the fingerprint index of all ingredients with a valid structure."""
     return Store(spark, settings.out_dir).publish(
-        "fingerprint_index",
+        SAVED_INDEX,
         _index(spark, data_dir).withColumn("bit_count", F.size("bits")),
         indexed=F.count("*"),
         skipped=read_table(spark, data_dir, "ingredients").count() - F.count("*"),
@@ -74,23 +89,48 @@ def similar_ingredients(
 ) -> DataFrame:
     """The closest ingredients to each requested name, saved as JSON. Lists unknown names."""
     store = Store(spark, settings.out_dir)
-    requests = resolve_names(
-        read_table(spark, data_dir, "similarity_requests"), read_table(spark, data_dir, "ingredients")
-    )
+    asked = read_table(spark, data_dir, "similarity_requests")
+    requests = materialize(resolve_names(asked, read_table(spark, data_dir, "ingredients")))
+    index = _searched_index(spark, data_dir, settings)
 
     def answer() -> DataFrame:
-        found = nearest_ingredients(_with_requested_bits(requests, data_dir), _index(spark, data_dir))
+        found = nearest_ingredients(_with_requested_bits(requests, data_dir), index)
         return store.publish("similar_ingredients", found, "json")
 
     unknown = requests.where("ingredient_id IS NULL").select("request_id", "inci_name")
     return together(spark, answer, lambda: store.quarantine("unknown_ingredients", unknown))[0]
 
 
-def structure_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue ingredients closest to each requested structure."""
+def structure_search(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The catalogue ingredients closest to each requested structure that `structures` knows."""
+    requests = _with_requested_bits(_structure_requests(spark, data_dir), data_dir)
+    return nearest_ingredients(requests, _searched_index(spark, data_dir, settings))
+
+
+def computed_structure_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingredients closest to any valid requested structure, even one never seen before.
+
+    Requests and ingredients are both fingerprinted here, so no `structures` table is needed.
+    """
+    ingredients = read_table(spark, data_dir, "ingredients", spread=True)
+    index = fingerprint_structures(ingredients.select("ingredient_id", "inci_name", "smiles"))
+    return nearest_ingredients(fingerprint_structures(_structure_requests(spark, data_dir)), index)
+
+
+def similar_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other ingredients whose names are closest to each requested name, by shared trigrams.
+
+    This answers what a search by structure cannot: misspelt names, extracts and mixtures.
+    """
+
+    def with_bits(rows: DataFrame) -> DataFrame:
+        return rows.where(is_filled("inci_name")).withColumn("bits", name_bits("inci_name"))
+
     requests = read_table(spark, data_dir, "similarity_requests")
-    by_structure = requests.withColumn("inci_name", F.lit(None).cast("string"))
-    return nearest_ingredients(_with_requested_bits(by_structure, data_dir), _index(spark, data_dir))
+    ingredients = read_table(spark, data_dir, "ingredients", spread=True)
+    return nearest_ingredients(with_bits(requests), with_bits(ingredients))
 
 
 def similar_structure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +166,9 @@ def all_neighbours_approx(
 def cheaper_substitutes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """For each ingredient, a cheaper, unrestricted one with a similar structure and a shared role."""
+    """For each ingredient, a cheaper and unrestricted one with a similar structure and role."""
     offers = ingredient_offers(spark, data_dir, settings)
     lowest = offers.groupBy("ingredient_id").agg(F.min(PRICE).alias("price"))
     priced = _index(spark, data_dir, "restriction", "function_list").join(lowest, "ingredient_id")
-    return structure_similarity.substitutes(materialize(priced.drop("inci_name", "smiles")), RELATED)
+    candidates = materialize(priced.drop("inci_name", "smiles"))
+    return structure_similarity.substitutes(candidates, RELATED)

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogspark.operators import descriptors, quality, star
 from catalogspark.operators.linking import link_listings
-from catalogspark.operators.ordering import assign_ids
 from catalogspark.operators.pricing import PRICE
 from catalogspark.operators.star import STAR
 from catalogspark.plans.pricing import priced_listings
+from catalogspark.plans.stored import (
+    exported_catalogue,
+    searchable_catalogue,
+    star_table,
+    stored_table,
+    structures_of,
+)
 from catalogspark.session import materialize, together
 from catalogspark.settings import DEFAULTS, Settings
-from catalogspark.sources import formats
-from catalogspark.sources.store import Store, Table
-from catalogspark.sources.tables import SCHEMAS, conform, empty_table, has_table, read_table
-
-
-def star_table(store: Store, name: str) -> Table:
-    return store.table(f"star/{name}")
+from catalogspark.sources.store import Store
+from catalogspark.sources.tables import conform, read_table
 
 
 def load(store: Store, name: str, rows: DataFrame, *extra: str) -> DataFrame:
@@ -27,30 +30,10 @@ def load(store: Store, name: str, rows: DataFrame, *extra: str) -> DataFrame:
     return star_table(store, name).replace(conform(rows, ", ".join([STAR[name].schema, *extra])))
 
 
-def exported_catalogue(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The CSV export at `export_path`, a file, folder or saved table; or else `ingredients`."""
-    if not settings.export_path:
-        return read_table(spark, data_dir, "ingredients")
-    path = Table(spark, settings.export_path).current_folders() or settings.export_path
-    rows = formats.read(spark, path, "csv")
-    # An export made by the catalogue build has the inventory's column names, and no ids.
-    renames = {"cas": "cas_no", "ec": "ec_no", "function": "function_list"}
-    rows = rows.withColumnsRenamed({k: v for k, v in renames.items() if v not in rows.columns})
-    if "ingredient_id" not in rows.columns:
-        rows = rows.withColumn("ingredient_id", F.monotonically_increasing_id() + 1)
-    return materialize(conform(rows, SCHEMAS["ingredients"]))
-
-
-def _stored(spark: SparkSession, data_dir: str, settings: Settings, name: str) -> DataFrame:
-    """A star table as the last job left it in `out_dir`, or else as the data folder has it."""
-    table = star_table(Store(spark, settings.out_dir), name)
-    return table.read() if table.exists() and not settings.fresh else read_table(spark, data_dir, name)
-
-
 def import_catalogue(catalogue: DataFrame, store: Store) -> dict[str, DataFrame]:
     """Empty all star tables, then load and return `ingredients` and `functional_roles`."""
-    for name, table in STAR.items():
-        star_table(store, name).clear(table.schema)
+    clearings = (partial(star_table(store, name).clear, STAR[name].schema) for name in STAR)
+    together(store.spark, *clearings)
     nameless = star.importable(catalogue).where(f"NOT {star.HAS_NAME}")
     ingredients, _ = together(
         store.spark,
@@ -62,7 +45,10 @@ def import_catalogue(catalogue: DataFrame, store: Store) -> dict[str, DataFrame]
 
 
 def star_import(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rebuild the star from the exported catalogue, and report on its integrity."""
+    """Rebuild the star from the exported catalogue, and report on its integrity.
+
+    A name's first row gives its values, and all its rows give its roles. Returns what was loaded.
+    """
     store = Store(spark, settings.out_dir)
     loaded = import_catalogue(exported_catalogue(spark, data_dir, settings), store)
     store.report("star_integrity", quality.integrity(loaded).first().asDict())
@@ -74,24 +60,9 @@ def star_import(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def ingredient_roles_view(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The searchable catalogue: each stored ingredient with its roles in one text.
-
-    Where no ingredients are stored, they are read from the export at `export_path`. Any other
-    failure to read is raised.
-    """
-    if settings.export_path and (
-        not has_table(spark, data_dir, "ingredients")
-        or read_table(spark, data_dir, "ingredients").isEmpty()
-    ):
-        ingredients = exported_catalogue(spark, data_dir, settings)
-        roles = star.listed_roles(ingredients, "ingredient_id")
-    elif has_table(spark, data_dir, "functional_roles"):
-        ingredients = read_table(spark, data_dir, "ingredients")
-        roles = read_table(spark, data_dir, "functional_roles")
-    else:
-        ingredients = read_table(spark, data_dir, "ingredients")
-        roles = empty_table(spark, SCHEMAS["functional_roles"])
-    return star.with_role_text(ingredients.select("ingredient_id", "inci_name", "cas_no"), roles)
+    """The searchable catalogue: each stored ingredient with its roles in one text."""
+    catalogue = searchable_catalogue(spark, data_dir, settings)
+    return catalogue.select("ingredient_id", "inci_name", "cas_no", "roles", "role_count")
 
 
 def roles_insert_ignore(
@@ -99,24 +70,27 @@ def roles_insert_ignore(
 ) -> DataFrame:
     """Add the roles that the catalogue lists to the role table, leaving stored pairs untouched."""
     store = Store(spark, settings.out_dir)
-    stored = _stored(spark, data_dir, settings, "functional_roles")
+    stored = stored_table(spark, data_dir, settings, "functional_roles")
+    incomplete = stored.where("ingredient_id IS NULL OR role IS NULL")
     ingredients = read_table(spark, data_dir, "ingredients")
     pairs, _ = together(
         spark,
         lambda: materialize(star.insert_missing_roles(stored, ingredients)),
-        lambda: store.quarantine("incomplete_roles", stored.where("ingredient_id IS NULL OR role IS NULL")),
+        lambda: store.quarantine("incomplete_roles", incomplete),
     )
     numbered = star.fill_ids(pairs, stored, "role_id", ["ingredient_id", "role"])
     load(store, "functional_roles", numbered)
     return pairs.withColumnRenamed("role_id", "stored_role_id")
 
 
-def descriptor_store(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def descriptor_store(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Upsert the descriptors of every ingredient with a valid structure, and report coverage."""
     store = Store(spark, settings.out_dir)
-    stored = _stored(spark, data_dir, settings, "molecular_descriptors")
-    ingredients = read_table(spark, data_dir, "ingredients")
-    attached = descriptors.attach_descriptors(ingredients, read_table(spark, data_dir, "structures"))
+    stored = stored_table(spark, data_dir, settings, "molecular_descriptors")
+    ingredients = stored_table(spark, data_dir, settings, "ingredients")
+    attached = descriptors.attach_descriptors(ingredients, structures_of(ingredients, data_dir))
     merged = materialize(descriptors.upsert_descriptors(stored, attached))
     numbered = star.fill_ids(merged, stored, "descriptor_id", ["ingredient_id"])
     written = load(store, "molecular_descriptors", numbered)
@@ -141,9 +115,8 @@ def _load_synonyms(store: Store, data_dir: str, ingredients: DataFrame) -> DataF
 
 def _load_regulatory(store: Store, data_dir: str, ingredients: DataFrame) -> DataFrame:
     listings = read_table(store.spark, data_dir, "listings")
-    stated = materialize(star.regulatory_rows(listings, ingredients))
-    numbered = assign_ids(stated, "reg_id", ["ingredient_id", "restriction"])
-    return load(store, "regulatory_status", numbered, "in_catalogue boolean", "listing_count bigint")
+    stated = star.regulatory_rows(listings, ingredients)
+    return load(store, "regulatory_status", stated, "in_catalogue boolean", "listing_count bigint")
 
 
 def _load_availability(
@@ -212,7 +185,8 @@ def star_pricing(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     store = Store(spark, settings.out_dir)
     suppliers = _load_suppliers(store, data_dir)
     ingredients = read_table(spark, data_dir, "ingredients")
-    written = _load_pricing(store, priced_listings(spark, data_dir, settings), ingredients, suppliers)
+    priced = priced_listings(spark, data_dir, settings)
+    written = _load_pricing(store, priced, ingredients, suppliers)
     tables = {"ingredients": ingredients, "suppliers": suppliers, "pricing": written}
     if dangling := quality.dangling_rows(tables).count():
         raise ValueError(f"{dangling} prices point at a missing ingredient or supplier")
@@ -231,7 +205,7 @@ def star_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     suppliers = tables["suppliers"] = _load_suppliers(store, data_dir)
     priced = priced_listings(spark, data_dir, settings)
     described = (
-        descriptors.attach_descriptors(ingredients, read_table(spark, data_dir, "structures"))
+        descriptors.attach_descriptors(ingredients, structures_of(ingredients, data_dir))
         .dropna(subset="mol_weight")
         .withColumn("descriptor_id", F.col("ingredient_id"))
     )

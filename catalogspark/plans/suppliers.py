@@ -38,11 +38,9 @@ def _sound(records: DataFrame) -> DataFrame:
     return records.dropna(subset="row_no").select(suppliers.ROW_COLUMNS)
 
 
-def _set_aside_long(records: DataFrame, store: Store) -> DataFrame:
-    records = materialize(records)
+def _set_aside_long(records: DataFrame, store: Store) -> None:
     too_long = records.where("row_no IS NULL").select("file_id", "supplier", "rejected_fields")
     store.quarantine("long_supplier_records", too_long)
-    return _sound(records)
 
 
 def _document_rows(files: DataFrame, data_dir: str, settings: Settings) -> DataFrame:
@@ -62,21 +60,33 @@ def _list_unread(counted_files: DataFrame, store: Store) -> None:
     store.quarantine("supplier_files_without_rows", counted_files.dropna(subset="problem"))
 
 
-def supplier_rows(
-    spark: SparkSession, data_dir: str, settings: Settings, store: Store | None = None
-) -> DataFrame:
-    """The rows of all supplier files. With a `store`, they are saved and the rest accounted for."""
+def _combined(records: DataFrame, document_rows: DataFrame) -> DataFrame:
+    return _sound(records).union(document_rows).withColumn("source", F.lit("supplier"))
+
+
+def supplier_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The rows of all supplier files, without saving anything."""
+    document_rows = _document_rows(delivered_files(spark, data_dir, settings), data_dir, settings)
+    return _combined(_csv_records(spark, data_dir, settings), document_rows)
+
+
+def ingest_folder(store: Store, data_dir: str, settings: Settings) -> DataFrame:
+    """Save and return the rows of all supplier files, and account for what gave none."""
+    spark = store.spark
     files = delivered_files(spark, data_dir, settings)
-    records = _csv_records(spark, data_dir, settings)
-    from_csv, from_documents = together(
+    records, document_rows = together(
         spark,
-        lambda: _set_aside_long(records, store) if store else _sound(records),
+        lambda: materialize(_csv_records(spark, data_dir, settings)),
         lambda: _document_rows(files, data_dir, settings),
     )
-    rows = from_csv.union(from_documents).withColumn("source", F.lit("supplier"))
-    if store:
-        rows = store.publish("supplier_rows", rows)
-        _list_unread(store.publish("supplier_files", suppliers.rows_per_file(files, rows)), store)
+    rows = store.publish("supplier_rows", _combined(records, document_rows))
+    counted_files = suppliers.rows_per_file(files, rows)
+    together(
+        spark,
+        lambda: store.publish("supplier_files", counted_files),
+        lambda: _list_unread(counted_files, store),
+        lambda: _set_aside_long(records, store),
+    )
     return rows
 
 
@@ -93,7 +103,7 @@ def supplier_header_map(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Which standard column each French or English CSV header stands for, and if it is used."""
-    return suppliers.map_headers(delivered_files(spark, data_dir, settings))
+    return suppliers.map_headers(delivered_files(spark, data_dir, settings, spread=True))
 
 
 def supplier_csv_parse(
@@ -101,9 +111,13 @@ def supplier_csv_parse(
 ) -> DataFrame:
     """The records of CSV files of any encoding, separator and wording, in the standard columns."""
     store = Store(spark, settings.out_dir)
-    rows = _set_aside_long(_csv_records(spark, data_dir, settings), store)
-    files = _files_of("csv", delivered_files(spark, data_dir, settings))
-    _list_unread(suppliers.rows_per_file(files, rows), store)
+    records = materialize(_csv_records(spark, data_dir, settings))
+    files, rows = _files_of("csv", delivered_files(spark, data_dir, settings)), _sound(records)
+    together(
+        spark,
+        lambda: _list_unread(suppliers.rows_per_file(files, rows), store),
+        lambda: _set_aside_long(records, store),
+    )
     return rows
 
 
@@ -129,4 +143,12 @@ def supplier_folder_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The whole supplier folder as one saved table, with a count or a reason for every file."""
-    return supplier_rows(spark, data_dir, settings, Store(spark, settings.out_dir))
+    return ingest_folder(Store(spark, settings.out_dir), data_dir, settings)
+
+
+def supplier_file_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The rows that each delivered file gives, or why it gives none: which suppliers to chase."""
+    files = delivered_files(spark, data_dir, settings)
+    return suppliers.rows_per_file(files, supplier_rows(spark, data_dir, settings))

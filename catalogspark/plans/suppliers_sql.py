@@ -104,3 +104,13 @@ WHERE n > 1 OR supplied IS NULL"""
 SUPPLIER_ROWS = f"""
 SELECT *, 'supplier' AS source
 FROM (FROM ({CSV_ROWS}) UNION ALL FROM ({SHEET_ROWS}) UNION ALL FROM ({PAGE_ROWS}))"""
+
+ROWS_PER_FILE = f"""
+SELECT file_id, file_name, file_format, coalesce(n, 0) AS row_count,
+       CASE WHEN n > 0 THEN NULL
+            WHEN file_format = 'unsupported' THEN 'unsupported format'
+            WHEN file_format <> 'csv' THEN 'no table found'
+            WHEN octet_length(file_bytes) > 0 THEN 'no sound record below the header'
+            ELSE 'no content' END AS problem
+FROM ({_FILES})
+LEFT JOIN (SELECT file_id, count(*) AS n FROM ({SUPPLIER_ROWS}) GROUP BY ALL) USING (file_id)"""

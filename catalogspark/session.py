@@ -5,23 +5,34 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from catalogspark.sources.files import FileSystem
+
 SESSION_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep state for every key they have seen, which outgrows the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column operator slows plan building several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -50,6 +61,21 @@ def new_shared_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/catalogspark-{application}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results in a new folder, which is removed when it ends.
+
+    DataFrames returned by jobs may read those results, so write or collect them inside the block.
+    """
+    parent = shared_dir(spark)
+    with FileSystem(spark, parent).temporary_subfolder(parent) as folder:
+        outer = _steps_folder.set(folder)
+        try:
+            yield
+        finally:
+            _steps_folder.reset(outer)
+
+
 def observe(frame: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     """Have aggregates computed on the side while `frame` is written, which saves a pass."""
     observation = Observation()
@@ -64,7 +90,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     steps prune its columns and plan joins on its true size.
     """
     spark = frame.sparkSession
-    path = new_shared_folder(spark, "step")
+    folder = _steps_folder.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_shared_folder(spark, "step")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -89,7 +116,8 @@ def shuffle_width(spark: SparkSession) -> int:
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that don't depend on each other as concurrent Spark jobs; return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 

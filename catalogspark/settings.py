@@ -32,12 +32,13 @@ class Settings:
         export_path: An exported catalogue CSV, read when the stored tables are missing or empty.
         use_inventory, use_lookups, use_suppliers: The sources that enter the catalogue.
         fuzzy_threshold: The ratio from which two names count as the same.
+        ordered_export: Sort the catalogue's CSV export by registry number, which costs a shuffle.
         max_error_rate: The share of faulty rows above which a feed stops publication.
         rates: Exchange and VAT rates.
         lookup_cap: The most rows that one run enriches; 0 or None means all.
         next_batch_size: The rows picked for the next capped run; 0 or None means all.
         save_every: Enrichment saves its progress after about this many rows.
-        fresh: Enrichment and upserts start from the input tables, not from what `out_dir` holds.
+        fresh: Start from the input tables, not from what earlier runs saved in `out_dir`.
         stream_batches: The number of batches in which a table is replayed as a stream.
     """
 
@@ -49,6 +50,7 @@ class Settings:
     use_lookups: bool = True
     use_suppliers: bool = True
     fuzzy_threshold: float = 0.95
+    ordered_export: bool = False
     max_error_rate: float = 0.10
     rates: Rates = field(default_factory=Rates)
     lookup_cap: int | None = None

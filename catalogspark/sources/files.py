@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,7 +17,8 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark.sparkContext._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._config = spark.sparkContext._jsc.hadoopConfiguration()
+        self._system = self._path(path).getFileSystem(self._config)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -26,6 +30,12 @@ class FileSystem:
             return None
         return self._system.getFileStatus(location).getLen()
 
+    def count_row_groups(self, path: str) -> int:
+        """The row groups in a Parquet file. Each is read by a single task."""
+        reader_class = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader_class.open(self._config, self._path(path))) as reader:
+            return reader.getRowGroups().size()
+
     def count_files(self, folder: str, pattern: str) -> int:
         return len(self._glob(folder, pattern))
 
@@ -35,19 +45,23 @@ class FileSystem:
         return sorted(status.getPath().getParent().getName() for status in found)
 
     def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file, creating its folders."""
-        stream = self._system.create(self._path(path))
-        try:
+        with closing(self._system.create(self._path(path))) as stream:
             stream.write(text.encode())
+
+    @contextmanager
+    def temporary_subfolder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new random name, and remove it again after the block."""
+        made = f"{parent}/catalogspark-steps-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(made))
+        try:
+            yield made
         finally:
-            stream.close()
+            self._system.delete(self._path(made), True)
 
     def _glob(self, folder: str, pattern: str) -> Any:
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

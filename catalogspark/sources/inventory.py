@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogspark.functions import delimited
-from catalogspark.functions.basic import first_that_applies, mapped
-from catalogspark.functions.text import is_filled, null_if_empty
+from catalogspark.functions.basic import first_that_applies, mapped, places_in
+from catalogspark.functions.text import is_filled
+from catalogspark.operators.columns import with_costly_columns
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.ordering import first_per_group, number_rows
 from catalogspark.session import materialize
@@ -57,13 +58,15 @@ def _layouts(lines: DataFrame) -> DataFrame:
     """For each file with a header: where that is, and the column that each field supplies."""
     marked = lines.where(F.col("line_text").rlike(HEADER_MARK))
     headers = delimited.fields("line_text", F.lit(","))
-    supplied = F.transform(headers, lambda header: mapped(header, HEADERS))
-    places = F.transform(F.lit(INVENTORY_COLUMNS), lambda name: F.array_position(supplied, name))
-    return first_per_group(marked, ["file_name"], "line_id").select(
-        "file_name",
-        F.col("line_id").alias("header_id"),
-        F.size(headers).alias("width"),
-        places.cast("array<int>").alias("places"),
+    return (
+        first_per_group(marked, ["file_name"], "line_id")
+        .withColumn("supplied", F.transform(headers, lambda header: mapped(header, HEADERS)))
+        .select(
+            "file_name",
+            F.col("line_id").alias("header_id"),
+            F.size("supplied").alias("width"),
+            places_in("supplied", INVENTORY_COLUMNS).alias("places"),
+        )
     )
 
 
@@ -74,7 +77,7 @@ def parse_inventory(lines: DataFrame) -> DataFrame:
     'blank' and 'long' (more fields than the header). Long lines keep their `line_text`.
     """
     placed = lookup(lines, _layouts(lines), "file_name", "line_id")
-    split = placed.withColumn("fields", delimited.raw_fields("line_text", F.lit(",")))
+    split = with_costly_columns(placed, fields=delimited.raw_fields("line_text", F.lit(",")))
     kind = first_that_applies(
         [
             (F.isnull("header_id"), "headerless"),
@@ -85,18 +88,12 @@ def parse_inventory(lines: DataFrame) -> DataFrame:
         ],
         "record",
     )
-    values = F.transform(
-        F.expr("if(kind = 'record', places, NULL)"),
-        lambda place: null_if_empty(delimited.unquoted(F.get("fields", place - 1))),
-    )
-    return (
-        split.withColumn("kind", kind)
-        .withColumn("values", values)
-        .selectExpr(
-            "line_id",
-            "file_name",
-            "kind",
-            "if(kind = 'long', line_text, NULL) AS line_text",
-            *(f"values[{at}] AS {name}" for at, name in enumerate(INVENTORY_COLUMNS)),
-        )
+    places = F.expr("if(kind = 'record', places, NULL)")
+    values = F.transform(places, lambda place: delimited.value_at("fields", place))
+    return with_costly_columns(split.withColumn("kind", kind), values=values).selectExpr(
+        "line_id",
+        "file_name",
+        "kind",
+        "if(kind = 'long', line_text, NULL) AS line_text",
+        *(f"values[{at}] AS {name}" for at, name in enumerate(INVENTORY_COLUMNS)),
     )

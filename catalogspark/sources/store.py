@@ -32,8 +32,19 @@ LAYOUT = "_layout.json"
 ADDED, WHOLE = "added", "whole"
 
 
+def _overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The newest change of each key, and the rows of `base` whose key has none."""
+    same_key = [base[name].eqNullSafe(changes[name]) for name in key]
+    latest = F.max_by(F.struct(*base.columns), F.col("_metadata.file_path")).alias("latest")
+    newest = changes.groupBy(*key).agg(latest).select("latest.*")
+    return base.join(changes, same_key, "anti").union(newest)
+
+
 class Table:
-    """A stored table. If it is written with a `key`, added rows replace those with the same key."""
+    """A stored table.
+
+    With a `key`, each write holds a key at most once, and added rows replace earlier ones.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, file_format: str = "parquet", key: Sequence[str] = ()
@@ -62,11 +73,13 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         layout = json.loads(self.files.read_text(f"{folders[-1]}/{LAYOUT}"))
         schema = StructType.fromJson(layout["schema"])
-        rows = formats.read(self.spark, folders, layout["format"], schema)
+
+        def rows_in(some: list[str]) -> DataFrame:
+            return formats.read(self.spark, some, layout["format"], schema)
+
         if len(folders) == 1 or not layout["key"]:
-            return rows
-        newest = F.max_by(F.struct(*schema.names), F.col("_metadata.file_path"))
-        return rows.groupBy(layout["key"]).agg(newest.alias("newest")).select("newest.*")
+            return rows_in(folders)
+        return _overlay(rows_in(folders[:1]), rows_in(folders[1:]), layout["key"])
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the content of the table, and return them as read back."""
@@ -143,14 +156,14 @@ class Store:
         self.report(name, observation.get)
         return stored
 
-    def quarantine(self, name: str, rows: DataFrame) -> int:
+    def quarantine(self, name: str, rows: DataFrame, level: int = logging.WARNING) -> int:
         """Set rows aside for someone to look at, and return how many there are."""
         observed, observation = observe(rows, {"rows": F.count("*")})
         table = self.table(f"quarantine/{name}")
         table.replace(observed)
         count = observation.get["rows"]
         if count:
-            log.warning("Set aside %d rows in %s", count, table.path)
+            log.log(level, "Set aside %d rows in %s", count, table.path)
         return count
 
     def report(self, name: str, figures: Mapping[str, Any]) -> None:

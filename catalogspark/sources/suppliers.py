@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from catalogspark.functions import delimited
-from catalogspark.functions.basic import ColumnOrName, first_that_applies, mapped
+from catalogspark.functions.basic import ColumnOrName, first_that_applies, mapped, places_in
 from catalogspark.functions.text import null_if_empty, or_empty, trim
 from catalogspark.operators.columns import with_costly_columns
 from catalogspark.operators.joins import lookup
@@ -102,13 +102,6 @@ def _supplied_columns(headers: ColumnOrName) -> Column:
     return F.transform(headers, standard)
 
 
-def _places(headers: ColumnOrName) -> Column:
-    """For each standard column, the place of the leftmost header that supplies it, or 0."""
-    supplied = _supplied_columns(headers)
-    places = F.transform(F.lit(STANDARD_COLUMNS), lambda name: F.array_position(supplied, name))
-    return places.cast("array<int>")
-
-
 def _standard_columns(rows: DataFrame, values: Column, *others: str) -> DataFrame:
     unpacked = (f"values[{at}] AS {name}" for at, name in enumerate(STANDARD_COLUMNS))
     located = ("file_id", "row_no", "supplier")
@@ -119,7 +112,7 @@ def map_headers(files: DataFrame) -> DataFrame:
     """One row per header field of each CSV file, with the standard column it stands for."""
     headers = detect_dialects(files).select("file_id", "headers")
     return (
-        headers.withColumn("supplied", _supplied_columns("headers"))
+        with_costly_columns(headers, supplied=_supplied_columns("headers"))
         .select("*", F.posexplode("supplied").alias("at", "standard_column"))
         .selectExpr(
             "file_id",
@@ -137,10 +130,11 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     A record with more fields than its header has them in `rejected_fields`, and no `row_no`.
     """
     records = delimited.records_after_first_line("text", "separator")
+    decoded = detect_dialects(files).where("file_format = 'csv'")
     split = with_costly_columns(
-        detect_dialects(files).where("file_format = 'csv'"),
-        width=F.size("headers"),
-        places=_places("headers"),
+        decoded.withColumn("supplied", _supplied_columns("headers")),
+        width=F.size("supplied"),
+        places=places_in("supplied", STANDARD_COLUMNS),
         records=F.transform(records, lambda record: delimited.raw_fields(record, "separator")),
     )
     sound_first = """concat(filter(records, fields -> size(fields) <= width),
@@ -150,8 +144,7 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     ).withColumn("row_no", F.expr("if(size(fields) <= width, at + 1L, NULL)"))
 
     def value(place: Column) -> Column:
-        field = null_if_empty(delimited.unquoted(F.get("fields", place - 1)))
-        return F.when(place > 0, field).otherwise("")
+        return F.when(place > 0, delimited.value_at("fields", place)).otherwise("")
 
     rejected = "if(row_no IS NULL, fields, NULL) AS rejected_fields"
     return _standard_columns(rows, F.transform("places", value), rejected)
@@ -195,11 +188,15 @@ def _table_layouts(rows: DataFrame) -> DataFrame:
         ],
         F.col("first"),
     )
-    return tops.withColumn("header", header).select(
-        "file_id",
-        "sheet",
-        F.col("header.row_id").alias("header_id"),
-        _places(F.expr("coalesce(header.cells, array())")).alias("places"),
+    return (
+        tops.withColumn("header", header)
+        .withColumn("supplied", _supplied_columns(F.expr("coalesce(header.cells, array())")))
+        .select(
+            "file_id",
+            "sheet",
+            F.col("header.row_id").alias("header_id"),
+            places_in("supplied", STANDARD_COLUMNS).alias("places"),
+        )
     )
 
 

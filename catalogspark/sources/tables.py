@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catalogspark.sources.files import FileSystem
@@ -34,9 +35,9 @@ SCHEMAS = {
     "similarity_requests": "request_id bigint, inci_name string, smiles string, top_n int",
 }
 
-# Compressed bytes worth a task of their own when each row is costly, and bytes in a row group.
+# Compressed bytes worth a task when each row is costly, and the fewest that Spark gives a task.
 COSTLY_TASK_BYTES = 128 * 1024
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+SCAN_TASK_BYTES = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -55,11 +56,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     path = table_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    size = FileSystem(spark, path).file_size(path) if spread else None
-    cores = spark.sparkContext.defaultParallelism
-    if size is None or not 2 * COSTLY_TASK_BYTES <= size < cores * ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(min(cores, size // COSTLY_TASK_BYTES), rows.columns[0])
+    tasks = _tasks_to_spread_over(spark, path) if spread else None
+    return rows.repartition(tasks, rows.columns[0]) if tasks else rows
+
+
+def _tasks_to_spread_over(spark: SparkSession, path: str) -> int | None:
+    """How many tasks a lone file deserves, if its scan would use half of them at most."""
+    files = FileSystem(spark, path)
+    size = files.file_size(path) or 0
+    deserved = min(spark.sparkContext.defaultParallelism, size // COSTLY_TASK_BYTES)
+    scanning = 1
+    if size > SCAN_TASK_BYTES:
+        scanning = min(math.ceil(size / SCAN_TASK_BYTES), files.count_row_groups(path))
+    return deserved if deserved >= 2 * scanning else None
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -70,11 +79,8 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """The columns of `schema` in its order and types; those that `rows` lacks are null."""
     present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in StructType.fromDDL(schema)
-        )
-    )
+    casts = []
+    for field in StructType.fromDDL(schema):
+        value = f"`{field.name}`" if field.name in present else "NULL"
+        casts.append(f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`")
+    return rows.selectExpr(*casts)

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from catalogspark.functions.basic import ColumnOrName
 from catalogspark.functions.text import null_if_empty
 from catalogspark.operators.joins import lookup
-from catalogspark.operators.ordering import spread
+from catalogspark.operators.partitioning import spread
 from catalogspark.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-NEEDED_PARTS = re.compile(r"xl/(workbook|sharedStrings|worksheets/[^/]+|_rels/workbook)\.xml(\.rels)?")
+NEEDED_PARTS = re.compile(
+    r"xl/(workbook|sharedStrings|worksheets/[^/]+|_rels/workbook)\.xml(\.rels)?"
+)
 UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
 
 
@@ -94,12 +96,13 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     letters = F.regexp_extract_all(_attribute("cell", "r"), F.lit("(?<![A-Z]{3})[A-Z]"), 0)
     column_no = F.aggregate(letters, F.lit(0), lambda n, letter: n * 26 + F.ascii(letter) - 64)
     kind, value = _attribute("cell", "t"), F.get(_elements("cell", "v", 1), 0)
+    own_text = F.when(kind == "inlineStr", _text_in("cell")).otherwise(_unescaped(value))
     read = cells.select(
         *where,
         "row",
         F.coalesce(column_no - 1, "at").alias("place"),
         F.when(kind == "s", value.try_cast("int")).alias("shared_no"),
-        F.when(kind == "inlineStr", _text_in("cell")).otherwise(_unescaped(value)).alias("own_text"),
+        own_text.alias("own_text"),
     )
     return lookup(read, shared, ["file_id", "shared_no"], "row").selectExpr(
         *where, "row", "place", "nvl2(shared_no, shared_text, own_text) AS text"

@@ -35,7 +35,8 @@ def stream_drop_folder(
     store = Store(spark, settings.out_dir)
     offers, skipped = store.table("arrived_offers"), store.table("quarantine/skipped_arrivals")
     if settings.supplier_path:
-        arriving = read_supplier_folder(file_watcher(spark, FILES_PER_BATCH), settings.supplier_path)
+        watcher = file_watcher(spark, FILES_PER_BATCH)
+        arriving = read_supplier_folder(watcher, settings.supplier_path)
     else:
         arriving = arriving_rows(store, data_dir, "catalogue_files", settings.stream_batches)
 
@@ -87,7 +88,9 @@ def stream_current_offers(
     listings = arriving_rows(store, data_dir, "listings", settings.stream_batches)
     key = ["supplier", "canonical_cas"]
     current = latest_listings(market_quotes(listings, settings.rates), key, [PRICE, "in_stock"])
-    offers = current.selectExpr(*key, "listing_id", "listed_at", PRICE, "in_stock", "count quote_count")
+    offers = current.selectExpr(
+        *key, "listing_id", "listed_at", PRICE, "in_stock", "count AS quote_count"
+    )
     return maintain(offers, store, "current_offers", key)
 
 

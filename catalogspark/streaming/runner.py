@@ -33,8 +33,9 @@ def arriving_rows(store: Store, data_dir: str, name: str, batches: int) -> DataF
     if size is not None:
         landing = store.table(f"landing/{name}")
         if not landing.exists():
-            per_batch = min(size // (batches * 2 * COSTLY_TASK_BYTES), spark.sparkContext.defaultParallelism)
-            landing.replace(read_table(spark, data_dir, name).repartition(batches * max(per_batch, 1)))
+            cores = spark.sparkContext.defaultParallelism
+            per_batch = max(min(size // (batches * 2 * COSTLY_TASK_BYTES), cores), 1)
+            landing.replace(read_table(spark, data_dir, name).repartition(batches * per_batch))
         (folder,) = landing.current_folders()
     files = FileSystem(spark, folder).count_files(folder, "[^_.]*")
     reader = file_watcher(spark, max(math.ceil(files / batches), 1))

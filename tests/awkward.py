@@ -1,4 +1,4 @@
-"""Tables full of awkward values. All of it is made up for the tests, and much deliberately corrupt."""
+"""Tables of awkward values. All of it is made up for the tests, and much deliberately corrupt."""
 
 import csv
 import io
@@ -30,9 +30,10 @@ FINGERPRINTS = {
     "C(C": None,
     "CN": [None],
 }
-PRICES = [None, "", "ask", "0", "12,50 €/kg", "$1,234.56/g", "13.85 chf", "3 per ml", "£0.4/L", "125"]
+PRICES = [None, "", "ask", "0", "12,50 €/kg", "$1,234.56/g", "13.85 chf", "3 per ml"]
+PRICES += ["£0.4/L", "125"]
 HEADERS = ["Nom", " NAME ", "N° CAS", "Unit price", "Coût", "unité", "Devise", "Qté min", "", "a;b"]
-INVENTORY_HEADERS = ["COSING Ref No", "INCI Name", "CAS No", "CAS No", "Function", "Restriction", "x"]
+INVENTORY_HEADERS = "COSING Ref No,INCI Name,CAS No,CAS No,Function,Restriction,x".split(",")
 TIMES = [datetime(2026, 3, 1, 23, 30, tzinfo=UTC) + timedelta(hours=n) for n in range(3)]
 
 
@@ -70,17 +71,20 @@ def _supplier_files(chance):
         records = [[], header, *_ragged(chance, len(header), values, 12)][number % 2 :]
         text = _delimited(records, delimiter=chance.choice(";,\t|"), quoting=csv.QUOTE_ALL)
         content = text.encode(chance.choice(["utf-8", "utf-8-sig", "latin-1"]), "replace")
-        name = chance.choice(["A.csv", "B S.A..CSV", ".csv", "csv", "C.xlsx", "D.XLS", "E.Pdf", "F."])
+        names = ["A.csv", "B S.A..CSV", ".csv", "csv", "C.xlsx", "D.XLS", "E.Pdf", "F."]
+        name = chance.choice(names)
         sent = chance.choice([content] * 6 + [None, b"", b"\r\n"])
         files.append({"file_name": name, "sent_at": TIMES[0], "file_bytes": sent})
         for sheet in chance.sample(["", "one", "two"], chance.randint(0, 3)):
-            grid = [["Title", None], chance.sample([*HEADERS, None], 5), *_ragged(chance, 5, values, 6)]
-            cells += [{"file_id": number + 1, "sheet": sheet, "cells": row} for row in grid[number % 3 :]]
+            headers = chance.sample([*HEADERS, None], 5)
+            grid = [["Title", None], headers, *_ragged(chance, 5, values, 6)][number % 3 :]
+            cells += [{"file_id": number + 1, "sheet": sheet, "cells": row} for row in grid]
     return files, cells
 
 
 def _responses(chance):
-    ids = [json.dumps({"IdentifierList": {"CID": found}}) for found in ([1], [2, 1], [2**62], [4], [])]
+    id_lists = ([1], [2, 1], [2**62], [4], [])
+    ids = [json.dumps({"IdentifierList": {"CID": found}}) for found in id_lists]
     entries = [[{"SMILES": "CCO", "IUPACName": "é"}, {}], [{"SMILES": ""}], [{"InChI": "x"}], []]
     properties = [json.dumps({"PropertyTable": {"Properties": found}}) for found in entries]
     rows = []
@@ -88,7 +92,8 @@ def _responses(chance):
         ("cids", NUMBERS[1:] + [str(n) for n in range(40)], ids),
         ("property", ["1", "2", str(2**62)], properties + properties[:1] * 9),
     ):
-        broken = [None, "", "[]", "<html>", sound[0][:-1], sound[0] + "}", sound[0].replace('"', "'")]
+        broken = [None, "", "[]", "<html>"]
+        broken += [sound[0][:-1], sound[0] + "}", sound[0].replace('"', "'")]
         rows += _rows(
             chance,
             3 * len(keys),

@@ -28,7 +28,8 @@ def configured(spark, config):
 def arrow_table(name, rows):
     """An input table from dicts. Missing values are null, and missing ids count from 1."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    return pa.Table.from_pylist([{schema.names[0]: n, **row} for n, row in enumerate(rows, 1)], schema)
+    numbered = [{schema.names[0]: n, **row} for n, row in enumerate(rows, 1)]
+    return pa.Table.from_pylist(numbered, schema)
 
 
 def frame(spark, name, rows):

@@ -7,7 +7,8 @@ from tests.support import tuples, write_tables
 
 
 def test_a_job_runs_with_settings_from_a_file(spark, tmp_path, store, capsys):
-    data_dir = write_tables(tmp_path / "data", listings=[{"price_raw": "$10"}, {"price_raw": "£10"}])
+    listings = [{"price_raw": "$10"}, {"price_raw": "£10"}]
+    data_dir = write_tables(tmp_path / "data", listings=listings)
     config = tmp_path / "settings.yaml"
     config.write_text("rates:\n  exchange: {USD: 0.5}\n")
     options = ["--out", store.root, "--config", str(config), "--format", "csv"]

@@ -42,7 +42,8 @@ def name_frame(spark, names):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "tile"), [(0.95, 1024), (0.95, 4), (0.9, 1024), (0.8, 16), (0.5, 64), (1.0, 1024)]
+    ("threshold", "tile"),
+    [(0.95, 1024), (0.95, 4), (0.9, 1024), (0.8, 16), (0.5, 64), (0.5, 16), (1.0, 1024)],
 )
 def test_no_similar_pair_is_missed(spark, threshold, tile):
     names = misspelt_names(threshold, 500 if threshold > 0.5 else 150)
@@ -75,7 +76,9 @@ def test_no_match_between_two_sets_is_missed(spark, threshold, tile):
     )
 
 
-@pytest.mark.parametrize(("threshold", "edges_per_task"), [(0.95, 10**6), (0.85, 10**6), (0.9, 150)])
+@pytest.mark.parametrize(
+    ("threshold", "edges_per_task"), [(0.95, 10**6), (0.85, 10**6), (0.9, 150)]
+)
 def test_thinning_equals_the_sequential_procedure(spark, no_broadcast, threshold, edges_per_task):
     chance = random.Random(threshold)
     names = [" ".join(name.split()) for name in misspelt_names(threshold, 600)]
@@ -157,7 +160,8 @@ def test_fuzzy_and_hybrid_jobs(spark, data_dir):
     assert tuples(deduplication.dedup_fuzzy(spark, data_dir)) == survivors
 
     published = deduplication.dedup_hybrid(spark, data_dir)
-    kept = f"SELECT *, 1 AS merged_rows FROM listings WHERE listing_id IN {[s[0] for s in survivors]}"
+    surviving_ids = [survivor[0] for survivor in survivors]
+    kept = f"SELECT *, 1 AS merged_rows FROM listings WHERE listing_id IN {surviving_ids}"
     both = f"(SELECT * EXCLUDE (canonical_cas) FROM ({MERGED_LISTINGS}) UNION ALL BY NAME {kept})"
     sql = f"""SELECT {", ".join(published.columns)}
               FROM ({with_prices(both)}) JOIN ({HARMONIZED_NAMES}) USING (listing_id)"""

@@ -30,7 +30,8 @@ def test_distinct_counts_are_close(spark, data_dir):
 
 def test_price_quantiles_are_close_in_rank(spark, data_dir):
     sql = f"""SELECT currency_used, unit_used, list_sort(list(price_eur_per_kg)) AS prices
-              FROM ({NORMALIZED_PRICES}) WHERE price_eur_per_kg IS NOT NULL GROUP BY ALL ORDER BY ALL"""
+              FROM ({NORMALIZED_PRICES}) WHERE price_eur_per_kg IS NOT NULL
+              GROUP BY ALL ORDER BY ALL"""
     groups = run_sql(data_dir, sql).to_pylist()
     estimated = tuples(pricing.price_quantiles_approx(spark, data_dir))
     for (*key, count, p05, p50, p95), group in zip(estimated, groups, strict=True):
@@ -50,7 +51,8 @@ def test_categories_are_predicted_well_and_repeatably(spark, data_dir, store, se
     commonest = max(Counter(known for known, _ in labelled).values()) / len(labelled)
     assert accuracy > commonest + 0.4
     report = store.read_report("predicted_categories")
-    assert (report["held_out_accuracy"], report["commonest_category_share"]) == (accuracy, commonest)
+    assert report["held_out_accuracy"] == accuracy
+    assert report["commonest_category_share"] == commonest
 
     saved = store.table("category_model").read()
     scored = tuples(category_model.predict_new(read_table(spark, data_dir, "ingredients"), saved))
@@ -78,12 +80,14 @@ def relative_error(rows):
 
 def test_logp_is_predicted_well(spark, data_dir, store, settings):
     rows = tuples(prediction.logp_predict(spark, data_dir, settings))
-    with_bits = {row["smiles"] for row in stored_rows(data_dir, "structures") if row["bits"] is not None}
+    structures = stored_rows(data_dir, "structures")
+    with_bits = {row["smiles"] for row in structures if row["bits"] is not None}
     assert [row[0] for row in rows] == sorted(with_bits)
     assert np.isfinite([row[2] for row in rows]).all()
     assert relative_error(rows) < 0.45
     report = store.read_report("predicted_logp")
-    assert report["held_out_error"] / report["error_of_the_mean"] == pytest.approx(relative_error(rows))
+    reported = report["held_out_error"] / report["error_of_the_mean"]
+    assert reported == pytest.approx(relative_error(rows))
 
     saved = store.table("logp_model").read()
     scored = tuples(logp_model.predict_new(read_table(spark, data_dir, "structures"), saved))
@@ -97,14 +101,17 @@ def test_shards_learn_a_rule_but_no_row_learns_its_own_label(spark, is_noise):
     for number in range(900):
         bits = chance.sample(range(30), chance.randrange(10))
         logp = chance.gauss(0, 1) if is_noise else 3.0 + sum(bit % 5 - 2 for bit in bits)
-        rows.append({"smiles": str(number), "bits": [*bits, 100 + number, 1100 + number], "logp": logp})
+        own_bits = [100 + number, 1100 + number]
+        rows.append({"smiles": str(number), "bits": [*bits, *own_bits], "logp": logp})
     examples = logp_model.as_examples(frame(spark, "structures", rows))
     model = logp_model.train(examples, len(rows), rows_per_shard=300)
     error = relative_error(tuples(logp_model.predict(examples, model)))
     assert error > 0.98 if is_noise else error < 0.3
 
 
-def test_typing_errors_are_learnt_to_link_and_changed_digits_not_to(spark, tmp_path, store, settings):
+def test_typing_errors_are_learnt_to_link_and_changed_digits_not_to(
+    spark, tmp_path, store, settings
+):
     chance = random.Random(12)
     numbered, expected = [], {}
     for family in range(60):
@@ -117,7 +124,8 @@ def test_typing_errors_are_learnt_to_link_and_changed_digits_not_to(spark, tmp_p
         expected[name[:25] + "é" + name[25:]] = (number, "model")
         expected[f"peg-30 {stem}"] = (None, "none")
     rows = [{"ingredient_name": name} for name in expected] + numbered
-    linked = prediction.name_match_learned(spark, write_tables(tmp_path / "d", listings=rows), settings)
+    data_dir = write_tables(tmp_path / "data", listings=rows)
+    linked = prediction.name_match_learned(spark, data_dir, settings)
     found = linked.sort("listing_id").select("suggested_cas", "method").collect()
     assert list(map(tuple, found)) == list(expected.values())
     assert store.read_report("name_model")["precision"] == 1
@@ -125,7 +133,8 @@ def test_typing_errors_are_learnt_to_link_and_changed_digits_not_to(spark, tmp_p
 
 def test_learnt_links_are_precise_on_held_out_substances(spark, data_dir, store, settings):
     linked = prediction.name_match_learned(spark, data_dir, settings)
-    lacking = run_sql(data_dir, f"SELECT listing_id FROM ({KEYED_LISTINGS}) WHERE canonical_cas = ''")
+    sql = f"SELECT listing_id FROM ({KEYED_LISTINGS}) WHERE canonical_cas = ''"
+    lacking = run_sql(data_dir, sql)
     assert sorted(row.listing_id for row in linked.collect()) == sorted(lacking[0].to_pylist())
     report = store.read_report("name_model")
     assert min(report["precision"], report["recall_among_candidates"]) > 0.85

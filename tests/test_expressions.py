@@ -30,7 +30,10 @@ CASES = {
     text.shingles: {
         "ababa": ["aba", "bab"],
         "ab": ["ab"],
-        "a\N{TEST TUBE}\N{TEST TUBE}b": ["a\N{TEST TUBE}\N{TEST TUBE}", "\N{TEST TUBE}\N{TEST TUBE}b"],
+        "a\N{TEST TUBE}\N{TEST TUBE}b": [
+            "a\N{TEST TUBE}\N{TEST TUBE}",
+            "\N{TEST TUBE}\N{TEST TUBE}b",
+        ],
     },
     cas.canonical_cas: {
         "56-81-5": "56-81-5",
@@ -118,7 +121,8 @@ def test_prices_are_converted(spark):
 
 
 def test_rates_are_settings_and_a_table_without_prices_passes_through(spark):
-    rows = frame(spark, "listings", [{"price_raw": "220", "currency": "JPY", "price_includes_vat": True}])
+    listing = {"price_raw": "220", "currency": "JPY", "price_includes_vat": True}
+    rows = frame(spark, "listings", [listing])
     assert normalize_prices(rows, Rates({"JPY": 0.006}, {}, other_vat=0.1)).first()[PRICE] == 1.2
     priceless = rows.drop("price_raw")
     assert normalize_prices(priceless, Rates()) is priceless
@@ -126,7 +130,8 @@ def test_rates_are_settings_and_a_table_without_prices_passes_through(spark):
 
 def test_sequence_ratio_equals_the_standard_library(spark):
     chance = random.Random(1)
-    texts = ["".join(chance.choices("abé ", k=chance.choice([0, 3, 9, 30, 230]))) for _ in range(800)]
+    lengths = [0, 3, 9, 30, 230]
+    texts = ["".join(chance.choices("abé ", k=chance.choice(lengths))) for _ in range(800)]
     pairs = spark.createDataFrame(list(zip(texts, texts[1:])), "a string, b string")
     for a, b, ratio in pairs.select("*", sequence_ratio("a", "b")).collect():
         assert ratio == brute_force.ratio(a, b)
@@ -136,10 +141,11 @@ def test_sequence_ratio_equals_the_standard_library(spark):
 def test_delimited_text_reads_back_what_a_csv_writer_wrote(spark, separator):
     chance = random.Random(separator)
     pieces = ["a", " ", '"', ";", ",", "\t", "|", "\n", "\r\n", "\\", "é"]
-    records = [
-        ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(chance.randint(1, 4))]
-        for _ in range(300)
-    ]
+
+    def made_field():
+        return "".join(chance.choices(pieces, k=chance.randrange(5)))
+
+    records = [[made_field() for _ in range(chance.randint(1, 4))] for _ in range(300)]
     records.append(['"' * 50_000, "x\n" * 50_000])
     written = io.StringIO()
     csv.writer(written, delimiter=separator).writerows([["header"], *records])

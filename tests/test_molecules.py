@@ -60,7 +60,8 @@ def test_valid_structures_are_measured_and_invalid_ones_flagged(spark):
 
 
 def test_properties_equal_published_values(spark):
-    found = by_structure(spark, lambda rows: estimate_properties(rows, "smiles"), [*PROPERTIES, "C(C"])
+    structures = [*PROPERTIES, "C(C"]
+    found = by_structure(spark, lambda rows: estimate_properties(rows, "smiles"), structures)
     assert found == PROPERTIES
 
 
@@ -129,7 +130,8 @@ def test_fingerprints_count_environments_however_a_structure_is_written(spark):
 
 
 def test_jobs_on_the_given_tables(spark, data_dir, store, settings):
-    checked = {row["ingredient_id"]: row for row in dicts(chemistry.smiles_validate(spark, data_dir, settings))}
+    validated = dicts(chemistry.smiles_validate(spark, data_dir, settings))
+    checked = {row["ingredient_id"]: row for row in validated}
     given = [row for row in stored_rows(data_dir, "ingredients") if (row["smiles"] or "").strip()]
     assert checked.keys() == {row["ingredient_id"] for row in given}
     valid = {key for key, row in checked.items() if row["valid"]}

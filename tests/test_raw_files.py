@@ -23,9 +23,11 @@ WORKBOOK = {
     "xl/sharedStrings.xml": """<sst><si><t>Name</t></si><si><t/></si>
         <si><r><t xml:space="preserve"> Gly</t></r><r><t>c&#233;rol &lt;</t></r></si></sst>""",
     "xl/worksheets/sheet2.xml": """<worksheet><cols><col min="1"/></cols><sheetData>
-        <row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="inlineStr"><is><t>Prix</t></is></c></row>
+        <row r="1"><c r="A1" t="s"><v>0</v></c>
+            <c r="C1" t="inlineStr"><is><t>Prix</t></is></c></row>
         <row r="2"/>
-        <row r="3"><c r="A3" t="s"><v>2</v></c><c r="B3" s="1"/><c r="C3"><f>1+1</f><v>2.5</v></c></row>
+        <row r="3"><c r="A3" t="s"><v>2</v></c><c r="B3" s="1"/>
+            <c r="C3"><f>1+1</f><v>2.5</v></c></row>
         </sheetData></worksheet>""",
     "xl/worksheets/sheet1.xml": """<x:worksheet><x:sheetData>
         <x:row><x:c t="str"><x:v>CAS</x:v></x:c></x:row>
@@ -114,7 +116,9 @@ def test_a_missing_supplier_folder_gives_an_empty_table(spark, tmp_path, setting
     assert (len(rows.columns), rows.count()) == (10, 0)
 
 
-def test_inventory_files_read_in_many_pieces_equal_their_lines(spark, small_dir, tmp_path, settings):
+def test_inventory_files_read_in_many_pieces_equal_their_lines(
+    spark, small_dir, tmp_path, settings
+):
     folder, texts = tmp_path / "release", defaultdict(str)
     folder.mkdir()
     for line in sorted(stored_rows(small_dir, "inventory_lines"), key=lambda line: line["line_id"]):
@@ -137,8 +141,10 @@ def test_dropped_inventory_records_are_counted_and_set_aside(spark, tmp_path, st
     assert tuples(clean.select("inci_name", "cas")) == [("A", "1"), ("C", None)]
     report = store.read_report("clean_inventory")
     assert [report[f"{kind}_records"] for kind in ("long", "nameless", "repeated")] == [1, 1, 1]
-    assert tuples(store.table("quarantine/long_inventory_records").read()) == [(4, "good.csv", "b,2,")]
-    assert tuples(store.table("quarantine/inventory_files_without_header").read()) == [("bad.csv", 1)]
+    too_long = store.table("quarantine/long_inventory_records").read()
+    assert tuples(too_long) == [(4, "good.csv", "b,2,")]
+    headerless = store.table("quarantine/inventory_files_without_header").read()
+    assert tuples(headerless) == [("bad.csv", 1)]
 
     with pytest.raises(ValueError, match="header"):
         inventory.inventory_etl(spark, write_tables(tmp_path / "bad", inventory_lines=headerless))

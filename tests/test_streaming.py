@@ -25,7 +25,8 @@ STREAMS = {
 SIDE_TABLES = {
     feeds.stream_drop_folder: (
         "quarantine/skipped_arrivals",
-        f"SELECT file_id FROM catalogue_files ANTI JOIN ({feeds_sql.ARRIVED_OFFERS}) USING (file_id)",
+        f"""SELECT file_id
+            FROM catalogue_files ANTI JOIN ({feeds_sql.ARRIVED_OFFERS}) USING (file_id)""",
     ),
     feeds.stream_enrich: (
         "numbers_to_ask",
@@ -75,7 +76,9 @@ def test_stops_before_and_after_a_write_lose_and_double_nothing(
 
 
 @pytest.mark.parametrize("job", [feeds.stream_current_offers, feeds.stream_catalogue_merge])
-def test_early_rows_that_arrive_in_a_later_run_still_count(spark, small_dir, tmp_path, settings, job):
+def test_early_rows_that_arrive_in_a_later_run_still_count(
+    spark, small_dir, tmp_path, settings, job
+):
     listings = pq.read_table(table_path(small_dir, "listings"))
     watched = tmp_path / "listings.parquet"
     watched.mkdir()

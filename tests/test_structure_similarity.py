@@ -127,13 +127,15 @@ def test_requests_beyond_one_page_get_the_same_answers(spark, index):
     )
     at_once = tuples(nearest_ingredients(requests, index))
     assert tuples(nearest_ingredients(requests, index, requests_per_scan=100)) == at_once
-    assert Counter(row[0] for row in at_once if row[0] < 9) == {2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 6, 8: 5}
+    answered = Counter(row[0] for row in at_once if row[0] < 9)
+    assert answered == {2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 6, 8: 5}
 
 
 def test_jobs_on_the_given_tables(spark, data_dir):
     rows = run_sql(data_dir, FINGERPRINT_INDEX).to_pylist()
     assert tuples(similarity.structure_families(spark, data_dir)) == true_families(rows)
-    assert tuples(similarity.structure_representatives(spark, data_dir)) == true_representatives(rows)
+    representatives = tuples(similarity.structure_representatives(spark, data_dir))
+    assert representatives == true_representatives(rows)
     check_likely_pairs(tuples(similarity.similar_structure_pairs_approx(spark, data_dir)), rows)
     check_neighbours(tuples(similarity.all_neighbours_approx(spark, data_dir)), rows)
 
