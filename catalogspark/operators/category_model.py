@@ -39,28 +39,20 @@ def as_examples(ingredients: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame) -> DataFrame:
     """The model: for each `word` and `fold`, its `weight` and its `shares` of the categories."""
-    label = F.array_position(F.lit(list(CATEGORIES)), F.col("known_category")).cast("int")
-    counts = materialize(
+    counts = (
         examples.dropna(subset="known_category")
-        .select("fold", label.alias("label"), F.explode("words").alias("word"))
-        .groupBy("word", "fold", "label")
+        .select("fold", "known_category", F.explode("words").alias("word"))
+        .groupBy("word", "fold", "known_category")
         .count()
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("fold", "label", "count")).alias("cells"))
     )
-    seen = f"""transform(sequence(1, {len(CATEGORIES)}), label ->
-        aggregate(others, 0L, (n, cell) -> n + if(cell.label = label, cell.count, 0)))"""
-    held_out = (
-        counts.selectExpr("word", "cells", f"explode(sequence(0, {ALL_LABELS})) AS fold")
-        .selectExpr("word", "fold", "filter(cells, cell -> cell.fold <> fold) AS others")
-        .where("size(others) > 0")
-        .selectExpr(
-            "word",
-            "fold",
-            f"{seen} AS seen",
-            "aggregate(others, 0L, (n, cell) -> n + cell.count) AS rows",
-        )
+    other_folds = F.expr(f"explode(array_remove(sequence(0, {ALL_LABELS}), fold))")
+    seen = [F.expr(f"sum(if(known_category = '{name}', count, 0))") for name in CATEGORIES]
+    held_out = materialize(
+        counts.withColumn("fold", other_folds)
+        .groupBy("word", "fold")
+        .agg(F.array(seen).alias("seen"), F.sum("count").alias("rows"))
     )
+    # One row per fold, whatever the data.
     at_large = held_out.where("word = ''").selectExpr(
         "fold", "transform(seen, n -> n / rows) AS prior"
     )

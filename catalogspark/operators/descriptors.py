@@ -15,17 +15,23 @@ SUPPLIED_DESCRIPTORS = ["logp", "tpsa", "hbd", "hba"]
 
 
 def attach_descriptors(ingredients: DataFrame, structures: DataFrame) -> DataFrame:
-    """Add whether the structure is `valid` and, if so, its weight and supplied descriptors."""
+    """Add whether the structure is `valid` and, if so, its weight and supplied descriptors.
+
+    The weight is that of the ingredient's formula, unless `structures` has a `mol_weight`.
+    """
+    is_weighed = "mol_weight" in structures.columns
     accepted = (
         structures.where("bits IS NOT NULL AND smiles <> ''")
-        .select("smiles", F.lit(True).alias("accepted"), *SUPPLIED_DESCRIPTORS)
+        .drop("bits")
         .dropDuplicates(["smiles"])
+        .selectExpr("smiles", "struct(* EXCEPT (smiles)) AS supplied")
     )
+    weight = F.col("supplied.mol_weight") if is_weighed else formula_weight("formula")
     return lookup(ingredients, accepted, "smiles", "ingredient_id").select(
         *ingredients.columns,
-        F.isnotnull("accepted").alias("valid"),
-        F.when(F.col("accepted"), formula_weight("formula")).alias("mol_weight"),
-        *SUPPLIED_DESCRIPTORS,
+        F.isnotnull("supplied").alias("valid"),
+        F.when(F.isnotnull("supplied"), weight).alias("mol_weight"),
+        *(f"supplied.{name}" for name in SUPPLIED_DESCRIPTORS),
     )
 
 

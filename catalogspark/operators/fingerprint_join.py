@@ -2,6 +2,9 @@
 
 Similarity is Tanimoto's: the bits set in both over the bits set in either. Ingredients with equal
 fingerprints are first collapsed into one group, so any number of copies costs one comparison.
+Groups then meet only if they share a bucket key. There are three kinds of key: parts of the
+fingerprint (exact, for high thresholds), pairs of its rarest bits (exact, for lower ones) and
+MinHash bands (approximate).
 """
 
 from __future__ import annotations
@@ -10,10 +13,15 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogspark.functions.fingerprints import bit_set, minhash_keys, partition_keys
+from catalogspark.functions.fingerprints import (
+    FINGERPRINT_BITS,
+    bit_set,
+    minhash_keys,
+    partition_keys,
+)
 from catalogspark.operators.blocking import TILE, Split, matching_pairs
 from catalogspark.operators.columns import with_costly_columns
 from catalogspark.operators.joins import lookup
@@ -27,6 +35,11 @@ MARGIN = 1e-9
 # differences, so the folded distance is a safe bound that takes a few instructions to test.
 SKETCH_WORDS = 4
 
+# Below this threshold a fingerprint's parts hold too few bits to tell it from others, and pairs of
+# rare bits make better keys. Only bits of the same class are paired.
+PARTS_FROM_THRESHOLD = 0.8
+BIT_CLASSES = 8
+
 # The approximate search misses a pair at the very threshold with this chance, and closer pairs
 # far more rarely. Its bands grow with the table until an item meets few unrelated ones.
 MISS_CHANCE = 0.01
@@ -52,13 +65,15 @@ class FingerprintGroups:
     """The distinct non-empty fingerprints of an index.
 
     `rows` has their `bits`, their number of `members`, and the lowest member's id as `group_id`.
+    `member_id` is the index's id column.
     """
 
     rows: DataFrame
     count: int
+    member_id: str
 
     @classmethod
-    def of(cls, index: DataFrame) -> FingerprintGroups:
+    def of(cls, index: DataFrame, member_id: str = "ingredient_id") -> FingerprintGroups:
         words = (
             f"""'word_{n}', aggregate(bits, 0L, (word, bit) ->
                 if(pmod(bit >> 6, {SKETCH_WORDS}) = {n}, word ^ shiftleft(1L, bit), word))"""
@@ -68,19 +83,32 @@ class FingerprintGroups:
         groups = (
             index.where("size(bits) > 0")
             .groupBy("bits")
-            .agg(F.min("ingredient_id").alias("group_id"), F.count("*").alias("members"))
+            .agg(F.min(member_id).alias("group_id"), F.count("*").alias("members"))
         )
-        return cls(*materialize_counted(spread(groups, "group_id").selectExpr("*", item)))
+        rows, count = materialize_counted(spread(groups).selectExpr("*", item))
+        return cls(rows, count, member_id)
 
     def label(self, index: DataFrame) -> DataFrame:
         """Replace `bits` by `group_id` and `members`, which are null for an empty fingerprint."""
         groups = self.rows.select("bits", "group_id", "members")
-        return lookup(index, groups, "bits", "ingredient_id").drop("bits")
+        return lookup(index, groups, "bits", self.member_id).drop("bits")
+
+    def similar_pairs(
+        self, threshold: float, tile: int = TILE, labels: DataFrame | None = None
+    ) -> DataFrame:
+        """Every pair of groups, `group_a` and `group_b`, with `shared_bits` and `similarity`.
 
-    def similar_pairs(self, threshold: float, tile: int = TILE) -> DataFrame:
-        """Every pair of groups, `group_a` and `group_b`, with `shared_bits` and `similarity`."""
-        split = partial(_split_by_parts, least=threshold - MARGIN)
-        return self._verified(split(_in_two_classes(self._start()), 0), split, threshold, tile)
+        With `labels`, distinct rows of `group_id` and `label`, only groups that share one pair up.
+        """
+        least = threshold - MARGIN
+        start = self._start()
+        if labels is not None:
+            start = start.join(labels, "group_id").withColumn("bucket", F.xxhash64("label"))
+        if threshold >= PARTS_FROM_THRESHOLD:
+            entries, split = _split_by_parts(_in_two_classes(start), 0, least), _split_by_parts
+        else:
+            entries, split = _by_rare_pairs(start, self._rarest_first(), least), _split_other_keys
+        return self._verified(entries, partial(split, least=least), threshold, tile)
 
     def likely_pairs(self, threshold: float, tile: int = TILE) -> DataFrame:
         """Nearly all of `similar_pairs`, by MinHash. Far cheaper at low thresholds."""
@@ -92,11 +120,7 @@ class FingerprintGroups:
         bands = math.ceil(math.log(MISS_CHANCE, miss_per_band))
         keys = minhash_keys("bits", bands, band_size)
         entries = self._start().withColumn("bucket", F.explode(keys))
-
-        def split(crowded: DataFrame, depth: int) -> DataFrame:
-            classed = _in_two_classes(crowded) if depth == 1 else crowded
-            return _split_by_parts(classed, depth, threshold - MARGIN)
-
+        split = partial(_split_other_keys, least=threshold - MARGIN)
         return self._verified(entries, split, threshold, tile)
 
     def reach(self, pairs: DataFrame) -> DataFrame:
@@ -108,7 +132,17 @@ class FingerprintGroups:
         return pairs.selectExpr(both_ways, "similarity").union(itself)
 
     def _start(self) -> DataFrame:
-        return self.rows.selectExpr("0L AS bucket", "item", "true AS as_a", "true AS as_b", "bits")
+        """Every group in one bucket, on both sides."""
+        return self.rows.selectExpr("*", "0L AS bucket", "true AS as_a", "true AS as_b")
+
+    def _rarest_first(self) -> Column:
+        """`bits` sorted by how many groups have them. One count per position is collected."""
+        positions = self.rows.selectExpr("explode(bits) AS bit")
+        position = f"pmod(bit, {FINGERPRINT_BITS})"
+        counts = dict(positions.groupBy(F.expr(position)).count().collect())
+        listed = ",".join(str(counts.get(at, 0)) for at in range(FINGERPRINT_BITS))
+        frequency = f"CAST(split('{listed}', ',') AS array<bigint>)[{position}]"
+        return F.expr(f"sort_array(transform(bits, bit -> struct({frequency}, bit AS bit))).bit")
 
     def _verified(self, entries: DataFrame, split: Split, threshold: float, tile: int) -> DataFrame:
         least = threshold - MARGIN
@@ -130,6 +164,37 @@ class FingerprintGroups:
         )
 
 
+def _by_rare_pairs(entries: DataFrame, rarest_first: Column, least: float) -> DataFrame:
+    """Key each fingerprint by the pairs of one class among its rarest bits.
+
+    Similar fingerprints share most of their bits, so their first few shared ones come early in
+    both. Of one more such bit than there are classes, two are of one class (Wang, Xiao, Qin and
+    others, SIGMOD 2016). A fingerprint that may share fewer is keyed by its single bits as well.
+    """
+    as_larger, as_smaller = (
+        f"item.size - int(ceil(item.size * {shared}D)) + {BIT_CLASSES + 1}"
+        for shared in (least, 2 * least / (1 + least))
+    )
+    return (
+        with_costly_columns(entries, rare=F.slice(rarest_first, 1, F.expr(as_larger)))
+        .selectExpr("*", "posexplode(rare) AS (at, bit)")
+        .selectExpr("*", f"explode(slice(rare, 1, at + int({as_larger} > item.size))) AS partner")
+        .where(f"pmod(bit, {BIT_CLASSES}) = pmod(partner, {BIT_CLASSES})")
+        .selectExpr(
+            "xxhash64(bucket, partner, bit) AS bucket",
+            "item",
+            f"at < {as_smaller} AS as_a",
+            "as_b",
+            "bits",
+        )
+    )
+
+
+def _split_other_keys(crowded: DataFrame, depth: int, least: float) -> DataFrame:
+    """Split by parts where the first keys were of another kind, and so knew no size classes."""
+    return _split_by_parts(_in_two_classes(crowded) if depth == 1 else crowded, depth, least)
+
+
 def _in_two_classes(entries: DataFrame) -> DataFrame:
     """An item is the larger of a pair only in its own size class, and visits the next as well."""
     return entries.withColumn("as_b", F.explode(F.lit([True, False])))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from catalogspark.functions.basic import finite
 from catalogspark.functions.fingerprints import FINGERPRINT_BITS, bit_set
-from catalogspark.operators.partitioning import spread
 from catalogspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -49,13 +48,14 @@ def train(
     shards = max(math.ceil(labelled_rows / rows_per_shard), 1)
     lessons = examples.dropna(subset="known_logp").selectExpr(
         f"explode(array_remove(sequence(0, {ALL_LABELS}), fold)) AS fold",
-        f"pmod(xxhash64(smiles), {shards}) AS shard",
+        f"int(pmod(xxhash64(smiles), {shards})) AS shard",
         "bits",
         "known_logp",
     )
     return (
-        spread(lessons, "fold", "shard")
-        .groupBy("fold", "shard")
+        lessons.withColumn("task", F.col("fold") * shards + F.col("shard"))
+        .repartitionById((ALL_LABELS + 1) * shards, "task")
+        .groupBy("task")
         .applyInArrow(_solve, "fold int, weights array<double>")
         .selectExpr("fold", "posexplode(weights) AS (at, weight)")
         .groupBy("fold", "at")

@@ -63,7 +63,7 @@ def match_names(
 def _sketched(names: DataFrame) -> _Sketched:
     item = f"named_struct('size', length(name), 'id', xxhash64(name), 'parity', {PARITY}) AS item"
     distinct = names.select("name").where("name <> ''").distinct()
-    return _Sketched(*materialize_counted(spread(distinct, "name").selectExpr("name", item)))
+    return _Sketched(*materialize_counted(spread(distinct).selectExpr("name", item)))
 
 
 def _candidates(probes: _Sketched, wholes: _Sketched, threshold: float, tile: int) -> DataFrame:
@@ -88,7 +88,7 @@ def _candidates(probes: _Sketched, wholes: _Sketched, threshold: float, tile: in
         .join(probes.rows.toDF("probe", "a"), "a")
         .join(wholes.rows.toDF("whole", "b"), "b")
     )
-    return spread(pairs.where(close).select("probe", "whole"), "probe", "whole")
+    return spread(pairs.where(close).select("probe", "whole"))
 
 
 def _split_into_pieces(

@@ -57,7 +57,7 @@ def spell_listings(listings: DataFrame) -> DataFrame:
 def describe_names(spelt: DataFrame) -> DataFrame:
     """Each distinct `text`: its `listings`, commonest `number`, `agreement` on it, and `bits`."""
     votes = tally_votes(spelt.dropna(subset="text"), ["text"], "number")
-    return spread(votes, "text").select(
+    return spread(votes).select(
         "text",
         F.col("all_rows").alias("listings"),
         F.col("top_value").alias("number"),
@@ -69,11 +69,9 @@ def describe_names(spelt: DataFrame) -> DataFrame:
 def candidate_pairs(names: DataFrame) -> DataFrame:
     """Each `name` with the similar `known` ones, which have a number, and the pair's `features`."""
     index = names.selectExpr(
-        "xxhash64(text) AS ingredient_id",
-        "struct(text, listings, number, agreement) AS name",
-        "bits",
+        "xxhash64(text) AS name_id", "struct(text, listings, number, agreement) AS name", "bits"
     )
-    groups = FingerprintGroups.of(index)
+    groups = FingerprintGroups.of(index, "name_id")
     members = groups.label(index).select("group_id", "name")
     best_known = (
         members.where("name.number IS NOT NULL")

@@ -10,7 +10,10 @@ from catalogspark.session import shuffle_width
 
 
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Deal out rows that are small but costly to process, which Spark would pack into one task."""
+    """Deal out rows that are small but costly to process, which Spark would pack into one task.
+
+    Give `keys` if a join or grouping on them follows; otherwise the rows are dealt in turn.
+    """
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 

@@ -249,9 +249,10 @@ def estimate_properties(rows: DataFrame, key: str) -> DataFrame:
 def compute_structures(rows: DataFrame) -> DataFrame:
     """The `structures` table for the `smiles` in `rows`; all else is null for an invalid one.
 
-    A structure is read once, however many rows have it.
+    A structure is read once, however many rows have it. Its `mol_weight` comes as an extra column.
     """
     distinct = rows.select("smiles").where(is_filled("smiles")).distinct()
-    skeletons = materialize(read_skeletons(spread(distinct, "smiles")))
+    skeletons = materialize(read_skeletons(spread(distinct)))
     described = distinct.join(_sum_contributions(skeletons, "smiles"), "smiles", "left")
-    return described.join(add_fingerprints(skeletons).select("smiles", "bits"), "smiles", "left")
+    fingerprinted = add_fingerprints(skeletons).select("smiles", "bits", "mol_weight")
+    return described.join(fingerprinted, "smiles", "left")

@@ -164,8 +164,9 @@ def substitutes(priced: DataFrame, threshold: float) -> DataFrame:
         .agg(F.expr("min(struct(price, ingredient_id)) AS offer"))
     )
     choice = F.expr("struct(offer.price, -similarity AS distance, offer.ingredient_id)")
+    labels = roles.selectExpr("group_id", "role AS label").distinct()
     choices = materialize(
-        groups.reach(groups.similar_pairs(threshold))
+        groups.reach(groups.similar_pairs(threshold, labels=labels))
         .join(offers, "other_group")
         .groupBy("group_id", "role")
         .agg(F.min(choice).alias("choice"))

@@ -93,4 +93,4 @@ def structure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     written = read_table(spark, data_dir, "ingredients").select("smiles")
     if has_table(spark, data_dir, "listings"):
         written = written.union(read_table(spark, data_dir, "listings").select("smiles"))
-    return compute_structures(written)
+    return compute_structures(written).drop("mol_weight")

@@ -93,8 +93,12 @@ def descriptor_store(
     attached = descriptors.attach_descriptors(ingredients, structures_of(ingredients, data_dir))
     merged = materialize(descriptors.upsert_descriptors(stored, attached))
     numbered = star.fill_ids(merged, stored, "descriptor_id", ["ingredient_id"])
-    written = load(store, "molecular_descriptors", numbered)
-    store.report("descriptor_coverage", descriptors.coverage(ingredients, written).first().asDict())
+    _, coverage = together(
+        spark,
+        lambda: load(store, "molecular_descriptors", numbered),
+        descriptors.coverage(ingredients, merged).first,
+    )
+    store.report("descriptor_coverage", coverage.asDict())
     return merged.selectExpr(
         "ingredient_id",
         "descriptor_id AS stored_descriptor_id",

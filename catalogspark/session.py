@@ -27,6 +27,10 @@ SESSION_CONFIG = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job has many short stages. Keep their generated code, and don't have the compiler look for
+    # classes among session artefacts, of which there are none.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operator slows plan building several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

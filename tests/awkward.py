@@ -85,7 +85,8 @@ def _supplier_files(chance):
 def _responses(chance):
     id_lists = ([1], [2, 1], [2**62], [4], [])
     ids = [json.dumps({"IdentifierList": {"CID": found}}) for found in id_lists]
-    entries = [[{"SMILES": "CCO", "IUPACName": "é"}, {}], [{"SMILES": ""}], [{"InChI": "x"}], []]
+    found_one = {"SMILES": "CCO", "InChI": "", "IUPACName": "é"}
+    entries = [[found_one, {}], [{"SMILES": ""}], [{"InChI": "x"}], []]
     properties = [json.dumps({"PropertyTable": {"Properties": found}}) for found in entries]
     rows = []
     for endpoint, keys, sound in (

@@ -1,6 +1,7 @@
 """Slow, obvious versions of what SQL cannot state. They compare everything with everything."""
 
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 from difflib import SequenceMatcher
 from functools import cache
 from itertools import combinations
@@ -78,3 +79,20 @@ def fingerprint_pairs(fingerprints, threshold):
         for (a, one), (b, other) in combinations(sets, 2)
     )
     return [pair for pair in scored if pair[3] >= threshold]
+
+
+def nearest(requests, index):
+    """The ranked neighbours of each request, from scoring and sorting the whole index."""
+    found = []
+    for request in requests:
+        wanted, scored = set(request["bits"]), []
+        for row in index:
+            if request["inci_name"] is None or row["inci_name"] != request["inci_name"]:
+                bits = set(row["bits"])
+                exact = Decimal(len(wanted & bits)) / max(len(wanted | bits), 1)
+                rounded = float(exact.quantize(Decimal("0.001"), ROUND_HALF_UP))
+                scored.append((row["ingredient_id"], row["inci_name"], row["smiles"], rounded))
+        scored.sort(key=lambda neighbour: (-neighbour[3], neighbour[0]))
+        best = scored[: 5 if request["top_n"] is None else max(request["top_n"], 0)]
+        found += [(request["request_id"], rank, *row) for rank, row in enumerate(best, 1)]
+    return sorted(found)

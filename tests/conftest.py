@@ -1,13 +1,12 @@
-import os
-
 import pytest
 
 from catalogspark import build_session
 from catalogspark.settings import Settings
 from catalogspark.sources.store import Store
-from tests.support import configured
+from tests.support import GIVEN_TABLES, NO_BROADCAST, configured, given_dir, given_tables
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# The tests run thousands of short tasks, which end before the optimising compiler would pay off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +14,7 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": QUICK_START_JVM,
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -33,19 +33,12 @@ def no_broadcast(spark):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return given_dir("sf0.001")
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
+@pytest.fixture(params=GIVEN_TABLES)
 def data_dir(request, spark):
-    """The tidy tables, then the odd ones without broadcasts and far from UTC."""
-    folder = f"{os.environ['TEST_DATA_DIR']}/{request.param}"
-    if request.param != "odd":
-        yield folder
-        return
-    if not os.path.isdir(folder):
-        pytest.skip("TEST_DATA_DIR holds no odd tables")
-    with configured(spark, {**NO_BROADCAST, "spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with given_tables(spark, request.param) as folder:
         yield folder
 
 

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import os
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from catalogspark.sources.tables import SCHEMAS, table_path
 
+GIVEN_TABLES = ["sf0.01", "odd"]
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def configured(spark, config):
@@ -25,6 +29,21 @@ def configured(spark, config):
             spark.conf.set(key, value)
 
 
+def given_dir(name):
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
+@contextmanager
+def given_tables(spark, name):
+    """A data folder. The odd tables are read without broadcasts, and far from UTC."""
+    is_odd = name == "odd"
+    if is_odd and not os.path.isdir(given_dir(name)):
+        pytest.skip("TEST_DATA_DIR holds no odd tables")
+    config = {**NO_BROADCAST, "spark.sql.session.timeZone": "Asia/Tokyo"} if is_odd else {}
+    with configured(spark, config):
+        yield given_dir(name)
+
+
 def arrow_table(name, rows):
     """An input table from dicts. Missing values are null, and missing ids count from 1."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))

@@ -3,6 +3,8 @@
 import csv
 import io
 import random
+import re
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +100,43 @@ def test_known_values(spark, function):
     assert evaluate(spark, function("value"), CASES[function]) == CASES[function]
 
 
+def random_texts(pieces, count=3000):
+    chance = random.Random(9)
+    return {"".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(count)}
+
+
+def test_the_shortcuts_for_names_agree_with_the_full_rule(spark):
+    def cleaned(name):
+        hyphenated = re.sub("[\u00ad\u2011-\u2014]", "-", " ".join(name.lower().split()))
+        return re.sub(r"[^\w ,.()/-]", "", hyphenated).title()
+
+    names = random_texts(["ab", "CD", " ", " ", "7", *"-_,.()/~*É²\n\xa0\xad\u2013\u0301"])
+    forms = F.struct(text.clean_name("value"), text.lower_name("value"), text.name_key("value"))
+    for name, (clean, lower, key) in evaluate(spark, forms, names).items():
+        assert (clean, lower) == (cleaned(name), cleaned(name).lower())
+        assert key == (lower if lower.strip() else None)
+
+
+def test_the_first_notation_that_occurs_anywhere_gives_the_amount(spark):
+    def amount(price):
+        bare = re.sub("[$€£¥]", "", price)
+        for notation, grouping in zip(prices.NOTATIONS, (".", ",", "", "")):
+            if found := re.search(notation, bare):
+                return float(found[0].replace(grouping, "").replace(",", "."))
+        return None
+
+    texts = random_texts(["1", "23", ".456", ",789", ".", ",", " ", "€", "$", "\n", "x"])
+    assert evaluate(spark, prices.amount("value"), texts) == {t: amount(t) for t in texts}
+
+
+def test_exact_halves_are_rounded_up(spark):
+    amounts = [Decimal(cents) / 100 for cents in range(5, 10**9, 333_330)]
+    rows = frame(spark, "listings", [{"price_raw": f"{amount} CHF"} for amount in amounts])
+    found = [row[PRICE] for row in normalize_prices(rows, Rates()).sort("listing_id").collect()]
+    exact = (amount * Decimal("1.013") for amount in amounts)
+    assert found == [float(price.quantize(Decimal("0.0001"), ROUND_HALF_UP)) for price in exact]
+
+
 def test_every_element_has_one_weight():
     assert len({entry.partition("=")[0] for entry in ATOMIC_WEIGHTS.split()}) == 118
 

@@ -5,7 +5,8 @@ import random
 from catalogspark.operators.molecules import fingerprint_structures, measure_structures
 from catalogspark.operators.properties import estimate_properties
 from catalogspark.plans import chemistry
-from tests.support import dicts, stored_rows
+from catalogspark.sources.tables import read_table
+from tests.support import dicts, stored_rows, tuples, write_tables
 
 # Heavy atoms, fragments, rings and weight.
 VALID = {
@@ -150,3 +151,19 @@ def test_jobs_on_the_given_tables(spark, data_dir, store, settings):
 
     for job in (chemistry.circular_fingerprints, chemistry.structure_properties):
         assert sorted(row["ingredient_id"] for row in dicts(job(spark, data_dir))) == sorted(valid)
+
+
+def test_the_structure_table_has_each_structure_once_with_its_computed_values(spark, tmp_path):
+    written = [{"smiles": smiles} for smiles in ("CCO", "OCC(O)CO", "CCO", "C(C", " ", None)]
+    data_dir = write_tables(tmp_path, ingredients=written, listings=[*written, {"smiles": "C1C"}])
+    table = chemistry.structure_table(spark, data_dir)
+    assert table.dtypes == read_table(spark, data_dir, "structures").dtypes
+
+    properties = tuples(chemistry.structure_properties(spark, data_dir))
+    fingerprints = tuples(chemistry.circular_fingerprints(spark, data_dir))
+    assert tuples(table) == [
+        ("C(C", *[None] * 5),
+        ("C1C", *[None] * 5),
+        ("CCO", *properties[0][1:], fingerprints[0][-1]),
+        ("OCC(O)CO", *properties[1][1:], fingerprints[1][-1]),
+    ]

@@ -143,8 +143,8 @@ def test_dropped_inventory_records_are_counted_and_set_aside(spark, tmp_path, st
     assert [report[f"{kind}_records"] for kind in ("long", "nameless", "repeated")] == [1, 1, 1]
     too_long = store.table("quarantine/long_inventory_records").read()
     assert tuples(too_long) == [(4, "good.csv", "b,2,")]
-    headerless = store.table("quarantine/inventory_files_without_header").read()
-    assert tuples(headerless) == [("bad.csv", 1)]
+    without_header = store.table("quarantine/inventory_files_without_header").read()
+    assert tuples(without_header) == [("bad.csv", 1)]
 
     with pytest.raises(ValueError, match="header"):
         inventory.inventory_etl(spark, write_tables(tmp_path / "bad", inventory_lines=headerless))

@@ -4,11 +4,14 @@ import csv
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from catalogspark.plans.exports import export_csv
-from catalogspark.session import materialize, shared_dir
+from catalogspark.session import materialize, shared_dir, temporary_steps, together
+from catalogspark.sources.tables import read_table, table_path
 from tests.support import tuples
 
 
@@ -47,6 +50,30 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_temporary_steps_are_removed_and_nothing_else(spark):
+    def stored_files():
+        return set(Path(shared_dir(spark)).rglob("*"))
+
+    earlier = materialize(spark.range(2))
+    before = stored_files()
+    with temporary_steps(spark):
+        (inner,) = together(spark, lambda: materialize(earlier))
+        assert inner.count() == 2 and stored_files() > before
+    assert stored_files() == before
+
+
+@pytest.mark.parametrize(("row_group_size", "is_dealt_out"), [(40_000, True), (100, False)])
+def test_only_a_file_that_one_task_would_read_is_dealt_out(
+    spark, tmp_path, capsys, row_group_size, is_dealt_out
+):
+    cores = spark.sparkContext.defaultParallelism
+    rows = pa.table({"role_id": range(40_000), "role": ["x" * 110 * cores] * 40_000})
+    plain = {"compression": "none", "use_dictionary": False}
+    pq.write_table(rows, table_path(tmp_path, "functional_roles"), row_group_size, **plain)
+    read_table(spark, str(tmp_path), "functional_roles", spread=True).explain()
+    assert ("Exchange" in capsys.readouterr().out) == (is_dealt_out and cores > 1)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

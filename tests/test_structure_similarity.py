@@ -2,16 +2,20 @@
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
 
-from catalogspark.operators import structure_similarity
+from catalogspark.functions.fingerprints import name_bits
+from catalogspark.operators import neighbour_search, structure_similarity
+from catalogspark.operators.molecules import fingerprint_structures
 from catalogspark.operators.neighbour_search import nearest_ingredients
 from catalogspark.plans import similarity
 from catalogspark.plans.similarity_sql import FINGERPRINT_INDEX
+from catalogspark.sources.tables import read_table
 from tests import brute_force
-from tests.support import dicts, run_sql, stored_rows, tuples
+from tests.support import dicts, run_sql, stored_rows, tuples, write_tables
 
 INDEX_SCHEMA = "ingredient_id bigint, inci_name string, smiles string, bits array<int>"
 
@@ -121,16 +125,61 @@ def test_neighbours_pass_over_namesakes_among_many_copies(index):
     check_neighbours(tuples(structure_similarity.all_neighbours(index, 0.6, 5)), made_index())
 
 
-def test_requests_beyond_one_page_get_the_same_answers(spark, index):
+def test_requests_beyond_one_page_get_the_same_answers(spark, index, monkeypatch):
+    monkeypatch.setattr(neighbour_search, "ROWS_PER_SHARD", 50)
     requests = index.selectExpr(
         "ingredient_id AS request_id", "int(nullif(ingredient_id % 9, 8)) - 1 AS top_n", "*"
     )
     at_once = tuples(nearest_ingredients(requests, index))
+    assert at_once == brute_force.nearest(dicts(requests), dicts(index))
     assert tuples(nearest_ingredients(requests, index, requests_per_scan=100)) == at_once
     answered = Counter(row[0] for row in at_once if row[0] < 9)
     assert answered == {2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 6, 8: 5}
 
 
+def test_searches_reuse_the_saved_index_unless_told_not_to(spark, tmp_path, settings):
+    def data_with(name):
+        return write_tables(
+            tmp_path / name,
+            ingredients=[{"inci_name": name, "smiles": "O"}],
+            structures=[{"smiles": "O", "bits": [1]}],
+            similarity_requests=[{"smiles": "O"}],
+        )
+
+    similarity.fingerprint_index(spark, data_with("SAVED"), settings)
+    for fresh, name in ((False, "SAVED"), (True, "NEW")):
+        found = similarity.structure_search(spark, data_with("NEW"), replace(settings, fresh=fresh))
+        assert tuples(found) == [(1, 1, 1, name, "O", 1.0)]
+
+
+def test_search_by_computed_fingerprints(spark, data_dir):
+    requests, index = (
+        dicts(fingerprint_structures(read_table(spark, data_dir, name)))
+        for name in ("similarity_requests", "ingredients")
+    )
+    expected = brute_force.nearest([row | {"inci_name": None} for row in requests], index)
+    assert tuples(similarity.computed_structure_search(spark, data_dir)) == expected != []
+
+
+def test_search_by_name(spark, data_dir):
+    def named_rows(table):
+        rows = read_table(spark, data_dir, table).withColumn("bits", name_bits("inci_name"))
+        return [row for row in dicts(rows) if (row["inci_name"] or "").strip()]
+
+    expected = brute_force.nearest(named_rows("similarity_requests"), named_rows("ingredients"))
+    assert tuples(similarity.similar_name_search(spark, data_dir)) == expected != []
+
+
+def test_a_misspelt_name_finds_the_ingredient_meant(spark, tmp_path):
+    names = [None, " ", "SHEA BUTTER", "ALOE LEAF JUICE", "ALOE ROOT OIL"]
+    requests = [{"inci_name": name, "top_n": 1} for name in ("aloe  leaf jiuce", "", None)]
+    data_dir = write_tables(
+        tmp_path, ingredients=[{"inci_name": name} for name in names], similarity_requests=requests
+    )
+    found = similarity.similar_name_search(spark, data_dir)
+    assert tuples(found.select("request_id", "inci_name")) == [(1, "ALOE LEAF JUICE")]
+
+
 def test_jobs_on_the_given_tables(spark, data_dir):
     rows = run_sql(data_dir, FINGERPRINT_INDEX).to_pylist()
     assert tuples(similarity.structure_families(spark, data_dir)) == true_families(rows)
