@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.operators.columns import stack
-from catalogspark.operators.partitioning import sample_for_sizing, spread
-from catalogspark.session import materialize_measured
+from catalogspark.operators.partitioning import sample_for_sizing
+from catalogspark.session import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -43,17 +43,13 @@ Split = Callable[[DataFrame, int], DataFrame]
 
 @dataclass(frozen=True)
 class _Level:
-    """The entries after some number of splits, with the work that their buckets hold."""
+    """The crowded buckets after some number of splits, and the comparisons in and outside them."""
 
-    entries: DataFrame
     crowded: DataFrame
     crowded_entries: float
     crowded_work: float
     other_work: float
 
-    def where_crowded(self, how: str) -> DataFrame:
-        return self.entries.join(self.crowded, "bucket", how)
-
 
 def matching_pairs(
     entries: DataFrame, item_count: int, accept: Column, split: Split, tile: int = TILE
@@ -80,9 +76,13 @@ def matching_pairs(
 def _relieve_crowding(entries: DataFrame, split: Split, tile: int) -> DataFrame:
     """The entries after splitting. Buckets that are still crowded get `size_a` and `size_b`."""
     *coarser, finest = _cheapest_levels(entries, split, tile)
-    parts = [level.where_crowded("anti") for level in coarser]
-    parts.append(finest.where_crowded("left") if finest.crowded_entries else finest.entries)
-    return stack(parts)
+    settled = []
+    for depth, level in enumerate(coarser, 1):
+        settled.append(entries.join(level.crowded, "bucket", "anti"))
+        entries = split(materialize(entries.join(level.crowded, "bucket", "semi")), depth)
+    if finest.crowded_entries:
+        entries = entries.join(finest.crowded, "bucket", "left")
+    return stack([*settled, entries])
 
 
 def _side(entries: DataFrame, own: str, other: str, tile: int) -> DataFrame:
@@ -94,7 +94,7 @@ def _side(entries: DataFrame, own: str, other: str, tile: int) -> DataFrame:
         members = members.select(
             "bucket", own, own_tile.alias(f"tile_{own}"), other_tiles.alias(f"tile_{other}")
         ).withColumn("bucket", F.xxhash64("bucket", "tile_a", "tile_b"))
-    return spread(members.select("bucket", own), "bucket")
+    return members.select("bucket", own)
 
 
 def _tiles(side: str, tile: int) -> Column:
@@ -116,7 +116,7 @@ def _cheapest_levels(entries: DataFrame, split: Split, tile: int) -> list[_Level
             splits = totals.index(min(totals))
             log.info("The join costs about %d comparisons after %d splits", min(totals), splits)
             return levels[: splits + 1]
-        entries = split(level.where_crowded("semi"), len(levels))
+        entries = split(entries.join(level.crowded, "bucket", "semi"), len(levels))
 
 
 def _measure(entries: DataFrame, tile: int) -> _Level:
@@ -145,7 +145,6 @@ def _measure(entries: DataFrame, tile: int) -> _Level:
     sums = {name: value or 0 for name, value in sums.items()}
     crowded = stored.where("bucket IS NOT NULL").drop("pairs")
     return _Level(
-        entries,
         F.broadcast(crowded) if sums["buckets"] <= BROADCAST_BUCKETS else crowded,
         sums["crowded_entries"],
         sums["crowded_pairs"],

@@ -25,7 +25,6 @@ from catalogspark.functions.fingerprints import (
 from catalogspark.operators.blocking import TILE, Split, matching_pairs
 from catalogspark.operators.columns import with_costly_columns
 from catalogspark.operators.joins import lookup
-from catalogspark.operators.partitioning import spread
 from catalogspark.session import materialize_counted
 
 # The filters use a threshold lower by this much, so that rounding cannot cost a pair.
@@ -48,16 +47,11 @@ UNRELATED_PER_BAND = 100
 BAND_SIZES = range(2, 9)
 
 
-def known_fingerprints(structures: DataFrame) -> DataFrame:
-    """The `bits` of each `smiles` that has any array of them, even an empty one."""
-    present = structures.where("bits IS NOT NULL").select("smiles", "bits")
-    return present.dropDuplicates(["smiles"]).withColumn("bits", bit_set("bits"))
-
-
 def build_index(ingredients: DataFrame, structures: DataFrame) -> DataFrame:
-    """The ingredients whose structure has a fingerprint, with its `bits`."""
-    found = lookup(ingredients, known_fingerprints(structures), "smiles", "ingredient_id", "inner")
-    return found.select(*ingredients.columns, "bits")
+    """The ingredients whose structure has a fingerprint, even an empty one, with its `bits`."""
+    known = structures.where("bits IS NOT NULL").select("smiles", "bits").dropDuplicates(["smiles"])
+    found = lookup(ingredients, known, "smiles", "ingredient_id", "inner")
+    return found.select(*ingredients.columns, bit_set("bits").alias("bits"))
 
 
 @dataclass(frozen=True)
@@ -85,7 +79,7 @@ class FingerprintGroups:
             .groupBy("bits")
             .agg(F.min(member_id).alias("group_id"), F.count("*").alias("members"))
         )
-        rows, count = materialize_counted(spread(groups).selectExpr("*", item))
+        rows, count = materialize_counted(groups.selectExpr("*", item))
         return cls(rows, count, member_id)
 
     def label(self, index: DataFrame) -> DataFrame:

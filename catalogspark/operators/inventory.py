@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catalogspark.functions.text import is_true, trim, trimmed_or_null, without_white_space
 from catalogspark.operators.ordering import first_per_group
+from catalogspark.session import materialize
 from catalogspark.sources.inventory import INVENTORY_COLUMNS
 
 # What the inventory writes for "no value": anywhere, in registry numbers, and as a name.
@@ -54,7 +55,8 @@ def clean_inventory(parsed: DataFrame) -> DataFrame:
 
 def account_for_lines(parsed: DataFrame) -> DataFrame:
     """Per file, the lines that were skipped, rejected, repeated and kept."""
-    lines = parsed.select("file_name", "line_id", "kind", _cleaned("inci_name").alias("inci_name"))
+    name = _cleaned("inci_name").alias("inci_name")
+    lines = materialize(parsed.select("file_name", "line_id", "kind", name))
     firsts = first_per_group(lines.dropna(subset="inci_name"), ["inci_name"], "line_id")
     tallied = lines.unionByName(firsts.withColumn("kind", F.lit("kept")))
     counts = {

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from catalogspark.functions.sequence_ratio import sequence_ratio
 from catalogspark.operators.blocking import TILE, matching_pairs
 from catalogspark.operators.columns import with_costly_columns
-from catalogspark.operators.partitioning import spread
 from catalogspark.session import materialize_counted
 
 # The filters use a threshold lower by this much, so that rounding cannot cost a pair.
@@ -63,7 +62,7 @@ def match_names(
 def _sketched(names: DataFrame) -> _Sketched:
     item = f"named_struct('size', length(name), 'id', xxhash64(name), 'parity', {PARITY}) AS item"
     distinct = names.select("name").where("name <> ''").distinct()
-    return _Sketched(*materialize_counted(spread(distinct).selectExpr("name", item)))
+    return _Sketched(*materialize_counted(distinct.selectExpr("name", item)))
 
 
 def _candidates(probes: _Sketched, wholes: _Sketched, threshold: float, tile: int) -> DataFrame:
@@ -88,7 +87,7 @@ def _candidates(probes: _Sketched, wholes: _Sketched, threshold: float, tile: in
         .join(probes.rows.toDF("probe", "a"), "a")
         .join(wholes.rows.toDF("whole", "b"), "b")
     )
-    return spread(pairs.where(close).select("probe", "whole"))
+    return pairs.where(close).select("probe", "whole")
 
 
 def _split_into_pieces(

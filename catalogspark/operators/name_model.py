@@ -21,7 +21,6 @@ from catalogspark.functions.text import folded, lower_name, null_if_empty, shing
 from catalogspark.operators.fingerprint_join import FingerprintGroups
 from catalogspark.operators.harmonization import tally_votes
 from catalogspark.operators.joins import lookup
-from catalogspark.operators.partitioning import spread
 
 CANDIDATE_SIMILARITY = 0.7
 LINK_PROBABILITY = 0.5
@@ -57,7 +56,7 @@ def spell_listings(listings: DataFrame) -> DataFrame:
 def describe_names(spelt: DataFrame) -> DataFrame:
     """Each distinct `text`: its `listings`, commonest `number`, `agreement` on it, and `bits`."""
     votes = tally_votes(spelt.dropna(subset="text"), ["text"], "number")
-    return spread(votes).select(
+    return votes.select(
         "text",
         F.col("all_rows").alias("listings"),
         F.col("top_value").alias("number"),

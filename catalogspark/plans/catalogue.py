@@ -52,7 +52,10 @@ def catalogue_build(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def catalogue_build_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build the catalogue and return its size, structure coverage, sources and missing values."""
+    """Build the catalogue and return its size, structure coverage, sources and missing values.
+
+    One row per `metric` and `subject`, a form that lets runs be compared whatever their sources.
+    """
     _, profile = _build(Store(spark, settings.out_dir), data_dir, settings)
     overall = {
         "rows": "row_count",

@@ -25,7 +25,10 @@ def _written_structures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formula_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The molecular weight of each ingredient that has a formula."""
+    """The molecular weight of each ingredient that has a formula.
+
+    The weight is null, and never a partial sum, unless the whole formula is understood.
+    """
     weight = elements.formula_weight("formula").alias("mol_weight")
     ingredients = read_table(spark, data_dir, "ingredients")
     return ingredients.where("formula IS NOT NULL").select("ingredient_id", "formula", weight)
@@ -34,7 +37,10 @@ def formula_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 def descriptor_attach(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Weight, fat solubility, polar surface and hydrogen-bond counts of every ingredient."""
+    """Weight, fat solubility, polar surface and hydrogen-bond counts of every ingredient.
+
+    All are null where the structure is missing or was refused; the report counts both kinds.
+    """
     shown = ["ingredient_id", "valid", "mol_weight", *descriptors.SUPPLIED_DESCRIPTORS]
     attached, counts = materialize_measured(
         _attached(spark, data_dir).selectExpr(*shown, "coalesce(smiles, '') = '' AS missing"),
@@ -49,7 +55,10 @@ def descriptor_attach(
 def descriptor_coverage(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How much of the catalogue has a structure, and how much has stored descriptors."""
+    """How much of the catalogue has a structure, and how much has stored descriptors.
+
+    One row. Repeated and dangling descriptor rows add nothing, so coverage never exceeds 100%.
+    """
     return descriptors.coverage(
         stored_table(spark, data_dir, settings, "ingredients"),
         stored_table(spark, data_dir, settings, "molecular_descriptors"),
@@ -57,13 +66,19 @@ def descriptor_coverage(
 
 
 def role_descriptor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each role: how many ingredients, how many restricted, and their typical descriptors."""
+    """For each role: how many ingredients, how many restricted, and their typical descriptors.
+
+    An ingredient counts once in each of its stored roles. Each mean skips its own missing values.
+    """
     roles = read_table(spark, data_dir, "functional_roles")
     return descriptors.profile_roles(roles, _attached(spark, data_dir))
 
 
 def smiles_validate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check every structure and derive its size, rings and weight. Lists the invalid ones."""
+    """Check every structure and derive its size, rings and weight. Lists the invalid ones.
+
+    A valid structure is well-formed SMILES of known elements in which no atom has too many bonds.
+    """
     measured = materialize(molecules.measure_structures(_written_structures(spark, data_dir)))
     invalid = measured.where("NOT valid").select("ingredient_id", "smiles")
     Store(spark, settings.out_dir).quarantine("invalid_structures", invalid)
@@ -71,14 +86,22 @@ def smiles_validate(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def structure_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fat solubility, polar surface, donors and acceptors, computed from each valid structure."""
+    """Fat solubility, polar surface, donors and acceptors, computed from each valid structure.
+
+    One row per ingredient with a valid structure. `logp` and `tpsa` are sums of published
+    contributions per atom, so they are estimates and may differ from a toolkit's.
+    """
     return estimate_properties(_written_structures(spark, data_dir), "ingredient_id")
 
 
 def circular_fingerprints(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A saved 2048-bit fingerprint of radius 2 for each valid structure."""
+    """A saved 2048-bit fingerprint of radius 2 for each valid structure.
+
+    `bits` lists the set positions. They can be compared with each other, but not with fingerprints
+    from another toolkit, which hashes differently.
+    """
     fingerprints = molecules.fingerprint_structures(_written_structures(spark, data_dir))
     store = Store(spark, settings.out_dir)
     return store.publish("circular_fingerprints", fingerprints.drop("smiles"))

@@ -26,14 +26,22 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_exact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings of each registry number merged into the most complete one, its gaps filled."""
+    """The listings of each registry number merged into the most complete one, its gaps filled.
+
+    A null takes the group's earliest value, while empty text stays. Listings without a number are
+    left to `dedup_fuzzy`.
+    """
     listings = _listings(spark, data_dir)
     merged = merge_by_number(rate_listings(listings), listings.columns)
     return merged.select("canonical_cas", "listing_id", "merged_rows", *listings.columns[1:])
 
 
 def dedup_fuzzy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The listings without a registry number that remain once near-duplicate names are dropped."""
+    """The listings without a registry number that remain once near-duplicate names are dropped.
+
+    Of two listings whose names reach `fuzzy_threshold`, the more complete stays, or else the
+    earlier. Nothing is filled in, because a similar name is weaker evidence than a number.
+    """
     rated = rate_listings(_listings(spark, data_dir))
     survivors, before = together(
         spark,
@@ -49,7 +57,11 @@ def dedup_fuzzy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 
 def dedup_hybrid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Harmonise, merge, thin and price the listings, and publish the result."""
+    """Harmonise, merge, thin and price the listings, and publish the result.
+
+    One row per registry number and per surviving listing without one. Prices are converted last,
+    from the merged values.
+    """
     listings = _listings(spark, data_dir)
     unified = deduplicate(rate_listings(listings), listings.columns, settings.fuzzy_threshold)
     identity = ["listing_id", "canonical_cas", "canonical_name", "merged_rows"]
@@ -67,24 +79,39 @@ def dedup_hybrid(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def similar_name_pairs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """All pairs of nearly equal names among the listings without a registry number."""
+    """All pairs of nearly equal names among the listings without a registry number.
+
+    Names are cleaned and lower-cased. The ratio depends on the direction, so both are given, and a
+    pair counts if either reaches `fuzzy_threshold`.
+    """
     names = linking.unnumbered_names(read_table(spark, data_dir, "listings"))
     return similar_names(names, settings.fuzzy_threshold)
 
 
 def name_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Those names grouped by chains of near-equality, for a look at what the fuzzy pass merges."""
+    """Names without a registry number, grouped by chains of near-equal ones, for review.
+
+    One row per name, with the first name of its cluster and the cluster's names and listings.
+    """
     names = linking.unnumbered_names(read_table(spark, data_dir, "listings"))
     return linking.cluster_names(names, settings.fuzzy_threshold)
 
 
 def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings resolved into substances through shared registry numbers and names."""
+    """The listings resolved into substances through shared registry numbers and names.
+
+    One row per listing. `entity_id` is the lowest listing that any chain of links reaches, and more
+    than one in `entity_numbers` points at a wrong number or an ambiguous name.
+    """
     return linking.cluster_entities(_listings(spark, data_dir))
 
 
 def listing_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue ingredient of every listing, by registry number or else by name."""
+    """The catalogue ingredient of every listing, by registry number or else by name.
+
+    One row per listing; `matched_by` is 'cas', 'name' or 'none'. Of several matches the lowest id
+    wins.
+    """
     ingredients = read_table(spark, data_dir, "ingredients")
     linked = linking.link_listings(_listings(spark, data_dir), ingredients)
     return linked.select("listing_id", "ingredient_id", "matched_by")
@@ -93,6 +120,10 @@ def listing_link(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_fuzzy_link(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The ingredient probably meant by each misspelt listing that no exact rule links."""
+    """The ingredient probably meant by each misspelt listing that no exact rule links.
+
+    Only listings whose name reaches `fuzzy_threshold` with some ingredient's are returned.
+    `candidates` counts those ingredients, so that doubtful suggestions can be reviewed.
+    """
     ingredients = read_table(spark, data_dir, "ingredients")
     return linking.suggest_links(_listings(spark, data_dir), ingredients, settings.fuzzy_threshold)

@@ -67,7 +67,11 @@ def _current_ingredients(spark: SparkSession, data_dir: str, settings: Settings)
 
 
 def compound_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each registry number's compound and properties, from the service's latest answers."""
+    """Each registry number's compound and properties, from the service's latest answers.
+
+    A number leads to its first compound id, and that to the properties. `outcome` is 'found',
+    'not_found' or 'unanswered'. Malformed payloads count as not found, and are set aside.
+    """
     parsed = materialize(_parsed_responses(spark, data_dir))
     malformed = parsed.dropna(subset="malformed_payload").drop("cid", "properties")
     Store(spark, settings.out_dir).quarantine("malformed_payloads", malformed)
@@ -86,7 +90,11 @@ def compound_enrich(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def enrich_next_batch(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The ingredients that the next capped run should look up, and how many are waiting."""
+    """The ingredients that the next capped run should look up, and how many are waiting.
+
+    These are the unchecked rows with a registry number and the lowest ids, `next_batch_size` at
+    most.
+    """
     pending = _current_ingredients(spark, data_dir, settings).where(enrichment.is_pending())
     batch = pending.select("ingredient_id", "inci_name", trim("cas_no").alias("lookup_cas"))
     return first_rows(batch, "position", "ingredient_id", settings.next_batch_size).select(
@@ -147,7 +155,11 @@ def enrich_resume(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def enrich_run_stats(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """What a run of `enrich_resume` from the present state achieves, and the coverage after it."""
+    """What a run of `enrich_resume` from the present state achieves, and the coverage after it.
+
+    One row; nothing is saved. `errors` are the targets for which no structure is found, and
+    `still_pending` those among them that the service has not answered.
+    """
     state = _current_ingredients(spark, data_dir, settings)
     is_target = enrichment.is_target(state, settings.lookup_cap)
     looked_up = enrichment.look_up_pending(state.where(is_target), known_compounds(spark, data_dir))

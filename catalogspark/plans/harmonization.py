@@ -15,13 +15,21 @@ from catalogspark.sources.tables import read_table
 
 
 def name_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing's name in the catalogue's spelling convention."""
+    """Every listing's name in the catalogue's spelling convention.
+
+    Case, spacing, dashes and stray symbols then no longer keep equal names apart.
+    """
     listings = read_table(spark, data_dir, "listings", spread=True)
     return listings.select("listing_id", clean_name("ingredient_name").alias("clean_name"))
 
 
 def cas_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing's registry number in hyphenated form, and whether it needed repair."""
+    """Every listing's registry number in hyphenated form, and whether it needed repair.
+
+    `status` is 'as_given', 'repaired', 'invalid' or 'missing'. Only the digits count: the check
+    digit is not tested, and several numbers in a field run together. See `cas_split_validate` for
+    those.
+    """
     numbers = read_table(spark, data_dir, "listings").withColumns(
         {"canonical_cas": canonical_cas("cas"), "is_given": is_filled("cas")}
     )
@@ -31,7 +39,10 @@ def cas_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cas_split_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each registry number in a field, whether its check digit is right, and the first that is."""
+    """Each registry number in a field, whether its check digit is right, and the first that is.
+
+    One row per listing and `position`. Fields are split at slashes, commas and semicolons.
+    """
     listings = read_table(spark, data_dir, "listings", spread=True)
     return (
         with_costly_columns(listings, numbers=split_cas("cas"))
@@ -48,7 +59,10 @@ def cas_split_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harmonize_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give all listings of a registry number the name that its most trusted source uses."""
+    """Give all listings of a registry number the name that its most trusted source uses.
+
+    One row per listing, with the listing it is `named_by`. Those without a number keep their name.
+    """
     listings = read_table(spark, data_dir, "listings", spread=True)
     harmonized = harmonization.harmonize(listings, "ingredient_name", "listing_id")
     return Store(spark, settings.out_dir).publish(
@@ -60,11 +74,18 @@ def harmonize_names(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def cas_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover missing registry numbers from listings of the same name, and flag ambiguous ones."""
+    """Recover missing registry numbers from listings of the same name, and flag ambiguous ones.
+
+    One row per listing without a number. The suggestion is the number most often given for its
+    name, and `support` counts those listings.
+    """
     return harmonization.suggest_numbers(read_table(spark, data_dir, "listings", spread=True))
 
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where listings of one registry number disagree, so that merging would discard a value."""
+    """Where listings of one registry number disagree, so that merging would discard a value.
+
+    One row per number and disputed field, with the commonest value and how many listings hold it.
+    """
     listings = read_table(spark, data_dir, "listings")
     return harmonization.conflicts(listings, ["ec", "function_list", "restriction", "smiles"])

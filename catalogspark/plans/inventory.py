@@ -83,14 +83,21 @@ def inventory_etl(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def inventory_load_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """What became of the lines of each inventory file, so that none goes missing unnoticed."""
+    """What became of the lines of each inventory file, so that none goes missing unnoticed.
+
+    One row per file. Each line other than the header is in exactly one of the counts.
+    """
     return inventory.account_for_lines(parsed_lines(spark, data_dir, settings))
 
 
 def inventory_upsert(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Merge a new release into the saved catalogue, keeping the enrichment that is still valid."""
+    """Merge a new release into the saved catalogue, keeping the enrichment that is still valid.
+
+    One row per name, whose `action` is 'inserted', 'updated', 'unchanged' or, if the release lacks
+    it, 'retained'. Old and new values are saved in `catalogue_changes`.
+    """
     store = Store(spark, settings.out_dir)
     catalogue = store.table("merged_catalogue")
     if catalogue.exists() and not settings.fresh:

@@ -16,7 +16,11 @@ from catalogspark.sources.tables import read_table
 def category_predict(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Predict the category from name and description, for ingredients whose roles are missing."""
+    """Predict the category from name and description, for ingredients whose roles are missing.
+
+    One row per ingredient. Those with a `known_category` are predicted by a model that saw neither
+    them nor their namesakes, so the reported accuracy is a held-out one.
+    """
     store = Store(spark, settings.out_dir)
     ingredients = read_table(spark, data_dir, "ingredients", spread=True)
     examples = materialize(category_model.as_examples(ingredients))
@@ -33,7 +37,11 @@ def category_predict(
 
 
 def logp_predict(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Predict fat solubility from fingerprints, for structures that lack it."""
+    """Predict fat solubility from fingerprints, for structures that lack it.
+
+    One row per structure. Those with a `known_logp` are predicted by a model that did not see them,
+    so the reported error is a held-out one.
+    """
     store = Store(spark, settings.out_dir)
     examples, counts = materialize_measured(
         logp_model.as_examples(read_table(spark, data_dir, "structures")),
@@ -52,7 +60,11 @@ def logp_predict(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def name_match_learned(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Suggest a registry number for listings without one, from names learnt to mean the same."""
+    """Suggest a registry number for listings without one, from names learnt to mean the same.
+
+    One row per such listing. `method` is 'same_name', 'model' or 'none', and the report has the
+    model's precision on held-out substances.
+    """
     store = Store(spark, settings.out_dir)
     listings = read_table(spark, data_dir, "listings", spread=True)
     spelt = materialize(name_model.spell_listings(listings))

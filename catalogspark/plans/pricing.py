@@ -39,7 +39,10 @@ def ingredient_offers(spark: SparkSession, data_dir: str, settings: Settings) ->
 
 
 def price_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amount, currency and unit in each free-text price, in French or English notation."""
+    """The amount, currency and unit in each free-text price, in French or English notation.
+
+    One row per listing with a price. Where the text names neither, euros and kilograms are assumed.
+    """
     return (
         _listings(spark, data_dir)
         .where("price_raw IS NOT NULL")
@@ -53,7 +56,11 @@ def price_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_normalize(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every listing's price in euros per kilogram, excluding VAT."""
+    """Every listing's price in euros per kilogram, excluding VAT.
+
+    This makes quotes comparable. The price is null without an amount, for an unknown unit, and for
+    a volume without a density. Exchange and VAT rates come from the settings.
+    """
     priced = pricing.normalize_prices(_listings(spark, data_dir), settings.rates)
     return Store(spark, settings.out_dir).publish(
         "normalized_prices",
@@ -66,36 +73,55 @@ def price_normalize(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def price_conversion_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per supplier, the prices that were converted, and why the others were not."""
+    """Per supplier, the prices that were converted, and why the others were not.
+
+    `unknown_currency` counts converted prices whose currency has no rate and was taken as euros.
+    """
     return pricing.conversion_report(_listings(spark, data_dir), settings.rates)
 
 
 def best_offers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The three cheapest current suppliers of each substance."""
+    """The three cheapest current suppliers of each substance.
+
+    Only a supplier's newest quote counts, and none does if that one is out of stock.
+    """
     return pricing.cheapest_offers(_quotes(spark, data_dir, settings))
 
 
 def price_spread(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The market price range of each substance over all its quotes."""
+    """The market price range of each substance over all its quotes.
+
+    One row per registry number, with the lowest, exact median, mean and highest price.
+    """
     return pricing.price_ranges(_quotes(spark, data_dir, settings))
 
 
 def price_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Quotes so far from the market that their unit, currency or notation was probably misread."""
+    """Quotes so far from the market that their unit, currency or notation was probably misread.
+
+    These are over ten times above or below the median of a substance with five quotes or more.
+    """
     return pricing.outlying_quotes(_quotes(spark, data_dir, settings))
 
 
 def supplier_price_index(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How dear each supplier is against its competitors for the same substances."""
+    """How dear each supplier is against its competitors for the same substances.
+
+    The index is the geometric mean of its current prices over the median current ones, so 1 is at
+    market. Substances that only one supplier offers don't count.
+    """
     return pricing.price_indices(_quotes(spark, data_dir, settings))
 
 
 def price_quantiles_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimated price quantiles per source currency and unit, which expose wrong conversions."""
+    """Estimated price quantiles per source currency and unit, which expose wrong conversions.
+
+    The 5%, 50% and 95% points are actual prices, off by at most one rank in a thousand.
+    """
     quantiles = F.percentile_approx(PRICE, [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
     return (
         priced_listings(spark, data_dir, settings)
@@ -108,7 +134,11 @@ def price_quantiles_approx(
 def category_supply_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per category and matter type: what can be bought, from how many suppliers, at what price."""
+    """Per category and matter type: what can be bought, from how many suppliers, at what price.
+
+    `single_source_count` shows the ingredients that depend on one supplier, and `median_best_price`
+    is taken over each ingredient's lowest price.
+    """
     return pricing.supply_by_group(
         with_classes(read_table(spark, data_dir, "ingredients")),
         ingredient_offers(spark, data_dir, settings).where("supplier IS NOT NULL"),

@@ -33,14 +33,20 @@ def _stored_tables(spark: SparkSession, data_dir: str, settings: Settings) -> di
 def integrity_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Dangling rows, repeated names and registry-number coverage of the stored tables."""
+    """Dangling rows, repeated names and registry-number coverage of the stored tables.
+
+    One row. Files enforce no constraints, so this is the quick test to run after a load.
+    """
     return quality.integrity(_stored_tables(spark, data_dir, settings))
 
 
 def constraint_violations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every stored row that breaks a not-null, uniqueness or foreign-key rule."""
+    """Every stored row that breaks a not-null, uniqueness or foreign-key rule.
+
+    One row per offending row and rule. Of rows with equal unique values, the first is not at fault.
+    """
     found = quality.violations(_stored_tables(spark, data_dir, settings))
     return Store(spark, settings.out_dir).publish("constraint_violations", found)
 
@@ -48,7 +54,11 @@ def constraint_violations(
 def inventory_quality_gate(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Test the catalogue against its acceptance thresholds, and record the verdict."""
+    """Test the catalogue against its acceptance thresholds, and record the verdict.
+
+    One row per check. Too few rows and repeated or missing names fail the gate; low coverage of
+    numbers or roles only warns.
+    """
     with_own_columns = spark.read.parquet(table_path(data_dir, "ingredients"))
     return Store(spark, settings.out_dir).publish(
         "quality_gate",
@@ -61,7 +71,11 @@ def inventory_quality_gate(
 def source_error_breaker(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The error rate of each feed. The sound listings are published only if no feed trips."""
+    """The error rate of each feed. The sound listings are published only if no feed trips.
+
+    A feed is a source and supplier, and trips above `max_error_rate`. Faulty listings are set aside
+    with the reason, and all rates are returned either way.
+    """
     store = Store(spark, settings.out_dir)
     listings = read_table(spark, data_dir, "listings")
     feed = [or_empty(name).alias(name) for name in ("source", "supplier")]

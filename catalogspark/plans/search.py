@@ -15,7 +15,11 @@ from catalogspark.sources.tables import read_table
 def ingredient_search(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The ingredients that each saved search finds, saved as JSON. Lists invalid patterns."""
+    """The ingredients that each saved search finds, saved as JSON. Lists invalid patterns.
+
+    One row per request and match. The text is sought in the official and the systematic name,
+    whatever the case, and all conditions of a request must hold.
+    """
     store = Store(spark, settings.out_dir)
     requests = prepare_requests(read_table(spark, data_dir, "search_requests"))
     matches = match_requests(requests, read_table(spark, data_dir, "ingredients", spread=True))
@@ -30,7 +34,11 @@ def ingredient_search(
 
 
 def search_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved search with its number of hits and the size of the catalogue."""
+    """Each saved search with its number of hits and the size of the catalogue.
+
+    Searches that find nothing are included, and `valid` is false for a pattern that doesn't
+    compile.
+    """
     requests = prepare_requests(read_table(spark, data_dir, "search_requests"))
     total = read_table(spark, data_dir, "ingredients").agg(F.count("*")).scalar()
     matches = match_requests(requests, read_table(spark, data_dir, "ingredients", spread=True))
@@ -40,5 +48,8 @@ def search_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facet_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted values that the search filters offer: categories, matter types, roles, names."""
+    """The sorted values that the search filters offer: categories, matter types, roles, names.
+
+    One row per `facet` and value, with its `position` and the number of ingredients that have it.
+    """
     return facets(read_table(spark, data_dir, "ingredients"))

@@ -61,7 +61,10 @@ def _with_requested_bits(requests: DataFrame, data_dir: str) -> DataFrame:
 def fingerprint_index(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build and save the fingerprint index of all ingredients with a valid structure."""
+    """Build and save the fingerprint index of all ingredients with a valid structure.
+
+    `bits` lists the set positions. Later searches with the same `out_dir` read this index.
+    """
     return Store(spark, settings.out_dir).publish(
         SAVED_INDEX,
         _index(spark, data_dir).withColumn("bit_count", F.size("bits")),
@@ -71,7 +74,10 @@ def fingerprint_index(
 
 
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 2048-bit fingerprint of each name, to compare ingredients that have no structure."""
+    """A 2048-bit fingerprint of each name, to compare ingredients that have no structure.
+
+    Each run of three characters sets one bit. Case and spacing make no difference.
+    """
     return (
         read_table(spark, data_dir, "ingredients", spread=True)
         .where(is_filled("inci_name"))
@@ -87,7 +93,11 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_ingredients(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The closest ingredients to each requested name, saved as JSON. Lists unknown names."""
+    """The closest ingredients to each requested name, saved as JSON. Lists unknown names.
+
+    One row per request and `rank`, up to its `top_n`. Ingredients of the requested name are passed
+    over, and a name without a fingerprint gives no rows.
+    """
     store = Store(spark, settings.out_dir)
     asked = read_table(spark, data_dir, "similarity_requests")
     requests = materialize(resolve_names(asked, read_table(spark, data_dir, "ingredients")))
@@ -104,7 +114,11 @@ def similar_ingredients(
 def structure_search(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The catalogue ingredients closest to each requested structure that `structures` knows."""
+    """The catalogue ingredients closest to each requested structure that `structures` knows.
+
+    One row per request and `rank`, up to its `top_n`. Ingredients with that very structure count
+    too.
+    """
     requests = _with_requested_bits(_structure_requests(spark, data_dir), data_dir)
     return nearest_ingredients(requests, _searched_index(spark, data_dir, settings))
 
@@ -134,30 +148,48 @@ def similar_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_structure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of ingredients whose structures are at least 0.85 similar."""
+    """All pairs of ingredients whose structures are at least 0.85 similar.
+
+    None is missed. Each pair comes once, with `id_a` below `id_b`.
+    """
     return structure_similarity.ingredient_pairs(_fingerprints(spark, data_dir), ANALOGUE)
 
 
 def similar_structure_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs that are at least 0.7 similar, where the exact search is too dear."""
+    """Nearly all pairs that are at least 0.7 similar, where the exact search is too dear.
+
+    Every pair returned is a true one with its exact similarity. About one in a hundred at the very
+    threshold is missed, and the same ones on every run.
+    """
     index = _fingerprints(spark, data_dir)
     return structure_similarity.ingredient_pairs(index, RELATED, exact=False).drop("shared_bits")
 
 
 def structure_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chemical families that chains of similar structures form."""
+    """The chemical families that chains of similar structures form.
+
+    One row per indexed ingredient, with the lowest id in its family and the family's size.
+    """
     return structure_similarity.families(_fingerprints(spark, data_dir), ANALOGUE)
 
 
 def structure_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A non-redundant set of representative ingredients, with a close one for every other."""
+    """A non-redundant set of representative ingredients, with a close one for every other.
+
+    One row per indexed ingredient. No two representatives are 0.85 similar, and every other
+    ingredient is at least that similar to its own.
+    """
     return structure_similarity.representatives(_fingerprints(spark, data_dir), ANALOGUE)
 
 
 def all_neighbours_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Save the five nearest neighbours of every ingredient, so that requests become lookups."""
+    """Save the five nearest neighbours of every ingredient, so that requests become lookups.
+
+    Neighbours have another name and a similarity of at least 0.6. A few near that bound may be
+    missed.
+    """
     index = _fingerprints(spark, data_dir, "inci_name")
     neighbours = structure_similarity.all_neighbours(index, NEIGHBOURING, NEIGHBOURS_KEPT)
     return Store(spark, settings.out_dir).publish("neighbours", neighbours)
@@ -166,7 +198,11 @@ def all_neighbours_approx(
 def cheaper_substitutes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """For each ingredient, a cheaper and unrestricted one with a similar structure and role."""
+    """For each ingredient, a cheaper and unrestricted one with a similar structure and role.
+
+    One row per ingredient that can be replaced, with its cheapest replacement of at least 0.7
+    similarity. An ingredient's price is its lowest quote.
+    """
     offers = ingredient_offers(spark, data_dir, settings)
     lowest = offers.groupBy("ingredient_id").agg(F.min(PRICE).alias("price"))
     priced = _index(spark, data_dir, "restriction", "function_list").join(lowest, "ingredient_id")

@@ -60,7 +60,10 @@ def star_import(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def ingredient_roles_view(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The searchable catalogue: each stored ingredient with its roles in one text."""
+    """The searchable catalogue: each stored ingredient with its roles in one text.
+
+    If no ingredients are stored, the CSV at `export_path` is read instead.
+    """
     catalogue = searchable_catalogue(spark, data_dir, settings)
     return catalogue.select("ingredient_id", "inci_name", "cas_no", "roles", "role_count")
 
@@ -68,7 +71,11 @@ def ingredient_roles_view(
 def roles_insert_ignore(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add the roles that the catalogue lists to the role table, leaving stored pairs untouched."""
+    """Add the roles that the catalogue lists to the role table, leaving stored pairs untouched.
+
+    Returns each pair once, with `action` 'kept' or 'inserted'. In the saved table, stored ids stay
+    and new rows get unused ones. Stored rows without ingredient or role are set aside.
+    """
     store = Store(spark, settings.out_dir)
     stored = stored_table(spark, data_dir, settings, "functional_roles")
     incomplete = stored.where("ingredient_id IS NULL OR role IS NULL")
@@ -86,7 +93,11 @@ def roles_insert_ignore(
 def descriptor_store(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Upsert the descriptors of every ingredient with a valid structure, and report coverage."""
+    """Upsert the descriptors of every ingredient with a valid structure, and report coverage.
+
+    Returns one row per ingredient, with `action` 'inserted', 'updated' or 'kept'. In the saved
+    table, stored ids stay and new rows get unused ones.
+    """
     store = Store(spark, settings.out_dir)
     stored = stored_table(spark, data_dir, settings, "molecular_descriptors")
     ingredients = stored_table(spark, data_dir, settings, "ingredients")
@@ -153,19 +164,28 @@ def _load_pricing(
 
 
 def star_suppliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fill the supplier table with one row and one country per supplier."""
+    """Fill the supplier table with one row and one country per supplier.
+
+    The country is the one that the supplier's listings give most often.
+    """
     written = _load_suppliers(Store(spark, settings.out_dir), data_dir)
     return written.selectExpr("name AS supplier", "supplier_id", "country", "listing_count")
 
 
 def star_synonyms(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fill the synonym table with the other names under which sources list each ingredient."""
+    """Fill the synonym table with the other names under which sources list each ingredient.
+
+    One row per ingredient and cleaned name, with the most trusted source that uses it.
+    """
     ingredients = read_table(spark, data_dir, "ingredients")
     return _load_synonyms(Store(spark, settings.out_dir), data_dir, ingredients).drop("synonym_id")
 
 
 def star_regulatory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fill the regulatory table with every restriction that the catalogue or a source states."""
+    """Fill the regulatory table with every restriction that the catalogue or a source states.
+
+    One row per ingredient and wording. `in_catalogue` is false for those known only from listings.
+    """
     ingredients = read_table(spark, data_dir, "ingredients")
     written = _load_regulatory(Store(spark, settings.out_dir), data_dir, ingredients)
     return written.drop("reg_id", "regulation_ref")
@@ -174,7 +194,10 @@ def star_regulatory(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def star_availability(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fill the availability table with the last known stock per ingredient and supplier."""
+    """Fill the availability table with the last known stock per ingredient and supplier.
+
+    The listing's own time decides, so an old row that arrives late overrides nothing.
+    """
     store = Store(spark, settings.out_dir)
     suppliers = _load_suppliers(store, data_dir)
     ingredients = read_table(spark, data_dir, "ingredients")
@@ -185,7 +208,11 @@ def star_availability(
 
 
 def star_pricing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fill the pricing table with normalised prices, tied to ingredients and suppliers by id."""
+    """Fill the pricing table with normalised prices, tied to ingredients and suppliers by id.
+
+    Every quote stays, old ones too. Prices that match no ingredient are set aside, and the job
+    fails if a written row points at a missing one.
+    """
     store = Store(spark, settings.out_dir)
     suppliers = _load_suppliers(store, data_dir)
     ingredients = read_table(spark, data_dir, "ingredients")
@@ -200,7 +227,11 @@ def star_pricing(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def star_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fill all eight star tables against the same ingredients; count each one's rows and faults."""
+    """Fill all eight star tables against the same ingredients; count each one's rows and faults.
+
+    Unlike the jobs for single tables, this links listings to the imported ingredients only, so that
+    no table refers to a row that the import dropped.
+    """
     store = Store(spark, settings.out_dir)
     catalogue = exported_catalogue(spark, data_dir, settings)
     tables = import_catalogue(catalogue, store)

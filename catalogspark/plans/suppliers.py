@@ -83,8 +83,7 @@ def ingest_folder(store: Store, data_dir: str, settings: Settings) -> DataFrame:
     counted_files = suppliers.rows_per_file(files, rows)
     together(
         spark,
-        lambda: store.publish("supplier_files", counted_files),
-        lambda: _list_unread(counted_files, store),
+        lambda: _list_unread(store.publish("supplier_files", counted_files), store),
         lambda: _set_aside_long(records, store),
     )
     return rows
@@ -93,7 +92,11 @@ def ingest_folder(store: Store, data_dir: str, settings: Settings) -> DataFrame:
 def supplier_file_detect(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The format of every file and, for CSV, its encoding, separator and number of columns."""
+    """The format of every file and, for CSV, its encoding, separator and number of columns.
+
+    One row per file. Text that is not valid UTF-8 is taken as Latin-1, and the separator is the
+    first known one in the header.
+    """
     return suppliers.detect_dialects(delivered_files(spark, data_dir, settings)).selectExpr(
         "file_id", "file_format", "encoding", "separator", "array_size(headers) AS column_count"
     )
@@ -102,14 +105,21 @@ def supplier_file_detect(
 def supplier_header_map(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Which standard column each French or English CSV header stands for, and if it is used."""
+    """Which standard column each French or English CSV header stands for, and if it is used.
+
+    One row per header field. Where two stand for the same column, only the left one is used.
+    """
     return suppliers.map_headers(delivered_files(spark, data_dir, settings, spread=True))
 
 
 def supplier_csv_parse(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The records of CSV files of any encoding, separator and wording, in the standard columns."""
+    """The records of CSV files of any encoding, separator and wording, in the standard columns.
+
+    `row_no` counts a file's records. An empty field is null, and a column that the file lacks is
+    empty text. Records with too many fields, and files without rows, are set aside.
+    """
     store = Store(spark, settings.out_dir)
     records = materialize(_csv_records(spark, data_dir, settings))
     files, rows = _files_of("csv", delivered_files(spark, data_dir, settings)), _sound(records)
@@ -124,7 +134,10 @@ def supplier_csv_parse(
 def supplier_sheet_parse(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The rows of all workbook sheets, with or without a title row, in the standard columns."""
+    """The rows of all workbook sheets, with or without a title row, in the standard columns.
+
+    Each sheet has its own header, and `row_no` counts on through the sheets of a file.
+    """
     files = _files_of("sheet", delivered_files(spark, data_dir, settings))
     return _document_rows(files, data_dir, settings)
 
@@ -132,7 +145,10 @@ def supplier_sheet_parse(
 def supplier_page_parse(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The rows of the tables in all PDFs, in the standard columns. Lists PDFs without any."""
+    """The rows of the tables in all PDFs, in the standard columns. Lists PDFs without any.
+
+    A file's pages are one table. Its first row is the header, unless it holds a registry number.
+    """
     files = _files_of("page", delivered_files(spark, data_dir, settings))
     rows = _document_rows(files, data_dir, settings)
     _list_unread(suppliers.rows_per_file(files, rows), Store(spark, settings.out_dir))
@@ -142,7 +158,11 @@ def supplier_page_parse(
 def supplier_folder_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The whole supplier folder as one saved table, with a count or a reason for every file."""
+    """The whole supplier folder as one saved table, with a count or a reason for every file.
+
+    The extension picks the reader. A bad file never stops the run or affects another file's rows,
+    and a missing folder gives an empty table.
+    """
     return ingest_folder(Store(spark, settings.out_dir), data_dir, settings)
 
 

@@ -31,7 +31,10 @@ FILES_PER_BATCH = 10_000
 def stream_drop_folder(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Turn each arriving supplier CSV file into normalised, priced rows. Lists skipped files."""
+    """Turn each arriving supplier CSV file into normalised, priced rows. Lists skipped files.
+
+    Each delivery is appended exactly once, however old it is and even under a name seen before.
+    """
     store = Store(spark, settings.out_dir)
     offers, skipped = store.table("arrived_offers"), store.table("quarantine/skipped_arrivals")
     if settings.supplier_path:
@@ -60,7 +63,10 @@ def stream_drop_folder(
 
 
 def stream_enrich(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add known compound data to arriving listings, and queue the numbers still to be asked."""
+    """Add known compound data to arriving listings, and queue the numbers still to be asked.
+
+    One row per listing. Numbers never asked for, or not answered, are kept in `numbers_to_ask`.
+    """
     store = Store(spark, settings.out_dir)
     enriched = store.table("enriched_listings")
     queue = store.table("numbers_to_ask", key=["canonical_cas"])
@@ -83,7 +89,10 @@ def stream_enrich(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def stream_current_offers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep each supplier's current price per substance up to date as quotes arrive in any order."""
+    """Keep each supplier's current price per substance up to date as quotes arrive in any order.
+
+    One row per supplier and registry number. The quote's own time decides which is current.
+    """
     store = Store(spark, settings.out_dir)
     listings = arriving_rows(store, data_dir, "listings", settings.stream_batches)
     key = ["supplier", "canonical_cas"]

@@ -23,7 +23,11 @@ def utc_day(timestamp: str) -> Column:
 def stream_source_errors(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep the daily error rate of each source up to date, and flag the days above the limit."""
+    """Keep the daily error rate of each source up to date, and flag the days above the limit.
+
+    One row per source and UTC day. A late row counts on its own day, and an undated one on
+    'unknown'.
+    """
     store = Store(spark, settings.out_dir)
     listings = arriving_rows(store, data_dir, "listings", settings.stream_batches)
     day = F.coalesce(utc_day("listed_at").cast("string"), F.lit("unknown"))
@@ -35,7 +39,10 @@ def stream_source_errors(
 def stream_lookup_health(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep daily counts of the compound service's answers, throttling, failures and retries."""
+    """Keep daily counts of the compound service's answers, throttling, failures and retries.
+
+    One row per endpoint and UTC day. A response delivered twice counts once, however late the copy.
+    """
     store = Store(spark, settings.out_dir)
     responses = arriving_rows(store, data_dir, "lookup_responses", settings.stream_batches)
     counted = {
