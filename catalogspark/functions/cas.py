@@ -47,3 +47,8 @@ def is_valid_cas(number: ColumnOrName) -> Column:
     places = F.sequence(F.lit(1), F.lit(MOST_DIGITS - 1))
     weighted = F.aggregate(places, F.lit(0), lambda total, place: total + place * digit(place))
     return (F.length(digits) <= MOST_DIGITS) & (weighted % 10 == digit(F.lit(0)))
+
+
+def first_valid_cas(raw: ColumnOrName) -> Column:
+    """The leftmost number in a field whose check digit is right; null if there is none."""
+    return F.get(F.filter(split_cas(raw), is_valid_cas), 0)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.functions.basic import ColumnOrName, column
-from catalogspark.functions.cas import has_cas
+from catalogspark.functions.cas import first_valid_cas, has_cas
 from catalogspark.functions.text import clean_name, lower_name
-from catalogspark.operators.columns import without_nans
+from catalogspark.operators.columns import with_costly_columns, without_nans
 from catalogspark.operators.graphs import EDGES_PER_TASK, first_claims
 from catalogspark.operators.harmonization import trust_order, with_number
 from catalogspark.operators.joins import lookup
@@ -19,6 +19,18 @@ from catalogspark.operators.ordering import first_per_group
 from catalogspark.session import materialize, materialize_measured, together
 
 
+def prepare_for_merging(rows: DataFrame, split_numbers: bool, empty_is_missing: bool) -> DataFrame:
+    """Two optional corrections that let more records merge, and more gaps be filled.
+
+    With `split_numbers`, a `cas` field stands for its first valid number, if it has one. With
+    `empty_is_missing`, empty text becomes null, and so no longer counts towards completeness.
+    """
+    if split_numbers:
+        chosen = F.coalesce(first_valid_cas("cas"), "cas")
+        rows = with_costly_columns(rows, cas=chosen).select(rows.columns)
+    return rows.replace("", None) if empty_is_missing else rows
+
+
 def rate_records(
     rows: DataFrame, name: ColumnOrName, order: ColumnOrName, counted: Sequence[str] | None = None
 ) -> DataFrame:

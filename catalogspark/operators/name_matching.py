@@ -99,9 +99,12 @@ def _split_into_pieces(
     characters went unmatched. It is intact, and exactly i went unmatched before it. Each of these
     moves it by one: to the right if it is the probe's, else to the left.
     """
+    # Relative to a name's length: its longest partner, most unmatched characters, shortest partner.
     stretch = (2 - least) / least
     slack = (1 - least) * (2 if probe_is_shorter else 1 + stretch)
     shrink = 1 if probe_is_shorter else 1 / stretch
+    # A probe tries the cuts of every length that its partner may have. At most `spare` of its own
+    # characters go unmatched, and `agreed` ones were taken out by earlier splits.
     ranged = entries.selectExpr(
         "*",
         f"if(as_a, int(ceil(item.size * {shrink}D)), item.size) AS shortest",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogspark.operators.consolidation import consolidate, in_catalogue_order, unify
+from catalogspark.operators.deduplication import prepare_for_merging
 from catalogspark.operators.enrichment import enrich_inventory
 from catalogspark.operators.inventory import clean_inventory
 from catalogspark.operators.pricing import PRICE, normalize_prices
@@ -88,7 +89,9 @@ def _build(store: Store, data_dir: str, settings: Settings) -> tuple[DataFrame,
         lambda: _inventory_rows(store, data_dir, settings),
         lambda: _offer_rows(store, data_dir, settings),
     )
-    unified = unify(consolidate(inventory, offers), settings.fuzzy_threshold)
+    stacked = consolidate(inventory, offers)
+    prepared = prepare_for_merging(stacked, settings.split_numbers, settings.empty_is_missing)
+    unified = unify(prepared, settings.fuzzy_threshold)
     if offers is None:
         priced = unified.withColumn(PRICE, F.lit(None).cast("double"))
     else:

@@ -10,6 +10,7 @@ from catalogspark.operators import linking
 from catalogspark.operators.deduplication import (
     deduplicate,
     merge_by_number,
+    prepare_for_merging,
     rate_listings,
     thin_by_name,
 )
@@ -62,7 +63,9 @@ def dedup_hybrid(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     One row per registry number and per surviving listing without one. Prices are converted last,
     from the merged values.
     """
-    listings = _listings(spark, data_dir)
+    listings = prepare_for_merging(
+        _listings(spark, data_dir), settings.split_numbers, settings.empty_is_missing
+    )
     unified = deduplicate(rate_listings(listings), listings.columns, settings.fuzzy_threshold)
     identity = ["listing_id", "canonical_cas", "canonical_name", "merged_rows"]
     details = ["source", "supplier", "ec", "function_list", "smiles", "price_raw", PRICE]

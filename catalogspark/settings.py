@@ -32,6 +32,10 @@ class Settings:
         export_path: An exported catalogue CSV, read when the stored tables are missing or empty.
         use_inventory, use_lookups, use_suppliers: The sources that enter the catalogue.
         fuzzy_threshold: The ratio from which two names count as the same.
+        split_numbers: In `catalogue_build` and `dedup_hybrid`, take the first valid registry
+            number of a field. Otherwise several numbers in a field run together into one.
+        empty_is_missing: In the same jobs, treat empty text as null. Otherwise it counts as a
+            value, so a supplier row with empty columns can displace an inventory row.
         ordered_export: Sort the catalogue's CSV export by registry number, which costs a shuffle.
         max_error_rate: The share of faulty rows above which a feed stops publication.
         rates: Exchange and VAT rates.
@@ -50,6 +54,8 @@ class Settings:
     use_lookups: bool = True
     use_suppliers: bool = True
     fuzzy_threshold: float = 0.95
+    split_numbers: bool = False
+    empty_is_missing: bool = False
     ordered_export: bool = False
     max_error_rate: float = 0.10
     rates: Rates = field(default_factory=Rates)

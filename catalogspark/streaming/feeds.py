@@ -34,6 +34,7 @@ def stream_drop_folder(
     """Turn each arriving supplier CSV file into normalised, priced rows. Lists skipped files.
 
     Each delivery is appended exactly once, however old it is and even under a name seen before.
+    A raw folder is watched by path, so a second delivery of a name needs a subfolder of its own.
     """
     store = Store(spark, settings.out_dir)
     offers, skipped = store.table("arrived_offers"), store.table("quarantine/skipped_arrivals")

@@ -14,8 +14,9 @@ from catalogspark.plans.deduplication_sql import LISTING_LINKS, MERGED_LISTINGS
 from catalogspark.plans.harmonization_sql import HARMONIZED_NAMES, KEYED_LISTINGS
 from catalogspark.plans.pricing_sql import with_prices
 from catalogspark.plans.shared_sql import clean_name
+from catalogspark.settings import Settings
 from tests import brute_force
-from tests.support import assert_same_rows, dicts, frame, run_sql, tuples
+from tests.support import assert_same_rows, dicts, frame, run_sql, tuples, write_tables
 
 
 def misspelt_names(seed, count):
@@ -104,6 +105,25 @@ def test_a_record_dropped_during_its_visit_still_drops_later_ones(spark):
     assert tuples(operators.thin_by_name(rated, ["listing_id"], 0.95)) == [("Sodium Chloridee", 2)]
 
 
+@pytest.mark.parametrize(
+    ("split_numbers", "empty_is_missing", "expected"),
+    [
+        (False, False, [("56-81-5", 1, "200-289-5"), ("5681456-81-5", 1, "")]),
+        (True, False, [("56-81-5", 2, "")]),
+        (True, True, [("56-81-5", 2, "200-289-5")]),
+    ],
+)
+def test_fields_can_be_split_and_empty_text_filled(
+    spark, tmp_path, split_numbers, empty_is_missing, expected
+):
+    listings = [{"cas": "56-81-4/56-81-5", "ec": ""}, {"cas": "56815", "ec": "200-289-5"}]
+    data_dir = write_tables(tmp_path, listings=[*listings, {"cas": "99-99-9"}, {}])
+    settings = Settings(split_numbers=split_numbers, empty_is_missing=empty_is_missing)
+    merged = deduplication.dedup_hybrid(spark, data_dir, settings)
+    found = tuples(merged.select("canonical_cas", "merged_rows", "ec"))
+    assert found == [("", 1, None), *expected, ("99-99-9", 1, None)]
+
+
 def test_merging_takes_the_trusted_name_and_fills_gaps_in_order(spark):
     rows = [
         {"cas": "56815", "source": "supplier", "ingredient_name": "glycerol", "ec": "first"},
