@@ -35,6 +35,8 @@ SESSION_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
@@ -113,8 +115,11 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is meant to feed."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that a shuffle should feed: as set, or on one machine its cores."""
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from catalogspark.session import SHUFFLE_PARTITIONS, shuffle_width
 from catalogspark.sources.files import FileSystem
 from catalogspark.sources.store import Store
 from catalogspark.sources.tables import COSTLY_TASK_BYTES, SCHEMAS, read_table, table_path
@@ -15,6 +17,8 @@ from catalogspark.sources.tables import COSTLY_TASK_BYTES, SCHEMAS, read_table,
 # A table of changes is folded once it is made up of this many batches, so that reads stay cheap.
 BATCHES_BEFORE_COMPACTION = 32
 
+_starting = threading.Lock()
+
 
 def file_watcher(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips those dated over a week back."""
@@ -42,6 +46,21 @@ def arriving_rows(store: Store, data_dir: str, name: str, batches: int) -> DataF
     return reader.schema(SCHEMAS[name]).parquet(folder)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with `shuffle_width` state partitions, leaving the session's setting as it is.
+
+    Every batch saves each state partition, and Spark cannot merge them as it does small shuffles.
+    """
+    with _starting:
+        if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+            return writer.start()
+        spark.conf.set(SHUFFLE_PARTITIONS, shuffle_width(spark))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 def catch_up(
     stream: DataFrame,
     store: Store,
@@ -50,13 +69,13 @@ def catch_up(
     output_mode: str = "append",
 ) -> None:
     """Process all that has arrived since the progress saved under `name`, then stop."""
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/progress/{name}")
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
-        .start()
     )
+    query = _start(store.spark, writer)
     try:
         query.awaitTermination()
     finally:

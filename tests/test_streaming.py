@@ -2,15 +2,17 @@
 
 import os
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from catalogspark.session import SHUFFLE_PARTITIONS
 from catalogspark.sources.store import Table
 from catalogspark.sources.tables import table_path
 from catalogspark.streaming import feeds, feeds_sql, monitors, monitors_sql, runner
-from tests.support import assert_same_rows, dicts, run_sql, tuples
+from tests.support import assert_same_rows, configured, dicts, run_sql, tuples
 
 STREAMS = {
     feeds.stream_drop_folder: feeds_sql.ARRIVED_OFFERS,
@@ -101,3 +103,16 @@ def test_a_real_folder_is_watched_and_a_second_delivery_is_a_new_file(spark, tmp
         (1, "Acme", "Glycerin", "56-81-5", 9.22),
         (1, "Acme", "Glycerin", "56-81-5", 12.5),
     ]
+
+
+@pytest.mark.parametrize("chosen", [None, "3"])
+def test_local_state_has_a_partition_per_core_unless_a_number_is_chosen(
+    spark, small_dir, store, settings, chosen
+):
+    with configured(spark, {SHUFFLE_PARTITIONS: "3"}):
+        if chosen is None:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+        monitors.stream_source_errors(spark, small_dir, settings)
+        assert spark.conf.get(SHUFFLE_PARTITIONS, None) == chosen
+    partitions = list(Path(store.root, "progress/daily_error_rates/state/0").glob("[0-9]*"))
+    assert len(partitions) == int(chosen or spark.sparkContext.defaultParallelism)

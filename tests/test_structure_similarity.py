@@ -1,8 +1,10 @@
 """Fingerprint searches against comparing all pairs."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import islice
 
 import pyarrow as pa
 import pytest
@@ -108,6 +110,22 @@ def test_no_pair_is_missed_when_common_bits_are_split_again(spark, caplog):
     assert found == [(n, count + n, 64, 64 / 75) for n in range(2000)]
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.7])
+def test_no_pair_is_missed_when_its_rarest_bits_are_the_unshared_ones(spark, threshold):
+    chance, fingerprints = random.Random(10), []
+    unused = iter(range(100, 2048))
+    for either in (*range(1, 41), 50, 100):
+        shared = math.ceil(either * threshold - 1e-9)
+        for own in (0, (either - shared) // 2):
+            common = chance.sample(range(100), shared)
+            fingerprints += [[*common, *islice(unused, n)] for n in (own, either - shared - own)]
+    rows = [(number, None, None, sorted(bits)) for number, bits in enumerate(fingerprints)]
+    index = spark.createDataFrame(rows, INDEX_SCHEMA)
+    expected = brute_force.fingerprint_pairs(dict(enumerate(fingerprints)), threshold)
+    assert len(expected) >= len(fingerprints) / 2
+    assert tuples(structure_similarity.ingredient_pairs(index, threshold)) == expected
+
+
 def test_likely_pairs_are_true_and_nearly_complete(index):
     found = structure_similarity.ingredient_pairs(index, 0.7, exact=False, tile=8)
     check_likely_pairs(tuples(found.drop("shared_bits")), made_index())
