@@ -36,7 +36,8 @@ ROLE_PROFILES = f"""
 SELECT role, count(*) AS ingredient_count,
        count(*) FILTER (NOT {blank("restriction")}) AS restricted_count,
        count(mol_weight) AS described_count, avg(mol_weight) AS mean_weight,
-       avg(nullif(logp, 'NaN')) AS mean_logp, avg(nullif(tpsa, 'NaN')) AS mean_tpsa
+       avg(logp) FILTER (NOT isnan(logp)) AS mean_logp,
+       avg(tpsa) FILTER (NOT isnan(tpsa)) AS mean_tpsa
 FROM (SELECT DISTINCT ingredient_id, role FROM functional_roles WHERE role IS NOT NULL)
 JOIN ingredients USING (ingredient_id) JOIN ({ATTACHED_DESCRIPTORS}) USING (ingredient_id)
 GROUP BY role"""
