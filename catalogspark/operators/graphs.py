@@ -71,15 +71,20 @@ def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if not ends:
         return
     codes, nodes = pd.factorize(np.concatenate(ends), sort=True)
-    root = np.arange(len(nodes))
-    one, other = codes[0::2], codes[1::2]
+    root = lowest_linked(len(nodes), codes[0::2], codes[1::2])
+    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+
+def lowest_linked(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Inside a task: for each of `count` numbered nodes, the lowest that the edges link it to."""
+    root = np.arange(count)
     while len(one):
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
         while not np.array_equal(root, above := root[root]):
             root = above
         apart = root[one] != root[other]
         one, other = root[one[apart]], root[other[apart]]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return root
 
 
 def first_claims(

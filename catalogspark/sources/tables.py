@@ -51,12 +51,19 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table by its known schema; columns that the files lack are null.
 
-    Ask for `spread` when much work follows for each row. A lone file with too few row groups to
-    occupy all cores is then dealt out to them. Any larger table is scanned without a shuffle.
+    Ask for `spread` when much work follows for each row.
     """
     path = table_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    tasks = _tasks_to_spread_over(spark, path) if spread else None
+    return spread_lone_file(rows, path) if spread else rows
+
+
+def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a lone file that has too few row groups to occupy all cores.
+
+    Any larger table is scanned without a shuffle.
+    """
+    tasks = _tasks_to_spread_over(rows.sparkSession, path)
     return rows.repartition(tasks, rows.columns[0]) if tasks else rows
 
 
