@@ -54,7 +54,14 @@ class _Level:
 def matching_pairs(
     entries: DataFrame, item_count: int, accept: Column, split: Split, tile: int = TILE
 ) -> DataFrame:
-    """The distinct pairs of items, as `a` and `b`, that share a bucket and satisfy `accept`.
+    """The distinct pairs among the `meetings`."""
+    return meetings(entries, item_count, accept, split, tile).distinct()
+
+
+def meetings(
+    entries: DataFrame, item_count: int, accept: Column, split: Split, tile: int = TILE
+) -> DataFrame:
+    """The pairs of items, as `a` and `b`, that satisfy `accept`, once for each bucket they share.
 
     Args:
         entries: One row per item and bucket, with `bucket` (a long), `item` (a small struct) and
@@ -70,7 +77,7 @@ def matching_pairs(
         entries = _relieve_crowding(entries, split, tile)
     # Spark's size estimates ignore how entries multiply, so it must not choose to broadcast them.
     side_a, side_b = _side(entries, "a", "b", tile), _side(entries, "b", "a", tile).hint("merge")
-    return side_a.join(side_b, "bucket").where(accept).select("a", "b").distinct()
+    return side_a.join(side_b, "bucket").where(accept).select("a", "b")
 
 
 def _relieve_crowding(entries: DataFrame, split: Split, tile: int) -> DataFrame:

@@ -22,6 +22,11 @@ PROPERTIES = {
 }
 COMPOUND_COLUMNS = ["cid", *PROPERTIES.values()]
 
+# What the enrichment of an inventory takes over from an earlier one.
+INVENTORY_PROGRESS = """
+    inci_name string, cas string, cid string, smiles string, inchi string, formula string,
+    iupac_name string, checked boolean, attempts int"""
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -75,26 +80,47 @@ def resolve_compounds(parsed: DataFrame) -> DataFrame:
     )
 
 
-def within_cap(targets: DataFrame, order: str, cap: int | None) -> Column:
-    """A test on `order` that passes the first `cap` targets; all of them for 0 or None."""
+def within_cap(pending: DataFrame, id_column: str, cap: int | None) -> Column:
+    """A test that passes the `cap` pending rows with the fewest `attempts`, then the lowest ids.
+
+    Rows that get no answer thus go to the back, and cannot fill the cap run after run. All rows
+    pass for a cap of 0 or None.
+    """
     if not cap:
         return F.lit(True)
-    last = first_rows(targets.select(order), "place", order, cap).agg(F.max(order)).first()[0]
-    return F.lit(False) if last is None else F.col(order) <= last
+    turns = pending.select(F.struct("attempts", id_column).alias("turn"))
+    last = first_rows(turns, "place", "turn", cap).agg(F.max("turn")).first()[0]
+    if last is None:
+        return F.lit(False)
+    attempts = F.col("attempts")
+    return (attempts < last[0]) | (attempts == last[0]) & (F.col(id_column) <= last[1])
 
 
 def enrich_inventory(
-    inventory: DataFrame, compounds: DataFrame, cap: int | None = None
+    inventory: DataFrame, compounds: DataFrame, earlier: DataFrame, cap: int | None = None
 ) -> DataFrame:
-    """Add the compound columns, whether the row was `tried`, and whether it is now `checked`."""
-    tried = F.isnotnull("cas") & within_cap(inventory.dropna(subset="cas"), "line_id", cap)
-    asking = inventory.withColumn("asked", F.when(tried, F.col("cas")))
+    """Add the compound columns, `checked`, the row's `attempts`, and whether this run `tried` it.
+
+    A row that `earlier` has under the same name and number goes on from there. Once checked, it
+    takes no place under the cap, and keeps its values unless `compounds` has an answer.
+    """
+    settled = f"if(checked, struct({', '.join(COMPOUND_COLUMNS)}), NULL) AS settled"
+    progress = earlier.selectExpr("inci_name", "cas", "attempts", settled)
+    state = inventory.join(progress, ["inci_name", "cas"], "left").fillna({"attempts": 0})
+    pending = F.expr("cas IS NOT NULL AND settled IS NULL")
+    chosen = state.withColumn("tried", pending & within_cap(state.where(pending), "line_id", cap))
+    asking = chosen.selectExpr("*", "if(tried OR settled IS NOT NULL, cas, NULL) AS asked")
+    values = (
+        f"if(settled IS NULL OR {IS_SETTLED}, {name}, settled.{name}) AS {name}"
+        for name in COMPOUND_COLUMNS
+    )
     answers = compounds.withColumnRenamed("cas", "asked")
     return lookup(asking, answers, "asked", "line_id").selectExpr(
         *inventory.columns,
-        *COMPOUND_COLUMNS,
-        f"{IS_SETTLED} AS checked",
-        "asked IS NOT NULL AS tried",
+        *values,
+        f"settled IS NOT NULL OR {IS_SETTLED} AS checked",
+        "attempts + int(tried) AS attempts",
+        "tried",
     )
 
 
@@ -104,12 +130,12 @@ def is_pending() -> Column:
 
 
 def is_target(state: DataFrame, cap: int | None) -> Column:
-    """Whether a row of `state` is among the first `cap` pending ones."""
+    """Whether a row of `state` is among the `cap` pending ones whose turn it is."""
     return is_pending() & within_cap(state.where(is_pending()), "ingredient_id", cap)
 
 
 def look_up_pending(targets: DataFrame, compounds: DataFrame) -> DataFrame:
-    """Pending rows after their lookup, with `found`. Unanswered ones stay as they were."""
+    """Pending rows after one more attempt, with `found`. Unanswered ones keep their values."""
     answers = compounds.selectExpr("cas AS asked", "outcome", "struct(*) AS new")
     updates = {
         name: F.expr(f"if(outcome = 'found', new.{name}, {name})")
@@ -118,6 +144,7 @@ def look_up_pending(targets: DataFrame, compounds: DataFrame) -> DataFrame:
     }
     updates["cid"] = F.expr(f"if({IS_SETTLED}, coalesce(new.cid, cid), cid)")
     updates["checked"] = F.expr(IS_SETTLED)
+    updates["attempts"] = F.col("attempts") + 1
     return (
         lookup(targets.withColumn("asked", trim("cas_no")), answers, "asked", "ingredient_id")
         .withColumns(updates)

@@ -5,11 +5,16 @@ fingerprints are first collapsed into one group, so any number of copies costs o
 Groups then meet only if they share a bucket key. There are three kinds of key: parts of the
 fingerprint (exact, for high thresholds), pairs of its rarest bits (exact, for lower ones) and
 MinHash bands (approximate).
+
+A family of near-copies has far more pairs than members. It is therefore cut into blocks, while any
+other group is a block of its own, and the buckets only tell which blocks to compare. Every pair then
+arises exactly once, in the task that compares its two blocks, and can be reduced there unshuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,10 +27,12 @@ from catalogspark.functions.fingerprints import (
     minhash_keys,
     partition_keys,
 )
-from catalogspark.operators.blocking import TILE, Split, matching_pairs
+from catalogspark.operators.blocking import TILE, Split, meetings
 from catalogspark.operators.columns import with_costly_columns
 from catalogspark.operators.joins import lookup
-from catalogspark.session import materialize_counted
+from catalogspark.operators.partitioning import sample_for_sizing, spread
+from catalogspark.session import materialize, materialize_counted
+from catalogspark.settings import DEFAULTS
 
 # The filters use a threshold lower by this much, so that rounding cannot cost a pair.
 MARGIN = 1e-9
@@ -40,11 +47,12 @@ PARTS_FROM_THRESHOLD = 0.8
 BIT_CLASSES = 8
 
 # The approximate search misses a pair at the very threshold with this chance, and closer pairs
-# far more rarely. Its bands grow with the table until an item meets few unrelated ones.
+# far more rarely. It takes as many bands as that needs, whatever their size.
 MISS_CHANCE = 0.01
-UNRELATED_SIMILARITY = 0.2
-UNRELATED_PER_BAND = 100
-BAND_SIZES = range(2, 9)
+
+# Families are sought in a sample with this many groups to a tile, unless all fit in a few tiles.
+SIGHTINGS_PER_TILE = 32
+FEW_TILES = 4
 
 
 def build_index(ingredients: DataFrame, structures: DataFrame) -> DataFrame:
@@ -87,47 +95,46 @@ class FingerprintGroups:
         groups = self.rows.select("bits", "group_id", "members")
         return lookup(index, groups, "bits", self.member_id).drop("bits")
 
-    def similar_pairs(
-        self, threshold: float, tile: int = TILE, labels: DataFrame | None = None
-    ) -> DataFrame:
-        """Every pair of groups, `group_a` and `group_b`, with `shared_bits` and `similarity`.
-
-        With `labels`, distinct rows of `group_id` and `label`, only groups that share one pair up.
+    def similar(
+        self,
+        threshold: float,
+        tile: int = TILE,
+        labels: DataFrame | None = None,
+        wanted: Column | None = None,
+    ) -> SimilarGroups:
+        """Find every pair of groups that is at least `threshold` similar.
+
+        `labels` has rows of a `group_id`, a `label` and its `terms` there. With them, a pair may be
+        missed unless it shares a label under which `a.terms` and `b.terms` satisfy `wanted`.
         """
         least = threshold - MARGIN
-        start = self._start()
-        if labels is not None:
-            start = start.join(labels, "group_id").withColumn("bucket", F.xxhash64("label"))
-        if threshold >= PARTS_FROM_THRESHOLD:
-            entries, split = _split_by_parts(_in_two_classes(start), 0, least), _split_by_parts
-        else:
-            entries, split = _by_rare_pairs(start, self._rarest_first(), least), _split_other_keys
-        return self._verified(entries, partial(split, least=least), threshold, tile)
-
-    def likely_pairs(self, threshold: float, tile: int = TILE) -> DataFrame:
-        """Nearly all of `similar_pairs`, by MinHash. Far cheaper at low thresholds."""
-        band_size = next(
-            (n for n in BAND_SIZES if self.count * UNRELATED_SIMILARITY**n <= UNRELATED_PER_BAND),
-            BAND_SIZES[-1],
-        )
+        rarest_first = None if threshold >= PARTS_FROM_THRESHOLD else self._rarest_first()
+
+        def keyed(groups: DataFrame) -> DataFrame:
+            start = _in_one_bucket(groups)
+            if labels is not None:
+                item = F.col("item").withField("terms", F.col("terms"))
+                labelled = start.join(labels, "group_id")
+                start = labelled.withColumns({"bucket": F.xxhash64("label"), "item": item})
+            if rarest_first is None:
+                return _split_by_parts(_in_two_classes(start), 0, least)
+            return _by_rare_pairs(start, rarest_first, least)
+
+        split = _split_by_parts if rarest_first is None else _split_other_keys
+        return self._compared(keyed, partial(split, least=least), threshold, tile, wanted)
+
+    def probably_similar(
+        self, threshold: float, band_size: int = DEFAULTS.band_size, tile: int = TILE
+    ) -> SimilarGroups:
+        """Find nearly all similar pairs, by MinHash. Far cheaper at low thresholds."""
         miss_per_band = max(1 - threshold**band_size, MISS_CHANCE)
-        bands = math.ceil(math.log(MISS_CHANCE, miss_per_band))
-        keys = minhash_keys("bits", bands, band_size)
-        entries = self._start().withColumn("bucket", F.explode(keys))
-        split = partial(_split_other_keys, least=threshold - MARGIN)
-        return self._verified(entries, split, threshold, tile)
+        keys = minhash_keys("bits", math.ceil(math.log(MISS_CHANCE, miss_per_band)), band_size)
 
-    def reach(self, pairs: DataFrame) -> DataFrame:
-        """Each `group_id` with every `other_group` paired with it, and with itself."""
-        both_ways = """inline(array(
-            named_struct('group_id', group_a, 'other_group', group_b),
-            named_struct('group_id', group_b, 'other_group', group_a)))"""
-        itself = self.rows.selectExpr("group_id", "group_id AS other_group", "1D AS similarity")
-        return pairs.selectExpr(both_ways, "similarity").union(itself)
+        def keyed(groups: DataFrame) -> DataFrame:
+            return _in_one_bucket(groups).withColumn("bucket", F.explode(keys))
 
-    def _start(self) -> DataFrame:
-        """Every group in one bucket, on both sides."""
-        return self.rows.selectExpr("*", "0L AS bucket", "true AS as_a", "true AS as_b")
+        split = partial(_split_other_keys, least=threshold - MARGIN)
+        return self._compared(keyed, split, threshold, tile)
 
     def _rarest_first(self) -> Column:
         """`bits` sorted by how many groups have them. One count per position is collected."""
@@ -138,25 +145,120 @@ class FingerprintGroups:
         frequency = f"CAST(split('{listed}', ',') AS array<bigint>)[{position}]"
         return F.expr(f"sort_array(transform(bits, bit -> struct({frequency}, bit AS bit))).bit")
 
-    def _verified(self, entries: DataFrame, split: Split, threshold: float, tile: int) -> DataFrame:
-        least = threshold - MARGIN
-        differing = " + ".join(f"bit_count(a.word_{n} ^ b.word_{n})" for n in range(SKETCH_WORDS))
-        accept = f"{differing} <= {(1 - least) / (1 + least)}D * (a.size + b.size) AND a < b"
-        fingerprints = self.rows.select("group_id", "bits")
+    def _compared(
+        self,
+        keyed: Callable[[DataFrame], DataFrame],
+        split: Split,
+        threshold: float,
+        tile: int,
+        wanted: Column | None = None,
+    ) -> SimilarGroups:
+        near = _may_be_similar(threshold)
+        accept = near & F.expr("a < b") if wanted is None else near & F.expr("a < b") & wanted
+        groups = self.rows.withColumn("block", _block("group_id"))
+        if self.count > FEW_TILES * tile:
+            one_in = max(tile // SIGHTINGS_PER_TILE, 1)
+            sample = keyed(sample_for_sizing(self.rows, "group_id", one_in))
+            sighted = meetings(sample, self.count // one_in, accept, split, tile)
+            centres, found = materialize_counted(keyed(self._family_centres(sighted)))
+            if found:
+                everyone = _as_side(keyed(self.rows), "a")
+                around = lookup(everyone, _as_side(centres, "b"), "bucket", "a", "inner")
+                groups = self._in_family_blocks(around.where(near), tile)
+        placed = groups.withColumn("item", F.col("item").withField("block", F.col("block")))
+        tiles = meetings(keyed(placed), self.count, accept, split, tile).selectExpr(
+            "least(a.block, b.block) AS block_a", "greatest(a.block, b.block) AS block_b"
+        )
+        return SimilarGroups(groups, materialize(tiles.distinct()), threshold)
+
+    def _family_centres(self, sighted: DataFrame) -> DataFrame:
+        """The lowest partner of each group that has several even among the pairs of a sample."""
+        ends = F.min("a.id").alias("group_id"), F.max("a.id").alias("last")
+        partners = sighted.groupBy("b.id").agg(*ends)
+        return self.rows.join(partners.where("group_id < last"), "group_id", "semi")
+
+    def _in_family_blocks(self, around: DataFrame, tile: int) -> DataFrame:
+        """Give the groups `a` whose lowest centre is the same `b` blocks of about `tile` groups."""
+        joining = around.groupBy(F.col("a.id").alias("group_id")).agg(F.min("b.id").alias("centre"))
+        joining = materialize(joining)
+        sized = lookup(joining, joining.groupBy("centre").count(), "centre", "group_id")
+        share = F.pmod(F.xxhash64("group_id"), F.ceil(F.col("count") / tile))
+        block = F.when(F.isnull("centre"), _block("group_id")).otherwise(-_block("centre", share))
+        placed = self.rows.join(sized, "group_id", "left")
+        return materialize(placed.select(*self.rows.columns, block.alias("block")))
+
+
+@dataclass(frozen=True)
+class SimilarGroups:
+    """The `groups` with their `block`, and the `tiles`: pairs of blocks that may hold similar ones.
+
+    Pairs are computed anew each time they are asked for. Reduce them before any shuffle.
+    """
+
+    groups: DataFrame
+    tiles: DataFrame
+    threshold: float
+
+    def pairs(self, details: DataFrame | None = None) -> DataFrame:
+        """Each similar pair once, as `a` and `b`, with `shared_bits` and `similarity`.
+
+        Both have their `group_id`, and the columns of their row in `details`. A group without such
+        a row is left out.
+        """
+        described, fields = self._described(details)
+        blocks = described.groupBy("block").agg(F.collect_list(F.struct(*fields, "bits")))
+        # The large blocks of families have the higher numbers, and are not shuffled with each tile.
+        with_first = self.tiles.join(blocks.toDF("block_a", "listed_a"), "block_a")
         candidates = (
-            matching_pairs(entries, self.count, F.expr(accept), split, tile)
-            .selectExpr("a.id AS group_a", "b.id AS group_b")
-            .join(fingerprints.toDF("group_a", "bits_a"), "group_a")
-            .join(fingerprints.toDF("group_b", "bits_b"), "group_b")
+            spread(with_first, "block_b")
+            .join(blocks.toDF("block_b", "listed_b"), "block_b")
+            .selectExpr("*", "explode(listed_a) AS a")
+            .selectExpr("*", "explode(listed_b) AS b")
+            .where("block_a <> block_b OR a.group_id < b.group_id")
         )
-        shared = F.size(F.array_intersect("bits_a", "bits_b"))
-        similarity = "shared_bits / (size(bits_a) + size(bits_b) - shared_bits) AS similarity"
+        shared = F.size(F.array_intersect("a.bits", "b.bits"))
+        similarity = "shared_bits / (size(a.bits) + size(b.bits) - shared_bits) AS similarity"
+        sides = (F.col(side).dropFields("bits").alias(side) for side in "ab")
         return (
             with_costly_columns(candidates, shared_bits=shared)
-            .selectExpr("group_a", "group_b", "shared_bits", similarity)
-            .where(F.col("similarity") >= threshold)
+            .select(*sides, "shared_bits", F.expr(similarity))
+            .where(F.col("similarity") >= self.threshold)
         )
 
+    def reach(self, details: DataFrame | None = None) -> DataFrame:
+        """Each group as `own` with every similar `other`, itself included, and their `similarity`."""
+        both_ways = """inline(array(
+            named_struct('own', a, 'other', b), named_struct('own', b, 'other', a)))"""
+        described, fields = self._described(details)
+        itself = described.select(F.struct(*fields), F.struct(*fields), F.lit(1.0))
+        return self.pairs(details).selectExpr(both_ways, "similarity").union(itself)
+
+    def _described(self, details: DataFrame | None) -> tuple[DataFrame, list[str]]:
+        located = self.groups.select("group_id", "block", "bits")
+        if details is None:
+            return located, ["group_id"]
+        return located.join(details, "group_id"), details.columns
+
+
+def _block(*names: Column | str) -> Column:
+    """A negative number for a block. Should two share one, they are merely compared as one."""
+    return -F.shiftrightunsigned(F.xxhash64(*names), 1)
+
+
+def _may_be_similar(threshold: float) -> Column:
+    """A test on the sketches of the items `a` and `b` that all similar pairs pass."""
+    least = threshold - MARGIN
+    differing = " + ".join(f"bit_count(a.word_{n} ^ b.word_{n})" for n in range(SKETCH_WORDS))
+    return F.expr(f"{differing} <= {(1 - least) / (1 + least)}D * (a.size + b.size)")
+
+
+def _in_one_bucket(groups: DataFrame) -> DataFrame:
+    return groups.selectExpr("*", "0L AS bucket", "true AS as_a", "true AS as_b")
+
+
+def _as_side(entries: DataFrame, side: str) -> DataFrame:
+    return entries.where(f"as_{side}").selectExpr("bucket", f"item AS {side}")
+
 
 def _by_rare_pairs(entries: DataFrame, rarest_first: Column, least: float) -> DataFrame:
     """Key each fingerprint by the pairs of one class among its rarest bits.

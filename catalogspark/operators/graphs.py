@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 from catalogspark.operators.columns import stack
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.ordering import number_rows
+from catalogspark.operators.partitioning import combine_in_tasks, spread
 from catalogspark.session import materialize, materialize_counted, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 EDGES_PER_TASK = 500_000
 
+# A pass of claims is slow if it settles less than this share of the edges.
+SLOW_SHARE = 0.2
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The lowest node of each linked `node`'s component, as `component`.
@@ -66,13 +70,21 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return apart.selectExpr("least(one, other) AS src", "greatest(one, other) AS dst").distinct()
 
 
+def spanning_edges(edges: DataFrame) -> DataFrame:
+    """Edges that connect what `edges` do, but of which a task passes on about one for each node."""
+    return combine_in_tasks(edges.select("src", "dst"), _to_lowest)
+
+
 def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    ends = [batch.to_numpy().ravel() for batch in batches]
-    if not ends:
-        return
-    codes, nodes = pd.factorize(np.concatenate(ends), sort=True)
+    if edges := list(batches):
+        yield _to_lowest(pd.concat(edges)).set_axis(["node", "component"], axis="columns")
+
+
+def _to_lowest(edges: pd.DataFrame) -> pd.DataFrame:
+    """An edge from each node to the lowest that it is connected with."""
+    codes, nodes = pd.factorize(edges.to_numpy().ravel(), sort=True)
     root = lowest_linked(len(nodes), codes[0::2], codes[1::2])
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return pd.DataFrame({"src": nodes, "dst": nodes[root]})
 
 
 def lowest_linked(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -97,7 +109,8 @@ def first_claims(
     node that claimed it first, `claimed_by`.
 
     Nodes that nothing can claim any more act all at once (Blelloch, Fineman and Shun, SPAA 2012).
-    Where a long chain makes that slow, the next pass settles the earliest edges in order instead.
+    Where long chains make that slow, the next pass visits each connected part in a task of its own.
+    A part too large for that has its earliest edges settled, and waits with the others.
     """
     edges = edges.select("src", "dst")
     if size is None:
@@ -106,20 +119,21 @@ def first_claims(
     slow = False
     while size > edges_per_task:
         if slow:
-            numbered = materialize(number_rows(edges, "place", ["src", "dst"]))
+            parts = edges if "part" in edges.columns else _in_connected_parts(edges, edges_per_task)
+            numbered = materialize(number_rows(parts, "place", ["src", "dst"], ["part"]))
             early = F.col("place") <= edges_per_task
-            made = _claim_in_order(numbered.where(early).drop("place"))
+            made = _claim_in_order(spread(numbered.where(early), "part"))
             waiting = numbered.where(~early).drop("place")
         else:
             contested = materialize(_targets(edges))
-            made = lookup(edges, contested, "src", "dst", "anti")
+            made = lookup(edges, contested, "src", "dst", "anti").drop("part")
             waiting = lookup(edges, contested, "src", "dst", "semi")
         claims.append(materialize(made))
         undecided = lookup(waiting, _targets(claims[-1]), "src", "dst", "anti")
         edges, left = materialize_counted(undecided)
-        slow, size = size - left < edges_per_task, left
+        slow, size = size - left < max(edges_per_task, SLOW_SHARE * size), left
 
-    made = _claim_in_order(edges)
+    made = _claim_in_order(edges.withColumn("part", F.lit(0)).coalesce(1))
     if claims:
         made = stack([*claims, made]).groupBy("dst").agg(F.min("src").alias("src"))
     return materialize(made.selectExpr("dst AS node", "src AS claimed_by"))
@@ -129,18 +143,28 @@ def _targets(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("dst AS src").distinct()
 
 
+def _in_connected_parts(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Add each edge's `part`. Nodes go by their hash, whose collisions could only join parts."""
+    hashed = edges.select(*(F.xxhash64(end).alias(end) for end in ("src", "dst")))
+    labels = connected_components(hashed, edges_per_task).toDF("node", "part")
+    return lookup(edges.withColumn("node", F.xxhash64("src")), labels, "node", "dst").drop("node")
+
+
 def _claim_in_order(edges: DataFrame) -> DataFrame:
-    """Of a bounded set of edges, those along which a node is first claimed."""
+    """Of bounded parts that each lie in one task, the edges along which nodes are first claimed."""
     labelled = edges.selectExpr("*", "string(src) AS src_label", "string(dst) AS dst_label")
-    return labelled.coalesce(1).sortWithinPartitions("src").mapInArrow(_visit, edges.schema)
+    claims = edges.select("src", "dst").schema
+    return labelled.sortWithinPartitions("part", "src").mapInArrow(_visit, claims)
 
 
 def _visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    claimed = set()
+    current, claimed = None, set()
     for batch in batches:
-        ends = zip(batch["src_label"].to_pylist(), batch["dst_label"].to_pylist())
+        edges = zip(*(batch[name].to_pylist() for name in ("part", "src_label", "dst_label")))
         made = np.zeros(len(batch), dtype=bool)
-        for at, (source, target) in enumerate(ends):
+        for at, (part, source, target) in enumerate(edges):
+            if part != current:
+                current, claimed = part, set()
             if source not in claimed and target not in claimed:
                 claimed.add(target)
                 made[at] = True

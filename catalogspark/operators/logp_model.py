@@ -1,16 +1,19 @@
 """Predicting fat solubility from fingerprints by ridge regression.
 
-The labelled rows are dealt into shards of bounded size, each shard is solved exactly in a task,
-and the solutions are averaged (Zhang, Duchi and Wainwright, JMLR 2015). That takes one shuffle,
-where an iterative solver would scan the table a hundred times for each fold.
+Spark sums each fold's normal equations in one pass over the labelled rows. Their size is fixed by
+the number of bits, so the estimator is the same, and exact, for any number of rows. Leaving a fold
+out is a subtraction, where fitting each model apart would scan the table once for every fold.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +29,12 @@ FOLDS = 5
 ALL_LABELS = FOLDS
 
 RIDGE_PENALTY = 5.0
-ROWS_PER_SHARD = 200_000
-ROWS_PER_DENSE_BLOCK = 4096
+
+# A row's terms are its bits, a constant 1 and its label. The sums of their products are collected.
+CONSTANT, LABEL, TERMS = range(FINGERPRINT_BITS, FINGERPRINT_BITS + 3)
+ROWS_PER_DENSE_BLOCK = 2048
+
+MODEL = pa.schema({"fold": pa.int32(), "weights": pa.list_(pa.float64())})
 
 
 def as_examples(structures: DataFrame) -> DataFrame:
@@ -41,46 +48,45 @@ def as_examples(structures: DataFrame) -> DataFrame:
     )
 
 
-def train(
-    examples: DataFrame, labelled_rows: int, rows_per_shard: int = ROWS_PER_SHARD
-) -> DataFrame:
+def train(examples: DataFrame) -> DataFrame:
     """For each `fold`, the `weights` learnt without it: one per bit, then the intercept."""
-    shards = max(math.ceil(labelled_rows / rows_per_shard), 1)
-    lessons = examples.dropna(subset="known_logp").selectExpr(
-        f"explode(array_remove(sequence(0, {ALL_LABELS}), fold)) AS fold",
-        f"int(pmod(xxhash64(smiles), {shards})) AS shard",
-        "bits",
-        "known_logp",
-    )
-    return (
-        lessons.withColumn("task", F.col("fold") * shards + F.col("shard"))
-        .repartitionById((ALL_LABELS + 1) * shards, "task")
-        .groupBy("task")
-        .applyInArrow(_solve, "fold int, weights array<double>")
-        .selectExpr("fold", "posexplode(weights) AS (at, weight)")
-        .groupBy("fold", "at")
-        .agg(F.avg("weight").alias("weight"))
-        .groupBy("fold")
-        .agg(F.expr("sort_array(collect_list(struct(at, weight))).weight AS weights"))
-    )
-
-
-def _solve(shard: pa.Table) -> pa.Table:
-    mean_logp = shard["known_logp"].to_numpy().mean()
-    gram = np.zeros((FINGERPRINT_BITS, FINGERPRINT_BITS))
-    moments = np.zeros(FINGERPRINT_BITS)
-    for block in shard.combine_chunks().to_batches(ROWS_PER_DENSE_BLOCK):
-        dense = np.zeros((len(block), FINGERPRINT_BITS), np.float32)
-        owners = np.repeat(np.arange(len(block)), block["bits"].value_lengths().to_numpy())
-        dense[owners, block["bits"].flatten().to_numpy()] = 1
-        gram += dense.T @ dense
-        moments += (block["known_logp"].to_numpy() - mean_logp) @ dense
-    mean_bits = gram.diagonal() / len(shard)
-    gram -= np.outer(len(shard) * mean_bits, mean_bits)
-    gram[np.diag_indices_from(gram)] += RIDGE_PENALTY
-    weights = np.linalg.solve(gram, moments)
-    intercept = mean_logp - mean_bits @ weights
-    return pa.table({"fold": shard["fold"][:1], "weights": [np.append(weights, intercept)]})
+    lessons = examples.dropna(subset="known_logp").select("fold", "bits", "known_logp")
+    of_tasks = lessons.mapInArrow(_sum_products, "fold int, term int, sums array<double>")
+    added = vector_to_array(Summarizer.sum(array_to_vector("sums")))
+    products = np.zeros((ALL_LABELS + 1, TERMS, TERMS))
+    for fold, term, sums in zip(*of_tasks.groupBy("fold", "term").agg(added).toArrow().columns):
+        fold, term = fold.as_py(), term.as_py()
+        products[fold, term, term:] = products[fold, term:, term] = sums.values.to_numpy()
+    everything = products.sum(axis=0)
+    models = [
+        {"fold": fold, "weights": _solve(everything - own)}
+        for fold, own in enumerate(products)
+        if own[CONSTANT, CONSTANT] < everything[CONSTANT, CONSTANT]
+    ]
+    return examples.sparkSession.createDataFrame(pa.Table.from_pylist(models, MODEL))
+
+
+def _sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each fold and term, its products with itself and the later terms, summed over a task."""
+    products: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for fold in batch["fold"].unique().to_pylist():
+            own = pa.table(batch.filter(pc.equal(batch["fold"], fold)))
+            for block in own.to_batches(ROWS_PER_DENSE_BLOCK):
+                dense = np.zeros((len(block), TERMS))
+                owners = np.repeat(np.arange(len(block)), block["bits"].value_lengths().to_numpy())
+                dense[owners, block["bits"].flatten().to_numpy()] = dense[:, CONSTANT] = 1
+                dense[:, LABEL] = block["known_logp"].to_numpy()
+                products[fold] = products.get(fold, 0) + dense.T @ dense
+    for fold, sums in products.items():
+        terms = np.arange(TERMS, dtype=np.int32)
+        rows = pa.array([sums[term, term:] for term in terms])
+        yield pa.record_batch({"fold": np.full_like(terms, fold), "term": terms, "sums": rows})
+
+
+def _solve(products: np.ndarray) -> np.ndarray:
+    penalties = np.append(np.full(FINGERPRINT_BITS, RIDGE_PENALTY), 0)
+    return np.linalg.solve(products[:LABEL, :LABEL] + np.diag(penalties), products[:LABEL, LABEL])
 
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:

@@ -33,6 +33,20 @@ HYDROGENS = f"""zip_with(
         filter({VALENCES}[atom.element], valence -> valence >= used),
         valence -> greatest(valence - used - int(atom.aromatic), 0)))))"""
 
+# A ring is aromatic if it is written so, or if its atoms bring six pi electrons: one for a double
+# bond to a ring atom, two for a lone pair, none for a carbonyl. Any other atom breaks the ring.
+AROMATIC_RINGS = """filter(ring_atoms, ring ->
+    forall(ring, at -> atoms[at].aromatic)
+    OR size(ring) >= 5 AND 6 <=> aggregate(ring, 0, (electrons, at) -> electrons + CASE
+        WHEN exists(atoms[at].bonds, bond -> bond.order = 2 AND atoms[bond.atom].on_ring) THEN 1
+        WHEN atoms[at].element = 'C' AND exists(atoms[at].bonds,
+            bond -> bond.order = 2 AND atoms[bond.atom].element <> 'C') THEN 0
+        WHEN atoms[at].element IN ('N', 'O', 'S') AND atoms[at].charge <= 0
+            AND array_max(atoms[at].bonds.order) = 1 THEN 2 END))"""
+
+# Stands for the order of every bond in an aromatic ring. No written bond has it.
+AROMATIC_ORDER = 5
+
 
 def read_molecules(rows: DataFrame) -> DataFrame:
     """The rows with a `smiles`, with its `atoms`, `ring_atoms`, `hydrogens` and `mol_weight`.
@@ -41,7 +55,9 @@ def read_molecules(rows: DataFrame) -> DataFrame:
     or with more bonds on an atom than it can have.
     """
     parsed = rows.where(is_filled("smiles")).withColumn("parsed", parse_smiles(trim("smiles")))
-    unpacked = parsed.selectExpr("* EXCEPT (parsed)", "parsed.atoms", "parsed.rings AS ring_atoms")
+    unpacked = parsed.selectExpr(
+        "* EXCEPT (parsed)", "parsed.atoms", "parsed.rings AS ring_atoms", "parsed.ring_count"
+    )
     per_atom = F.zip_with(
         "atoms",
         "hydrogens",
@@ -58,8 +74,8 @@ def measure_structures(rows: DataFrame) -> DataFrame:
         *rows.columns,
         "mol_weight IS NOT NULL AS valid",
         "if(valid, size(array_remove(atoms.element, 'H')), NULL) AS heavy_atoms",
-        f"if(valid, size(atoms) + size(ring_atoms) - {bonds}, NULL) AS fragments",
-        "if(valid, size(ring_atoms), NULL) AS rings",
+        f"if(valid, size(atoms) + ring_count - {bonds}, NULL) AS fragments",
+        "if(valid, ring_count, NULL) AS rings",
         "mol_weight",
     )
 
@@ -83,11 +99,29 @@ def read_skeletons(rows: DataFrame) -> DataFrame:
     return with_costly_columns(bonded, atoms=F.expr(skeleton)).drop("hydrogens", "heavy_bonds")
 
 
+def in_aromatic_form(skeletons: DataFrame) -> DataFrame:
+    """Mark the atoms of aromatic rings and give their bonds one order, however they are written."""
+    marked = f"""if(size(aromatic_rings) = 0, atoms, transform(atoms, (atom, at) -> named_struct(
+        'element', atom.element,
+        'aromatic', exists(aromatic_rings, ring -> array_contains(ring, at)),
+        'charge', atom.charge,
+        'hydrogens', atom.hydrogens,
+        'on_ring', atom.on_ring,
+        'bonds', transform(atom.bonds, bond -> named_struct(
+            'atom', bond.atom,
+            'order', if(
+                exists(aromatic_rings,
+                    ring -> array_contains(ring, at) AND array_contains(ring, bond.atom)),
+                {AROMATIC_ORDER}, bond.order))))))"""
+    ringed = with_costly_columns(skeletons, aromatic_rings=F.expr(AROMATIC_RINGS))
+    return with_costly_columns(ringed, atoms=F.expr(marked)).drop("aromatic_rings")
+
+
 def add_fingerprints(skeletons: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Add `environment_count` and the `bits` of a circular fingerprint (Rogers and Hahn, 2010).
 
     An atom's environment at each radius is a hash of its previous one and its neighbours', taken
-    in sorted order, so the way a structure is written doesn't matter.
+    in sorted order, so the order in which atoms are written doesn't matter.
     """
     own = """transform(atoms, atom -> if(atom.element = 'H', NULL, xxhash64(
         atom.element, atom.aromatic, atom.charge, atom.hydrogens,
@@ -106,7 +140,12 @@ def add_fingerprints(skeletons: DataFrame, radius: int = RADIUS) -> DataFrame:
     )
 
 
-def fingerprint_structures(rows: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """The rows with a valid `smiles`, with its `environment_count` and `bits`."""
-    fingerprinted = add_fingerprints(read_skeletons(rows), radius)
-    return fingerprinted.select(*rows.columns, "environment_count", "bits")
+def fingerprint_structures(
+    rows: DataFrame, radius: int = RADIUS, as_written: bool = False
+) -> DataFrame:
+    """The rows with a valid `smiles`, with its `environment_count` and `bits`.
+
+    The aromatic and all Kekulé spellings of a ring give the same bits, unless taken `as_written`.
+    """
+    skeletons = read_skeletons(rows) if as_written else in_aromatic_form(read_skeletons(rows))
+    return add_fingerprints(skeletons, radius).select(*rows.columns, "environment_count", "bits")

@@ -7,7 +7,6 @@ cannot: that a changed letter in a rare spelling is a typing error, and a change
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.ml.functions import array_to_vector
@@ -21,6 +20,7 @@ from catalogspark.functions.text import folded, lower_name, null_if_empty, shing
 from catalogspark.operators.fingerprint_join import FingerprintGroups
 from catalogspark.operators.harmonization import tally_votes
 from catalogspark.operators.joins import lookup
+from catalogspark.settings import DEFAULTS
 
 CANDIDATE_SIMILARITY = 0.7
 LINK_PROBABILITY = 0.5
@@ -65,45 +65,50 @@ def describe_names(spelt: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(names: DataFrame) -> DataFrame:
+def candidate_pairs(names: DataFrame, band_size: int = DEFAULTS.band_size) -> DataFrame:
     """Each `name` with the similar `known` ones, which have a number, and the pair's `features`."""
     index = names.selectExpr(
         "xxhash64(text) AS name_id", "struct(text, listings, number, agreement) AS name", "bits"
     )
     groups = FingerprintGroups.of(index, "name_id")
     members = groups.label(index).select("group_id", "name")
-    best_known = (
-        members.where("name.number IS NOT NULL")
-        .groupBy(F.col("group_id").alias("other_group"))
-        .agg(F.expr("max_by(name, struct(name.listings, name.text)) AS known"))
-    )
+    known = members.where("name.number IS NOT NULL").toDF("other_group", "known")
     features = ", ".join(f"double({feature})" for feature in FEATURES.values())
     return (
-        groups.reach(groups.likely_pairs(CANDIDATE_SIMILARITY))
-        .join(best_known, "other_group")
+        groups.probably_similar(CANDIDATE_SIMILARITY, band_size)
+        .reach()
+        .selectExpr("own.group_id", "other.group_id AS other_group", "similarity")
+        .join(known, "other_group")
         .join(members, "group_id")
         .where("name.text <> known.text")
         .selectExpr("name", "known", f"array({features}) AS features")
     )
 
 
-def train(pairs: DataFrame) -> dict[str, float]:
-    """The intercept and the weight of each feature, learnt from the pairs that are not held out."""
+def train(pairs: DataFrame) -> dict[str, float] | None:
+    """The intercept and the weight of each feature, learnt from the pairs that are not held out.
+
+    None unless there are examples of both "same" and "different".
+    """
     examples = pairs.where(f"name.number IS NOT NULL AND NOT {HELD_OUT}").select(
         array_to_vector("features").alias("features"),
         F.expr("double(name.number = known.number) AS label"),
     )
     same, different = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if min(same, different) < len(FEATURES):
-        odds = (same + 0.5) / (different + 1)
-        return {"intercept": math.log(odds), **dict.fromkeys(FEATURES, 0.0)}
+    if not (same and different):
+        return None
     learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-3)
     fitted = learner.fit(examples)
     return {"intercept": fitted.intercept, **dict(zip(FEATURES, map(float, fitted.coefficients)))}
 
 
-def best_matches(pairs: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """Each name's likeliest `known` one, where that has a `probability` high enough to link."""
+def best_matches(pairs: DataFrame, weights: Mapping[str, float] | None) -> DataFrame:
+    """Each name's likeliest `known` one, where that has a `probability` high enough to link.
+
+    Without `weights`, nothing is linked.
+    """
+    if weights is None:
+        return pairs.selectExpr("name", "0D AS probability", "known").limit(0)
     terms = " + ".join(f"{weights[name]}D * features[{at}]" for at, name in enumerate(FEATURES))
     probability = f"round(1 / (1 + exp(-({weights['intercept']}D + {terms}))), 6) AS probability"
     return (

@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from catalogspark.operators.joins import lookup
-from catalogspark.operators.ordering import first_per_group, top_per_group
+from catalogspark.operators.ordering import first_per_group, number_rows, top_per_group
 from catalogspark.session import materialize_counted, materialize_measured, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 DEFAULT_TOP_N = 5
 
+# Lists up to this length are cut in every task. Longer ones are ranked by a distributed sort.
+SHORT_LIST = 1000
+
 # Up to this many requests go to every task, and the index stays where it is. Beyond that, pages
 # of requests meet shards of the index in a shuffle.
 REQUESTS_PER_SCAN = 2000
@@ -41,6 +44,7 @@ CANDIDATE = pa.schema(
         "similarity": pa.float64(),
     }
 )
+BEST_FIRST = [("similarity", "descending"), ("ingredient_id", "ascending")]
 
 
 def resolve_names(requests: DataFrame, ingredients: DataFrame) -> DataFrame:
@@ -67,15 +71,20 @@ def nearest_ingredients(
     page = [request.asDict() for request in wanted.take(requests_per_scan + 1)]
     if len(page) <= requests_per_scan:
         most = max((request["top_n"] for request in page), default=0)
-        best = searched.mapInArrow(partial(_best_of_each_batch, page), from_arrow_schema(CANDIDATE))
+        best = searched.mapInArrow(partial(_best_of_batches, page), from_arrow_schema(CANDIDATE))
     else:
         wanted, measured = materialize_measured(wanted, count=F.count("*"), most=F.max("top_n"))
         most, pages = measured["most"], math.ceil(measured["count"] / requests_per_scan)
         best = _best_of_each_shard(wanted, pages, searched)
 
-    ranked = top_per_group(best, ["request_id"], [F.desc("similarity"), "ingredient_id"], most)
-    return ranked.where("rank <= top_n").select(
-        "request_id", "rank", "ingredient_id", "inci_name", "smiles", "similarity"
+    best, order = best.withColumn("distance", -F.col("similarity")), ["distance", "ingredient_id"]
+    is_short = F.col("top_n") <= SHORT_LIST
+    ranked = top_per_group(best.where(is_short), ["request_id"], order, SHORT_LIST)
+    if most > SHORT_LIST:
+        long_lists = number_rows(best.where(~is_short), "rank", order, ["request_id"])
+        ranked = ranked.unionByName(long_lists)
+    return ranked.where("rank <= top_n").selectExpr(
+        "request_id", "int(rank) AS rank", "ingredient_id", "inci_name", "smiles", "similarity"
     )
 
 
@@ -93,35 +102,49 @@ def _best_of_each_shard(requests: DataFrame, pages: int, index: DataFrame) -> Da
 
 
 def _best_of_tile(page: pa.Table, shard: pa.Table) -> pa.Table:
-    best = _best_of_each_batch(page.to_pylist(), shard.to_batches(ROWS_PER_BATCH))
+    best = _best_of_batches(page.to_pylist(), shard.to_batches(ROWS_PER_BATCH))
     return pa.Table.from_batches(best, CANDIDATE)
 
 
-def _best_of_each_batch(
+def _best_of_batches(
     page: list[dict], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Short lists are carried from batch to batch, so that a task gives each of them once."""
+    carried = [CANDIDATE.empty_table()] * len(page)
     for batch in batches:
-        ids = batch["ingredient_id"].to_numpy()
         sizes = batch["bits"].value_lengths().to_numpy().astype(np.int64)
         positions, codes = np.unique(batch["bits"].flatten().to_numpy(), return_inverse=True)
         is_set = np.zeros((len(positions), len(batch)), dtype=bool)
         is_set[codes, np.repeat(np.arange(len(batch)), sizes)] = True
 
-        for request in page:
+        for at, request in enumerate(page):
             shared = is_set[np.isin(positions, request["bits"])].sum(axis=0)
             either = np.maximum(sizes + len(request["bits"]) - shared, 1)
-            thousandths = (2000 * shared + either) // (2 * either)
-            order = np.lexsort((ids, -thousandths))
-            if request["inci_name"] is not None:
-                is_other = pc.not_equal(batch["inci_name"], request["inci_name"]).fill_null(True)
-                order = order[is_other.to_numpy(zero_copy_only=False)[order]]
-            best = order[: request["top_n"]]
-            columns = {
-                "request_id": np.full(len(best), request["request_id"]),
-                "top_n": np.full(len(best), request["top_n"]),
-                "ingredient_id": ids[best],
-                "inci_name": batch["inci_name"].take(best),
-                "smiles": batch["smiles"].take(best),
-                "similarity": thousandths[best] / 1000,
-            }
-            yield pa.record_batch(columns, schema=CANDIDATE)
+            similarities = (2000 * shared + either) // (2 * either) / 1000
+            best = _improved(carried[at], request, batch, similarities)
+            if request["top_n"] <= SHORT_LIST:
+                carried[at] = best
+            else:
+                yield from best.to_batches()
+    for best in carried:
+        yield from best.to_batches()
+
+
+def _improved(
+    best: pa.Table, request: dict, batch: pa.RecordBatch, similarities: np.ndarray
+) -> pa.Table:
+    """A request's best rows after one more batch, of which only those that may enter are read."""
+    floor = best["similarity"][-1].as_py() if len(best) == request["top_n"] else 0
+    places = np.flatnonzero(similarities >= floor)
+    if request["inci_name"] is not None and len(places):
+        is_other = pc.not_equal(batch["inci_name"].take(places), request["inci_name"])
+        places = places[is_other.fill_null(True).to_numpy(zero_copy_only=False)]
+    if not len(places):
+        return best
+    cut = max(len(places) - request["top_n"], 0)
+    places = places[similarities[places] >= np.partition(similarities[places], cut)[cut]]
+    columns = {name: batch[name].take(places) for name in ("ingredient_id", "inci_name", "smiles")}
+    columns |= {name: np.full(len(places), request[name]) for name in ("request_id", "top_n")}
+    entering = pa.table({**columns, "similarity": similarities[places]}, schema=CANDIDATE)
+    merged = pa.concat_tables([best, entering]).combine_chunks()
+    return merged.take(pc.select_k_unstable(merged, request["top_n"], BEST_FIRST))

@@ -1,13 +1,18 @@
-"""Helpers that decide where rows are processed. Neither changes a result."""
+"""Helpers that decide where rows are processed. None changes a result."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.functions.basic import ColumnOrName
 from catalogspark.session import shuffle_width
 
+ROWS_COMBINED_AT_ONCE = 1_000_000
+
 
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Deal out rows that are small but costly to process, which Spark would pack into one task.
@@ -24,3 +29,25 @@ def sample_for_sizing(rows: DataFrame, by: str, one_in: int) -> DataFrame:
     generators that made `rows`, so that the estimate doesn't repeat their work on all rows.
     """
     return rows.where(F.hash(by, F.lit("sizing")) < -(2**31) + 2**32 // one_in)
+
+
+def combine_in_tasks(rows: DataFrame, shrink: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """Reduce rows in the task that makes them, where Spark's partial aggregation would sort them.
+
+    `shrink` turns some rows into fewer that lead to the same result. It is applied again to what
+    it returned and the rows that follow, and a task never holds more than a fixed number.
+    """
+    room = ROWS_COMBINED_AT_ONCE
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= room:
+                held = [shrink(pd.concat(held, ignore_index=True))]
+                if len(held[0]) > room // 2:
+                    yield held.pop()
+        if held:
+            yield shrink(pd.concat(held, ignore_index=True))
+
+    return rows.mapInPandas(combine, rows.schema)

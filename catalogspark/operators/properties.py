@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from catalogspark.functions.text import is_filled
 from catalogspark.operators.columns import with_costly_columns
-from catalogspark.operators.molecules import add_fingerprints, read_skeletons
+from catalogspark.operators.molecules import (
+    AROMATIC_RINGS,
+    add_fingerprints,
+    in_aromatic_form,
+    read_skeletons,
+)
 from catalogspark.operators.partitioning import spread
 from catalogspark.session import materialize
 
@@ -154,17 +159,6 @@ IS_ACCEPTOR = """charge <= 0 AND CASE element
     WHEN 'N' THEN if(aromatic, degree + hydrogens = 2, doubles + triples > 0 OR NOT beside_acyl)
     END"""
 
-# A ring is aromatic if it is written so, or if its atoms bring six pi electrons: one for a double
-# bond to a ring atom, two for a lone pair, none for a carbonyl. Any other atom breaks the ring.
-AROMATIC_RINGS = """filter(ring_atoms, ring ->
-    forall(ring, at -> atoms[at].aromatic)
-    OR size(ring) >= 5 AND 6 <=> aggregate(ring, 0, (electrons, at) -> electrons + CASE
-        WHEN exists(atoms[at].bonds, bond -> bond.order = 2 AND atoms[bond.atom].on_ring) THEN 1
-        WHEN atoms[at].element = 'C' AND exists(atoms[at].bonds,
-            bond -> bond.order = 2 AND atoms[bond.atom].element <> 'C') THEN 0
-        WHEN atoms[at].element IN ('N', 'O', 'S') AND atoms[at].charge <= 0
-            AND array_max(atoms[at].bonds.order) = 1 THEN 2 END))"""
-
 
 def _contribution(rules: AtomRules, otherwise: float) -> Column:
     branches = []
@@ -254,5 +248,5 @@ def compute_structures(rows: DataFrame) -> DataFrame:
     distinct = rows.select("smiles").where(is_filled("smiles")).distinct()
     skeletons = materialize(read_skeletons(spread(distinct)))
     described = distinct.join(_sum_contributions(skeletons, "smiles"), "smiles", "left")
-    fingerprinted = add_fingerprints(skeletons).select("smiles", "bits", "mol_weight")
-    return described.join(fingerprinted, "smiles", "left")
+    fingerprinted = add_fingerprints(in_aromatic_form(skeletons))
+    return described.join(fingerprinted.select("smiles", "bits", "mol_weight"), "smiles", "left")

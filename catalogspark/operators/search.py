@@ -1,18 +1,26 @@
-"""Searching the catalogue by text, category, matter type and role."""
+"""Searching the catalogue by text, category, matter type and role.
+
+Many searches are answered by one equi-join. Each is entered under keys of which every match must
+have one: the rarest trigram of its text, else its roles, else its classes. An ingredient thus meets
+only the searches that it may well satisfy. A pattern has no such key, so patterns are compiled into
+the scan as constants, a page at a time, and each is its own key where it matches.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.functions.taxonomy import CATEGORIES, MATTER_TYPES
-from catalogspark.functions.text import role_set
+from catalogspark.functions.text import null_if_empty, role_set, shingles
 from catalogspark.operators.classification import with_classes
-from catalogspark.operators.columns import with_costly_columns
+from catalogspark.operators.columns import stack, with_costly_columns
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.ordering import number_rows
+from catalogspark.operators.partitioning import sample_for_sizing
 from catalogspark.session import materialize
 
 # Ignore case in all of Unicode, give \w and \s their Unicode meaning, and end lines only at \n.
@@ -21,57 +29,140 @@ PATTERN_FLAGS = "(?iUd)"
 # A query without any of these means the same as plain text, which is much cheaper to look for.
 PATTERN_SYNTAX = r"[\\.^$|?*+()\[\]{}]"
 
-MATCHES_REQUEST = """
-    (wanted_roles IS NULL OR arrays_overlap(_roles, wanted_roles))
-    AND CASE WHEN pattern IS NOT NULL THEN inci_name RLIKE pattern OR _iupac_name RLIKE pattern
-             WHEN plain_text <> '' THEN contains(_lower_name, plain_text)
-                                     OR contains(_lower_iupac_name, plain_text)
-             ELSE true END"""
+CONDITIONS = ["pattern", "plain_text", "categories", "matters", "wanted_roles"]
+CLASSES = ["main_category", "matter_type"]
+
+# Patterns, and texts too short for a trigram, are sought this many to a scan of the catalogue.
+TEXTS_PER_SCAN = 1000
+
+# How rare a trigram is, is judged on one ingredient in this many.
+ROWS_PER_SIGHTING = 20
+
+# What is left to test once the keys agree. Of several roles in common, only the first one counts.
+MEETS_CONDITIONS = """
+    (categories IS NULL OR array_contains(categories, main_category))
+    AND (matters IS NULL OR array_contains(matters, matter_type))
+    AND (wanted_roles IS NULL OR arrays_overlap(_roles, wanted_roles))
+    AND (plain_text IS NULL
+         OR contains(_lower_name, plain_text) OR contains(_lower_iupac_name, plain_text))
+    AND (NOT startswith(_key, 'role ')
+         OR _key = 'role ' || array_min(array_intersect(_roles, wanted_roles)))"""
 
 
 def prepare_requests(requests: DataFrame) -> DataFrame:
-    """Give each request a `pattern` or a `plain_text` to look for, and say if it is `valid`."""
+    """Give each request its `CONDITIONS`, null where it has none, and say if it is `valid`.
+
+    Requests with the same conditions share a `search_key`, and are answered together.
+    """
     is_pattern = F.expr("NOT match_mode <=> 'literal'") & F.col("query_text").rlike(PATTERN_SYNTAX)
     compiles = "try_reflect('java.util.regex.Pattern', 'compile', pattern) IS NOT NULL"
-    return requests.withColumns(
+    stated = requests.withColumns(
         {
             "pattern": F.when(is_pattern, F.concat(F.lit(PATTERN_FLAGS), "query_text")),
-            "plain_text": F.lower("query_text"),
+            "plain_text": F.when(~is_pattern, null_if_empty(F.lower("query_text"))),
+            "categories": F.expr("nullif(categories, array())"),
+            "matters": F.expr("nullif(matters, array())"),
             "wanted_roles": F.expr("nullif(transform(wanted_roles, role -> lower(role)), array())"),
         }
-    ).withColumn("valid", F.expr(f"pattern IS NULL OR {compiles}"))
+    )
+    key = F.unhex(F.sha2(F.to_json(F.struct(*CONDITIONS)), 256))
+    valid = F.expr(f"pattern IS NULL OR {compiles}")
+    return stated.withColumns({"valid": valid, "search_key": key})
 
 
-def _searchable(ingredients: DataFrame) -> DataFrame:
+def match_searches(
+    prepared: DataFrame, ingredients: DataFrame, texts_per_scan: int = TEXTS_PER_SCAN
+) -> DataFrame:
+    """Each valid `search_key` with the classified ingredients that meet all its conditions."""
+    rows = _searchable(ingredients)
+    entries = materialize(_entries(prepared.where("valid"), ingredients))
+
+    def matches(keys: Column) -> DataFrame:
+        offered = rows.withColumn("_key", F.explode(keys))
+        met = lookup(offered, entries, "_key", "ingredient_id", "inner").where(MEETS_CONDITIONS)
+        return met.select("search_key", *ingredients.columns, *CLASSES)
+
+    scanned = entries.where("pattern IS NOT NULL OR length(_key) < 3").select("_key").distinct()
+    pages = batched((text for (text,) in scanned.toLocalIterator()), texts_per_scan)
+    own_keys = F.concat(
+        _trigrams(),
+        _role_keys("_roles"),
+        F.array(_class_key(*map(F.col, CLASSES))),
+        _texts_found(next(pages, ())),
+    )
+    return stack([matches(own_keys), *(materialize(matches(_texts_found(page))) for page in pages)])
+
+
+def _entries(prepared: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """Each distinct search under every `_key` by which its matches are found."""
+    sample = _with_names(sample_for_sizing(ingredients, "ingredient_id", ROWS_PER_SIGHTING))
+    sightings = sample.select(F.explode(_trigrams()).alias("gram")).groupBy("gram").count()
+    searches = (
+        prepared.withColumn("gram", F.explode_outer(shingles("plain_text")))
+        .join(sightings, "gram", "left")
+        .groupBy("search_key", *CONDITIONS)
+        .agg(F.min_by("gram", F.struct("count", "gram")).alias("rarest"))
+    )
+    categories, matters = (
+        F.coalesce(F.array_intersect(F.lit(list(labels)), wanted), F.lit(list(labels)))
+        for wanted, labels in (("categories", CATEGORIES), ("matters", MATTER_TYPES))
+    )
+    classes = F.transform(
+        categories, lambda category: F.transform(matters, lambda it: _class_key(category, it))
+    )
+    text = F.coalesce("pattern", "rarest")
+    by_text = F.when(text.isNotNull(), F.array(text))
+    keys = F.coalesce(by_text, _role_keys("wanted_roles"), F.flatten(classes))
+    return searches.select("search_key", *CONDITIONS, F.explode(keys).alias("_key"))
+
+
+def _trigrams() -> Column:
+    """The padding keeps a very short name from passing for the key of a short text."""
+    return shingles(F.concat_ws("\n", "_lower_name", "_lower_iupac_name", F.lit("\n\n\n")))
+
+
+def _role_keys(roles: str) -> Column:
+    return F.transform(F.array_distinct(roles), lambda role: F.concat(F.lit("role "), role))
+
+
+def _class_key(category: Column, matter: Column) -> Column:
+    return F.concat_ws(" ", F.lit("class"), category, matter)
+
+
+def _texts_found(texts: Sequence[str]) -> Column:
+    """Those of some patterns and short texts that occur in a row's names."""
+    tests = (
+        f"if({_occurs(text, text.startswith(PATTERN_FLAGS))}, {_constant(text)}, NULL)"
+        for text in texts
+    )
+    return F.expr(f"array_compact(array({', '.join(['string(NULL)', *tests])}))")
+
+
+def _occurs(text: str, is_pattern: bool) -> str:
+    sought = _constant(text)
+    if is_pattern:
+        return f"inci_name RLIKE {sought} OR _iupac_name RLIKE {sought}"
+    return f"contains(_lower_name, lower({sought})) OR contains(_lower_iupac_name, lower({sought}))"
+
+
+def _constant(text: str) -> str:
+    """Any text as SQL. In hexadecimal, none of its characters can be taken for syntax."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+def _with_names(ingredients: DataFrame, **others: Column) -> DataFrame:
     iupac_name = F.expr("iupac_name" if "iupac_name" in ingredients.columns else "string(NULL)")
     return with_costly_columns(
-        with_classes(ingredients),
-        _roles=role_set("function_list"),
+        ingredients,
         _iupac_name=iupac_name,
         _lower_name=F.lower("inci_name"),
         _lower_iupac_name=F.lower(iupac_name),
+        **others,
     )
 
 
-def match_requests(prepared: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """Each `request_id` with the classified ingredients that meet all its conditions.
-
-    A request is entered under every pair of category and matter type that it allows. All requests
-    are then answered by one equi-join, in which an ingredient meets only those it might satisfy.
-    """
-    entered = prepared.where("valid")
-    for name, wanted, labels in (
-        ("main_category", "categories", CATEGORIES),
-        ("matter_type", "matters", MATTER_TYPES),
-    ):
-        every = F.lit(list(labels))
-        allowed = F.when(F.size(wanted) > 0, F.array_intersect(every, wanted)).otherwise(every)
-        entered = entered.withColumn(name, F.explode(allowed))
-    classes = ["main_category", "matter_type"]
-    conditions = ["pattern", "plain_text", "wanted_roles"]
-    entered = materialize(entered.select(*classes, "request_id", *conditions))
-    met = lookup(_searchable(ingredients), entered, classes, "ingredient_id", "inner")
-    return met.where(MATCHES_REQUEST).select("request_id", *ingredients.columns, *classes)
+def _searchable(ingredients: DataFrame) -> DataFrame:
+    return _with_names(with_classes(ingredients), _roles=role_set("function_list"))
 
 
 def search(
@@ -83,16 +174,15 @@ def search(
     literal: bool = False,
 ) -> DataFrame:
     """One search as a plain filter. `query` is a regular expression unless `literal` is set."""
-    request = {
-        "pattern": F.lit(PATTERN_FLAGS + query if query and not literal else None).cast("string"),
-        "plain_text": F.lower(F.lit(query)),
-        "wanted_roles": F.lit([role.lower() for role in roles] or None).cast("array<string>"),
-    }
-    found = _searchable(ingredients).withColumns(request).where(MATCHES_REQUEST)
-    for name, wanted in (("main_category", categories), ("matter_type", matters)):
+    found = _searchable(ingredients)
+    if query:
+        found = found.where(_occurs(query if literal else PATTERN_FLAGS + query, not literal))
+    if roles:
+        found = found.where(F.arrays_overlap("_roles", F.lit([role.lower() for role in roles])))
+    for name, wanted in zip(CLASSES, (categories, matters)):
         if wanted:
             found = found.where(F.col(name).isin(*wanted))
-    return found.select(*ingredients.columns, "main_category", "matter_type")
+    return found.select(*ingredients.columns, *CLASSES)
 
 
 def facets(ingredients: DataFrame) -> DataFrame:

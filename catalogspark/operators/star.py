@@ -26,7 +26,7 @@ from catalogspark.operators.joins import lookup
 from catalogspark.operators.linking import linked_listings
 from catalogspark.operators.ordering import assign_ids, first_per_group
 from catalogspark.operators.pricing import latest_listings
-from catalogspark.sources.tables import conform
+from catalogspark.sources.tables import SCHEMAS, conform
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,10 @@ STAR = {
     ),
 }
 
+# Kept beside the columns of `ingredients`, so that the star can stand in for the whole catalogue.
+INGREDIENT_DETAILS = """
+    description string, restriction string, update_date string, cid string, checked string"""
+
 HAS_NAME = "coalesce(inci_name, '') <> ''"
 
 
@@ -98,7 +102,7 @@ def _with_new_ids(rows: DataFrame, name: str) -> DataFrame:
 
 def importable(catalogue: DataFrame) -> DataFrame:
     """The columns of an exported catalogue that are loaded; absent ones are null."""
-    return conform(catalogue, f"{STAR['ingredients'].schema}, function_list string")
+    return conform(catalogue, SCHEMAS["ingredients"])
 
 
 def ingredient_rows(catalogue: DataFrame) -> DataFrame:
@@ -114,11 +118,14 @@ def listed_roles(rows: DataFrame, owner: str) -> DataFrame:
     return rows.select(owner, F.explode(role_set("function_list")).alias("role"))
 
 
-def role_rows(catalogue: DataFrame, ingredients: DataFrame) -> DataFrame:
+def roles_by_name(catalogue: DataFrame, ingredients: DataFrame) -> DataFrame:
     """The roles that any catalogue row of a name lists, for the loaded ingredient of that name."""
     listed = listed_roles(importable(catalogue), "inci_name").distinct()
-    pairs = listed.join(ingredients, "inci_name").select("ingredient_id", "role")
-    return _with_new_ids(pairs, "role_id")
+    return listed.join(ingredients, "inci_name").select("ingredient_id", "role")
+
+
+def role_rows(catalogue: DataFrame, ingredients: DataFrame) -> DataFrame:
+    return _with_new_ids(roles_by_name(catalogue, ingredients), "role_id")
 
 
 def with_role_text(ingredients: DataFrame, roles: DataFrame) -> DataFrame:
@@ -135,11 +142,11 @@ def with_role_text(ingredients: DataFrame, roles: DataFrame) -> DataFrame:
     )
 
 
-def insert_missing_roles(stored: DataFrame, ingredients: DataFrame) -> DataFrame:
+def insert_missing_roles(stored: DataFrame, listed: DataFrame) -> DataFrame:
     """The stored and the listed pairs, each once, with `action`; inserted ones have no id yet."""
     sound = stored.dropna(subset=["ingredient_id", "role"])
     return (
-        sound.unionByName(listed_roles(ingredients, "ingredient_id"), allowMissingColumns=True)
+        sound.unionByName(listed, allowMissingColumns=True)
         .groupBy("ingredient_id", "role")
         .agg(F.min("role_id").alias("role_id"))
         .selectExpr("*", "nvl2(role_id, 'kept', 'inserted') AS action")

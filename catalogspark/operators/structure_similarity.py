@@ -1,33 +1,51 @@
 """Pairs, families, representatives, neighbours and substitutes among similar structures.
 
-All of them work on groups of equal fingerprints and come back to single ingredients last.
+All of them work on groups of equal fingerprints and come back to single ingredients last. Only
+the list of pairs shuffles pairs; the others keep what they need in the task that finds them.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.functions.text import is_filled, role_set
 from catalogspark.operators.blocking import TILE
-from catalogspark.operators.fingerprint_join import FingerprintGroups
-from catalogspark.operators.graphs import EDGES_PER_TASK, connected_components, first_claims
+from catalogspark.operators.fingerprint_join import FingerprintGroups, SimilarGroups
+from catalogspark.operators.graphs import (
+    EDGES_PER_TASK,
+    connected_components,
+    first_claims,
+    spanning_edges,
+)
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.ordering import top_per_group
-from catalogspark.operators.partitioning import spread
-from catalogspark.session import materialize
+from catalogspark.operators.partitioning import combine_in_tasks, spread
+from catalogspark.session import materialize, materialize_measured
+from catalogspark.settings import DEFAULTS
+
+# The pairs that decide on representatives are stored once there are at most this many per group.
+STORED_PAIRS_PER_GROUP = 16
 
 
 def ingredient_pairs(
-    index: DataFrame, threshold: float, exact: bool = True, tile: int = TILE
+    index: DataFrame, threshold: float, band_size: int | None = None, tile: int = TILE
 ) -> DataFrame:
     """The similar ingredients, `id_a` below `id_b`, with `shared_bits` and `similarity`.
 
-    The pairs among many copies are part of the result. Copies are cut into shards of about `tile`
-    members, so that writing those pairs out is shared by many tasks.
+    With a `band_size`, the search is by MinHash and may miss a few. The pairs among many copies are
+    part of the result. Copies are cut into shards of about `tile` members, so that writing those
+    pairs out is shared by many tasks.
     """
     groups = FingerprintGroups.of(index)
-    pairs = groups.similar_pairs(threshold, tile) if exact else groups.likely_pairs(threshold, tile)
+    if band_size is None:
+        near = groups.similar(threshold, tile)
+    else:
+        near = groups.probably_similar(threshold, band_size, tile)
+    pairs = near.pairs().selectExpr(
+        "a.group_id AS group_a", "b.group_id AS group_b", "shared_bits", "similarity"
+    )
     copies = groups.rows.where("members > 1").selectExpr("group_id", "group_id", "size(bits)", "1D")
     shards = materialize(
         groups.label(index.select("ingredient_id", "bits"))
@@ -64,18 +82,21 @@ def _with_cluster_sizes(index: DataFrame, groups: FingerprintGroups, leads: Data
     return members.withColumn("lead", F.coalesce("lead", "ingredient_id")).fillna({"size": 1})
 
 
-def families(index: DataFrame, threshold: float, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def families(
+    index: DataFrame, threshold: float, edges_per_task: int = EDGES_PER_TASK, tile: int = TILE
+) -> DataFrame:
     """Each ingredient with the lowest id and the size of the chain of similar ones it is in."""
     groups = FingerprintGroups.of(index)
-    edges = groups.similar_pairs(threshold).selectExpr("group_a AS src", "group_b AS dst")
-    leads = connected_components(edges, edges_per_task).toDF("group_id", "lead")
+    pairs = groups.similar(threshold, tile).pairs()
+    edges = pairs.selectExpr("a.group_id AS src", "b.group_id AS dst")
+    leads = connected_components(spanning_edges(edges), edges_per_task).toDF("group_id", "lead")
     return _with_cluster_sizes(index, groups, leads).selectExpr(
         "ingredient_id", "lead AS family_id", "size AS family_size"
     )
 
 
 def representatives(
-    index: DataFrame, threshold: float, edges_per_task: int = EDGES_PER_TASK
+    index: DataFrame, threshold: float, edges_per_task: int = EDGES_PER_TASK, tile: int = TILE
 ) -> DataFrame:
     """Taylor-Butina clustering: the ingredient with most neighbours takes those not yet taken.
 
@@ -83,19 +104,15 @@ def representatives(
     visited first. A group can therefore stand for all its members.
     """
     groups = FingerprintGroups.of(index)
-    reach = materialize(groups.reach(groups.similar_pairs(threshold)).drop("similarity"))
-    turns = materialize(
-        reach.join(groups.rows.selectExpr("group_id AS other_group", "members"), "other_group")
-        .groupBy("group_id")
-        .agg(F.expr("sum(members) - 1 AS neighbour_count"))
+    near = groups.similar(threshold, tile)
+    counted = (
+        near.reach(groups.rows.select("group_id", "members"))
+        .groupBy(F.col("own.group_id").alias("group_id"))
+        .agg(F.expr("sum(other.members) - 1 AS neighbour_count"), F.expr("count(*) - 1 AS links"))
     )
-    turn = turns.selectExpr("group_id", "struct(-neighbour_count, group_id)")
-    edges = (
-        reach.join(turn.toDF("group_id", "src"), "group_id")
-        .join(turn.toDF("other_group", "dst"), "other_group")
-        .where("src < dst")
-    )
-    taken = first_claims(edges, edges_per_task)
+    turns, totals = materialize_measured(counted, links=F.sum("links"))
+    bound = 2 * STORED_PAIRS_PER_GROUP * groups.count
+    taken = first_claims(_deciding_edges(near, turns, totals["links"] or 0, bound), edges_per_task)
     followers = taken.selectExpr("node.group_id", "claimed_by.group_id AS lead")
     leads = turns.join(followers, "group_id", "left")
     return _with_cluster_sizes(index, groups, leads).selectExpr(
@@ -106,47 +123,96 @@ def representatives(
     )
 
 
-def all_neighbours(index: DataFrame, threshold: float, count: int) -> DataFrame:
+def _deciding_edges(near: SimilarGroups, turns: DataFrame, links: int, bound: int) -> DataFrame:
+    """The edges from groups to their later neighbours, less many from groups that take nobody.
+
+    A group is surely taken if its earliest untaken neighbour has no such neighbour before itself.
+    Finding those needs one row per group, and goes on while over `bound` links remain and it helps.
+    """
+
+    def edges(state: DataFrame) -> DataFrame:
+        pairs = near.pairs(state.select("group_id", "turn", "taken"))
+        open_pairs = pairs.where("NOT if(a.turn < b.turn, a.taken, b.taken)")
+        return open_pairs.selectExpr("least(a.turn, b.turn) src", "greatest(a.turn, b.turn) dst")
+
+    def earliest(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values(["urgency", "first"]).drop_duplicates("group_id")
+
+    turn = "struct(-neighbour_count AS urgency, group_id) AS turn"
+    ordered = turns.selectExpr("group_id", "links", turn)
+    state, before = ordered.withColumn("taken", F.lit(False)), 2 * links
+    while bound < links < 0.9 * before:
+        offers = edges(state).selectExpr("dst.group_id", "src.urgency", "src.group_id AS first")
+        firsts = materialize(
+            combine_in_tasks(offers, earliest)
+            .groupBy("group_id")
+            .agg(F.min_by("first", F.struct("urgency", "first")).alias("first"))
+        )
+        beaten = lookup(firsts, firsts.selectExpr("group_id AS first"), "first", "group_id", "anti")
+        marked = ordered.join(beaten, "group_id", "left").withColumn("taken", F.isnotnull("first"))
+        state, totals = materialize_measured(marked, links=F.expr("sum(if(taken, 0, links))"))
+        before, links = links, totals["links"]
+    return edges(state)
+
+
+def all_neighbours(
+    index: DataFrame,
+    threshold: float,
+    count: int,
+    band_size: int = DEFAULTS.band_size,
+    tile: int = TILE,
+) -> DataFrame:
     """Nearly always, the `count` closest differently named ingredients of every ingredient.
 
     Whichever name is ruled out, the best `count` are among the best 2 * `count` that remain when
     each name keeps only its best `count`. One such shortlist serves all members of a group.
     """
+    order = ["distance", "neighbour_id"]
 
-    def shortlist(candidates: DataFrame) -> DataFrame:
-        order = [F.desc("similarity"), "neighbour_id"]
-        name = F.expr("struct(neighbour_name, nvl2(neighbour_name, NULL, neighbour_id))")
-        few_per_name = top_per_group(candidates, ["group_id", name], order, count)
-        return top_per_group(few_per_name, ["group_id"], order, 2 * count).drop("rank")
+    def shortlists(candidates: DataFrame) -> DataFrame:
+        few_per_name = top_per_group(candidates, ["group_id", "name"], order, count)
+        few = top_per_group(few_per_name, ["group_id"], order, 2 * count)
+        listed = F.sort_array(F.collect_list(F.struct(*order, "name")))
+        return materialize(few.groupBy("group_id").agg(listed.alias("shortlist")))
+
+    def cut_in_task(rows: pd.DataFrame) -> pd.DataFrame:
+        few_per_name = rows.sort_values(order).groupby(["group_id", "name"]).head(count)
+        return few_per_name.groupby("group_id").head(2 * count)
 
     groups = FingerprintGroups.of(index)
-    members = groups.label(index.select("ingredient_id", "inci_name", "bits"))
+    name = "nvl2(inci_name, xxhash64(inci_name), xxhash64(ingredient_id)) AS name"
+    members = groups.label(index.selectExpr("ingredient_id", name, "bits"))
     members = materialize(members.dropna(subset="group_id"))
-    on_offer = shortlist(
-        members.selectExpr(
-            "group_id", "ingredient_id neighbour_id", "inci_name neighbour_name", "1D similarity"
-        )
-    ).selectExpr("group_id AS other_group", "neighbour_id", "neighbour_name")
-    near = groups.reach(groups.likely_pairs(threshold)).join(on_offer, "other_group")
-    entry = F.expr("struct(-similarity AS distance, neighbour_id, neighbour_name)")
-    listed = F.sort_array(F.collect_list(entry))
-    shortlists = materialize(shortlist(near).groupBy("group_id").agg(listed.alias("shortlist")))
-    allowed = """filter(shortlist, it ->
-        it.neighbour_id <> ingredient_id AND (it.neighbour_name = inci_name) IS NOT TRUE)"""
+    on_offer = shortlists(members.selectExpr("*", "ingredient_id AS neighbour_id", "0D AS distance"))
+    near = (
+        groups.probably_similar(threshold, band_size, tile)
+        .reach(on_offer)
+        .selectExpr("own.group_id", "similarity", "inline(other.shortlist)")
+        .selectExpr("group_id", "-similarity AS distance", "neighbour_id", "name")
+    )
+    best = shortlists(combine_in_tasks(near, cut_in_task))
+    allowed = "filter(shortlist, it -> it.name <> name)"
     return (
-        lookup(members, shortlists, "group_id", "ingredient_id", "inner")
+        lookup(members, best, "group_id", "ingredient_id", "inner")
         .selectExpr("ingredient_id", f"posexplode(slice({allowed}, 1, {count})) AS (at, it)")
         .selectExpr("ingredient_id", "it.neighbour_id", "at + 1 AS rank", "-it.distance similarity")
     )
 
 
-def substitutes(priced: DataFrame, threshold: float) -> DataFrame:
+def substitutes(priced: DataFrame, threshold: float, tile: int = TILE) -> DataFrame:
     """For each ingredient, the cheapest similar, unrestricted and cheaper one that shares a role.
 
     `priced` is an index with `price`, `restriction` and `function_list`. Only the cheapest member
     of a group in each role can be anyone's choice, so only that one is offered to similar groups.
+    Groups are not even compared unless one's offer undercuts a member of the other.
     """
+    order = ["offer_price", "distance", "substitute_id"]
+
+    def cheapest(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values(order).drop_duplicates(["group_id", "role"])
+
     groups = FingerprintGroups.of(priced)
+    offer = F.expr("struct(price AS offer_price, ingredient_id AS substitute_id)")
     roles = materialize(
         groups.label(priced)
         .dropna(subset="group_id")
@@ -154,33 +220,38 @@ def substitutes(priced: DataFrame, threshold: float) -> DataFrame:
             "ingredient_id",
             "price",
             "group_id",
-            is_filled("restriction").alias("restricted"),
+            F.when(~is_filled("restriction"), offer).alias("offer"),
             F.explode(role_set("function_list")).alias("role"),
         )
     )
-    offers = (
-        roles.where("NOT restricted")
-        .groupBy(F.col("group_id").alias("other_group"), "role")
-        .agg(F.expr("min(struct(price, ingredient_id)) AS offer"))
+    terms = F.struct(F.min("offer").alias("offer"), F.max("price").alias("dearest")).alias("terms")
+    labels = materialize(roles.groupBy("group_id", F.col("role").alias("label")).agg(terms))
+    undercuts = F.expr(
+        "a.terms.offer.offer_price < b.terms.dearest OR b.terms.offer.offer_price < a.terms.dearest"
+    )
+    by_role = F.map_from_entries(F.collect_list(F.struct("label", "terms"))).alias("by_role")
+    offered = (
+        groups.similar(threshold, tile, labels, undercuts)
+        .reach(labels.groupBy("group_id").agg(by_role))
+        .selectExpr("own", "similarity", "explode(other.by_role) AS (role, terms)")
+        .where("terms.offer.offer_price < own.by_role[role].dearest")
+        .selectExpr("own.group_id", "role", "terms.offer.*", "-similarity AS distance")
     )
-    choice = F.expr("struct(offer.price, -similarity AS distance, offer.ingredient_id)")
-    labels = roles.selectExpr("group_id", "role AS label").distinct()
     choices = materialize(
-        groups.reach(groups.similar_pairs(threshold, labels=labels))
-        .join(offers, "other_group")
+        combine_in_tasks(offered, cheapest)
         .groupBy("group_id", "role")
-        .agg(F.min(choice).alias("choice"))
+        .agg(F.min(F.struct(*order)).alias("choice"))
     )
     return (
         lookup(roles, choices, ["group_id", "role"], "ingredient_id", "inner")
-        .where("choice.price < price")
+        .where("choice.offer_price < price")
         .groupBy("ingredient_id", "price")
         .agg(F.min("choice").alias("choice"))
         .selectExpr(
             "ingredient_id",
             "price",
-            "choice.ingredient_id AS substitute_id",
-            "choice.price AS substitute_price",
+            "choice.substitute_id",
+            "choice.offer_price AS substitute_price",
             "-choice.distance AS similarity",
         )
     )

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from catalogspark.operators.consolidation import consolidate, in_catalogue_order, unify
 from catalogspark.operators.deduplication import prepare_for_merging
-from catalogspark.operators.enrichment import enrich_inventory
 from catalogspark.operators.inventory import clean_inventory
 from catalogspark.operators.pricing import PRICE, normalize_prices
 from catalogspark.operators.profiling import as_metrics
-from catalogspark.plans.enrichment import clean_and_enrich, known_compounds
+from catalogspark.plans.enrichment import advance_enrichment, clean_and_enrich, known_compounds
 from catalogspark.plans.exports import Profile, profile_table
 from catalogspark.plans.inventory import parsed_lines, save_clean_inventory
 from catalogspark.plans.suppliers import has_supplier_folder, ingest_folder, supplier_rows
@@ -38,7 +37,8 @@ def source_consolidate(
         lambda: materialize(known_compounds(spark, data_dir)),
         lambda: supplier_rows(spark, data_dir, settings),
     )
-    return consolidate(enrich_inventory(inventory, compounds, settings.lookup_cap), offers)
+    enriched = advance_enrichment(Store(spark, settings.out_dir), inventory, compounds, settings)
+    return consolidate(enriched, offers)
 
 
 def catalogue_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -96,15 +96,16 @@ def _build(store: Store, data_dir: str, settings: Settings) -> tuple[DataFrame,
         priced = unified.withColumn(PRICE, F.lit(None).cast("double"))
     else:
         priced = normalize_prices(unified, settings.rates).select(*unified.columns, PRICE)
-    rows = priced.drop("row_order")
-    exported = in_catalogue_order(priced).drop("row_order") if settings.ordered_export else rows
+    if settings.ordered_export:
+        priced = materialize(priced)
 
     # CSV cannot tell null from empty text, so the Parquet table is the one that others build on.
-    catalogue, _, profile = together(
+    catalogue = store.publish("catalogue", priced.drop("row_order"))
+    exported = in_catalogue_order(priced) if settings.ordered_export else catalogue
+    _, profile = together(
         store.spark,
-        lambda: store.publish("catalogue", rows),
-        lambda: store.publish("catalogue_csv", exported, "csv"),
-        lambda: profile_table(rows, store, "catalogue", find_duplicates=False),
+        lambda: store.publish("catalogue_csv", exported.drop("row_order"), "csv"),
+        lambda: profile_table(catalogue, store, "catalogue", find_duplicates=False),
     )
     seconds = round(time.monotonic() - started, 2)
     store.report("catalogue", {"run_seconds": seconds, **profile.summary})

@@ -8,29 +8,30 @@ from pyspark.sql import functions as F
 from catalogspark.functions import elements
 from catalogspark.operators import descriptors, molecules
 from catalogspark.operators.properties import compute_structures, estimate_properties
-from catalogspark.plans.stored import stored_table, structures_of
+from catalogspark.plans.stored import current_catalogue, stored_table, structures_of
 from catalogspark.session import materialize, materialize_measured
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
 from catalogspark.sources.tables import has_table, read_table
 
 
-def _attached(spark: SparkSession, data_dir: str) -> DataFrame:
-    ingredients = read_table(spark, data_dir, "ingredients")
+def _attached(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    ingredients = current_catalogue(spark, data_dir, settings)
     return descriptors.attach_descriptors(ingredients, structures_of(ingredients, data_dir))
 
 
-def _written_structures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ingredients", spread=True).select("ingredient_id", "smiles")
+def _written_structures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    ingredients = current_catalogue(spark, data_dir, settings, spread=True)
+    return ingredients.select("ingredient_id", "smiles")
 
 
-def formula_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+def formula_weight(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The molecular weight of each ingredient that has a formula.
 
     The weight is null, and never a partial sum, unless the whole formula is understood.
     """
     weight = elements.formula_weight("formula").alias("mol_weight")
-    ingredients = read_table(spark, data_dir, "ingredients")
+    ingredients = current_catalogue(spark, data_dir, settings)
     return ingredients.where("formula IS NOT NULL").select("ingredient_id", "formula", weight)
 
 
@@ -42,8 +43,9 @@ def descriptor_attach(
     All are null where the structure is missing or was refused; the report counts both kinds.
     """
     shown = ["ingredient_id", "valid", "mol_weight", *descriptors.SUPPLIED_DESCRIPTORS]
+    missing = "coalesce(smiles, '') = '' AS missing"
     attached, counts = materialize_measured(
-        _attached(spark, data_dir).selectExpr(*shown, "coalesce(smiles, '') = '' AS missing"),
+        _attached(spark, data_dir, settings).selectExpr(*shown, missing),
         valid=F.count_if("valid"),
         invalid=F.expr("count_if(NOT valid AND NOT missing)"),
         missing=F.count_if("missing"),
@@ -65,13 +67,15 @@ def descriptor_coverage(
     )
 
 
-def role_descriptor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_descriptor_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each role: how many ingredients, how many restricted, and their typical descriptors.
 
     An ingredient counts once in each of its stored roles. Each mean skips its own missing values.
     """
-    roles = read_table(spark, data_dir, "functional_roles")
-    return descriptors.profile_roles(roles, _attached(spark, data_dir))
+    roles = stored_table(spark, data_dir, settings, "functional_roles")
+    return descriptors.profile_roles(roles, _attached(spark, data_dir, settings))
 
 
 def smiles_validate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,19 +83,22 @@ def smiles_validate(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
     A valid structure is well-formed SMILES of known elements in which no atom has too many bonds.
     """
-    measured = materialize(molecules.measure_structures(_written_structures(spark, data_dir)))
+    written = _written_structures(spark, data_dir, settings)
+    measured = materialize(molecules.measure_structures(written))
     invalid = measured.where("NOT valid").select("ingredient_id", "smiles")
     Store(spark, settings.out_dir).quarantine("invalid_structures", invalid)
     return measured.drop("smiles")
 
 
-def structure_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+def structure_properties(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fat solubility, polar surface, donors and acceptors, computed from each valid structure.
 
     One row per ingredient with a valid structure. `logp` and `tpsa` are sums of published
     contributions per atom, so they are estimates and may differ from a toolkit's.
     """
-    return estimate_properties(_written_structures(spark, data_dir), "ingredient_id")
+    return estimate_properties(_written_structures(spark, data_dir, settings), "ingredient_id")
 
 
 def circular_fingerprints(
@@ -99,21 +106,22 @@ def circular_fingerprints(
 ) -> DataFrame:
     """A saved 2048-bit fingerprint of radius 2 for each valid structure.
 
-    `bits` lists the set positions. They can be compared with each other, but not with fingerprints
-    from another toolkit, which hashes differently.
+    `bits` lists the set positions, for the bonds as they are written. They can be compared with
+    each other, but not with fingerprints from another toolkit, which hashes differently.
     """
-    fingerprints = molecules.fingerprint_structures(_written_structures(spark, data_dir))
+    written = _written_structures(spark, data_dir, settings)
+    fingerprints = molecules.fingerprint_structures(written, as_written=True)
     store = Store(spark, settings.out_dir)
     return store.publish("circular_fingerprints", fingerprints.drop("smiles"))
 
 
-def structure_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def structure_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Descriptors and fingerprint of every structure that an ingredient or a listing has.
 
     The result has the form of the `structures` table, and takes its place for users who have no
     chemistry toolkit to supply one.
     """
-    written = read_table(spark, data_dir, "ingredients").select("smiles")
+    written = current_catalogue(spark, data_dir, settings).select("smiles")
     if has_table(spark, data_dir, "listings"):
         written = written.union(read_table(spark, data_dir, "listings").select("smiles"))
     return compute_structures(written).drop("mol_weight")

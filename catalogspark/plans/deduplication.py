@@ -16,6 +16,7 @@ from catalogspark.operators.deduplication import (
 )
 from catalogspark.operators.name_matching import similar_names
 from catalogspark.operators.pricing import PRICE, normalize_prices
+from catalogspark.plans.stored import current_catalogue
 from catalogspark.session import together
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
@@ -109,13 +110,13 @@ def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.cluster_entities(_listings(spark, data_dir))
 
 
-def listing_link(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_link(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The catalogue ingredient of every listing, by registry number or else by name.
 
     One row per listing; `matched_by` is 'cas', 'name' or 'none'. Of several matches the lowest id
     wins.
     """
-    ingredients = read_table(spark, data_dir, "ingredients")
+    ingredients = current_catalogue(spark, data_dir, settings)
     linked = linking.link_listings(_listings(spark, data_dir), ingredients)
     return linked.select("listing_id", "ingredient_id", "matched_by")
 
@@ -128,5 +129,5 @@ def listing_fuzzy_link(
     Only listings whose name reaches `fuzzy_threshold` with some ingredient's are returned.
     `candidates` counts those ingredients, so that doubtful suggestions can be reviewed.
     """
-    ingredients = read_table(spark, data_dir, "ingredients")
+    ingredients = current_catalogue(spark, data_dir, settings)
     return linking.suggest_links(_listings(spark, data_dir), ingredients, settings.fuzzy_threshold)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from catalogspark.functions.text import is_true, null_if_empty, trim
 from catalogspark.operators import enrichment
 from catalogspark.operators.ordering import first_rows
 from catalogspark.plans.inventory import CLEAN_INVENTORY, parsed_lines, save_clean_inventory
+from catalogspark.plans.stored import exported_catalogue
 from catalogspark.session import materialize, observe, together
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
-from catalogspark.sources.tables import read_table
+from catalogspark.sources.tables import conform, empty_table, read_table
 
 ENRICHED_INGREDIENTS = "enriched_ingredients"
+ENRICHED_INVENTORY = "enriched_inventory"
 
 
 def _parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +32,33 @@ def known_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.resolve_compounds(_parsed_responses(spark, data_dir))
 
 
-def enrich_saved_inventory(store: Store, compounds: DataFrame, cap: int | None = None) -> DataFrame:
-    """Enrich the clean inventory in `store`, which must exist, and save the result beside it."""
-    inventory = store.table(CLEAN_INVENTORY, "csv").read()
-    enriched = store.publish(
-        "enriched_inventory",
-        enrichment.enrich_inventory(inventory, compounds, cap),
+def advance_enrichment(
+    store: Store, inventory: DataFrame, compounds: DataFrame, settings: Settings
+) -> DataFrame:
+    """Enrich a clean inventory and save it in `store`, going on from the last one saved there."""
+    saved = store.table(ENRICHED_INVENTORY)
+    if saved.exists() and not settings.fresh:
+        earlier = conform(saved.read(), enrichment.INVENTORY_PROGRESS)
+    else:
+        earlier = empty_table(store.spark, enrichment.INVENTORY_PROGRESS)
+    return store.publish(
+        ENRICHED_INVENTORY,
+        enrichment.enrich_inventory(inventory, compounds, earlier, settings.lookup_cap),
         tried=F.count_if("tried"),
         found=F.count("smiles"),
         not_found=F.expr("count_if(checked AND smiles IS NULL)"),
         unanswered=F.expr("count_if(tried AND NOT checked)"),
-    ).drop("tried")
-    store.publish("enriched_inventory_csv", enriched, "csv")
+        never_tried=F.expr("count_if(cas IS NOT NULL AND NOT checked AND attempts = 0)"),
+    ).drop("attempts", "tried")
+
+
+def enrich_saved_inventory(
+    store: Store, compounds: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Enrich the clean inventory in `store`, which must exist, and save the result beside it."""
+    inventory = store.table(CLEAN_INVENTORY, "csv").read()
+    enriched = advance_enrichment(store, inventory, compounds, settings)
+    store.publish(f"{ENRICHED_INVENTORY}_csv", enriched, "csv")
     return enriched
 
 
@@ -51,11 +69,12 @@ def clean_and_enrich(store: Store, data_dir: str, settings: Settings) -> DataFra
         lambda: save_clean_inventory(parsed_lines(store.spark, data_dir, settings), store),
         lambda: materialize(known_compounds(store.spark, data_dir)),
     )
-    return enrich_saved_inventory(store, compounds, settings.lookup_cap)
+    return enrich_saved_inventory(store, compounds, settings)
 
 
-def _saved_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ingredients").withColumn("checked", is_true("checked"))
+def _saved_ingredients(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    saved = exported_catalogue(spark, data_dir, settings)
+    return saved.withColumns({"checked": is_true("checked"), "attempts": F.lit(0)})
 
 
 def _current_ingredients(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -63,7 +82,15 @@ def _current_ingredients(spark: SparkSession, data_dir: str, settings: Settings)
     progress = Store(spark, settings.out_dir).table(ENRICHED_INGREDIENTS, key=["ingredient_id"])
     if progress.exists() and not settings.fresh:
         return progress.read()
-    return _saved_ingredients(spark, data_dir)
+    return _saved_ingredients(spark, data_dir, settings)
+
+
+def _in_parts(rows: DataFrame, parts: int) -> Iterator[DataFrame]:
+    """Divide ingredients so that they are computed once, and each part reads only its own files."""
+    numbered = rows.withColumn("part", F.pmod(F.hash("ingredient_id"), F.lit(max(parts, 1))))
+    if parts > 1:
+        numbered = materialize(numbered.hint("rebalance", "part"), partition_by=["part"])
+    return (numbered.where(F.col("part") == part).drop("part") for part in range(parts))
 
 
 def compound_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -82,6 +109,7 @@ def compound_enrich(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """The clean inventory with compound id, structure, formula and systematic name.
 
     A row stays unchecked until the service has answered for it, so that a later run asks again.
+    Capped runs in one `out_dir` each go on where the last one stopped.
     """
     enriched = clean_and_enrich(Store(spark, settings.out_dir), data_dir, settings)
     return enriched.select("inci_name", "cas", *enrichment.COMPOUND_COLUMNS, "checked")
@@ -109,14 +137,15 @@ def enrich_next_batch(
 def enrich_resume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Look up the ingredients not yet checked, saving as it goes so that a stop loses little.
 
-    Each save adds only the rows it settled. The next run in the same `out_dir` starts from there.
+    Each save adds only the rows it looked up. The next run in the same `out_dir` starts from there,
+    and under a cap takes first the rows that have been tried least often.
     """
     store = Store(spark, settings.out_dir)
     progress = store.table(ENRICHED_INGREDIENTS, key=["ingredient_id"])
 
     def starting_state() -> DataFrame:
         if settings.fresh or not progress.exists():
-            return progress.replace(_saved_ingredients(spark, data_dir))
+            return progress.replace(_saved_ingredients(spark, data_dir, settings))
         progress.compact()
         return progress.read()
 
@@ -129,14 +158,11 @@ def enrich_resume(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     ).first()
 
     settled = found = 0
-    saves = math.ceil(targets / settings.save_every)
-    for save in range(saves):
-        part = state.where(is_target & (F.pmod(F.hash("ingredient_id"), F.lit(saves)) == save))
-        answered, counts = observe(
-            enrichment.look_up_pending(part, compounds).where("checked"),
-            {"settled": F.count("*"), "found": F.count_if("found")},
-        )
-        progress.add(answered.drop("found"))
+    looked_up = enrichment.look_up_pending(state.where(is_target), compounds)
+    for part in _in_parts(looked_up, math.ceil(targets / settings.save_every)):
+        figures = {"settled": F.count_if("checked"), "found": F.count_if("found")}
+        counted, counts = observe(part, figures)
+        progress.add(counted.drop("found"))
         settled += counts.get["settled"]
         found += counts.get["found"]
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogspark.operators import inventory
+from catalogspark.plans.stored import exported_catalogue
 from catalogspark.session import materialize, materialize_measured, together
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.inventory import INVENTORY_COLUMNS, parse_inventory, read_inventory_folder
@@ -103,7 +104,7 @@ def inventory_upsert(
     if catalogue.exists() and not settings.fresh:
         saved = catalogue.read()
     else:
-        saved = inventory.saved_by_name(read_table(spark, data_dir, "ingredients"))
+        saved = inventory.saved_by_name(exported_catalogue(spark, data_dir, settings))
     release = inventory.clean_inventory(parsed_lines(spark, data_dir, settings))
     merged = catalogue.replace(inventory.merge_release(saved, release))
     new_values = F.struct(*inventory.RELEASED_COLUMNS).alias("new_values")

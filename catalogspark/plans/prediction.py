@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from catalogspark.functions.taxonomy import CATEGORIES
 from catalogspark.operators import category_model, logp_model, name_model
-from catalogspark.session import materialize, materialize_measured
+from catalogspark.plans.stored import current_catalogue
+from catalogspark.session import materialize
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
 from catalogspark.sources.tables import read_table
@@ -22,7 +23,7 @@ def category_predict(
     them nor their namesakes, so the reported accuracy is a held-out one.
     """
     store = Store(spark, settings.out_dir)
-    ingredients = read_table(spark, data_dir, "ingredients", spread=True)
+    ingredients = current_catalogue(spark, data_dir, settings, spread=True)
     examples = materialize(category_model.as_examples(ingredients))
     model = store.publish("category_model", category_model.train(examples))
     labelled = F.count("known_category")
@@ -43,11 +44,8 @@ def logp_predict(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     so the reported error is a held-out one.
     """
     store = Store(spark, settings.out_dir)
-    examples, counts = materialize_measured(
-        logp_model.as_examples(read_table(spark, data_dir, "structures")),
-        labelled=F.count("known_logp"),
-    )
-    model = store.publish("logp_model", logp_model.train(examples, counts["labelled"]))
+    examples = materialize(logp_model.as_examples(read_table(spark, data_dir, "structures")))
+    model = store.publish("logp_model", logp_model.train(examples))
     return store.publish(
         "predicted_logp",
         logp_model.predict(examples, model),
@@ -69,7 +67,7 @@ def name_match_learned(
     listings = read_table(spark, data_dir, "listings", spread=True)
     spelt = materialize(name_model.spell_listings(listings))
     names = materialize(name_model.describe_names(spelt))
-    pairs = materialize(name_model.candidate_pairs(names))
+    pairs = materialize(name_model.candidate_pairs(names, settings.band_size))
     weights = name_model.train(pairs)
     matches = store.publish("learnt_name_matches", name_model.best_matches(pairs, weights))
     tested = name_model.evaluate(pairs, matches).first().asDict()

@@ -10,6 +10,7 @@ from catalogspark.operators import pricing
 from catalogspark.operators.classification import with_classes
 from catalogspark.operators.linking import linked_listings
 from catalogspark.operators.pricing import PRICE
+from catalogspark.plans.stored import current_catalogue
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
 from catalogspark.sources.tables import read_table
@@ -35,7 +36,7 @@ def priced_listings(spark: SparkSession, data_dir: str, settings: Settings) -> D
 def ingredient_offers(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The listings that have a positive price and belong to an ingredient."""
     positive = priced_listings(spark, data_dir, settings).where(f"{PRICE} > 0")
-    return linked_listings(positive, read_table(spark, data_dir, "ingredients"))
+    return linked_listings(positive, current_catalogue(spark, data_dir, settings))
 
 
 def price_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +141,7 @@ def category_supply_summary(
     is taken over each ingredient's lowest price.
     """
     return pricing.supply_by_group(
-        with_classes(read_table(spark, data_dir, "ingredients")),
+        with_classes(current_catalogue(spark, data_dir, settings)),
         ingredient_offers(spark, data_dir, settings).where("supplier IS NOT NULL"),
         ["main_category", "matter_type"],
     )

@@ -10,20 +10,17 @@ from pyspark.sql import functions as F
 from catalogspark.functions.cas import cas_key
 from catalogspark.functions.text import lower_name, null_if_empty, or_empty
 from catalogspark.operators import quality
-from catalogspark.plans.stored import stored_table
+from catalogspark.plans.stored import current_catalogue, delivered_catalogue, has_star, stored_table
 from catalogspark.session import together
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
-from catalogspark.sources.tables import read_table, table_path
+from catalogspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 # A sketch of 2**14 registers estimates a distinct count with a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
-# The report names this many of the worst feeds. The table `feed_error_rates` has all of them.
-FEEDS_NAMED = 100
-
 
 def _stored_tables(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, DataFrame]:
     names = ("ingredients", "functional_roles", "molecular_descriptors")
@@ -59,10 +56,10 @@ def inventory_quality_gate(
     One row per check. Too few rows and repeated or missing names fail the gate; low coverage of
     numbers or roles only warns.
     """
-    with_own_columns = spark.read.parquet(table_path(data_dir, "ingredients"))
+    read = current_catalogue if has_star(spark, settings) else delivered_catalogue
     return Store(spark, settings.out_dir).publish(
         "quality_gate",
-        quality.acceptance_checks(with_own_columns),
+        quality.acceptance_checks(read(spark, data_dir, settings)),
         verdict=F.expr("if(bool_and(passed OR NOT blocking), 'passed', 'failed')"),
         failed_checks=F.expr("collect_list(if(passed, NULL, check_name))"),
     )
@@ -73,8 +70,9 @@ def source_error_breaker(
 ) -> DataFrame:
     """The error rate of each feed. The sound listings are published only if no feed trips.
 
-    A feed is a source and supplier, and trips above `max_error_rate`. Faulty listings are set aside
-    with the reason, and all rates are returned either way.
+    A feed is a source and supplier, and trips above `max_error_rate`. The table `tripped_feeds`
+    names all that do. Faulty listings are set aside with the reason, and all rates are returned
+    either way.
     """
     store = Store(spark, settings.out_dir)
     listings = read_table(spark, data_dir, "listings")
@@ -87,14 +85,15 @@ def source_error_breaker(
         ),
         lambda: store.quarantine("faulty_listings", judged.where("reason IS NOT NULL")),
     )
-    worst = rates.where("tripped").orderBy(F.desc("error_rate"), "source", "supplier")
-    tripped = [row.asDict() for row in worst.take(FEEDS_NAMED)]
+    named = store.table("tripped_feeds", "json")
+    tripped = named.replace(rates.where("tripped").drop("tripped")).count()
+    (path,) = named.current_folders()
     if tripped:
-        names = ", ".join(f"{row['source']}/{row['supplier']}" for row in tripped)
-        log.warning("Publication is withheld because of the feeds %s", names)
+        log.warning("Publication is withheld because of the %d feeds named in %s", tripped, path)
     else:
         store.publish("accepted_listings", judged.where("reason IS NULL").drop("reason"))
-    store.report("publication", {"published": not tripped, "tripped_feeds": tripped})
+    verdict = {"published": not tripped, "tripped_feeds": tripped, "named_in": path}
+    store.report("publication", verdict)
     return rates
 
 

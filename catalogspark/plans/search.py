@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogspark.operators.search import facets, match_requests, prepare_requests
+from catalogspark.operators.joins import lookup
+from catalogspark.operators.search import facets, match_searches, prepare_requests
+from catalogspark.plans.stored import current_catalogue
 from catalogspark.session import together
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
 from catalogspark.sources.tables import read_table
 
 
+def _searched(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    ingredients = current_catalogue(spark, data_dir, settings, spread=True)
+    return ingredients.select("ingredient_id", "inci_name", "iupac_name", "function_list")
+
+
 def ingredient_search(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -22,7 +29,9 @@ def ingredient_search(
     """
     store = Store(spark, settings.out_dir)
     requests = prepare_requests(read_table(spark, data_dir, "search_requests"))
-    matches = match_requests(requests, read_table(spark, data_dir, "ingredients", spread=True))
+    found = match_searches(requests, _searched(spark, data_dir, settings))
+    askers = requests.select("search_key", "request_id")
+    matches = lookup(found, askers, "search_key", "ingredient_id", "inner")
     shown = ["request_id", "ingredient_id", "inci_name", "main_category", "matter_type"]
     invalid = requests.where("NOT valid").select("request_id", "query_text")
     saved, _ = together(
@@ -33,23 +42,26 @@ def ingredient_search(
     return saved
 
 
-def search_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_result_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each saved search with its number of hits and the size of the catalogue.
 
     Searches that find nothing are included, and `valid` is false for a pattern that doesn't
     compile.
     """
     requests = prepare_requests(read_table(spark, data_dir, "search_requests"))
-    total = read_table(spark, data_dir, "ingredients").agg(F.count("*")).scalar()
-    matches = match_requests(requests, read_table(spark, data_dir, "ingredients", spread=True))
-    return requests.join(matches.groupBy("request_id").count(), "request_id", "left").select(
+    ingredients = _searched(spark, data_dir, settings)
+    total = ingredients.agg(F.count("*")).scalar()
+    hits = match_searches(requests, ingredients).groupBy("search_key").count()
+    return requests.join(hits, "search_key", "left").select(
         "request_id", "valid", total.alias("total"), F.expr("coalesce(count, 0) AS hit_count")
     )
 
 
-def facet_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_lists(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sorted values that the search filters offer: categories, matter types, roles, names.
 
     One row per `facet` and value, with its `position` and the number of ingredients that have it.
     """
-    return facets(read_table(spark, data_dir, "ingredients"))
+    return facets(current_catalogue(spark, data_dir, settings))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,14 @@ from catalogspark.operators.molecules import fingerprint_structures
 from catalogspark.operators.neighbour_search import nearest_ingredients, resolve_names
 from catalogspark.operators.pricing import PRICE
 from catalogspark.plans.pricing import ingredient_offers
+from catalogspark.plans.stored import current_catalogue, structures_of
 from catalogspark.session import materialize, together
 from catalogspark.settings import DEFAULTS, Settings
+from catalogspark.sources.files import signature
 from catalogspark.sources.store import Store
-from catalogspark.sources.tables import read_table
+from catalogspark.sources.tables import has_table, read_table, table_path
+
+log = logging.getLogger(__name__)
 
 # The similarities from which structures count as analogues, as related, and as neighbours at all.
 ANALOGUE = 0.85
@@ -26,19 +32,35 @@ NEIGHBOURS_KEPT = 5
 
 SAVED_INDEX = "fingerprint_index"
 
+# Lies beside the files of a saved index, and tells which input files it was built from.
+BUILT_FROM = "_built_from"
 
-def _index(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    ingredients = read_table(spark, data_dir, "ingredients")
-    return build_index(
-        ingredients.select("ingredient_id", "inci_name", "smiles", *more),
-        read_table(spark, data_dir, "structures"),
-    )
+
+def _index(ingredients: DataFrame, data_dir: str, *more: str) -> DataFrame:
+    named = ingredients.select("ingredient_id", "inci_name", "smiles", *more)
+    return build_index(named, structures_of(ingredients, data_dir))
+
+
+def _inputs_signature(ingredients: DataFrame, data_dir: str) -> str:
+    spark = ingredients.sparkSession
+    paths = ingredients.select("ingredient_id", "inci_name", "smiles").inputFiles()
+    if has_table(spark, data_dir, "structures"):
+        paths.append(table_path(data_dir, "structures"))
+    return signature(spark, paths)
 
 
-def _searched_index(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The index that `fingerprint_index` saved in `out_dir`, or else one built now."""
+def _searched_index(ingredients: DataFrame, data_dir: str, settings: Settings) -> DataFrame:
+    """The index saved in `out_dir`, first rebuilt if its inputs have changed; else one built now."""
+    spark = ingredients.sparkSession
     saved = Store(spark, settings.out_dir).table(SAVED_INDEX)
-    return saved.read() if saved.exists() and not settings.fresh else _index(spark, data_dir)
+    if settings.fresh or not saved.exists():
+        return _index(ingredients, data_dir)
+    mark = f"{saved.current_folders()[0]}/{BUILT_FROM}"
+    built_from = saved.files.read_text(mark) if saved.files.exists(mark) else None
+    if built_from == _inputs_signature(ingredients, data_dir):
+        return saved.read()
+    log.warning("The inputs of the saved fingerprint index have changed, so it is rebuilt")
+    return fingerprint_index(spark, data_dir, settings)
 
 
 def _structure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +69,14 @@ def _structure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.withColumn("inci_name", F.lit(None).cast("string"))
 
 
-def _fingerprints(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    return materialize(_index(spark, data_dir).select("ingredient_id", "bits", *more))
+def _fingerprints(spark: SparkSession, data_dir: str, settings: Settings, *more: str) -> DataFrame:
+    index = _index(current_catalogue(spark, data_dir, settings), data_dir)
+    return materialize(index.select("ingredient_id", "bits", *more))
 
 
 def _with_requested_bits(requests: DataFrame, data_dir: str) -> DataFrame:
     """Look up the few requested structures without de-duplicating all the others first."""
-    structures = read_table(requests.sparkSession, data_dir, "structures")
-    found = structures.select("smiles", "bits").join(requests, "smiles")
+    found = structures_of(requests, data_dir).select("smiles", "bits").join(requests, "smiles")
     return found.dropDuplicates(["request_id"]).withColumn("bits", bit_set("bits"))
 
 
@@ -63,23 +85,34 @@ def fingerprint_index(
 ) -> DataFrame:
     """Build and save the fingerprint index of all ingredients with a valid structure.
 
-    `bits` lists the set positions. Later searches with the same `out_dir` read this index.
+    `bits` lists the set positions. Later searches with the same `out_dir` read this index, for as
+    long as the files that it was built from stay as they are.
     """
-    return Store(spark, settings.out_dir).publish(
+    store = Store(spark, settings.out_dir)
+    ingredients = current_catalogue(spark, data_dir, settings)
+    built_from, total = together(
+        spark, lambda: _inputs_signature(ingredients, data_dir), ingredients.count
+    )
+    index = store.publish(
         SAVED_INDEX,
-        _index(spark, data_dir).withColumn("bit_count", F.size("bits")),
+        _index(ingredients, data_dir).withColumn("bit_count", F.size("bits")),
         indexed=F.count("*"),
-        skipped=read_table(spark, data_dir, "ingredients").count() - F.count("*"),
+        skipped=total - F.count("*"),
     )
+    saved = store.table(SAVED_INDEX)
+    saved.files.write_text(f"{saved.current_folders()[0]}/{BUILT_FROM}", built_from)
+    return index
 
 
-def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_fingerprints(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A 2048-bit fingerprint of each name, to compare ingredients that have no structure.
 
     Each run of three characters sets one bit. Case and spacing make no difference.
     """
     return (
-        read_table(spark, data_dir, "ingredients", spread=True)
+        current_catalogue(spark, data_dir, settings, spread=True)
         .where(is_filled("inci_name"))
         .withColumn("shingles", shingles(folded("inci_name")))
         .select(
@@ -100,8 +133,9 @@ def similar_ingredients(
     """
     store = Store(spark, settings.out_dir)
     asked = read_table(spark, data_dir, "similarity_requests")
-    requests = materialize(resolve_names(asked, read_table(spark, data_dir, "ingredients")))
-    index = _searched_index(spark, data_dir, settings)
+    ingredients = current_catalogue(spark, data_dir, settings)
+    requests = materialize(resolve_names(asked, ingredients))
+    index = _searched_index(ingredients, data_dir, settings)
 
     def answer() -> DataFrame:
         found = nearest_ingredients(_with_requested_bits(requests, data_dir), index)
@@ -120,20 +154,26 @@ def structure_search(
     too.
     """
     requests = _with_requested_bits(_structure_requests(spark, data_dir), data_dir)
-    return nearest_ingredients(requests, _searched_index(spark, data_dir, settings))
+    ingredients = current_catalogue(spark, data_dir, settings)
+    return nearest_ingredients(requests, _searched_index(ingredients, data_dir, settings))
 
 
-def computed_structure_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def computed_structure_search(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The ingredients closest to any valid requested structure, even one never seen before.
 
-    Requests and ingredients are both fingerprinted here, so no `structures` table is needed.
+    Requests and ingredients are both fingerprinted here, so no `structures` table is needed, and
+    it doesn't matter whether a ring is written as aromatic or with double bonds.
     """
-    ingredients = read_table(spark, data_dir, "ingredients", spread=True)
+    ingredients = current_catalogue(spark, data_dir, settings, spread=True)
     index = fingerprint_structures(ingredients.select("ingredient_id", "inci_name", "smiles"))
     return nearest_ingredients(fingerprint_structures(_structure_requests(spark, data_dir)), index)
 
 
-def similar_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_name_search(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The other ingredients whose names are closest to each requested name, by shared trigrams.
 
     This answers what a search by structure cannot: misspelt names, extracts and mixtures.
@@ -143,43 +183,52 @@ def similar_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.where(is_filled("inci_name")).withColumn("bits", name_bits("inci_name"))
 
     requests = read_table(spark, data_dir, "similarity_requests")
-    ingredients = read_table(spark, data_dir, "ingredients", spread=True)
+    ingredients = current_catalogue(spark, data_dir, settings, spread=True)
     return nearest_ingredients(with_bits(requests), with_bits(ingredients))
 
 
-def similar_structure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_structure_pairs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """All pairs of ingredients whose structures are at least 0.85 similar.
 
     None is missed. Each pair comes once, with `id_a` below `id_b`.
     """
-    return structure_similarity.ingredient_pairs(_fingerprints(spark, data_dir), ANALOGUE)
+    return structure_similarity.ingredient_pairs(_fingerprints(spark, data_dir, settings), ANALOGUE)
 
 
-def similar_structure_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_structure_pairs_approx(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Nearly all pairs that are at least 0.7 similar, where the exact search is too dear.
 
     Every pair returned is a true one with its exact similarity. About one in a hundred at the very
     threshold is missed, and the same ones on every run.
     """
-    index = _fingerprints(spark, data_dir)
-    return structure_similarity.ingredient_pairs(index, RELATED, exact=False).drop("shared_bits")
+    index = _fingerprints(spark, data_dir, settings)
+    pairs = structure_similarity.ingredient_pairs(index, RELATED, settings.band_size)
+    return pairs.drop("shared_bits")
 
 
-def structure_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def structure_families(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The chemical families that chains of similar structures form.
 
     One row per indexed ingredient, with the lowest id in its family and the family's size.
     """
-    return structure_similarity.families(_fingerprints(spark, data_dir), ANALOGUE)
+    return structure_similarity.families(_fingerprints(spark, data_dir, settings), ANALOGUE)
 
 
-def structure_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
+def structure_representatives(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A non-redundant set of representative ingredients, with a close one for every other.
 
     One row per indexed ingredient. No two representatives are 0.85 similar, and every other
     ingredient is at least that similar to its own.
     """
-    return structure_similarity.representatives(_fingerprints(spark, data_dir), ANALOGUE)
+    return structure_similarity.representatives(_fingerprints(spark, data_dir, settings), ANALOGUE)
 
 
 def all_neighbours_approx(
@@ -190,8 +239,10 @@ def all_neighbours_approx(
     Neighbours have another name and a similarity of at least 0.6. A few near that bound may be
     missed.
     """
-    index = _fingerprints(spark, data_dir, "inci_name")
-    neighbours = structure_similarity.all_neighbours(index, NEIGHBOURING, NEIGHBOURS_KEPT)
+    index = _fingerprints(spark, data_dir, settings, "inci_name")
+    neighbours = structure_similarity.all_neighbours(
+        index, NEIGHBOURING, NEIGHBOURS_KEPT, settings.band_size
+    )
     return Store(spark, settings.out_dir).publish("neighbours", neighbours)
 
 
@@ -205,6 +256,7 @@ def cheaper_substitutes(
     """
     offers = ingredient_offers(spark, data_dir, settings)
     lowest = offers.groupBy("ingredient_id").agg(F.min(PRICE).alias("price"))
-    priced = _index(spark, data_dir, "restriction", "function_list").join(lowest, "ingredient_id")
-    candidates = materialize(priced.drop("inci_name", "smiles"))
+    ingredients = current_catalogue(spark, data_dir, settings)
+    index = _index(ingredients, data_dir, "restriction", "function_list")
+    candidates = materialize(index.join(lowest, "ingredient_id").drop("inci_name", "smiles"))
     return structure_similarity.substitutes(candidates, RELATED)

@@ -1,7 +1,11 @@
-"""Jobs that fill the star schema, whose tables lie under `star/` in the output folder."""
+"""Jobs that fill the star schema, whose tables lie under `star/` in the output folder.
+
+Once a catalogue has been imported there, every job links its rows to the imported ingredients.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +17,9 @@ from catalogspark.operators.pricing import PRICE
 from catalogspark.operators.star import STAR
 from catalogspark.plans.pricing import priced_listings
 from catalogspark.plans.stored import (
+    current_catalogue,
     exported_catalogue,
+    has_star,
     searchable_catalogue,
     star_table,
     stored_table,
@@ -22,7 +28,7 @@ from catalogspark.plans.stored import (
 from catalogspark.session import materialize, together
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.store import Store
-from catalogspark.sources.tables import conform, read_table
+from catalogspark.sources.tables import conform, has_table, read_table
 
 
 def load(store: Store, name: str, rows: DataFrame, *extra: str) -> DataFrame:
@@ -30,14 +36,25 @@ def load(store: Store, name: str, rows: DataFrame, *extra: str) -> DataFrame:
     return star_table(store, name).replace(conform(rows, ", ".join([STAR[name].schema, *extra])))
 
 
+def _bound_to_star(spark: SparkSession, settings: Settings) -> Settings:
+    """A job cannot start afresh from the input tables when it writes into an imported star."""
+    bound = replace(settings, fresh=False)
+    return bound if has_star(spark, bound) else settings
+
+
+def _linked_catalogue(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return current_catalogue(spark, data_dir, _bound_to_star(spark, settings))
+
+
 def import_catalogue(catalogue: DataFrame, store: Store) -> dict[str, DataFrame]:
     """Empty all star tables, then load and return `ingredients` and `functional_roles`."""
     clearings = (partial(star_table(store, name).clear, STAR[name].schema) for name in STAR)
     together(store.spark, *clearings)
+    firsts = star.ingredient_rows(catalogue)
     nameless = star.importable(catalogue).where(f"NOT {star.HAS_NAME}")
     ingredients, _ = together(
         store.spark,
-        lambda: load(store, "ingredients", star.ingredient_rows(catalogue)),
+        lambda: load(store, "ingredients", firsts, star.INGREDIENT_DETAILS),
         lambda: store.quarantine("nameless_ingredients", nameless),
     )
     roles = load(store, "functional_roles", star.role_rows(catalogue, ingredients))
@@ -52,7 +69,8 @@ def star_import(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     store = Store(spark, settings.out_dir)
     loaded = import_catalogue(exported_catalogue(spark, data_dir, settings), store)
     store.report("star_integrity", quality.integrity(loaded).first().asDict())
-    return star.with_role_text(loaded["ingredients"], loaded["functional_roles"]).selectExpr(
+    ingredients = conform(loaded["ingredients"], STAR["ingredients"].schema)
+    return star.with_role_text(ingredients, loaded["functional_roles"]).selectExpr(
         "inci_name", "ingredient_id AS star_id", "* EXCEPT (inci_name, ingredient_id)"
     )
 
@@ -68,6 +86,15 @@ def ingredient_roles_view(
     return catalogue.select("ingredient_id", "inci_name", "cas_no", "roles", "role_count")
 
 
+def _listed_roles(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The catalogue's roles. They reach an imported star by name, since its ids may be others."""
+    ingredients = current_catalogue(spark, data_dir, settings)
+    has_export = settings.export_path or has_table(spark, data_dir, "ingredients")
+    if has_export and has_star(spark, settings):
+        return star.roles_by_name(exported_catalogue(spark, data_dir, settings), ingredients)
+    return star.listed_roles(ingredients, "ingredient_id")
+
+
 def roles_insert_ignore(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -76,13 +103,13 @@ def roles_insert_ignore(
     Returns each pair once, with `action` 'kept' or 'inserted'. In the saved table, stored ids stay
     and new rows get unused ones. Stored rows without ingredient or role are set aside.
     """
-    store = Store(spark, settings.out_dir)
+    store, settings = Store(spark, settings.out_dir), _bound_to_star(spark, settings)
     stored = stored_table(spark, data_dir, settings, "functional_roles")
     incomplete = stored.where("ingredient_id IS NULL OR role IS NULL")
-    ingredients = read_table(spark, data_dir, "ingredients")
+    listed = _listed_roles(spark, data_dir, settings)
     pairs, _ = together(
         spark,
-        lambda: materialize(star.insert_missing_roles(stored, ingredients)),
+        lambda: materialize(star.insert_missing_roles(stored, listed)),
         lambda: store.quarantine("incomplete_roles", incomplete),
     )
     numbered = star.fill_ids(pairs, stored, "role_id", ["ingredient_id", "role"])
@@ -98,7 +125,7 @@ def descriptor_store(
     Returns one row per ingredient, with `action` 'inserted', 'updated' or 'kept'. In the saved
     table, stored ids stay and new rows get unused ones.
     """
-    store = Store(spark, settings.out_dir)
+    store, settings = Store(spark, settings.out_dir), _bound_to_star(spark, settings)
     stored = stored_table(spark, data_dir, settings, "molecular_descriptors")
     ingredients = stored_table(spark, data_dir, settings, "ingredients")
     attached = descriptors.attach_descriptors(ingredients, structures_of(ingredients, data_dir))
@@ -177,7 +204,7 @@ def star_synonyms(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
     One row per ingredient and cleaned name, with the most trusted source that uses it.
     """
-    ingredients = read_table(spark, data_dir, "ingredients")
+    ingredients = _linked_catalogue(spark, data_dir, settings)
     return _load_synonyms(Store(spark, settings.out_dir), data_dir, ingredients).drop("synonym_id")
 
 
@@ -186,7 +213,7 @@ def star_regulatory(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
     One row per ingredient and wording. `in_catalogue` is false for those known only from listings.
     """
-    ingredients = read_table(spark, data_dir, "ingredients")
+    ingredients = _linked_catalogue(spark, data_dir, settings)
     written = _load_regulatory(Store(spark, settings.out_dir), data_dir, ingredients)
     return written.drop("reg_id", "regulation_ref")
 
@@ -200,7 +227,7 @@ def star_availability(
     """
     store = Store(spark, settings.out_dir)
     suppliers = _load_suppliers(store, data_dir)
-    ingredients = read_table(spark, data_dir, "ingredients")
+    ingredients = _linked_catalogue(spark, data_dir, settings)
     written = _load_availability(store, data_dir, ingredients, suppliers)
     return star.with_supplier_names(written, suppliers).selectExpr(
         "ingredient_id", "supplier", "in_stock", "availability_id AS listing_id", "listed_at"
@@ -215,7 +242,7 @@ def star_pricing(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """
     store = Store(spark, settings.out_dir)
     suppliers = _load_suppliers(store, data_dir)
-    ingredients = read_table(spark, data_dir, "ingredients")
+    ingredients = _linked_catalogue(spark, data_dir, settings)
     priced = priced_listings(spark, data_dir, settings)
     written = _load_pricing(store, priced, ingredients, suppliers)
     tables = {"ingredients": ingredients, "suppliers": suppliers, "pricing": written}
@@ -227,16 +254,10 @@ def star_pricing(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def star_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fill all eight star tables against the same ingredients; count each one's rows and faults.
-
-    Unlike the jobs for single tables, this links listings to the imported ingredients only, so that
-    no table refers to a row that the import dropped.
-    """
+    """Fill all eight star tables against the same ingredients; count each one's rows and faults."""
     store = Store(spark, settings.out_dir)
-    catalogue = exported_catalogue(spark, data_dir, settings)
-    tables = import_catalogue(catalogue, store)
+    tables = import_catalogue(exported_catalogue(spark, data_dir, settings), store)
     ingredients = tables["ingredients"]
-    restricted = ingredients.join(catalogue.select("ingredient_id", "restriction"), "ingredient_id")
     suppliers = tables["suppliers"] = _load_suppliers(store, data_dir)
     priced = priced_listings(spark, data_dir, settings)
     described = (
@@ -246,7 +267,7 @@ def star_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     )
     loaders = {
         "synonyms": lambda: _load_synonyms(store, data_dir, ingredients),
-        "regulatory_status": lambda: _load_regulatory(store, data_dir, restricted),
+        "regulatory_status": lambda: _load_regulatory(store, data_dir, ingredients),
         "availability": lambda: _load_availability(store, data_dir, ingredients, suppliers),
         "pricing": lambda: _load_pricing(store, priced, ingredients, suppliers),
         "molecular_descriptors": lambda: load(store, "molecular_descriptors", described),

@@ -11,7 +11,14 @@ from catalogspark.session import materialize
 from catalogspark.settings import Settings
 from catalogspark.sources import formats
 from catalogspark.sources.store import Store, Table
-from catalogspark.sources.tables import SCHEMAS, conform, empty_table, has_table, read_table
+from catalogspark.sources.tables import (
+    SCHEMAS,
+    conform,
+    empty_table,
+    has_table,
+    read_table,
+    table_path,
+)
 
 # Columns of an export made from the inventory, with their names in the catalogue.
 EXPORT_ALIASES = {"cas": "cas_no", "ec": "ec_no", "function": "function_list"}
@@ -34,19 +41,49 @@ def stored_table(spark: SparkSession, data_dir: str, settings: Settings, name: s
     return read_table(spark, data_dir, name)
 
 
-def exported_catalogue(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The CSV export at `export_path`, a file, folder or saved table; or else `ingredients`."""
+def has_star(spark: SparkSession, settings: Settings) -> bool:
+    """Whether a catalogue has been imported into `out_dir`, and is to be used."""
+    return _is_in_star(spark, settings, "ingredients")
+
+
+def delivered_catalogue(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The rows of `exported_catalogue`, with just the columns that its files have."""
     if not settings.export_path:
-        return read_table(spark, data_dir, "ingredients")
+        return spark.read.parquet(table_path(data_dir, "ingredients"))
     path = Table(spark, settings.export_path).current_folders() or settings.export_path
     rows = formats.read(spark, path, "csv")
     aliases = {old: new for old, new in EXPORT_ALIASES.items() if new not in rows.columns}
-    rows = rows.withColumnsRenamed(aliases)
+    return rows.withColumnsRenamed(aliases)
+
+
+def exported_catalogue(
+    spark: SparkSession, data_dir: str, settings: Settings, spread: bool = False
+) -> DataFrame:
+    """The CSV export at `export_path`, a file, folder or saved table; or else `ingredients`."""
+    if not settings.export_path:
+        return read_table(spark, data_dir, "ingredients", spread)
+    rows = delivered_catalogue(spark, data_dir, settings)
     if "ingredient_id" not in rows.columns:
         rows = rows.withColumn("ingredient_id", F.monotonically_increasing_id() + 1)
     return materialize(conform(rows, SCHEMAS["ingredients"]))
 
 
+def current_catalogue(
+    spark: SparkSession, data_dir: str, settings: Settings, spread: bool = False
+) -> DataFrame:
+    """The ingredients that jobs search, classify and link to, in the form of `ingredients`.
+
+    They are the star's if one has been imported into `out_dir`, else those of the export at
+    `export_path`, else those of the data folder. The star's role table gives `function_list`.
+    """
+    if not has_star(spark, settings):
+        return exported_catalogue(spark, data_dir, settings, spread)
+    ingredients = stored_table(spark, data_dir, settings, "ingredients")
+    roles = stored_table(spark, data_dir, settings, "functional_roles")
+    listed = with_role_text(ingredients, roles)
+    return listed.withColumn("function_list", F.col("roles")).select(ingredients.columns)
+
+
 def searchable_catalogue(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The stored ingredients, each with its `roles` in one text and their `role_count`.
 
@@ -66,9 +103,9 @@ def searchable_catalogue(spark: SparkSession, data_dir: str, settings: Settings)
     return with_role_text(ingredients, stored_or_empty("functional_roles"))
 
 
-def structures_of(ingredients: DataFrame, data_dir: str) -> DataFrame:
-    """The supplied `structures` table or, if there is none, one computed for these ingredients."""
-    spark = ingredients.sparkSession
+def structures_of(rows: DataFrame, data_dir: str) -> DataFrame:
+    """The supplied `structures` table or, if there is none, one computed for the rows' `smiles`."""
+    spark = rows.sparkSession
     if has_table(spark, data_dir, "structures"):
         return read_table(spark, data_dir, "structures")
-    return materialize(compute_structures(ingredients))
+    return materialize(compute_structures(rows))

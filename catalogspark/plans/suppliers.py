@@ -26,8 +26,19 @@ def delivered_files(
     if not has_supplier_folder(spark, data_dir, settings):
         return empty_table(spark, SCHEMAS["catalogue_files"])
     if settings.supplier_path:
-        return suppliers.read_supplier_folder(spark.read, settings.supplier_path)
-    return read_table(spark, data_dir, "catalogue_files", spread)
+        files = suppliers.read_supplier_folder(spark, settings.supplier_path)
+    else:
+        files = read_table(spark, data_dir, "catalogue_files", spread)
+    return suppliers.recode_to_utf8(files) if settings.detect_encodings else files
+
+
+def _account_for_files(rows: DataFrame, data_dir: str, settings: Settings) -> DataFrame:
+    """Every delivered file with the number of `rows` that it gave, or with its problem."""
+    spark = rows.sparkSession
+    counted = suppliers.rows_per_file(delivered_files(spark, data_dir, settings), rows)
+    if settings.supplier_path and has_supplier_folder(spark, data_dir, settings):
+        return counted.union(suppliers.passed_over_files(spark, settings.supplier_path))
+    return counted
 
 
 def _csv_records(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -80,7 +91,7 @@ def ingest_folder(store: Store, data_dir: str, settings: Settings) -> DataFrame:
         lambda: _document_rows(files, data_dir, settings),
     )
     rows = store.publish("supplier_rows", _combined(records, document_rows))
-    counted_files = suppliers.rows_per_file(files, rows)
+    counted_files = _account_for_files(rows, data_dir, settings)
     together(
         spark,
         lambda: _list_unread(store.publish("supplier_files", counted_files), store),
@@ -122,10 +133,10 @@ def supplier_csv_parse(
     """
     store = Store(spark, settings.out_dir)
     records = materialize(_csv_records(spark, data_dir, settings))
-    files, rows = _files_of("csv", delivered_files(spark, data_dir, settings)), _sound(records)
+    rows = _sound(records)
     together(
         spark,
-        lambda: _list_unread(suppliers.rows_per_file(files, rows), store),
+        lambda: _list_unread(_files_of("csv", _account_for_files(rows, data_dir, settings)), store),
         lambda: _set_aside_long(records, store),
     )
     return rows
@@ -151,7 +162,8 @@ def supplier_page_parse(
     """
     files = _files_of("page", delivered_files(spark, data_dir, settings))
     rows = _document_rows(files, data_dir, settings)
-    _list_unread(suppliers.rows_per_file(files, rows), Store(spark, settings.out_dir))
+    counted = _files_of("page", _account_for_files(rows, data_dir, settings))
+    _list_unread(counted, Store(spark, settings.out_dir))
     return rows
 
 
@@ -170,5 +182,4 @@ def supplier_file_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The rows that each delivered file gives, or why it gives none: which suppliers to chase."""
-    files = delivered_files(spark, data_dir, settings)
-    return suppliers.rows_per_file(files, supplier_rows(spark, data_dir, settings))
+    return _account_for_files(supplier_rows(spark, data_dir, settings), data_dir, settings)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -38,6 +38,7 @@ SESSION_CONFIG = {
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+_steps_until_exit: dict[str, str] = {}
 
 
 def build_session(
@@ -82,6 +83,14 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             _steps_folder.reset(outer)
 
 
+def _application_steps(spark: SparkSession) -> str:
+    """Where intermediate results lie outside `temporary_steps`, until the application ends."""
+    parent = shared_dir(spark)
+    if parent not in _steps_until_exit:
+        _steps_until_exit[parent] = FileSystem(spark, parent).subfolder_until_exit(parent)
+    return _steps_until_exit[parent]
+
+
 def observe(frame: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     """Have aggregates computed on the side while `frame` is written, which saves a pass."""
     observation = Observation()
@@ -89,16 +98,15 @@ def observe(frame: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame,
     return frame.observe(observation, *named), observation
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `frame` once, into the shared folder, and return it as read from there.
 
     The result survives the loss of executors and has no lineage. As Parquet, it also lets later
     steps prune its columns and plan joins on its true size.
     """
     spark = frame.sparkSession
-    folder = _steps_folder.get()
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_shared_folder(spark, "step")
-    frame.write.parquet(path)
+    path = f"{_steps_folder.get() or _application_steps(spark)}/{uuid.uuid4().hex}"
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 

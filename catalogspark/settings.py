@@ -29,7 +29,9 @@ class Settings:
             replace earlier outputs or to resume. Unset, each run gets a new shared folder.
         inventory_path: A folder of raw inventory CSV files, in place of `inventory_lines`.
         supplier_path: A folder of raw supplier files, in place of `catalogue_files`.
-        export_path: An exported catalogue CSV, read when the stored tables are missing or empty.
+        detect_encodings: Also read supplier CSV files in UTF-16, and take Windows-1252 where
+            Latin-1 would be assumed.
+        export_path: An exported catalogue CSV, in place of `ingredients`.
         use_inventory, use_lookups, use_suppliers: The sources that enter the catalogue.
         fuzzy_threshold: The ratio from which two names count as the same.
         split_numbers: In `catalogue_build` and `dedup_hybrid`, take the first valid registry
@@ -39,16 +41,22 @@ class Settings:
         ordered_export: Sort the catalogue's CSV export by registry number, which costs a shuffle.
         max_error_rate: The share of faulty rows above which a feed stops publication.
         rates: Exchange and VAT rates.
-        lookup_cap: The most rows that one run enriches; 0 or None means all.
+        band_size: The hashes in a band of the approximate structure and name searches. Each one
+            more cuts the meetings of unrelated items about fivefold, and takes half as many bands
+            again. Recall stays the same. Use 5 from 60,000 distinct items, 7 from 1.5 million and
+            9 from 40 million.
+        lookup_cap: The most rows that one run enriches, least tried first; 0 or None means all.
         next_batch_size: The rows picked for the next capped run; 0 or None means all.
         save_every: Enrichment saves its progress after about this many rows.
         fresh: Start from the input tables, not from what earlier runs saved in `out_dir`.
         stream_batches: The number of batches in which a table is replayed as a stream.
+        batch_bytes: The most input that a stream takes in one batch, unless one file is larger.
     """
 
     out_dir: str | None = None
     inventory_path: str | None = None
     supplier_path: str | None = None
+    detect_encodings: bool = False
     export_path: str | None = None
     use_inventory: bool = True
     use_lookups: bool = True
@@ -59,17 +67,20 @@ class Settings:
     ordered_export: bool = False
     max_error_rate: float = 0.10
     rates: Rates = field(default_factory=Rates)
+    band_size: int = 4
     lookup_cap: int | None = None
     next_batch_size: int | None = 200
     save_every: int = 50_000_000
     fresh: bool = False
     stream_batches: int = 3
+    batch_bytes: int = 64 << 30
 
     def __post_init__(self) -> None:
         if not 0 < self.fuzzy_threshold <= 1:
             raise ValueError("fuzzy_threshold must be above 0 and at most 1")
-        if min(self.save_every, self.stream_batches) < 1:
-            raise ValueError("save_every and stream_batches must be at least 1")
+        for name in ("band_size", "save_every", "stream_batches", "batch_bytes"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
         if min(self.lookup_cap or 0, self.next_batch_size or 0) < 0:
             raise ValueError("lookup_cap and next_batch_size must not be negative")
 

@@ -7,10 +7,24 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def signature(spark: SparkSession, paths: list[str]) -> str:
+    """Changes when a file at or below these URIs comes, goes or is written. No content is read."""
+    if not paths:
+        return ""
+    literal = [_without_wildcards(unquote(path)) for path in paths]
+    files = spark.read.load(literal, "binaryFile", recursiveFileLookup=True)
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds `path`."""
 
@@ -30,6 +44,29 @@ class FileSystem:
             return None
         return self._system.getFileStatus(location).getLen()
 
+    def total_size(self, path: str) -> int:
+        """The bytes in all files at or below `path`."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of `path`, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def hidden_files(self, folder: str) -> list[str]:
+        """The files that Spark passes over, as their name or a subfolder's starts with _ or a dot."""
+        hidden, above = [], ""
+        while len(self._glob(folder, f"{above}*")):
+            hidden += self._glob(folder, f"{above}[_.]*")
+            above += "*/"
+        found = set()
+        while hidden:
+            status = hidden.pop()
+            if status.isDirectory():
+                hidden += self._system.listStatus(status.getPath())
+            else:
+                found.add(status.getPath().toString())
+        return sorted(found)
+
     def count_row_groups(self, path: str) -> int:
         """The row groups in a Parquet file. Each is read by a single task."""
         reader_class = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
@@ -56,13 +93,22 @@ class FileSystem:
     @contextmanager
     def temporary_subfolder(self, parent: str) -> Iterator[str]:
         """Make a folder with a new random name, and remove it again after the block."""
-        made = f"{parent}/catalogspark-steps-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(made))
+        made = self._new_subfolder(parent)
         try:
             yield made
         finally:
             self._system.delete(self._path(made), True)
 
+    def subfolder_until_exit(self, parent: str) -> str:
+        """Make a folder with a new random name, which is removed when the application ends."""
+        made = self._new_subfolder(parent)
+        self._system.deleteOnExit(self._path(made))
+        return made
+
+    def _new_subfolder(self, parent: str) -> str:
+        made = f"{parent}/catalogspark-steps-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(made))
+        return made
+
     def _glob(self, folder: str, pattern: str) -> Any:
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-        return self._system.globStatus(self._path(f"{literal}/{pattern}")) or []
+        return self._system.globStatus(self._path(f"{_without_wildcards(folder)}/{pattern}")) or []

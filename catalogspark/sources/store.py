@@ -103,9 +103,9 @@ class Table:
             self._write(rows, folder)
         return formats.read(rows.sparkSession, folder, self.file_format, rows.schema)
 
-    def compact(self, beyond: int = 1) -> None:
-        """Fold the table into one whole version if it is made up of more than `beyond`."""
-        if len(self.current_folders()) > beyond:
+    def compact(self) -> None:
+        """Fold the table into one whole version, if it is made up of several."""
+        if len(self.current_folders()) > 1:
             with self.new_version(WHOLE, self._last_number()) as folder:
                 self._write(self.read(), folder)
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -15,6 +18,7 @@ from catalogspark.operators.columns import with_costly_columns
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.ordering import number_rows, top_per_group
 from catalogspark.session import materialize
+from catalogspark.sources.files import FileSystem
 
 # The standard columns with the pattern sought in a lower-cased header; the first hit wins.
 HEADER_PATTERNS = {
@@ -37,22 +41,87 @@ SHEET_HEADER_MARK = "[Nn]ame|[Ii]ngr|[Cc]AS"
 PAGE_DATA_MARK = "[0-9]{2,7}-[0-9]{2}-[0-9]"
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
+# What marks a file as UTF-16: a byte-order mark, or a zero byte in its first character.
+LOOKS_LIKE_UTF16 = "hex(substring(file_bytes, 1, 2)) RLIKE '^(FFFE|FEFF|00..|..00)'"
 
-def read_supplier_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+
+def read_supplier_folder(
+    spark: SparkSession, folder: str, watcher: DataStreamReader | None = None
+) -> DataFrame:
     """One row per file in a folder or below it, in the form of the `catalogue_files` table.
 
-    `reader` is `spark.read` or `spark.readStream`. A file keeps its id when others come and go.
+    With a `watcher`, the files come as a stream. The id follows from a file's path within the
+    folder, so it stays when other files come and go, and when the folder moves.
     """
-    files = reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    files = _binary_files(spark, folder, watcher)
     return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        *_identity(spark, folder),
         F.col("modificationTime").alias("sent_at"),
         F.col("content").alias("file_bytes"),
     )
 
 
+def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder for which Spark's reader gives no row, in the form of `rows_per_file`."""
+    files = _binary_files(spark, folder)
+    problems = dict.fromkeys(map(unquote, files.inputFiles()), "no content")
+    hidden = FileSystem(spark, folder).hidden_files(folder)
+    problems |= dict.fromkeys(hidden, "not read: its name or its folder's starts with _ or a dot")
+    columns = [pa.array(values, pa.string()) for values in (problems, problems.values())]
+    listed = spark.createDataFrame(pa.table(columns, ["path", "problem"]))
+    identity = _identity(spark, folder)
+    unread = listed.select(*identity, "problem").join(files.select(identity), "file_id", "anti")
+    return describe_files(unread).selectExpr(
+        "file_id", "file_name", "file_format", "0L AS row_count", "problem"
+    )
+
+
+def _binary_files(
+    spark: SparkSession, folder: str, watcher: DataStreamReader | None = None
+) -> DataFrame:
+    reader = watcher or spark.read
+    return reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+
+
+def _identity(spark: SparkSession, folder: str) -> list[Column]:
+    """The `file_id` and `file_name` of a `path` in the folder."""
+    root = re.sub(SCHEME_AND_HOST, "", FileSystem(spark, folder).qualified(folder)).rstrip("/")
+    within = F.substr(F.regexp_replace("path", SCHEME_AND_HOST, ""), F.lit(len(root) + 1))
+    name = F.substring_index("path", "/", -1)
+    return [F.xxhash64(within).alias("file_id"), name.alias("file_name")]
+
+
+def recode_to_utf8(files: DataFrame) -> DataFrame:
+    """Rewrite the CSV files that are in UTF-16 or Windows-1252, and note their `found_encoding`."""
+
+    def recode(content: bytes | None) -> tuple[str | None, bytes | None]:
+        if content is None:
+            return None, None
+        if content[:2] == b"\xff\xfe" or content[1:2] == b"\0":
+            encoding = "utf-16le"
+        elif content[:2] == b"\xfe\xff" or content[:1] == b"\0":
+            encoding = "utf-16be"
+        else:
+            encoding = "windows-1252"
+        return encoding, content.decode(encoding, "replace").encode()
+
+    def recode_batch(contents: pa.Array) -> pa.Array:
+        recoded = pa.struct({"encoding": pa.string(), "content": pa.binary()})
+        return pa.array(map(recode, contents.to_pylist()), recoded)
+
+    is_foreign = f"file_format = 'csv' AND ({LOOKS_LIKE_UTF16} OR NOT is_valid_utf8(file_bytes))"
+    foreign = F.when(F.expr(is_foreign), F.col("file_bytes"))
+    recoded = F.arrow_udf(recode_batch, "encoding string, content binary")(foreign)
+    described = describe_files(files).withColumn("recoded", recoded)
+    return described.selectExpr(
+        "* EXCEPT (file_bytes, recoded)",
+        "coalesce(recoded.content, file_bytes) AS file_bytes",
+        "recoded.encoding AS found_encoding",
+    )
+
+
 def describe_files(files: DataFrame) -> DataFrame:
     """Add the `supplier` and `file_format` that follow from each file's name."""
     extension = F.lower(F.regexp_extract("file_name", r"\.([^.]*)\z", 1))
@@ -74,6 +143,7 @@ def detect_dialects(files: DataFrame) -> DataFrame:
         "is_valid_utf8(string(content)) AS is_utf8",
         "if(is_utf8, string(content), decode(content, 'ISO-8859-1')) AS text",
     )
+    was = "coalesce(found_encoding, 'utf-8')" if "found_encoding" in files.columns else "'utf-8'"
     header = F.col("header_line")
     outside_quotes = F.regexp_replace(header, '"[^"]*"', "")
     separator = first_that_applies(
@@ -85,7 +155,7 @@ def detect_dialects(files: DataFrame) -> DataFrame:
         .withColumn("separator", separator)
         .select(
             "*",
-            F.expr("nvl2(header_line, if(is_utf8, 'utf-8', 'iso-8859-1'), NULL) AS encoding"),
+            F.expr(f"nvl2(header_line, if(is_utf8, {was}, 'iso-8859-1'), NULL) AS encoding"),
             delimited.fields(header, "separator").alias("headers"),
         )
         .drop("content", "is_utf8", "header_line")
@@ -227,19 +297,27 @@ def parse_documents(files: DataFrame, cells: DataFrame) -> DataFrame:
 def rows_per_file(
     files: DataFrame, rows: DataFrame, readable: Collection[str] = frozenset(FORMATS.values())
 ) -> DataFrame:
-    """Every file with its `row_count` and, if it gave no rows, the reason as `problem`."""
-    problem = first_that_applies(
+    """Every file with its `row_count` and, if it gave no rows or doubtful ones, the `problem`."""
+    is_zip = F.expr("startswith(file_bytes, X'504B')")
+    why_none = first_that_applies(
         [
             (~F.col("file_format").isin(*readable), "unsupported format"),
+            ((F.col("file_format") == "sheet") & ~is_zip, "not read: no .xlsx workbook"),
             (F.expr("file_format <> 'csv'"), "no table found"),
             (F.expr("coalesce(length(file_bytes), 0) = 0"), "no content"),
         ],
         "no sound record below the header",
     )
+    misread = F.expr(f"file_format = 'csv' AND {LOOKS_LIKE_UTF16}")
+    doubt = F.when(misread, "misread: looks like UTF-16, which needs detect_encodings")
     named = ["file_id", "file_name", "file_format"]
     return (
         describe_files(files)
-        .select(*named, problem.alias("problem"))
+        .select(*named, why_none.alias("why_none"), doubt.alias("doubt"))
         .join(rows.groupBy("file_id").count(), "file_id", "left")
-        .selectExpr(*named, "coalesce(count, 0) AS row_count", "nvl2(count, NULL, problem) problem")
+        .selectExpr(
+            *named,
+            "coalesce(count, 0) AS row_count",
+            "coalesce(doubt, nvl2(count, NULL, why_none)) AS problem",
+        )
     )

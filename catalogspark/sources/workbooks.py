@@ -22,6 +22,10 @@ ship_with_tasks(__name__)
 NEEDED_PARTS = re.compile(
     r"xl/(workbook|sharedStrings|worksheets/[^/]+|_rels/workbook)\.xml(\.rels)?"
 )
+
+# A number is stored with all its binary noise, often with an exponent. This gives it as it shows.
+PLAIN_DECIMAL = "0." + "#" * 15
+
 UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
 
 
@@ -96,7 +100,9 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     letters = F.regexp_extract_all(_attribute("cell", "r"), F.lit("(?<![A-Z]{3})[A-Z]"), 0)
     column_no = F.aggregate(letters, F.lit(0), lambda n, letter: n * 26 + F.ascii(letter) - 64)
     kind, value = _attribute("cell", "t"), F.get(_elements("cell", "v", 1), 0)
-    own_text = F.when(kind == "inlineStr", _text_in("cell")).otherwise(_unescaped(value))
+    number = F.when(kind.isNull() | (kind == "n"), value.try_cast("double"))
+    shown = F.coalesce(F.call_function("format_number", number, F.lit(PLAIN_DECIMAL)), value)
+    own_text = F.when(kind == "inlineStr", _text_in("cell")).otherwise(_unescaped(shown))
     read = cells.select(
         *where,
         "row",

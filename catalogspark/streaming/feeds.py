@@ -6,27 +6,32 @@ its saved progress, and a batch that was cut short is neither lost nor stored tw
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogspark.functions.cas import canonical_cas, has_cas
 from catalogspark.functions.text import clean_name
 from catalogspark.operators.deduplication import merge_by_number, rate_listings
-from catalogspark.operators.enrichment import enrich_listings
+from catalogspark.operators.enrichment import IS_SETTLED, enrich_listings
 from catalogspark.operators.pricing import PRICE, latest_listings, market_quotes, normalize_prices
 from catalogspark.plans.enrichment import known_compounds
 from catalogspark.session import materialize, together
 from catalogspark.settings import DEFAULTS, Settings
+from catalogspark.sources import suppliers
 from catalogspark.sources.store import Store
-from catalogspark.sources.suppliers import parse_csv_files, read_supplier_folder, rows_per_file
-from catalogspark.streaming.runner import arriving_rows, catch_up, file_watcher, maintain
+from catalogspark.streaming.runner import (
+    arriving_rows,
+    catch_up,
+    file_watcher,
+    maintain,
+    store_batch,
+)
 
 ENRICHED_SCHEMA = """
     listing_id bigint, canonical_cas string, outcome string, cid string, smiles string,
     formula string"""
 
-# A watched folder of raw supplier files is taken in batches of at most this many.
-FILES_PER_BATCH = 10_000
-
 
 def stream_drop_folder(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -39,13 +44,17 @@ def stream_drop_folder(
     store = Store(spark, settings.out_dir)
     offers, skipped = store.table("arrived_offers"), store.table("quarantine/skipped_arrivals")
     if settings.supplier_path:
-        watcher = file_watcher(spark, FILES_PER_BATCH)
-        arriving = read_supplier_folder(watcher, settings.supplier_path)
+        watcher = file_watcher(spark, maxBytesPerTrigger=settings.batch_bytes)
+        arriving = suppliers.read_supplier_folder(spark, settings.supplier_path, watcher)
+        unseen = suppliers.passed_over_files(spark, settings.supplier_path)
+        store.quarantine("unseen_arrivals", unseen)
     else:
-        arriving = arriving_rows(store, data_dir, "catalogue_files", settings.stream_batches)
+        arriving = arriving_rows(store, data_dir, "catalogue_files", settings)
+    if settings.detect_encodings:
+        arriving = suppliers.recode_to_utf8(arriving)
 
     def priced_rows(files: DataFrame) -> DataFrame:
-        records = parse_csv_files(files).where("row_no IS NOT NULL")
+        records = suppliers.parse_csv_files(files).where("row_no IS NOT NULL")
         return normalize_prices(records, settings.rates).select(
             "file_id",
             "row_no",
@@ -56,8 +65,9 @@ def stream_drop_folder(
         )
 
     def append(files: DataFrame, batch: int) -> None:
-        added = offers.add(priced_rows(files), batch)
-        skipped.add(rows_per_file(files, added, readable=["csv"]).dropna(subset="problem"), batch)
+        added = store_batch(offers, priced_rows(files), batch)
+        counted = suppliers.rows_per_file(files, added, readable=["csv"])
+        store_batch(skipped, counted.dropna(subset="problem"), batch)
 
     catch_up(arriving, store, "arrived_offers", append)
     return offers.read() if offers.exists() else offers.read(priced_rows(arriving).schema)
@@ -66,23 +76,28 @@ def stream_drop_folder(
 def stream_enrich(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add known compound data to arriving listings, and queue the numbers still to be asked.
 
-    One row per listing. Numbers never asked for, or not answered, are kept in `numbers_to_ask`.
+    One row per listing. Numbers never asked for, or not answered, wait in `numbers_to_ask` until a
+    run finds that the service has answered them.
     """
     store = Store(spark, settings.out_dir)
     enriched = store.table("enriched_listings")
     queue = store.table("numbers_to_ask", key=["canonical_cas"])
     listings, compounds = together(
         spark,
-        lambda: arriving_rows(store, data_dir, "listings", settings.stream_batches),
+        lambda: arriving_rows(store, data_dir, "listings", settings),
         lambda: materialize(known_compounds(spark, data_dir)),
     )
 
     def append(numbered: DataFrame, batch: int) -> None:
-        added = enriched.add(enrich_listings(numbered, compounds), batch)
+        added = store_batch(enriched, enrich_listings(numbered, compounds), batch)
         waiting = added.where("outcome IN ('not_asked', 'unanswered')")
-        queue.add(waiting.select("canonical_cas", "outcome").distinct(), batch)
+        # Queueing a number twice changes nothing, so the queue need not keep track of batches.
+        store_batch(queue, waiting.select("canonical_cas", "outcome").distinct(), None)
 
     numbered = listings.select("listing_id", "smiles", canonical_cas("cas").alias("canonical_cas"))
+    if queue.exists():
+        answered = compounds.where(IS_SETTLED).selectExpr("cas AS canonical_cas")
+        queue.replace(queue.read().join(answered, "canonical_cas", "anti"))
     catch_up(numbered, store, "enriched_listings", append)
     return enriched.read(or_empty=ENRICHED_SCHEMA)
 
@@ -95,7 +110,7 @@ def stream_current_offers(
     One row per supplier and registry number. The quote's own time decides which is current.
     """
     store = Store(spark, settings.out_dir)
-    listings = arriving_rows(store, data_dir, "listings", settings.stream_batches)
+    listings = arriving_rows(store, data_dir, "listings", settings)
     key = ["supplier", "canonical_cas"]
     current = latest_listings(market_quotes(listings, settings.rates), key, [PRICE, "in_stock"])
     offers = current.selectExpr(
@@ -112,15 +127,16 @@ def stream_catalogue_merge(
     Listings without a number are collected in `unnumbered_listings` for the fuzzy pass.
     """
     store = Store(spark, settings.out_dir)
-    listings = arriving_rows(store, data_dir, "listings", settings.stream_batches)
+    listings = arriving_rows(store, data_dir, "listings", settings)
     details = ["source", "ec", "function_list", "restriction", "smiles"]
     merged = merge_by_number(rate_listings(listings), ["listing_id", *details]).select(
         "canonical_cas", "canonical_name", "listing_id", "merged_rows", *details
     )
     aside = "unnumbered_listings"
+    set_aside = partial(store_batch, store.table(aside))
     catalogue, _ = together(
         spark,
         lambda: maintain(merged, store, "merged_listings", ["canonical_cas"]),
-        lambda: catch_up(listings.where(~has_cas("cas")), store, aside, store.table(aside).add),
+        lambda: catch_up(listings.where(~has_cas("cas")), store, aside, set_aside),
     )
     return catalogue

@@ -29,7 +29,7 @@ def stream_source_errors(
     'unknown'.
     """
     store = Store(spark, settings.out_dir)
-    listings = arriving_rows(store, data_dir, "listings", settings.stream_batches)
+    listings = arriving_rows(store, data_dir, "listings", settings)
     day = F.coalesce(utc_day("listed_at").cast("string"), F.lit("unknown"))
     groups = [or_empty("source").alias("source"), day.alias("listed_day")]
     rates = error_rates(listings, groups, settings.max_error_rate)
@@ -44,7 +44,7 @@ def stream_lookup_health(
     One row per endpoint and UTC day. A response delivered twice counts once, however late the copy.
     """
     store = Store(spark, settings.out_dir)
-    responses = arriving_rows(store, data_dir, "lookup_responses", settings.stream_batches)
+    responses = arriving_rows(store, data_dir, "lookup_responses", settings)
     counted = {
         "calls": "true",
         "ok": "status = 200",

@@ -10,28 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from catalogspark.session import SHUFFLE_PARTITIONS, shuffle_width
+from catalogspark.settings import Settings
 from catalogspark.sources.files import FileSystem
-from catalogspark.sources.store import Store
+from catalogspark.sources.store import Store, Table
 from catalogspark.sources.tables import COSTLY_TASK_BYTES, SCHEMAS, read_table, table_path
 
-# A table of changes is folded once it is made up of this many batches, so that reads stay cheap.
+# A stream's table is folded once it is made up of this many batches, so that reads stay cheap. They
+# must also have added this share to its size, so that no row is rewritten more than a few times.
 BATCHES_BEFORE_COMPACTION = 32
+GROWTH_BEFORE_COMPACTION = 0.25
 
 _starting = threading.Lock()
 
 
-def file_watcher(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+def file_watcher(spark: SparkSession, **bound: int) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips those dated over a week back."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(maxFileAge="36500d", **bound)
 
 
-def arriving_rows(store: Store, data_dir: str, name: str, batches: int) -> DataFrame:
-    """The table as a stream that takes about `batches` batches to catch up.
+def arriving_rows(store: Store, data_dir: str, name: str, settings: Settings) -> DataFrame:
+    """The table as a stream of about `stream_batches` batches, or of `batch_bytes` in each.
 
     A folder is watched where it lies, and files added to it later arrive in later runs. A lone
     file cannot be, so it is first dealt into a landing folder.
     """
-    spark = store.spark
+    spark, batches = store.spark, settings.stream_batches
     folder = table_path(data_dir, name)
     size = FileSystem(spark, folder).file_size(folder)
     if size is not None:
@@ -41,8 +44,12 @@ def arriving_rows(store: Store, data_dir: str, name: str, batches: int) -> DataF
             per_batch = max(min(size // (batches * 2 * COSTLY_TASK_BYTES), cores), 1)
             landing.replace(read_table(spark, data_dir, name).repartition(batches * per_batch))
         (folder,) = landing.current_folders()
-    files = FileSystem(spark, folder).count_files(folder, "[^_.]*")
-    reader = file_watcher(spark, max(math.ceil(files / batches), 1))
+    files = FileSystem(spark, folder)
+    if files.total_size(folder) > settings.batch_bytes:
+        reader = file_watcher(spark, maxBytesPerTrigger=settings.batch_bytes)
+    else:
+        count = files.count_files(folder, "[^_.]*")
+        reader = file_watcher(spark, maxFilesPerTrigger=max(math.ceil(count / batches), 1))
     return reader.schema(SCHEMAS[name]).parquet(folder)
 
 
@@ -82,6 +89,17 @@ def catch_up(
         query.stop()
 
 
+def store_batch(table: Table, rows: DataFrame, batch: int | None) -> DataFrame:
+    """Add a batch to a table, fold the table if that is due, and return the batch as stored."""
+    added = table.add(rows, batch)
+    first, *later = table.current_folders()
+    if later and len(later) % BATCHES_BEFORE_COMPACTION == 0:
+        size = table.files.total_size
+        if sum(map(size, later)) >= GROWTH_BEFORE_COMPACTION * size(first):
+            table.compact()
+    return added
+
+
 def maintain(aggregated: DataFrame, store: Store, name: str, key: Sequence[str]) -> DataFrame:
     """Keep a stored table equal to a streaming aggregation, and return the table.
 
@@ -94,8 +112,7 @@ def maintain(aggregated: DataFrame, store: Store, name: str, key: Sequence[str])
         if table.has_batch(batch):
             # The rows are stored already, but the state advances only if the batch is computed.
             changed.write.save(format="noop", mode="append")
-        table.add(changed, batch)
-        table.compact(beyond=BATCHES_BEFORE_COMPACTION)
+        store_batch(table, changed, batch)
 
     catch_up(aggregated, store, name, upsert, "update")
     return table.read(or_empty=aggregated.schema)

@@ -1,33 +1,13 @@
-"""Binary workbooks and PDFs for the document decoder to work on.
-
-The tables hold no bytes for such files, only their decoded cells. Spark writes those cells back
-into real .xlsx and .pdf files here, and the library decodes them again.
-"""
+"""Small real workbooks and PDFs, for the decoders to read back."""
 
 from __future__ import annotations
 
 import io
 import zipfile
 import zlib
-from itertools import batched, groupby
+from itertools import batched
 from xml.sax.saxutils import escape, quoteattr
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from catalogspark.operators.joins import lookup
-from catalogspark.operators.partitioning import spread
-from catalogspark.session import materialize, ship_with_tasks
-from catalogspark.sources.documents import decode_documents
-from catalogspark.sources.suppliers import describe_files
-from catalogspark.sources.tables import read_table
-
-ship_with_tasks(__name__)
-
-# A delivery is cut into volumes at every 2**15th row id, so that no made file is unbounded.
-VOLUME_BITS = 15
-
 OFFICE = "http://schemas.openxmlformats.org"
 MAIN = f'xmlns="{OFFICE}/spreadsheetml/2006/main"'
 LINKS = f"{OFFICE}/officeDocument/2006/relationships"
@@ -142,35 +122,3 @@ def pdf(sheets: Sheets) -> bytes:
     size = len(objects) + 1
     trailer = f"trailer\n<< /Size {size} /Root 1 0 R >>\nstartxref\n{len(document)}\n%%EOF\n"
     return document + b"xref\n0 %d\n" % size + index + trailer.encode()
-
-
-def _encode(formats: pa.Array, volumes: pa.Array) -> pa.Array:
-    documents = []
-    for file_format, rows in zip(formats.to_pylist(), volumes.to_pylist()):
-        runs = groupby(rows, lambda row: row["sheet"])
-        sheets = [(name, [row["cells"] for row in run]) for name, run in runs]
-        documents.append(pdf(sheets) if file_format == "page" else workbook(sheets))
-    return pa.array(documents, pa.binary())
-
-
-def made_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A binary file for each volume of each delivery. Its id is that of its first row of cells."""
-    files = describe_files(read_table(spark, sf_dir, "catalogue_files"))
-    files = files.where("file_format IN ('sheet', 'page')").drop("file_bytes")
-    cells = read_table(spark, sf_dir, "catalogue_cells")
-    cells = lookup(cells, files, "file_id", "row_id", "inner")
-    return (
-        spread(cells.withColumn("volume", F.shiftright("row_id", VOLUME_BITS)), "file_id", "volume")
-        .groupBy("file_id", "file_name", "file_format", "volume")
-        .agg(F.sort_array(F.collect_list(F.struct("row_id", "sheet", "cells"))).alias("rows"))
-        .select(
-            F.expr("rows[0].row_id AS file_id"),
-            "file_name",
-            F.arrow_udf(_encode, "binary")("file_format", "rows").alias("file_bytes"),
-        )
-    )
-
-
-def supplier_document_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The rows of cells that the library decodes from the made workbooks and PDFs."""
-    return decode_documents(materialize(made_documents(spark, sf_dir)))

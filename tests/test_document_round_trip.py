@@ -1,9 +1,11 @@
 """Cells written into real workbooks and PDFs come back from the library's decoder."""
 
 from collections import defaultdict
+from itertools import groupby
 
-from _checks.sources.documents import VOLUME_BITS, supplier_document_decode
-from tests.support import dicts, stored_rows, write_tables
+from catalogspark.sources.documents import decode_documents
+from tests.office_files import pdf, workbook
+from tests.support import dicts, frame, stored_rows, write_tables
 
 
 def filled_cells(rows, is_pdf):
@@ -17,17 +19,22 @@ def filled_cells(rows, is_pdf):
 def check_round_trip(spark, folder):
     files = stored_rows(folder, "catalogue_files")
     names = {row["file_id"]: row["file_name"].lower() for row in files}
-    volumes, decoded = defaultdict(list), defaultdict(list)
+    given, decoded, made = defaultdict(list), defaultdict(list), []
     for row in sorted(stored_rows(folder, "catalogue_cells"), key=lambda row: row["row_id"]):
         if names.get(row["file_id"], "").endswith((".xlsx", ".xls", ".pdf")):
-            volumes[row["file_id"], row["row_id"] >> VOLUME_BITS].append(row)
-    for row in dicts(supplier_document_decode(spark, folder).orderBy("row_id")):
+            given[row["file_id"]].append(row)
+    for file_id, rows in given.items():
+        runs = groupby(rows, lambda row: row["sheet"])
+        sheets = [(name, [row["cells"] for row in run]) for name, run in runs]
+        content = pdf(sheets) if names[file_id].endswith(".pdf") else workbook(sheets)
+        made.append({"file_id": file_id, "file_name": names[file_id], "file_bytes": content})
+    for row in dicts(decode_documents(frame(spark, "catalogue_files", made)).orderBy("row_id")):
         decoded[row["file_id"]].append(row)
 
-    assert volumes
-    for (file_id, _), rows in volumes.items():
+    assert given
+    for file_id, rows in given.items():
         is_pdf = names[file_id].endswith(".pdf")
-        found = decoded.pop(rows[0]["row_id"], [])
+        found = decoded.pop(file_id, [])
         assert filled_cells(found, is_pdf) == filled_cells(rows, is_pdf)
         if not is_pdf:
             for column in ("sheet", "cells"):
@@ -35,8 +42,8 @@ def check_round_trip(spark, folder):
     assert not decoded
 
 
-def test_the_given_cells_come_back(spark, data_dir):
-    check_round_trip(spark, data_dir)
+def test_the_given_cells_come_back(spark, small_dir):
+    check_round_trip(spark, small_dir)
 
 
 def test_odd_cells_come_back(spark, tmp_path):

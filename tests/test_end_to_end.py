@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from catalogspark import Explorer, Settings
-from catalogspark.plans import catalogue, chemistry, quality, star
+from catalogspark.plans import catalogue, chemistry, quality, search, similarity, star, taxonomy
 from catalogspark.sources.tables import table_path
 from tests.support import arrow_table, tuples
 
@@ -40,8 +40,12 @@ def run(spark, tmp_path_factory):
     (folder / "inventory.csv").write_text(INVENTORY)
     (folder / "drop").mkdir()
     (folder / "drop" / "Acme.csv").write_text(OFFERS, "latin-1")
-    log = arrow_table("lookup_responses", responses())
-    pq.write_table(log, table_path(folder, "lookup_responses"))
+    for name, rows in {
+        "lookup_responses": responses(),
+        "search_requests": [{"query_text": "gly", "wanted_roles": ["solvent"]}],
+        "similarity_requests": [{"inci_name": "GLYCERIN", "smiles": "c1ccccc1C(O)=O", "top_n": 1}],
+    }.items():
+        pq.write_table(arrow_table(name, rows), table_path(folder, name))
     settings = Settings(
         out_dir=f"{folder}/out",
         inventory_path=f"{folder}/inventory.csv",
@@ -71,6 +75,22 @@ def test_checks_and_descriptors_work_on_the_imported_star(run):
     assert run(quality.constraint_violations).isEmpty()
 
 
+@pytest.mark.parametrize("change", [{"export_path": None}, {"fresh": True}], ids=["star", "export"])
+def test_the_jobs_search_and_slice_what_was_built(run, change):
+    def names(job):
+        return tuples(run(job, **change).select("inci_name"))
+
+    assert names(search.ingredient_search) == [("GLYCERIN",)]
+    assert tuples(run(search.search_result_counts, **change)) == [(1, True, 3, 1)]
+    assert run(search.facet_lists, **change).where("facet = 'category'").count() == 2
+    assert len(names(similarity.fingerprint_index)) == 3
+    assert names(similarity.similar_ingredients) == [("PROPYLENE GLYCOL",)]
+    assert names(similarity.structure_search) == [("BENZOIC ACID",)]
+    slices = run(taxonomy.taxonomy_slices, **change).where("dimension = 'cat' AND row_count > 0")
+    assert tuples(slices.select("label", "row_count")) == [("Conservateur", 1), ("Humectant", 2)]
+    assert run(quality.inventory_quality_gate, **change).where("NOT passed").count() == 1
+
+
 @pytest.mark.parametrize("from_export", [False, True])
 def test_the_explorer_searches_the_star_or_the_export(run, from_export):
     explorer = run(Explorer.open, fresh=from_export)

@@ -7,10 +7,11 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 
-from catalogspark.operators import category_model, logp_model
+from catalogspark.operators import category_model, logp_model, name_model
 from catalogspark.plans import prediction, pricing, quality
 from catalogspark.plans.harmonization_sql import KEYED_LISTINGS
 from catalogspark.plans.pricing_sql import NORMALIZED_PRICES
+from catalogspark.session import materialize
 from catalogspark.sources.tables import read_table
 from tests.support import frame, run_sql, stored_rows, tuples, write_tables
 
@@ -95,7 +96,7 @@ def test_logp_is_predicted_well(spark, data_dir, store, settings):
 
 
 @pytest.mark.parametrize("is_noise", [False, True])
-def test_shards_learn_a_rule_but_no_row_learns_its_own_label(spark, is_noise):
+def test_a_rule_is_learnt_but_no_row_learns_its_own_label(spark, is_noise):
     chance = random.Random(11)
     rows = []
     for number in range(900):
@@ -104,11 +105,42 @@ def test_shards_learn_a_rule_but_no_row_learns_its_own_label(spark, is_noise):
         own_bits = [100 + number, 1100 + number]
         rows.append({"smiles": str(number), "bits": [*bits, *own_bits], "logp": logp})
     examples = logp_model.as_examples(frame(spark, "structures", rows))
-    model = logp_model.train(examples, len(rows), rows_per_shard=300)
+    model = logp_model.train(examples)
     error = relative_error(tuples(logp_model.predict(examples, model)))
     assert error > 0.98 if is_noise else error < 0.3
 
 
+def test_the_logp_model_is_the_exact_ridge_solution_however_the_rows_are_divided(spark):
+    chance = np.random.default_rng(1)
+    bits, logp = chance.random((200, 20)) < 0.3, chance.normal(2, 1, 200)
+    rows = [
+        {"smiles": str(at), "bits": np.flatnonzero(bits[at]).tolist(), "logp": logp[at]}
+        for at in range(200)
+    ]
+    examples = logp_model.as_examples(frame(spark, "structures", rows)).repartition(2)
+    weights = dict(logp_model.train(examples).collect())[logp_model.ALL_LABELS]
+    centred = bits - bits.mean(axis=0)
+    penalty = logp_model.RIDGE_PENALTY * np.eye(20)
+    expected = np.linalg.solve(centred.T @ centred + penalty, centred.T @ logp)
+    assert weights[:20] == pytest.approx(expected)
+    assert weights[-1] == pytest.approx(logp.mean() - bits.mean(axis=0) @ expected)
+
+
+@pytest.mark.parametrize(("different", "linked"), [(8, [("alike",)]), (0, [])])
+def test_a_small_class_trains_a_real_name_model_and_an_absent_one_none(spark, different, linked):
+    def pair(text, number, known_number, feature):
+        return (text, number), ("known", known_number), [feature] * len(name_model.FEATURES)
+
+    trained_on = spark.range(50).selectExpr("named_struct('number', string(id)) AS name")
+    number = trained_on.where(f"NOT {name_model.HELD_OUT}").first().name.number
+    rows = [pair("same", number, number, 1.0)] * 200 + [pair("other", number, "x", 0.0)] * different
+    rows += [pair("alike", None, "x", 1.0), pair("unlike", None, "x", 0.0)]
+    side = "struct<text: string, number: string>"
+    pairs = spark.createDataFrame(rows, f"name {side}, known {side}, features array<double>")
+    matches = name_model.best_matches(pairs, name_model.train(materialize(pairs)))
+    assert tuples(matches.where("name.number IS NULL").select("name.text")) == linked
+
+
 def test_typing_errors_are_learnt_to_link_and_changed_digits_not_to(
     spark, tmp_path, store, settings
 ):

@@ -6,7 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from catalogspark.operators import ordering
+from catalogspark.operators import graphs, ordering
 from catalogspark.operators.graphs import connected_components, first_claims
 from catalogspark.operators.joins import lookup
 from tests import brute_force
@@ -90,3 +90,14 @@ def test_claims_equal_a_visit_in_order(spark, edges_per_task):
     taken = brute_force.takers(range(600), edges)
     found = first_claims(spark.createDataFrame(edges, ["src", "dst"]), edges_per_task)
     assert tuples(found) == sorted((node, by) for node, by in taken.items() if node != by)
+
+
+def test_many_long_chains_are_settled_together(spark, monkeypatch):
+    visits = []
+    visit = graphs._claim_in_order
+    monkeypatch.setattr(graphs, "_claim_in_order", lambda rows: visits.append(rows) or visit(rows))
+    edges = [(n, n + 1) for n in range(2000) if n % 100 < 99]
+    taken = brute_force.takers(range(2000), edges)
+    found = first_claims(spark.createDataFrame(edges, ["src", "dst"]), edges_per_task=400)
+    assert tuples(found) == sorted((node, by) for node, by in taken.items() if node != by)
+    assert len(visits) == 2

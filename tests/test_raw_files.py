@@ -9,7 +9,7 @@ from dataclasses import replace
 
 import pytest
 
-from catalogspark.plans import inventory, suppliers
+from catalogspark.plans import catalogue, inventory, suppliers
 from catalogspark.sources.documents import decode_documents
 from tests.support import configured, frame, stored_rows, tuples, write_tables
 
@@ -40,17 +40,17 @@ PAGE = rb"""BT /F1 12 Tf 100 700 Td (Price list) Tj ET
     BT 12 TL 5 25 Td (Oil \(raw\)) Tj T* (grade (A)) Tj ET Q"""
 
 
-def workbook():
+def workbook(parts=WORKBOOK):
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-        for name, xml in WORKBOOK.items():
+        for name, xml in parts.items():
             archive.writestr(name, xml)
     return packed.getvalue()
 
 
-def pdf():
+def pdf(page=PAGE):
     streams = [
-        (b"/Filter [/ASCII85Decode /FlateDecode]", base64.a85encode(zlib.compress(PAGE)) + b"~>"),
+        (b"/Filter [/ASCII85Decode /FlateDecode]", base64.a85encode(zlib.compress(page)) + b"~>"),
         (b"/Subtype /Image /Filter /FlateDecode", b"not a page"),
         (b"", b"10 10 50 20 re 60 10 50 20 re S BT 65 15 Td (9,50 \x80) Tj ET"),
     ]
@@ -58,6 +58,13 @@ def pdf():
     return b"%PDF-1.4\n" + b"".join(template % (n, *stream) for n, stream in enumerate(streams, 1))
 
 
+def drop_folder(folder, files):
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def test_workbooks_and_pdfs_are_decoded_and_damaged_ones_skipped(spark):
     files = [
         ("a.xlsx", workbook()),
@@ -82,18 +89,20 @@ def test_workbooks_and_pdfs_are_decoded_and_damaged_ones_skipped(spark):
 
 
 def test_a_supplier_folder_is_read_by_format(spark, tmp_path, store, settings):
-    folder = tmp_path / "drop"
-    folder.mkdir()
     french = "ingredient_name;cas;prix;unité;devise;qté_min\nGlycerin;56-81-5;12,50;kg;EUR;25kg\n"
-    for name, content in {
+    files = {
         "A & B 100%.csv": (french + "1;2;3;4;5;6;7").encode("latin-1"),
         "Book.xlsx": workbook(),
         "Print.pdf": pdf(),
-        "Broken.xlsx": b"junk",
+        "Broken.xlsx": workbook()[:300],
+        "Old.xls": b"\xd0\xcf\x11\xe0",
         "Note.txt": b"hello",
-    }.items():
-        (folder / name).write_bytes(content)
-    rows = suppliers.supplier_folder_ingest(spark, "", replace(settings, supplier_path=str(folder)))
+        "Empty 1%.csv": b"",
+        "_Under.csv": french.encode(),
+        "may/.late/Deep.csv": french.encode(),
+    }
+    from_files = replace(settings, supplier_path=drop_folder(tmp_path / "the drop", files))
+    rows = suppliers.supplier_folder_ingest(spark, "", from_files)
     assert tuples(rows.drop("file_id", "source", "min_order")) == [
         (1, "A & B 100%", "Glycerin", "56-81-5", "12,50", "kg", "EUR"),
         (1, "Book", None, None, None, "", ""),
@@ -105,11 +114,61 @@ def test_a_supplier_folder_is_read_by_format(spark, tmp_path, store, settings):
     unread = store.table("quarantine/supplier_files_without_rows").read()
     assert tuples(unread.select("file_name", "problem")) == [
         ("Broken.xlsx", "no table found"),
+        ("Deep.csv", "not read: its name or its folder's starts with _ or a dot"),
+        ("Empty 1%.csv", "no content"),
         ("Note.txt", "unsupported format"),
+        ("Old.xls", "not read: no .xlsx workbook"),
+        ("_Under.csv", "not read: its name or its folder's starts with _ or a dot"),
     ]
+    assert store.table("supplier_files").read().count() == len(files)
     assert store.table("quarantine/long_supplier_records").read().count() == 1
 
 
+def test_stored_numbers_clips_and_backgrounds_do_not_distort_prices(spark, tmp_path, settings):
+    def row(*texts):
+        return "<row>" + "".join(f'<c t="str"><v>{text}</v></c>' for text in texts)
+
+    sheet = f"""{row("Name", "Unit", "Price")}</row>
+        {row("Urea", "g")}<c><v>4.4999999999999998E-2</v></c></row>"""
+    sheets = {"xl/worksheets/sheet1.xml": sheet, "xl/worksheets/sheet2.xml": ""}
+    unpainted = b"0 0 600 800 re W n 5 5 590 790 re f BT 205 525 Td (3) Tj ET "
+    files = {"Book.xlsx": workbook(WORKBOOK | sheets), "Print.pdf": pdf(unpainted + PAGE)}
+    folder = drop_folder(tmp_path / "drop", files)
+    only_files = replace(settings, supplier_path=folder, use_inventory=False)
+    built = catalogue.catalogue_build(spark, "", only_files).where("canonical_name <> ''")
+    assert tuples(built.select("canonical_name", "price_eur_per_kg")) == [
+        ("Oil (Raw) Grade (A)", 3.0),
+        ("Urea", 45.0),
+    ]
+
+
+def test_a_moved_folder_keeps_its_ids_and_so_its_order(spark, tmp_path, settings):
+    files = {f"{name}.csv": b"Name;Price\nUrea;1\n" for name in ("A", "B", "old/A")}
+    here, there = (
+        replace(settings, supplier_path=drop_folder(tmp_path / place, files))
+        for place in ("here", "over/there")
+    )
+    rows = tuples(suppliers.supplier_csv_parse(spark, "", here))
+    assert len({row[0] for row in rows}) == 3
+    assert tuples(suppliers.supplier_csv_parse(spark, "", there)) == rows
+
+
+def test_other_encodings_are_read_on_request_and_otherwise_reported(spark, tmp_path, store, settings):
+    text = "Nom;Prix\nCœur;2 €\n"
+    encodings = ["utf-8", "utf-16", "utf-16-be", "utf-16-le", "windows-1252"]
+    files = {f"{encoding}.csv": text.encode(encoding) for encoding in encodings}
+    plain = replace(settings, supplier_path=drop_folder(tmp_path / "drop", files))
+    suppliers.supplier_csv_parse(spark, "", plain)
+    doubted = store.table("quarantine/supplier_files_without_rows").read()
+    assert doubted.where("contains(problem, 'UTF-16')").count() == 3
+
+    detecting = replace(plain, detect_encodings=True)
+    rows = suppliers.supplier_csv_parse(spark, "", detecting)
+    assert tuples(rows.select("ingredient_name", "price_raw")) == [("Cœur", "2 €")] * 5
+    found = suppliers.supplier_file_detect(spark, "", detecting).collect()
+    assert {row.encoding for row in found} == {"utf-8", "utf-16le", "utf-16be", "windows-1252"}
+
+
 def test_a_missing_supplier_folder_gives_an_empty_table(spark, tmp_path, settings):
     missing = replace(settings, supplier_path=str(tmp_path / "nowhere"))
     rows = suppliers.supplier_folder_ingest(spark, "", missing)

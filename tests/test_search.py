@@ -1,9 +1,11 @@
-"""A single search as a filter."""
+"""A single search as a filter, and many at once as a join."""
+
+import re
 
 import pytest
 
-from catalogspark.operators.search import search
-from tests.support import frame
+from catalogspark.operators.search import match_searches, prepare_requests, search
+from tests.support import frame, tuples
 
 ROWS = [
     {"inci_name": "GLYCERIN", "iupac_name": "propane-1,2,3-triol", "function_list": "HUMECTANT"},
@@ -31,3 +33,27 @@ def test_all_conditions_must_hold(spark, conditions, ids):
 
 def test_the_systematic_name_is_optional(spark):
     assert search(frame(spark, "ingredients", ROWS).drop("iupac_name"), "prop").count() == 1
+
+
+def test_many_searches_over_several_pages_equal_single_ones(spark, no_broadcast):
+    texts = ["", "i", "É", "ol", "gly", "GLYCOL", "n\np", "^p", "d.*0", "'|${x}", "l$", r"\d", "^p"]
+    requests = [{"query_text": text, "match_mode": "literal"} for text in texts]
+    requests += [{"query_text": text, "match_mode": "regex"} for text in texts if "{" not in text]
+    ingredients = frame(spark, "ingredients", [*ROWS, {"inci_name": "I"}])
+    prepared = prepare_requests(frame(spark, "search_requests", requests))
+    found = match_searches(prepared, ingredients, texts_per_scan=4).join(prepared, "search_key")
+    expected = [
+        (number, row.ingredient_id)
+        for number, (text, mode) in enumerate((request.values() for request in requests), 1)
+        for row in search(ingredients, text, literal=mode == "literal").collect()
+    ]
+    assert tuples(found.select("request_id", "ingredient_id")) == sorted(expected)
+
+
+def test_searches_meet_ingredients_by_key_and_patterns_are_constants(spark, capsys):
+    requests = prepare_requests(frame(spark, "search_requests", [{"query_text": "^gly"}, {}]))
+    match_searches(requests, frame(spark, "ingredients", ROWS)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert set(re.findall(r"RLIKE\(\w+#\d+, (\(.*?\).*?)\)", plan)) == {"(?iUd)^gly"}
+    assert not re.search(r"RLIKE\(\w+#\d+, \w+#|Cartesian|NestedLoop", plan)
+    assert re.search(r"Left keys \[1\]: \[_key", plan)

@@ -12,7 +12,7 @@ from catalogspark.session import SHUFFLE_PARTITIONS
 from catalogspark.sources.store import Table
 from catalogspark.sources.tables import table_path
 from catalogspark.streaming import feeds, feeds_sql, monitors, monitors_sql, runner
-from tests.support import assert_same_rows, configured, dicts, run_sql, tuples
+from tests.support import assert_same_rows, configured, dicts, run_sql, tuples, write_tables
 
 STREAMS = {
     feeds.stream_drop_folder: feeds_sql.ARRIVED_OFFERS,
@@ -105,6 +105,31 @@ def test_a_real_folder_is_watched_and_a_second_delivery_is_a_new_file(spark, tmp
     ]
 
 
+def test_answered_numbers_leave_the_queue(spark, tmp_path, store, settings):
+    listings = [{"cas": "56-81-5"}, {"cas": "57-55-6"}]
+    answer = {"endpoint": "cids", "lookup_key": "56-81-5", "http_status": 404}
+    for answers, waiting in (([], 2), ([answer], 1)):
+        data_dir = write_tables(tmp_path / "data", listings=listings, lookup_responses=answers)
+        assert feeds.stream_enrich(spark, data_dir, settings).count() == 2
+        assert store.table("numbers_to_ask").read().count() == waiting
+
+
+def test_batches_are_bounded_by_bytes_and_their_tables_folded(
+    spark, small_dir, tmp_path, store, settings, monkeypatch
+):
+    monkeypatch.setattr(runner, "BATCHES_BEFORE_COMPACTION", 2)
+    files = pq.read_table(table_path(small_dir, "catalogue_files"))
+    watched = tmp_path / "catalogue_files.parquet"
+    watched.mkdir()
+    for part in range(3):
+        pq.write_table(files[part::3], watched / f"{part}.parquet")
+    bounded = replace(settings, stream_batches=1, batch_bytes=1)
+    offers = feeds.stream_drop_folder(spark, str(tmp_path), bounded)
+    assert_same_rows(dicts(offers), run_sql(small_dir, feeds_sql.ARRIVED_OFFERS).to_pylist())
+    (folded,) = store.table("arrived_offers").current_folders()
+    assert "2-whole" in folded
+
+
 @pytest.mark.parametrize("chosen", [None, "3"])
 def test_local_state_has_a_partition_per_core_unless_a_number_is_chosen(
     spark, small_dir, store, settings, chosen

@@ -3,21 +3,22 @@
 import math
 import random
 from collections import Counter, defaultdict
-from dataclasses import replace
 from itertools import islice
 
 import pyarrow as pa
 import pytest
 
 from catalogspark.functions.fingerprints import name_bits
-from catalogspark.operators import neighbour_search, structure_similarity
+from catalogspark.operators import neighbour_search, partitioning, structure_similarity
+from catalogspark.operators.fingerprint_join import FingerprintGroups
 from catalogspark.operators.molecules import fingerprint_structures
 from catalogspark.operators.neighbour_search import nearest_ingredients
 from catalogspark.plans import similarity
 from catalogspark.plans.similarity_sql import FINGERPRINT_INDEX
+from catalogspark.session import materialize
 from catalogspark.sources.tables import read_table
 from tests import brute_force
-from tests.support import dicts, run_sql, stored_rows, tuples, write_tables
+from tests.support import configured, dicts, run_sql, stored_rows, tuples, write_tables
 
 INDEX_SCHEMA = "ingredient_id bigint, inci_name string, smiles string, bits array<int>"
 
@@ -126,8 +127,9 @@ def test_no_pair_is_missed_when_its_rarest_bits_are_the_unshared_ones(spark, thr
     assert tuples(structure_similarity.ingredient_pairs(index, threshold)) == expected
 
 
-def test_likely_pairs_are_true_and_nearly_complete(index):
-    found = structure_similarity.ingredient_pairs(index, 0.7, exact=False, tile=8)
+@pytest.mark.parametrize(("band_size", "tile"), [(2, 8), (5, 1024), (9, 1024)])
+def test_likely_pairs_are_true_and_nearly_complete(index, band_size, tile):
+    found = structure_similarity.ingredient_pairs(index, 0.7, band_size, tile)
     check_likely_pairs(tuples(found.drop("shared_bits")), made_index())
 
 
@@ -139,6 +141,23 @@ def test_families_and_representatives(index, edges_per_task):
     assert tuples(representatives) == true_representatives(made_index())
 
 
+def test_a_dense_family_is_compared_in_blocks_and_reduced_in_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_COMBINED_AT_ONCE", 5000)
+    chance, rows = random.Random(9), made_index()
+    for number in range(1000, 1300):
+        kept = chance.sample(range(100, 175), 75 - number % 7)
+        bits = sorted([*kept, *chance.sample(range(200, 2048), 1 + number % 3)])
+        rows.append({"ingredient_id": number, "inci_name": str(number % 4), "bits": bits})
+    index, tile = materialize(spark.createDataFrame(rows, INDEX_SCHEMA)), 100
+
+    near = FingerprintGroups.of(index).similar(0.85, tile)
+    assert near.tiles.count() < near.pairs().count() / 20
+    assert tuples(structure_similarity.families(index, 0.85, tile=tile)) == true_families(rows)
+    representatives = structure_similarity.representatives(index, 0.85, tile=tile)
+    assert tuples(representatives) == true_representatives(rows)
+    check_neighbours(tuples(structure_similarity.all_neighbours(index, 0.6, 5, tile=tile)), rows)
+
+
 def test_neighbours_pass_over_namesakes_among_many_copies(index):
     check_neighbours(tuples(structure_similarity.all_neighbours(index, 0.6, 5)), made_index())
 
@@ -155,19 +174,54 @@ def test_requests_beyond_one_page_get_the_same_answers(spark, index, monkeypatch
     assert answered == {2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 6, 8: 5}
 
 
-def test_searches_reuse_the_saved_index_unless_told_not_to(spark, tmp_path, settings):
+def test_one_long_list_does_not_change_how_the_others_are_cut(spark, index, capsys):
+    requests = index.where("ingredient_id < 9").selectExpr(
+        "ingredient_id AS request_id", "if(ingredient_id = 0, 5000, 3) AS top_n", "*"
+    )
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        found = nearest_ingredients(requests, index)
+        found.explain()
+        assert tuples(found) == brute_force.nearest(dicts(requests), dicts(index))
+    assert "row_number(), 1000, Partial" in capsys.readouterr().out
+
+
+def test_searches_reuse_the_saved_index_until_its_inputs_change(spark, tmp_path, store, settings):
     def data_with(name):
         return write_tables(
-            tmp_path / name,
+            tmp_path / "the data",
             ingredients=[{"inci_name": name, "smiles": "O"}],
             structures=[{"smiles": "O", "bits": [1]}],
             similarity_requests=[{"smiles": "O"}],
         )
 
-    similarity.fingerprint_index(spark, data_with("SAVED"), settings)
-    for fresh, name in ((False, "SAVED"), (True, "NEW")):
-        found = similarity.structure_search(spark, data_with("NEW"), replace(settings, fresh=fresh))
-        assert tuples(found) == [(1, 1, 1, name, "O", 1.0)]
+    data_dir = data_with("SAVED")
+    similarity.fingerprint_index(spark, data_dir, settings)
+    saved = store.table("fingerprint_index").current_folders()
+    assert similarity.structure_search(spark, data_dir, settings).first().inci_name == "SAVED"
+    assert store.table("fingerprint_index").current_folders() == saved
+
+    assert similarity.structure_search(spark, data_with("NEW"), settings).first().inci_name == "NEW"
+    assert store.table("fingerprint_index").read().first().inci_name == "NEW"
+
+
+def test_every_spelling_of_a_ring_finds_its_own_ingredient_first(spark, tmp_path):
+    spellings = {
+        "ACETIC ACID": ["CC(O)=O"],
+        "BENZOIC ACID": ["OC(=O)C1=CC=CC=C1", "OC(=O)C1C=CC=CC=1", "OC(=O)c1ccccc1"],
+        "SALICYLIC ACID": ["OC(=O)C1=CC=CC=C1O", "OC(=O)C1=C(O)C=CC=C1", "OC(=O)c1ccccc1O"],
+        "NIACINAMIDE": ["NC(=O)C1=CN=CC=C1", "NC(=O)C1=CC=CN=C1", "NC(=O)c1cccnc1"],
+        "NAPHTHALENE": ["C1=CC=CC2=CC=CC=C12", "C1=CC2=C(C=C1)C=CC=C2", "c1ccc2ccccc2c1"],
+        "INDOLE": ["C1=CC=C2C(=C1)C=CN2", "N1C=CC2=CC=CC=C12", "c1ccc2[nH]ccc2c1"],
+        "CYCLOHEXANECARBOXYLIC ACID": ["OC(=O)C1CCCCC1"],
+    }
+    asked = [(name, smiles) for name, written in spellings.items() for smiles in written]
+    data_dir = write_tables(
+        tmp_path,
+        ingredients=[{"inci_name": name, "smiles": each[0]} for name, each in spellings.items()],
+        similarity_requests=[{"smiles": smiles, "top_n": 1} for _, smiles in asked],
+    )
+    found = similarity.computed_structure_search(spark, data_dir).sort("request_id").collect()
+    assert [(row.inci_name, row.similarity) for row in found] == [(name, 1) for name, _ in asked]
 
 
 def test_search_by_computed_fingerprints(spark, data_dir):
