@@ -81,7 +81,8 @@ def test_the_jobs_search_and_slice_what_was_built(run, change):
         return tuples(run(job, **change).select("inci_name"))
 
     assert names(search.ingredient_search) == [("GLYCERIN",)]
-    assert tuples(run(search.search_result_counts, **change)) == [(1, True, 3, 1)]
+    nameless_rows = 1 if "fresh" in change else 0
+    assert tuples(run(search.search_result_counts, **change)) == [(1, True, 3 + nameless_rows, 1)]
     assert run(search.facet_lists, **change).where("facet = 'category'").count() == 2
     assert len(names(similarity.fingerprint_index)) == 3
     assert names(similarity.similar_ingredients) == [("PROPYLENE GLYCOL",)]
