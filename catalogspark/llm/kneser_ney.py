@@ -81,15 +81,21 @@ class KneserNey:
     scorer: ShardScorer
 
     def perplexities(self, texts: DataFrame) -> DataFrame:
-        """`n_tokens` and `perplexity` for each row of a unique `doc_id` and a non-null `text`."""
+        """`n_tokens` and `perplexity` for each row of a unique `doc_id` and a non-null `text`.
+
+        Equal n-grams meet in one shard, so the join also yields a text's `variety`: its distinct
+        n-grams as a share of all.
+        """
         table = self.counts.mapInArrow(self.scorer.deal_counts, PACKETS)
         requests = texts.select("doc_id", "text").mapInArrow(self.scorer.deal_texts, PACKETS)
         lanes = max(math.ceil(texts.rdd.getNumPartitions() / PARTITIONS_PER_LANE), 1)
-        sums = "doc_id long, n_tokens long, surprise long"
+        sums = "doc_id long, n_tokens long, repeats long, surprise long"
         answers = join_shards(table, requests, self.scorer.shards, lanes, self.scorer.load, sums)
         mean = F.sum("surprise") / F.sum("n_tokens") / UNITS_PER_LOG
         return answers.groupBy("doc_id").agg(
-            F.sum("n_tokens").alias("n_tokens"), F.pow(10, mean).alias("perplexity")
+            F.sum("n_tokens").alias("n_tokens"),
+            F.pow(10, mean).alias("perplexity"),
+            (1 - F.sum("repeats") / F.sum("n_tokens")).alias("variety"),
         )
 
 
@@ -214,8 +220,17 @@ class ShardScorer:
             probabilities[words == UNKNOWN] /= self.unknown_words
             surprise = np.rint(-UNITS_PER_LOG * np.log10(probabilities)).astype(np.int64)
             starts = run_starts(ids)
-            sums = [ids[starts], np.diff(starts, append=len(ids)), np.add.reduceat(surprise, starts)]
-            return pa.record_batch(sums, ["doc_id", "n_tokens", "surprise"])
+            lengths = np.diff(starts, append=len(ids))
+            in_order = asked[np.lexsort((asked, np.repeat(starts, lengths)))]
+            again = np.append(0, in_order[1:] == in_order[:-1])
+            again[starts] = 0
+            sums = {
+                "doc_id": ids[starts],
+                "n_tokens": lengths,
+                "repeats": np.add.reduceat(again, starts),
+                "surprise": np.add.reduceat(surprise, starts),
+            }
+            return pa.record_batch(sums)
 
         return answer
 

@@ -2,13 +2,15 @@
 
 The cutoff of a language is a quantile of the perplexities of its trusted documents that the model
 has not seen. It does not depend on how much of the corpus is bad, so a clean corpus stays whole.
+A common word said over and over surprises no n-gram model, so a text's variety is held against the
+opposite quantile in the same way.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.llm.corpus import document_texts
@@ -30,8 +32,12 @@ class QualitySettings:
     # the hash of their ids. All other trusted documents set the cutoffs.
     max_training_documents: int = 5000
     quantile: float = 0.98
-    # A cutoff is this multiple of the quantile, which allows for languages with few samples.
+    # A cutoff lies this factor beyond its quantile.
     tolerance: float = 2.0
+    # The factor for a language with one document to compare with; half of it for two, and so on.
+    tolerance_of_one: float = 10.0
+    # The log10 surprise that any text is forgiven, so that two rare words don't condemn a sentence.
+    forgiven_surprise: float = 12.0
 
 
 def classify_quality(
@@ -39,11 +45,12 @@ def classify_quality(
 ) -> DataFrame:
     """Judge all `docs` (`doc_id`, `text`, `lang`) by those whose `doc_id` is in `trusted`.
 
-    Returns for every document `doc_id`, `lang`, `n_tokens`, `perplexity`, its language's `cutoff`,
-    whether the model was `trained_on` it, and whether it is `kept`. Null and blank texts are
-    rejected. A null language is a language of its own. One without trusted documents to compare
-    with has no cutoff, and keeps its texts. Rows without an id are left out, and rows that share
-    one count once.
+    Returns for every document `doc_id`, `lang`, `n_tokens`, `perplexity` with its language's
+    `cutoff`, `variety` with its language's `least_variety`, whether the model was `trained_on` it,
+    and whether it is `kept`. Null and blank texts are rejected, and equal texts of one language get
+    the same verdict. A null language is a language of its own. One without trusted documents to
+    compare with has no cutoffs, and keeps its texts. Rows without an id are left out, and rows that
+    share one count once.
     """
     texts = document_texts(docs, "lang")
     present = texts.select("doc_id").join(trusted.select("doc_id"), "doc_id", "semi")
@@ -61,25 +68,31 @@ def classify_quality(
         .fillna({"trained_on": False})
     )
     unseen = scored.where("lot IS NOT NULL AND NOT trained_on AND n_tokens > 1")
-    cutoffs = _quantiles(unseen, settings.quantile).select(
-        "language", (F.col("quantile") * settings.tolerance).alias("cutoff")
-    )
-    return lookup(scored, materialize(cutoffs), "language", "doc_id").selectExpr(
+    allowed = F.col("cutoff") * F.pow(10, settings.forgiven_surprise / F.col("n_tokens"))
+    passes = (F.col("perplexity") <= allowed) & (F.col("variety") >= F.col("least_variety"))
+    return lookup(scored, materialize(_cutoffs(unseen, settings)), "language", "doc_id").select(
         "doc_id",
         "language.lang",
         "n_tokens",
         "perplexity",
         "cutoff",
+        "variety",
+        "least_variety",
         "trained_on",
-        "n_tokens > 1 AND coalesce(perplexity <= cutoff, true) AS kept",
+        ((F.col("n_tokens") > 1) & F.coalesce(passes, F.lit(True))).alias("kept"),
+    )
+
+
+def _cutoffs(unseen: DataFrame, settings: QualitySettings) -> DataFrame:
+    tolerance = F.greatest(F.lit(settings.tolerance), settings.tolerance_of_one / F.count("*"))
+    return unseen.groupBy("language").agg(
+        (_quantile("perplexity", settings.quantile) * tolerance).alias("cutoff"),
+        (_quantile("variety", 1 - settings.quantile) / tolerance).alias("least_variety"),
     )
 
 
-def _quantiles(scored: DataFrame, share: float) -> DataFrame:
-    """For each `language`, the upper edge of the bin in which `share` of its rows is reached."""
-    edge = F.ceil(F.log10("perplexity") * BINS_PER_DECADE).alias("edge")
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("edge")) / F.sum("count").over(language)
-    bins = scored.groupBy("language", edge).count().withColumn("reached", reached)
-    lowest = F.pow(10, F.min("edge") / BINS_PER_DECADE).alias("quantile")
-    return bins.where(F.col("reached") >= share).groupBy("language").agg(lowest)
+def _quantile(name: str, share: float) -> Column:
+    """The upper edge of the bin in which `share` is reached. Tasks shuffle only their histograms."""
+    edge = f"ceil(log10({name}) * {BINS_PER_DECADE})"
+    reached = F.expr(f"percentile_disc({share}D) WITHIN GROUP (ORDER BY {edge})")
+    return F.pow(10, reached / BINS_PER_DECADE)

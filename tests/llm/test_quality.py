@@ -87,6 +87,8 @@ def test_sharded_scores_match_the_recursive_definition(spark, monkeypatch, order
     found = by_id(model.perplexities(document_texts(documents(spark, texts))))
     expected = [textbook.perplexity(text) for text in texts]
     assert [found[key].perplexity for key in sorted(found)] == pytest.approx(expected, rel=1e-7)
+    shares = [len(set(grams)) / len(grams) for grams in map(textbook.grams, texts)]
+    assert [found[key].variety for key in sorted(found)] == pytest.approx(shares)
 
 
 def test_accuracy_on_labels_that_the_filter_was_not_given(spark):
@@ -96,8 +98,8 @@ def test_accuracy_on_labels_that_the_filter_was_not_given(spark):
     labels = stored_rows(folder, "labels")
     good = [row["doc_id"] for row in labels if row["quality"] and row["doc_id"] % 3 == 0]
     bad = [row["doc_id"] for row in labels if not row["quality"]]
-    assert np.mean([found[key].kept for key in good]) >= 0.97
-    assert np.mean([found[key].kept for key in bad]) <= 0.3
+    assert np.mean([found[key].kept for key in good]) >= 0.99
+    assert np.mean([found[key].kept for key in bad]) <= 0.12
 
 
 def test_each_language_has_its_own_quantile(spark, no_broadcast):
@@ -119,13 +121,22 @@ def test_each_language_has_its_own_quantile(spark, no_broadcast):
     assert found[152].cutoff is None
 
 
+def test_stuffing_goes_and_a_sentence_of_rare_words_stays(spark):
+    probes = ["w0 " * 300, "w1234 w1777 w1999", " ".join(f"w{n}" for n in range(1500, 1800))]
+    docs = documents(spark, [*probes, *(prose(n, 200) for n in range(40))])
+    found = by_id(classify_quality(docs, ids(spark, range(3, 43))))
+    assert [found[key].perplexity <= found[key].cutoff for key in range(3)] == [True, False, False]
+    assert [found[key].kept for key in range(3)] == [False, True, False]
+    assert all(found[key].kept for key in range(3, 43))
+
+
 def test_odd_rows(spark):
-    texts = [*odd_texts(), *(prose(n, 200) for n in range(40))]
+    texts = [*odd_texts(), *(prose(n, 200) for n in range(40)), prose("junk", 40, stem="é")]
     trusted = ids(spark, [None, 0, 999, *range(11, 51), *range(11, 51)])
     found = by_id(classify_quality(untidy(documents(spark, texts)), trusted))
     lengths = [len(folded_words(text)) + 1 for text in texts]
     assert [found[key].n_tokens for key in sorted(found)] == lengths
-    assert [found[key].kept for key in (0, 1, 2, 6, 10)] == [False, False, False, False, True]
+    assert [found[key].kept for key in (0, 1, 2, 51, 10)] == [False, False, False, False, True]
     assert found[7].perplexity == found[8].perplexity
 
 
