@@ -96,7 +96,8 @@ def markov_scores(
     Rows without an id are left out, and rows that share one count once.
     """
     apart = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
-    sequences, tokens = symbol_sequences(document_texts(docs).withColumn("held_out", apart), settings)
+    texts = document_texts(docs).withColumn("held_out", apart)
+    sequences, tokens = symbol_sequences(texts, settings)
     chain = train_chain(sequences.where("NOT held_out"), settings)
     return sequences.mapInArrow(chain.score, SCORES).select(
         "doc_id",
@@ -255,18 +256,27 @@ class Chain:
         yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn `SEQUENCES` into `SCORES`. Texts of similar length advance together."""
-        by_length = (batch.sort_by("n_tokens") for batch in batches)
-        for batch in portions(by_length, "symbols", SYMBOL_BYTES_AT_ONCE):
+        """Turn `SEQUENCES` into `SCORES`."""
+        for batch in batches:
             scores = self.log_likelihoods(*_read_symbols(batch)) + batch["word_score"].to_numpy()
             others = batch.drop_columns(["word_score", "symbols"])
             yield others.append_column("score", pa.array(scores))
 
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The exact log10 probability of each of some sequences, given end to end."""
-        stepped, steps, places = _side_by_side(symbols, lengths)
-        _, scales = self._forward(stepped, steps)
-        return np.add.reduceat(np.log10(scales)[places], starts_of(lengths))
+        """The exact log10 probability of each of some sequences, given end to end.
+
+        The scaled forward recursion advances all of them together, and keeps only its last step.
+        """
+        longest_first = np.argsort(-lengths)
+        starts = starts_of(lengths)[longest_first]
+        predicted, totals = self.start[:, None], np.zeros(len(lengths))
+        for step, running in enumerate(_still_running(lengths)[:-1]):
+            emitted = self.emission.take(symbols[starts[:running] + step], axis=1)
+            belief = predicted[:, :running] * emitted
+            scale = belief.sum(axis=0)
+            totals[:running] += np.log10(scale)
+            predicted = self.transition.T @ (belief / scale)
+        return totals[np.argsort(longest_first)]
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How often each cell is used by some sequences, averaged over all paths of states."""
@@ -305,6 +315,11 @@ def _read_symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return symbols, pc.binary_length(batch["symbols"]).to_numpy() // symbols.itemsize
 
 
+def _still_running(lengths: np.ndarray) -> np.ndarray:
+    """For each number of steps up to the longest, how many sequences go on beyond it."""
+    return len(lengths) - np.cumsum(np.bincount(lengths))
+
+
 def _side_by_side(
     symbols: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, list[tuple[int, int]], np.ndarray]:
@@ -313,8 +328,7 @@ def _side_by_side(
     Also gives the range of each step, and the new place of each symbol.
     """
     ranks = np.argsort(np.argsort(-lengths))
-    running = len(lengths) - np.cumsum(np.bincount(lengths))
-    offsets = starts_of(running)
+    offsets = starts_of(_still_running(lengths))
     places = offsets[ranges(0, lengths)] + np.repeat(ranks, lengths)
     stepped = np.empty(len(symbols), np.intp)
     stepped[places] = symbols

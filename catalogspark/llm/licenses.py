@@ -11,7 +11,6 @@ marks and line breaks inside a notice cost nothing.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -19,6 +18,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from catalogspark.llm.arrays import portions
 from catalogspark.llm.corpus import document_texts
+from catalogspark.llm.words import word_spans
 
 
 class Notice(NamedTuple):
@@ -59,8 +60,8 @@ NOTICES = (
     Notice("unlicense", "free and unencumbered software", 2),
 )
 
-WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
-FOLDING = bytes(byte if WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
+SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+FOLDING = bytes.maketrans(SEPARATORS.encode(), b" " * len(SEPARATORS)).lower()
 
 MATCH = pa.struct(
     {
@@ -94,7 +95,9 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
 
 def _plain(text: bytes) -> str:
     """The folded words of a text, each with a space on both sides."""
-    return b" ".join([b"", *text.translate(FOLDING).split(), b""]).decode(errors="replace")
+    folded = np.frombuffer(b" " + text.translate(FOLDING) + b" ", np.uint8)
+    filled = folded != ord(" ")
+    return folded[np.append(True, filled[1:] | filled[:-1])].tobytes().decode(errors="replace")
 
 
 def _scan(
@@ -131,13 +134,16 @@ class NoticeFinder:
         """The number of words of a UTF-8 text, and the fields of each `MATCH` in it."""
         plain = _plain(text)
         verified = sorted(self._verified(plain))
-        original = text.decode(errors="replace") if verified else ""
-        words = list(WORD.finditer(original))
+        if not verified:
+            return plain.count(" ") - 1, []
+        original = text.decode(errors="replace")
+        words = word_spans(original, SEPARATORS)
         matches, first, counted = [], -1, 0
         for begin, end, edits, notice in verified:
             first, counted = first + plain.count(" ", counted, begin), begin
-            span = words[first].start(), words[first + plain.count(" ", begin, end)].end()
-            matches.append((notice.label, notice.phrase, edits, first, *span, original[slice(*span)]))
+            start, stop = words[first, 0], words[first + plain.count(" ", begin, end), 1]
+            excerpt = original[start:stop]
+            matches.append((notice.label, notice.phrase, edits, first, start, stop, excerpt))
         return plain.count(" ") - 1, matches
 
     def _verified(self, plain: str) -> Iterator[tuple[int, int, int, Notice]]:

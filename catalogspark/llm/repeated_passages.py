@@ -12,9 +12,9 @@ first occurrence of each of its windows, and these are matched across parts by a
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from catalogspark.llm.arrays import portions, ranges, run_starts, starts_of, whole_groups
 from catalogspark.llm.corpus import document_texts
-from catalogspark.llm.words import WHITE_SPACE, phrases, split_words
+from catalogspark.llm.words import WHITE_SPACE, phrases, split_words, word_spans
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.partitioning import spread
 from catalogspark.session import materialize
@@ -36,7 +36,7 @@ SUFFIXES_PER_PART = 1000
 # Any large odd number rolls word hashes into a phrase hash; this is 2**64 over the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-WORD = re.compile(f"[^{WHITE_SPACE}]+")
+CONTEXTS_AT_ONCE = 20_000
 
 # The windows that chose a suffix reach `before` words to its left and `after` words from it on.
 SUFFIXES = "seed long, doc_id long, position int, before int, after int"
@@ -169,14 +169,17 @@ class SparseSuffixes:
                 "doc_id": batch["doc_id"].take(owners),
                 "position": position,
                 "before": before,
-                "context": pa.array(texts, pa.binary()).view(pa.string()),
             }
-            yield pa.record_batch(found)
+            rows = pa.record_batch(found)
+            for number, some in enumerate(batched(texts, CONTEXTS_AT_ONCE)):
+                heads = rows.slice(number * CONTEXTS_AT_ONCE, len(some))
+                yield heads.append_column("context", pa.array(some, pa.binary()).view(pa.string()))
 
     def match(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort the suffixes of whole parts, and mark the windows to which their matches extend."""
         for parts in whole_groups(batches, "part"):
-            yield from self._match(parts.sort_by([("doc_id", "ascending"), ("position", "ascending")]))
+            in_order = parts.sort_by([("doc_id", "ascending"), ("position", "ascending")])
+            yield from self._match(in_order)
 
     def _match(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words, counts = split_words(rows["context"])
@@ -224,7 +227,7 @@ class SparseSuffixes:
     def _cut(self, text: str, marks: pa.StructArray | None) -> tuple[int, int, list, list, str]:
         if marks is None:
             return 0, 0, [], [], text
-        words = list(WORD.finditer(text))
+        words = word_spans(text)
         positions, repeated, later = (field.to_numpy() for field in marks.flatten())
         repeated_words, repeated_spans = self._spans(words, positions, repeated)
         removed_words, removed_spans = self._spans(words, positions, later)
@@ -234,16 +237,17 @@ class SparseSuffixes:
         return repeated_words, removed_words, repeated_spans, removed_spans, remaining
 
     def _spans(
-        self, words: list[re.Match], positions: np.ndarray, masks: np.ndarray
+        self, words: np.ndarray, positions: np.ndarray, masks: np.ndarray
     ) -> tuple[int, list[tuple[int, int]]]:
         """How many words the marked windows cover, and the spans of text that they merge into."""
-        row, back = np.nonzero(masks[:, None] >> np.arange(self.reach) & 1)
+        bits = np.unpackbits(masks.astype("<i8").view(np.uint8), bitorder="little")
+        row, back = np.divmod(np.flatnonzero(bits), 64)
         if not len(row):
             return 0, []
         starts = np.sort(positions[row] - back)
         gaps = np.diff(starts) > self.min_words
         firsts, ends = starts[np.append(True, gaps)], starts[np.append(gaps, True)] + self.min_words
-        spans = [(words[first].start(), words[end - 1].end()) for first, end in zip(firsts, ends)]
+        spans = list(zip(words[firsts, 0].tolist(), words[ends - 1, 1].tolist()))
         return int((ends - firsts).sum()), spans
 
 

@@ -7,7 +7,8 @@ Sarma, Rajaraman, Rule, Salihoglu and Ullman, ICDT 2014). Copies are collapsed f
 an anchor at most 64 residents, however large or repetitive the corpus.
 
 Anchors are grouped into shards. The replicas of a fingerprint that are bound for one shard travel
-as a single value, and are unfolded there.
+as a single value, and are unfolded there. At a threshold of 2 a fingerprint has about 680 anchors,
+so however many shards there are, it is sent no more often than that.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -70,14 +72,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 def _fingerprint_texts(
     batches: Iterator[pa.RecordBatch], shingle_words: int
 ) -> Iterator[pa.RecordBatch]:
-    digest = xxhash.xxh64_intdigest
     byte_bits = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
     for batch in portions(batches):
         words, counts = split_words(pc.ascii_lower(batch["text"]))
         width = np.minimum(counts, shingle_words)
         shingles = np.where(counts > 0, counts - width + 1, 0)
         texts = phrases(words, ranges(starts_of(counts), shingles), np.repeat(width, shingles))
-        hashes = np.array([digest(text, HASH_SEED) for text in texts], "<u8")
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, texts, repeat(HASH_SEED)), "<u8")
         owners = np.repeat(np.arange(len(batch)) * 256, shingles)
         votes = [
             np.bincount(owners + byte, minlength=len(batch) * 256).reshape(-1, 256) @ byte_bits

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from catalogspark.functions.basic import ColumnOrName, column
-from catalogspark.llm.arrays import portions, starts_of
+from catalogspark.llm.arrays import blocks, portions, starts_of
 
 WHITE_SPACE = " \t\n\v\f\r"
 
+PHRASES_AT_ONCE = 1 << 16
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, end to end, and how many each text has."""
@@ -28,8 +31,17 @@ def phrases(words: pa.Array, firsts: np.ndarray, lengths: np.ndarray | int) -> I
     everything = pa.ListArray.from_arrays([0, len(words)], words.cast(pa.binary()))
     joined = pc.binary_join(everything, b" ")[0].as_py()
     offsets = starts_of(np.append(pc.binary_length(words).to_numpy() + 1, 0))
-    spans = zip(offsets[firsts].tolist(), (offsets[firsts + lengths] - 1).tolist())
-    return (joined[start:end] for start, end in spans)
+    spans = np.stack([offsets[firsts], offsets[firsts + lengths] - 1], axis=1)
+    some = (zip(*block.T.tolist()) for block in blocks(spans, PHRASES_AT_ONCE))
+    return chain.from_iterable([joined[start:end] for start, end in block] for block in some)
+
+
+def word_spans(text: str, separators: str = WHITE_SPACE) -> np.ndarray:
+    """For each run between some ASCII `separators`, the code points where it starts and ends."""
+    is_part = np.ones(129, bool)
+    is_part[list(separators.encode())] = False
+    inside = is_part.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
+    return np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
 
 
 def word_count(text: ColumnOrName) -> Column:

@@ -55,14 +55,15 @@ def misspelt(draw, phrase):
     """A phrase that is deliberately corrupted for the test."""
     for _ in range(draw(st.integers(0, 4))):
         at, removed = draw(st.integers(0, len(phrase))), draw(st.integers(0, 1))
-        phrase = phrase[:at] + draw(st.sampled_from(["", " ", "e", "é", "l"])) + phrase[at + removed :]
+        inserted = draw(st.sampled_from(["", " ", "e", "é", "l"]))
+        phrase = phrase[:at] + inserted + phrase[at + removed :]
     return phrase
 
 
 @settings(deadline=None, database=None, max_examples=400, derandomize=True)
 @given(st.sampled_from(NOTICES), st.data())
 def test_seeds_lose_nothing_that_comparing_all_runs_of_words_finds(notice, data):
-    parts = st.one_of(misspelt(notice.phrase), st.sampled_from(["a", "e l", *notice.phrase.split()]))
+    parts = misspelt(notice.phrase) | st.sampled_from(["a", "e l", *notice.phrase.split()])
     words = " ".join(data.draw(st.lists(parts, max_size=3))).split()
     runs = {
         (first, end): edit_distance(" ".join(words[first:end]), notice.phrase)

@@ -67,7 +67,7 @@ def test_one_word_too_few_is_left_alone(spark):
 
 def test_odd_rows(spark):
     tail = "\n".join(words_of(odd_texts()[-1])[-55:])
-    texts = [*odd_texts(), f"\U0001f600 é {tail} fin", "la " * 500, tail.upper()]
+    texts = [*odd_texts(), f"\U0001f600 é {tail} fin", "la " * 25_000, tail.upper()]
     found = by_id(remove_repeated_passages(untidy(documents(spark, texts))))
     assert_matches_brute_force(found, dict(enumerate(texts)), 50)
     assert found[len(texts) - 3].text == "\U0001f600 é fin"
