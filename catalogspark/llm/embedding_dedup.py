@@ -5,6 +5,9 @@ Every vector then queries every shard: a task takes two shards and searches each
 the other. The hits fall into groups, whose cosines are verified in double precision. A sample is
 audited against brute force, and the search repeated with wider beams until the audit passes.
 Only link counts and a spanning forest leave a task, never the pairs of a cluster.
+
+The work grows with vectors times shards, so make shards as large as a task's memory allows. The
+pairs of shards are taken in stored passes, each of which shuffles a fixed multiple of the index.
 """
 
 from __future__ import annotations
@@ -24,10 +27,11 @@ from pyspark.sql import functions as F
 from catalogspark.llm.arrays import blocks
 from catalogspark.llm.corpus import one_per_id
 from catalogspark.llm.small_world import NO_NODE, SmallWorld, layer_sizes
+from catalogspark.operators.columns import stack
 from catalogspark.operators.graphs import connected_components, lowest_linked
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.partitioning import spread
-from catalogspark.session import materialize, materialize_counted, materialize_measured
+from catalogspark.session import materialize, materialize_measured
 
 # The graphs use single precision, so they also offer hits this far below the threshold.
 SEARCH_SLACK = 1e-4
@@ -46,9 +50,12 @@ LINKS = "vec_id long, links long, root_id long, recall double, beam long"
 class SearchSettings:
     """The shape of the graphs, and the recall that they must prove."""
 
-    # A task holds two shards of about this many vectors at most.
+    # A task holds two shards. Each has at most about so many vectors, and components in all.
     shard_size: int = 50_000
+    shard_components: int = 4_000_000
     fewest_shards: int = 4
+    # The shards that each one meets in a pass.
+    partners_per_pass: int = 8
     degree: int = 16
     build_beam: int = 48
     first_beam: int = 32
@@ -73,16 +80,19 @@ def embedding_duplicates(
     rows = one_per_id(given, "vec_id", "vector")
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = rows.where(finite & F.exists("vector", lambda value: value != 0))
-    distinct, count = materialize_counted(
-        usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    distinct, total = materialize_measured(
+        usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
+        vectors=F.count("*"),
+        components=F.coalesce(F.sum(F.size("vector")), F.lit(0)),
     )
-    shards = max(math.ceil(count / settings.shard_size), settings.fewest_shards)
-    index = materialize(_build_index(distinct, shards, threshold, settings))
-    found, audit = materialize_measured(
-        _query_every_shard(index, shards, threshold, settings),
-        recall=F.min("recall"),
-        beam=F.max("beam"),
+    shards = max(
+        math.ceil(total["vectors"] / settings.shard_size),
+        math.ceil(total["components"] / settings.shard_components),
+        settings.fewest_shards,
     )
+    index = materialize(_build_index(distinct, shards, threshold, settings))
+    found = stack(map(materialize, _query_every_shard(index, shards, threshold, settings)))
+    recall, beam = found.agg(F.min("recall"), F.max("beam")).first()
 
     labels = connected_components(found.selectExpr("vec_id AS src", "root_id AS dst").distinct())
     classes = (
@@ -101,8 +111,8 @@ def embedding_duplicates(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-        F.lit(audit["recall"]).cast("double").alias("audited_recall"),
-        F.lit(audit["beam"]).cast("long").alias("widest_beam"),
+        F.lit(recall).cast("double").alias("audited_recall"),
+        F.lit(beam).cast("long").alias("widest_beam"),
     )
 
 
@@ -110,7 +120,8 @@ def _build_index(
     distinct: DataFrame, shards: int, threshold: float, settings: SearchSettings
 ) -> DataFrame:
     shard = F.pmod(F.xxhash64("vec_id"), shards).cast("int").alias("shard")
-    dealt = distinct.select(F.size("vector").alias("dimension"), shard, "vec_id", "copies", "vector")
+    dimension = F.size("vector").alias("dimension")
+    dealt = distinct.select(dimension, shard, "vec_id", "copies", "vector")
     build = partial(_index_shard, threshold=threshold, settings=settings)
     keys = ["dimension", "shard"]
     return spread(dealt, *keys).groupBy(keys).applyInArrow(lambda rows: build(rows), INDEX)
@@ -118,13 +129,16 @@ def _build_index(
 
 def _query_every_shard(
     index: DataFrame, shards: int, threshold: float, settings: SearchSettings
-) -> DataFrame:
-    visiting = index.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    ends = {"lower": F.least("shard", "other"), "upper": F.greatest("shard", "other")}
+) -> Iterator[DataFrame]:
+    """The `LINKS` of each pass. Two shards meet in the pass that the sum of their numbers picks."""
     link = partial(_link_shards, threshold=threshold, settings=settings)
+    ends = {"lower": F.least("shard", "other"), "upper": F.greatest("shard", "other")}
     keys = ["dimension", *ends]
-    paired = spread(visiting.withColumns(ends).drop("other"), *keys)
-    return paired.groupBy(keys).applyInArrow(lambda rows: link(rows), LINKS)
+    passes = math.ceil(shards / settings.partners_per_pass)
+    for turn in range(passes):
+        others = f"explode(sequence(pmod({turn} - shard, {passes}), {shards - 1}, {passes}))"
+        paired = index.withColumn("other", F.expr(others)).withColumns(ends).drop("other")
+        yield spread(paired, *keys).groupBy(keys).applyInArrow(lambda rows: link(rows), LINKS)
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -175,9 +189,9 @@ class _Shard:
         self.ids, self.copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
         self.size, self.beam = len(rows), rows["beam"][0].as_py()
         self.vectors, self.lengths = _matrix(rows)
-        layers = []
+        layers, room = [], 2 * degree
         for level, size in enumerate(layer_sizes(len(rows), degree)):
-            links = pc.list_slice(rows["links"][:size], 2 * degree * level, 2 * degree * (level + 1))
+            links = pc.list_slice(rows["links"][:size], room * level, room * (level + 1))
             layers.append(pc.list_flatten(links).to_numpy().reshape(size, -1))
         self.graph = SmallWorld(_unit(self.vectors), layers)
 
@@ -219,15 +233,16 @@ class _ShardPair:
         self._one, self._other, self._threshold = shards[0], shards[-1], threshold
         self.ids = np.concatenate([shard.ids for shard in shards])
         self._offset = len(self.ids) - self._other.size
-        both = [(self._one, 0, self._other, self._offset), (self._other, self._offset, self._one, 0)]
-        self._directions = both[: len(shards)]
+        there, back = (self._one, 0), (self._other, self._offset)
+        self._directions = [(*there, *back), (*back, *there)][: len(shards)]
 
     def brute_force_sample(self, queries: int) -> tuple[np.ndarray, np.ndarray]:
         """Those of some evenly spaced nodes that have links, and how many."""
         expected = np.zeros(len(self.ids), np.int64)
         for asking, offset, asked, _ in self._directions:
             sample = np.arange(0, asking.size, math.ceil(asking.size / queries))
-            for block, close in asking.verify(sample, asked, np.arange(asked.size), self._threshold):
+            everyone = np.arange(asked.size)
+            for block, close in asking.verify(sample, asked, everyone, self._threshold):
                 expected[offset + block] = close @ asked.copies
         return np.flatnonzero(expected), expected[expected > 0]
 

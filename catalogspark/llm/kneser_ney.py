@@ -23,7 +23,7 @@ from catalogspark.llm.arrays import portions, ranges, run_starts
 from catalogspark.llm.packets import PACKETS, Answerer, deal, join_shards
 from catalogspark.llm.words import split_words
 from catalogspark.operators.columns import stack
-from catalogspark.session import materialize, materialize_counted
+from catalogspark.session import materialize, materialize_counted, shuffle_width
 
 ORDER = 3
 VOCABULARY_SIZE = 1 << 16
@@ -37,7 +37,7 @@ DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 GRAMS_PER_SHARD = 250_000
 
-# Every shard is copied once for so many partitions of the texts, which bounds the work of a task.
+# Every shard is copied once for so many partitions, so that its work is divided as a corpus grows.
 PARTITIONS_PER_LANE = 8
 
 # Log probabilities are summed as integers, so that the order of the sum cannot change a result.
@@ -88,7 +88,8 @@ class KneserNey:
         """
         table = self.counts.mapInArrow(self.scorer.deal_counts, PACKETS)
         requests = texts.select("doc_id", "text").mapInArrow(self.scorer.deal_texts, PACKETS)
-        lanes = max(math.ceil(texts.rdd.getNumPartitions() / PARTITIONS_PER_LANE), 1)
+        partitions = min(texts.rdd.getNumPartitions(), shuffle_width(texts.sparkSession))
+        lanes = max(math.ceil(partitions / PARTITIONS_PER_LANE), 1)
         sums = "doc_id long, n_tokens long, repeats long, surprise long"
         answers = join_shards(table, requests, self.scorer.shards, lanes, self.scorer.load, sums)
         mean = F.sum("surprise") / F.sum("n_tokens") / UNITS_PER_LOG

@@ -56,7 +56,7 @@ def test_the_given_embeddings_match_brute_force(spark, small_dir):
 @pytest.mark.parametrize("beam, degree", [(32, 16), (1, 4)])
 def test_beams_widen_until_borderline_pairs_are_found(spark, beam, degree):
     vectors = pairs_around_the_threshold(2000, 64)
-    settings = SearchSettings(shard_size=900, first_beam=beam, degree=degree)
+    settings = SearchSettings(shard_size=900, partners_per_pass=2, first_beam=beam, degree=degree)
     links, _, audit = outcome(embedding_duplicates(embeddings(spark, list(vectors)), 0.9, settings))
     expected, _ = brute_force(vectors)
     assert (links <= expected).all() and links.sum() >= 0.97 * expected.sum() > 2000
