@@ -17,7 +17,8 @@ from catalogspark.llm.markup import HEADINGS, INLINE, Element, Page
 # Tags, ARIA roles, and words in classes and ids, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 FURNITURE_NAMES = frozenset(
     """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
@@ -130,7 +131,8 @@ class MainText:
     def _remove_comments_under(self, heading: Element) -> None:
         if COMMENTS_HEADING.fullmatch("".join(self.page.pieces[heading.first : heading.end])):
             ends = (outer.end for outer in self.page.elements if outer.holds(heading))
-            self._remove(heading.first, next((end for end in ends if end > heading.end), heading.end))
+            section_end = next((end for end in ends if end > heading.end), heading.end)
+            self._remove(heading.first, section_end)
 
     def _remove_menus(self) -> None:
         linked = [0] * len(self._sizes)
@@ -142,13 +144,15 @@ class MainText:
         excess: Counter[int] = Counter()
         for block, size, in_link in zip(self.page.blocks, self._sizes, linked):
             excess[block] += in_link - MENU_LINK_SHARE * size
-        self._kept = [kept and excess[block] < 0 for kept, block in zip(self._kept, self.page.blocks)]
+        placed = zip(self._kept, self.page.blocks)
+        self._kept = [kept and excess[block] < 0 for kept, block in placed]
 
     def _marked_article(self) -> Element | None:
-        """The innermost landmark that holds most of the text, or else the largest with a title."""
+        """The only article with a title, or else the innermost landmark with most of the text."""
         half = self._kept_size() / 2
         large = next((mark for mark in self._landmarks if self._kept_size(mark) > half), None)
-        titled = [mark for mark in self._landmarks if mark.tag == "article" and self._has_title(mark)]
+        articles = (mark for mark in self._landmarks if mark.tag == "article")
+        titled = list(filter(self._has_title, articles))
         if len(titled) == 1 and self._kept_size(titled[0]):
             return titled[0]
         return large

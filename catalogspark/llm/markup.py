@@ -47,6 +47,9 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# A reference far beyond Unicode, whose digits `html.unescape` may refuse to read.
+OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+
 
 @dataclass(slots=True)
 class Element:
@@ -81,7 +84,8 @@ class Page:
         self._open = [Element("", "", 0)]
         self._open_tags: Counter[str] = Counter()
         self._block = 0
-        for text, _, slash, tag, attributes in TOKEN.findall(markup.removeprefix("\ufeff")):
+        readable = OVERLONG_REFERENCE.sub("\ufffd", markup.removeprefix("\ufeff"))
+        for text, _, slash, tag, attributes in TOKEN.findall(readable):
             if text:
                 self._add_text(html.unescape(text))
             elif slash:

@@ -104,7 +104,8 @@ def source_targets(
 def with_source_columns(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """The `rows` whose `source`, null included, is in a table of `sources`, with its columns."""
     table = sources.select("*", _queue()).drop("source")
-    return lookup(rows.select("*", _queue()), table, "queue", rows.columns[0], "inner").drop("queue")
+    joined = lookup(rows.select("*", _queue()), table, "queue", rows.columns[0], "inner")
+    return joined.drop("queue")
 
 
 def _queue() -> Column:

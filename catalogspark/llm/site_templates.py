@@ -43,9 +43,9 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     """The article of each page (`page_id`, `url`, `html`), one line for each block of text.
 
     Returns `page_id`, `url`, `text` and the number of `template_subtrees` removed. Null markup and
-    pages without an article give an empty text. A page without a host has no template. Pages with
-    the same article count once, so copies don't turn it into one. Rows without an id are left out,
-    and rows that share one count once.
+    pages without an article give an empty text, and bytes that are not UTF-8 become U+FFFD. A page
+    without a host has no template. Pages with the same article count once, so copies don't turn it
+    into one. Rows without an id are left out, and rows that share one count once.
     """
     markup = F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")
     given = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), markup)
@@ -66,7 +66,8 @@ def site_templates(hosted: DataFrame, rule: TemplateRule) -> DataFrame:
     counts = materialize(counts.where(F.col("count") >= rule.fewest_pages))
 
     totals = counts.where(F.col("digest") == WHOLE_PAGE).selectExpr("host", "count AS pages")
-    subtrees = lookup(counts.where(F.col("digest") != WHOLE_PAGE), totals, "host", "digest", "inner")
+    parts = counts.where(F.col("digest") != WHOLE_PAGE)
+    subtrees = lookup(parts, totals, "host", "digest", "inner")
     share = F.col("count") / F.col("pages")
     pervasive = (F.col("count") >= rule.fewest_pages_in_article) & (share >= rule.share_in_article)
     return (
@@ -79,11 +80,15 @@ def site_templates(hosted: DataFrame, rule: TemplateRule) -> DataFrame:
     )
 
 
+def _parsed(markups: pa.Array) -> Iterator[MainText]:
+    contents = markups.cast(pa.binary()).to_pylist()
+    return (MainText(content.decode(errors="replace")) for content in contents)
+
+
 def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, "html"):
         articles, digests = [], []
-        for markup in batch["html"].to_pylist():
-            page = MainText(markup)
+        for page in _parsed(batch["html"]):
             digests.append([WHOLE_PAGE, *{element.digest for element in page.subtrees()}])
             page.remove_furniture()
             articles.append(xxhash.xxh3_64_intdigest(page.text().encode()) >> 1)
@@ -93,9 +98,8 @@ def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, "html"):
         texts, removed = [], []
-        columns = (batch[name].to_pylist() for name in ("html", "recurring", "pervasive"))
-        for markup, recurring, pervasive in zip(*columns):
-            page = MainText(markup)
+        templates = (batch[name].to_pylist() for name in ("recurring", "pervasive"))
+        for page, recurring, pervasive in zip(_parsed(batch["html"]), *templates):
             removed.append(page.remove_template(set(recurring or ()), set(pervasive or ())))
             page.remove_furniture()
             texts.append(page.text())

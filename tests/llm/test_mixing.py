@@ -43,7 +43,8 @@ def test_every_source_of_the_given_documents_comes_near_its_target(spark, data_d
     assert len(found) == len(docs)
     assert 0 <= 1.5 * sizes.total() - taken.total() < longest
     for row in found.values():
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) < longest
 
 

@@ -78,7 +78,8 @@ def test_chains_of_close_fingerprints(spark, no_broadcast, distance):
     chance.shuffle(prints)
     signed = np.array(prints, np.uint64).view(np.int64)
     rows = spark.createDataFrame(pa.table({"doc_id": range(len(prints)), "fingerprint": signed}))
-    found = {key: row.component_id for key, row in by_id(hamming_components(rows, distance)).items()}
+    grouped = by_id(hamming_components(rows, distance))
+    found = {key: row.component_id for key, row in grouped.items()}
     assert found == brute_force(dict(enumerate(prints)), distance)
 
 

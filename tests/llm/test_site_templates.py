@@ -88,10 +88,10 @@ def test_furniture_goes_even_from_a_lone_page(furniture, wrapper):
     "markup, text",
     [
         ("<p>a&amp;b &lt;p&gt; &#233;&#x1F600; &amp;amp; x&nbsp;\n y", "a&b <p> é😀 &amp; x y"),
-        ("<p>un<b>brok</b>en <i>and</i> <a href=x>linked</a> as well.", "unbroken and linked as well."),
+        ("<p>un<b>brok</b>en <i>and</i> <a href=x>linked</a> too.", "unbroken and linked too."),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul><table><tr><td>e<td>f</table>", "a\nb\nc\nd\ne\nf"),
         ('<p title="a > b">1 < 2 <img alt=">"> 3<br/>4</b></div> 5', "1 < 2 3\n4\n5"),
-        ("<article><header><h1>Title</h1></header>Body<footer>Tags</footer></article>", "Title\nBody"),
+        ("<article><header><h1>Top</h1></header>Body<footer>Tags</footer></article>", "Top\nBody"),
         ('<form><div class="sidebar-layout"><h1>Title</h1><p>Body</div></form>', "Title\nBody"),
         ('<div class="post tag-cookies has-comments shadow">Recipe</div>', "Recipe"),
         ('<p class="ad">Buy<p>Read <span class=ad>now </span>on', "Read on"),
@@ -104,7 +104,7 @@ def test_blocks_of_text(markup, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' x&", "<p>", "</p>", "<b>", "</b>", "<li>", "<h1>", "<!--"])))
+@given(st.lists(st.sampled_from([*"<>/=\"' x&", *"<p> </p> <b> </b> <li> <h1> <!--".split()])))
 def test_any_markup_gives_trimmed_lines(parts):
     lines = text_of("".join(parts)).splitlines()
     assert all(line and line == " ".join(line.split()) for line in lines)
@@ -119,5 +119,12 @@ def test_odd_rows(spark):
     assert [found[key].text for key in sorted(found)] == ["", "", "", long, long, "x", "x"]
 
 
+def test_broken_bytes_and_references_are_replaced(spark):
+    # Deliberately corrupted for the test.
+    markup = b"<p>caf\xe9 &#" + b"9" * 5000 + b"; end"
+    raw = spark.createDataFrame([(1, "//a", markup)], "page_id long, url string, html binary")
+    assert extract_main_text(raw).first().text == "caf\ufffd \ufffd end"
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
