@@ -7,7 +7,7 @@ fingerprint (exact, for high thresholds), pairs of its rarest bits (exact, for l
 MinHash bands (approximate).
 
 A family of near-copies has far more pairs than members. It is therefore cut into blocks, while any
-other group is a block of its own, and the buckets only tell which blocks to compare. Every pair then
+other group is a block of its own, and the buckets only tell which blocks to compare. A pair then
 arises exactly once, in the task that compares its two blocks, and can be reduced there unshuffled.
 """
 
@@ -226,7 +226,7 @@ class SimilarGroups:
         )
 
     def reach(self, details: DataFrame | None = None) -> DataFrame:
-        """Each group as `own` with every similar `other`, itself included, and their `similarity`."""
+        """Each group as `own` with every similar `other`, itself included, and the `similarity`."""
         both_ways = """inline(array(
             named_struct('own', a, 'other', b), named_struct('own', b, 'other', a)))"""
         described, fields = self._described(details)

@@ -33,7 +33,7 @@ def lookup(
     them, and only those keys' table rows are copied. `how` is "left", "inner", "semi" or "anti".
     """
     keys = [on] if isinstance(on, str) else list(on)
-    shares = {} if _within_broadcast_limit(table) else _hot_key_shares(rows, keys, spread_by)
+    shares = {} if within_broadcast_limit(table) else _hot_key_shares(rows, keys, spread_by)
     if not shares:
         return rows.join(table, keys, how)
     share_count = mapped(F.xxhash64(*keys), shares, 1)
@@ -57,7 +57,7 @@ def _hot_key_shares(rows: DataFrame, keys: Sequence[str], spread_by: str) -> dic
     }
 
 
-def _within_broadcast_limit(table: DataFrame) -> bool:
+def within_broadcast_limit(table: DataFrame) -> bool:
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(estimate)) <= limit

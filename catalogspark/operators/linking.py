@@ -9,7 +9,7 @@ from catalogspark.functions.cas import cas_key, has_cas
 from catalogspark.functions.text import lower_name, name_key, null_if_empty, without_white_space
 from catalogspark.operators.columns import with_costly_columns
 from catalogspark.operators.graphs import EDGES_PER_TASK, connected_components
-from catalogspark.operators.joins import lookup
+from catalogspark.operators.joins import lookup, within_broadcast_limit
 from catalogspark.operators.name_matching import match_names, similar_names
 from catalogspark.session import materialize, together
 
@@ -30,6 +30,9 @@ def link_listings(listings: DataFrame, ingredients: DataFrame) -> DataFrame:
         .groupBy("_name")
         .agg(F.min("ingredient_id").alias("_by_name"))
     )
+    if not within_broadcast_limit(by_name):
+        # Sizing the second join runs the first on a sample, which would aggregate this again.
+        by_number = materialize(by_number)
     numbered = listings.withColumn("_number", cas_key("cas"))
     first_try = lookup(numbered, by_number, "_number", "listing_id")
     name = F.when(F.isnull("_by_number"), name_key("ingredient_name"))

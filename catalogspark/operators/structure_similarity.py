@@ -183,7 +183,7 @@ def all_neighbours(
     name = "nvl2(inci_name, xxhash64(inci_name), xxhash64(ingredient_id)) AS name"
     members = groups.label(index.selectExpr("ingredient_id", name, "bits"))
     members = materialize(members.dropna(subset="group_id"))
-    on_offer = shortlists(members.selectExpr("*", "ingredient_id AS neighbour_id", "0D AS distance"))
+    on_offer = shortlists(members.selectExpr("*", "ingredient_id neighbour_id", "0D distance"))
     near = (
         groups.probably_similar(threshold, band_size, tile)
         .reach(on_offer)

@@ -50,7 +50,7 @@ def _inputs_signature(ingredients: DataFrame, data_dir: str) -> str:
 
 
 def _searched_index(ingredients: DataFrame, data_dir: str, settings: Settings) -> DataFrame:
-    """The index saved in `out_dir`, first rebuilt if its inputs have changed; else one built now."""
+    """The index saved in `out_dir`, rebuilt if its inputs have changed; else one built now."""
     spark = ingredients.sparkSession
     saved = Store(spark, settings.out_dir).table(SAVED_INDEX)
     if settings.fresh or not saved.exists():

@@ -53,7 +53,7 @@ class FileSystem:
         return self._system.makeQualified(self._path(path)).toString()
 
     def hidden_files(self, folder: str) -> list[str]:
-        """The files that Spark passes over, as their name or a subfolder's starts with _ or a dot."""
+        """The files that Spark skips, as their name or a subfolder's starts with _ or a dot."""
         hidden, above = [], ""
         while len(self._glob(folder, f"{above}*")):
             hidden += self._glob(folder, f"{above}[_.]*")

@@ -64,7 +64,7 @@ def read_supplier_folder(
 
 
 def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder for which Spark's reader gives no row, in the form of `rows_per_file`."""
+    """The empty and hidden files that Spark's reader skips, in the form of `rows_per_file`."""
     files = _binary_files(spark, folder)
     problems = dict.fromkeys(map(unquote, files.inputFiles()), "no content")
     hidden = FileSystem(spark, folder).hidden_files(folder)

@@ -153,7 +153,7 @@ def test_a_moved_folder_keeps_its_ids_and_so_its_order(spark, tmp_path, settings
     assert tuples(suppliers.supplier_csv_parse(spark, "", there)) == rows
 
 
-def test_other_encodings_are_read_on_request_and_otherwise_reported(spark, tmp_path, store, settings):
+def test_other_encodings_are_read_on_request_or_else_reported(spark, tmp_path, store, settings):
     text = "Nom;Prix\nCœur;2 €\n"
     encodings = ["utf-8", "utf-16", "utf-16-be", "utf-16-le", "windows-1252"]
     files = {f"{encoding}.csv": text.encode(encoding) for encoding in encodings}

@@ -106,7 +106,9 @@ TABLES = {
         (None, None, ["SOLVENT", "Humectant"]),
         ("wax", None, None, ["Huile"]),
     ),
-    "similarity_requests": table("inci_name smiles top_n", ("GLYCERIN",), ("AQUA",), (None, DIOL, 1)),
+    "similarity_requests": table(
+        "inci_name smiles top_n", ("GLYCERIN",), ("AQUA",), (None, DIOL, 1)
+    ),
 }
 
 GLYCERIN_LISTINGS = [1, 2, 3, 4, 5, 6]
@@ -138,7 +140,10 @@ EXPECTED = {
         [(GLYCOL, "found", "7", "C"), (GLY, "not_found", None, None)]
         + [(OLIVE, "unanswered", None, None)],
     ),
-    "compound_enrich": ("cas smiles checked", [(GLYCOL, "C", True), (GLY, None, True), (None, None, False)]),
+    "compound_enrich": (
+        "cas smiles checked",
+        [(GLYCOL, "C", True), (GLY, None, True), (None, None, False)],
+    ),
     "enrich_next_batch": ("ingredient_id position pending_total", [(2, 1, 2), (4, 2, 2)]),
     "enrich_resume": (
         "ingredient_id smiles checked",
@@ -161,8 +166,16 @@ EXPECTED = {
     "supplier_page_parse": (OFFER, SUPPLIER_ROWS[2:]),
     "supplier_folder_ingest": (OFFER, SUPPLIER_ROWS),
     "supplier_file_report": ("row_count problem", [(1, None)] * 3 + [(0, "unsupported format")]),
-    "name_normalize": ("clean_name", [("Glycérine",), ("Propylene Glycol",)], "listing_id IN (1, 8)"),
-    "cas_normalize": ("canonical_cas", [(GLY,), ("",), ("5755757-55-6",)], "listing_id IN (1, 7, 9)"),
+    "name_normalize": (
+        "clean_name",
+        [("Glycérine",), ("Propylene Glycol",)],
+        "listing_id IN (1, 8)",
+    ),
+    "cas_normalize": (
+        "canonical_cas",
+        [(GLY,), ("",), ("5755757-55-6",)],
+        "listing_id IN (1, 7, 9)",
+    ),
     "cas_split_validate": (
         "*",
         [(9, 1, "57-55-7", False, False), (9, 2, GLYCOL, True, True)],
@@ -257,7 +270,8 @@ EXPECTED = {
     "matter_classify": ("matter_type", [(MOLECULE,)] * 4 + [("Cire",)] * 2),
     "taxonomy_enrich": (
         "name_length num_functions num_sources is_grouped",
-        [(8, 2, 1, "Non"), (16, 1, 1, "Non"), (7, 1, 1, "Non"), (19, 1, 2, "Oui"), (8, 0, 1, "Non")],
+        [(8, 2, 1, "Non"), (16, 1, 1, "Non"), (7, 1, 1, "Non"), (19, 1, 2, "Oui")]
+        + [(8, 0, 1, "Non")],
     ),
     "component_explode": (
         "position total sub_molecule sub_matter_type",
@@ -352,10 +366,11 @@ def test_what_is_set_aside_reads_back(spark, folder, store, settings, run, name,
 
 def test_slices_are_sorted_have_all_columns_and_exist_even_if_empty(spark, folder, store, settings):
     taxonomy.taxonomy_slices(spark, folder, settings)
+    (written,) = store.table("slices").current_folders()
 
     def read(kind, name):
-        parts = Path(store.table("slices").current_folders()[0], kind, f"slice={name}").glob("*.csv")
-        files = [list(csv.reader(part.read_text("utf-8-sig").splitlines())) for part in sorted(parts)]
+        parts = sorted(Path(written, kind, f"slice={name}").glob("*.csv"))
+        files = [list(csv.reader(part.read_text("utf-8-sig").splitlines())) for part in parts]
         (header,) = {tuple(lines[0]) for lines in files}
         return header, [dict(zip(header, line)) for lines in files for line in lines[1:]]
 
