@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 from catalogspark.sources.tables import spread_lone_file, table_path
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 8 MB at a time, unless the session has chosen a size itself.
+
+    A batch is held several times over outside the heap. At Spark's default of 64 MB, that takes
+    more than the memory which executors are usually given there.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "8m")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`documents`, `labels`, `pages` or `embeddings`, with whatever columns the files have."""
@@ -29,6 +41,7 @@ def one_per_id(rows: DataFrame, key: str, *deciding: str) -> DataFrame:
 
 def document_texts(docs: DataFrame, *others: str) -> DataFrame:
     """One row per document: `doc_id`, a `text` that is never null, and the `others` as text."""
+    limit_arrow_batches(docs.sparkSession)
     selected = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),

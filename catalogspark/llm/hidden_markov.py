@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from catalogspark.llm.arrays import portions, ranges, starts_of
+from catalogspark.llm.arrays import blocks, portions, ranges, starts_of
 from catalogspark.llm.corpus import document_texts
 from catalogspark.llm.packets import PACKET_TYPE, pack, unpack
 from catalogspark.llm.words import split_words
@@ -43,7 +43,7 @@ PSEUDO_COUNT = 0.01
 FIRST_PERSISTENCE = 0.98
 
 BUNDLE_BYTES = 32 << 20
-SYMBOL_BYTES_AT_ONCE = 1 << 20
+TOKENS_AT_ONCE = 1 << 19
 
 # A row holds either a packet of texts, as codes of their bundle, or the word behind one code.
 BUNDLES = pa.schema(
@@ -148,23 +148,35 @@ def symbol_sequences(texts: DataFrame, settings: MarkovSettings) -> tuple[DataFr
 
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the distinct words of each bundle of texts, and count them in its training texts."""
-    for bundle in portions(batches, size=BUNDLE_BYTES):
-        parts = list(portions([bundle]))
-        words, lengths = zip(*(split_words(pc.ascii_lower(part["text"])) for part in parts))
-        coded = pa.chunked_array([pa.array([END], words[0].type), *words]).dictionary_encode()
-        dictionary = coded.chunks[-1].dictionary
-        indices = pa.chunked_array([chunk.indices for chunk in coded.chunks])
-        counts, packets, start = np.zeros(len(dictionary), np.int64), [], 1
-        for part, sizes in zip(parts, lengths):
-            codes = np.insert(indices.slice(start, sizes.sum()).to_numpy(), np.cumsum(sizes), 0)
-            start += sizes.sum()
-            held_out = part["held_out"].to_numpy(zero_copy_only=False)
-            counts += np.bincount(codes[np.repeat(~held_out, sizes + 1)], minlength=len(counts))
-            packets.append(pack(part["doc_id"].to_numpy(), held_out, sizes + 1, codes))
-        name = bundle["doc_id"][0]
-        yield _bundle_rows(name, packet=packets)
-        yield _bundle_rows(name, code=np.arange(len(counts)), word=dictionary, count=counts)
+    """Gather texts into `BUNDLES`. While one fills, its texts are held only as word numbers."""
+    heads, coded, size = [], [], 0
+    for part in portions(batches):
+        words, lengths = split_words(pc.ascii_lower(part["text"]))
+        heads.append(np.stack([part["doc_id"], part["held_out"], lengths]))
+        coded.append(words.dictionary_encode())
+        size += part["text"].nbytes
+        if size >= BUNDLE_BYTES:
+            yield from _number_words(heads, coded)
+            heads, coded, size = [], [], 0
+    if heads:
+        yield from _number_words(heads, coded)
+
+
+def _number_words(
+    heads: list[np.ndarray], coded: list[pa.DictionaryArray]
+) -> Iterator[pa.RecordBatch]:
+    """Give the distinct words of a bundle one code each, and count them in its training texts."""
+    end_first = pa.array([END], coded[0].type.value_type).dictionary_encode()
+    _, *unified = pa.chunked_array([end_first, *coded]).unify_dictionaries().chunks
+    dictionary = unified[0].dictionary
+    counts, packets = np.zeros(len(dictionary), np.int64), []
+    for (ids, held_out, lengths), words in zip(heads, unified):
+        codes = np.insert(words.indices.to_numpy(), np.cumsum(lengths), 0)
+        counts += np.bincount(codes[np.repeat(held_out == 0, lengths + 1)], minlength=len(counts))
+        packets.append(pack(ids, held_out, lengths + 1, codes))
+    name = pa.scalar(heads[0][0, 0])
+    yield _bundle_rows(name, packet=packets)
+    yield _bundle_rows(name, code=np.arange(len(counts)), word=dictionary, count=counts)
 
 
 def _bundle_rows(name: pa.Scalar, **given) -> pa.RecordBatch:
@@ -247,11 +259,13 @@ class Chain:
     def expect(self, batches: Iterator[pa.RecordBatch], stretch: int) -> Iterator[pa.RecordBatch]:
         """The expected counts over all sequences of a task."""
         counts = np.zeros(self.cells)
-        for batch in portions(batches, "symbols", SYMBOL_BYTES_AT_ONCE):
+        for batch in batches:
             symbols, lengths = _read_symbols(batch)
             pieces = -(-lengths // stretch)
             left = np.repeat(lengths, pieces) - stretch * ranges(0, pieces)
-            counts += self.expected_counts(symbols, np.minimum(left, stretch))
+            for sizes in blocks(np.minimum(left, stretch), TOKENS_AT_ONCE // stretch):
+                some, symbols = np.split(symbols, [sizes.sum()])
+                counts += self.expected_counts(some, sizes)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
@@ -280,7 +294,7 @@ class Chain:
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How often each cell is used by some sequences, averaged over all paths of states."""
-        stepped, steps, _ = _side_by_side(symbols, lengths)
+        stepped, steps = _side_by_side(symbols, lengths)
         beliefs, scales = self._forward(stepped, steps)
         moves = np.zeros_like(self.transition)
         ahead = np.empty((len(self.start), 0))
@@ -322,14 +336,14 @@ def _still_running(lengths: np.ndarray) -> np.ndarray:
 
 def _side_by_side(
     symbols: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, list[tuple[int, int]], np.ndarray]:
+) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """All first symbols, then all second ones and so on, the longest sequences first.
 
-    Also gives the range of each step, and the new place of each symbol.
+    Also gives the range of each step.
     """
     ranks = np.argsort(np.argsort(-lengths))
     offsets = starts_of(_still_running(lengths))
     places = offsets[ranges(0, lengths)] + np.repeat(ranks, lengths)
     stepped = np.empty(len(symbols), np.intp)
     stepped[places] = symbols
-    return stepped, list(pairwise(offsets.tolist())), places
+    return stepped, list(pairwise(offsets.tolist()))

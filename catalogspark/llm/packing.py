@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogspark.llm.corpus import limit_arrow_batches
 from catalogspark.llm.words import word_count
 from catalogspark.operators.columns import stack
 from catalogspark.operators.ordering import number_rows
@@ -48,6 +49,7 @@ def pack_documents(
     """
     if not 1 <= max_length <= batch_tokens or buckets < 1:
         raise ValueError("There must be a bucket, and a batch must hold the longest sequence")
+    limit_arrow_batches(docs.sparkSession)
     tokens = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))
     sequences = materialize(_sequences(docs.select("doc_id", tokens.alias("size")), max_length))
     filled = sequences.where("n_tokens > 0")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.llm.arrays import portions
-from catalogspark.llm.corpus import one_per_id
+from catalogspark.llm.corpus import limit_arrow_batches, one_per_id
 from catalogspark.llm.main_text import MainText
 from catalogspark.operators.joins import lookup
 from catalogspark.session import materialize
@@ -47,6 +47,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     without a host has no template. Pages with the same article count once, so copies don't turn it
     into one. Rows without an id are left out, and rows that share one count once.
     """
+    limit_arrow_batches(pages.sparkSession)
     markup = F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")
     given = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), markup)
     host = F.nullif(F.regexp_extract(F.lower("url"), HOST, 1), F.lit(""))
