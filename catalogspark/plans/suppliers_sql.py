@@ -107,8 +107,12 @@ FROM (FROM ({CSV_ROWS}) UNION ALL FROM ({SHEET_ROWS}) UNION ALL FROM ({PAGE_ROWS
 
 ROWS_PER_FILE = f"""
 SELECT file_id, file_name, file_format, coalesce(n, 0) AS row_count,
-       CASE WHEN n > 0 THEN NULL
+       CASE WHEN file_format = 'csv' AND regexp_matches(hex(file_bytes), '^(FFFE|FEFF|00..|..00)')
+            THEN 'misread: looks like UTF-16, which needs detect_encodings'
+            WHEN n > 0 THEN NULL
             WHEN file_format = 'unsupported' THEN 'unsupported format'
+            WHEN file_format = 'sheet' AND NOT starts_with(hex(file_bytes), '504B')
+            THEN 'not read: no .xlsx workbook'
             WHEN file_format <> 'csv' THEN 'no table found'
             WHEN octet_length(file_bytes) > 0 THEN 'no sound record below the header'
             ELSE 'no content' END AS problem
