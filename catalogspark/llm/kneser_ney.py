@@ -130,7 +130,8 @@ def train_kneser_ney(
     unigrams = _unigram_probabilities(
         counts.where("order = 1").toArrow(), discounts[1], len(known) + MARKS
     )
-    shards = max(math.ceil(sum(grams for _, _, grams in sizes) / grams_per_shard), 1)
+    # With a power of two, the n-grams of a shard agree in some bits, and their packets get smaller.
+    shards = 1 << (sum(grams for _, _, grams in sizes) // grams_per_shard).bit_length()
     scorer = ShardScorer(coder, discounts, unigrams, max(types - len(known), 1), shards)
     return KneserNey(counts.where("order > 1"), scorer)
 
