@@ -7,17 +7,19 @@ Sarma, Rajaraman, Rule, Salihoglu and Ullman, ICDT 2014). Copies are collapsed f
 an anchor at most 64 residents, however large or repetitive the corpus.
 
 Anchors are grouped into shards. The replicas of a fingerprint that are bound for one shard travel
-as a single value, and are unfolded there. At a threshold of 2 a fingerprint has about 680 anchors,
-so however many shards there are, it is sent no more often than that.
+as a single value, and are unfolded there. A task holds the residents of one shard, and lets its
+visitors stream past them. At a threshold of 2 a fingerprint has about 680 anchors, so however many
+shards there are, it is sent no more often than that.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import repeat
+from itertools import groupby, pairwise, repeat
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,7 @@ from catalogspark.llm.words import phrases, split_words
 from catalogspark.operators.graphs import connected_components, lowest_linked
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.partitioning import spread
-from catalogspark.session import materialize, materialize_counted
+from catalogspark.session import materialize, materialize_counted, shuffle_width
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -43,9 +45,11 @@ BITS = 64
 COVERING_RADIUS = 1
 
 # A shard is home to this many fingerprints at most on average; some hundred times as many visit.
-RESIDENTS_PER_SHARD = 4096
-FEWEST_SHARD_BITS = 8
-REPLICAS_AT_ONCE = 1 << 21
+RESIDENTS_PER_SHARD = 1 << 19
+SHARDS_PER_TASK = 4
+REPLICAS_AT_ONCE = 1 << 20
+
+DEALT = "shard long, words array<long>"
 
 
 def simhash_duplicates(
@@ -95,11 +99,13 @@ def hamming_components(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     distinct, count = materialize_counted(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     )
-    needed_bits = math.ceil(math.log2(max(count / RESIDENTS_PER_SHARD, 1)))
-    cover = AnchorCover(max_distance, max(needed_bits, FEWEST_SHARD_BITS))
-    sent = distinct.select("fingerprint").mapInArrow(cover.send, "shard long, visitors array<long>")
-    shards = spread(sent, "shard").groupBy("shard")
-    links = shards.applyInArrow(lambda arrived: cover.link(arrived), "src long, dst long")
+    shards = max(count / RESIDENTS_PER_SHARD, SHARDS_PER_TASK * shuffle_width(prints.sparkSession))
+    cover = AnchorCover(max_distance, math.ceil(math.log2(shards)))
+    words = spread(distinct.select("fingerprint"), "fingerprint")
+    residents = words.mapInArrow(cover.settle, DEALT).withColumn("visiting", F.lit(False))
+    visitors = words.mapInArrow(cover.send, DEALT).withColumn("visiting", F.lit(True))
+    met = spread(residents.union(visitors), "shard").sortWithinPartitions("shard", "visiting")
+    links = met.mapInArrow(cover.link, "src long, dst long")
 
     labels = connected_components(links).toDF("fingerprint", "label")
     classes = materialize(
@@ -151,6 +157,12 @@ class AnchorCover:
         order = np.argsort(effects)
         return flips[order], effects[order]
 
+    def settle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """List each fingerprint for the shard of its home anchor."""
+        for batch in batches:
+            words = batch["fingerprint"].to_numpy().view(np.uint64)
+            yield _dealt(self.shards(home_anchors(words)), words)
+
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """List each fingerprint for every shard that has one of its anchors."""
         for batch in batches:
@@ -159,12 +171,7 @@ class AnchorCover:
             for words in blocks(everyone, REPLICAS_AT_ONCE * BITS // len(effects)):
                 word, effect = equal_pairs(syndromes(words), effects >> self.shard_bits)
                 shards = self.shards(words)[word] ^ effects[effect] & (1 << self.shard_bits) - 1
-                order = np.argsort(shards)
-                starts = run_starts(shards[order])
-                offsets = pa.array(np.append(starts, len(order)), pa.int32())
-                visitors = pa.ListArray.from_arrays(offsets, words[word[order]].view(np.int64))
-                numbers = shards[order[starts]].view(np.int64)
-                yield pa.record_batch({"shard": numbers, "visitors": visitors})
+                yield _dealt(shards, words[word])
 
     def replicas(self, words: np.ndarray, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a word and an anchor of the shard that is close enough to it."""
@@ -173,21 +180,50 @@ class AnchorCover:
         word, move = equal_pairs(wanted, effects)
         return words[word], words[word] ^ flips[move]
 
-    def link(self, arrived: pa.Table) -> pa.Table:
-        """Compare visitors with residents at each anchor of a shard; return a spanning forest."""
-        shard = arrived["shard"][0].as_py()
-        words = pc.list_flatten(arrived["visitors"]).to_numpy().view(np.uint64)
-        residents = words[self.shards(home_anchors(words)) == shard]
+    def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The links in some shards, whose residents each come before their visitors."""
+        for shard, of_shard in groupby(_runs(batches), itemgetter(0)):
+            residents = None
+            for visiting, runs in groupby(of_shard, itemgetter(1)):
+                arrived = map(itemgetter(2), runs)
+                if not visiting:
+                    residents = np.concatenate(list(arrived))
+                elif residents is not None:
+                    yield from self._compare(shard, residents, arrived)
+
+    def _compare(
+        self, shard: int, residents: np.ndarray, arrived: Iterable[np.ndarray]
+    ) -> Iterator[pa.RecordBatch]:
+        """Compare visitors with the residents at each anchor; give spanning forests, not pairs."""
         residents = residents[np.argsort(home_anchors(residents))]
         homes = home_anchors(residents)
+        inhabited = pd.Index(pd.unique(homes))
         flips, effects = self._moves
-        close = []
-        for block in blocks(words, REPLICAS_AT_ONCE * len(run_starts(effects)) // len(flips)):
+        at_once = REPLICAS_AT_ONCE * len(run_starts(effects)) // len(flips)
+        for block in (block for words in arrived for block in blocks(words, at_once)):
             visitors, anchors = self.replicas(block, shard)
-            inhabited = pd.Index(pd.unique(homes)).get_indexer(anchors) >= 0
-            visitor, resident = equal_pairs(anchors[inhabited], homes)
-            pairs = np.stack([visitors[inhabited][visitor], residents[resident]])
+            received = inhabited.get_indexer(anchors) >= 0
+            visitor, resident = equal_pairs(anchors[received], homes)
+            pairs = np.stack([visitors[received][visitor], residents[resident]])
             near = np.bitwise_count(pairs[0] ^ pairs[1]) <= self.max_distance
-            close.append(pairs[:, near & (pairs[0] < pairs[1])])
-        nodes, ends = np.unique(np.hstack(close).view(np.int64), return_inverse=True)
-        return pa.table({"src": nodes, "dst": nodes[lowest_linked(len(nodes), *ends)]})
+            close = pairs[:, near & (pairs[0] < pairs[1])].view(np.int64)
+            nodes, ends = np.unique(close, return_inverse=True)
+            yield pa.record_batch({"src": nodes, "dst": nodes[lowest_linked(len(nodes), *ends)]})
+
+
+def _dealt(shards: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+    """One row of `DEALT` for each shard that some of the words are bound for."""
+    order = np.argsort(shards)
+    starts = run_starts(shards[order])
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    listed = pa.ListArray.from_arrays(offsets, words[order].view(np.int64))
+    return pa.record_batch({"shard": shards[order[starts]].view(np.int64), "words": listed})
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray]]:
+    """For each run of rows that agree in `shard` and `visiting`, these two and all their words."""
+    for batch in batches:
+        shards, visiting = np.array(batch["shard"]), np.array(batch["visiting"])
+        for start, end in pairwise([*run_starts(2 * shards + visiting), len(batch)]):
+            words = batch["words"][start:end].flatten().to_numpy().view(np.uint64)
+            yield int(shards[start]), bool(visiting[start]), words
