@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ PSEUDO_COUNT = 0.01
 FIRST_PERSISTENCE = 0.98
 
 BUNDLE_BYTES = 32 << 20
-TOKENS_AT_ONCE = 1 << 19
+TOKENS_AT_ONCE = 1 << 18
 
 # A row holds either a packet of texts, as codes of their bundle, or the word behind one code.
 BUNDLES = pa.schema(
@@ -147,34 +148,52 @@ def symbol_sequences(texts: DataFrame, settings: MarkovSettings) -> tuple[DataFr
     return materialize(sequences), totals["tokens"]
 
 
+class _CodedTexts(NamedTuple):
+    """Some texts end to end, as `places` in the list of their distinct `words`."""
+
+    ids: np.ndarray
+    held_out: np.ndarray
+    lengths: np.ndarray
+    places: np.ndarray
+    words: pa.Array
+
+    @classmethod
+    def of(cls, texts: pa.RecordBatch) -> _CodedTexts:
+        """Everything is copied to its own size, so that the larger buffers behind it can go."""
+        words, lengths = split_words(pc.ascii_lower(texts["text"]))
+        coded = words.dictionary_encode()
+        ids, held_out, places = map(np.array, (texts["doc_id"], texts["held_out"], coded.indices))
+        return cls(ids, held_out, lengths, places, pa.concat_arrays([coded.dictionary]))
+
+
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather texts into `BUNDLES`. While one fills, its texts are held only as word numbers."""
-    heads, coded, size = [], [], 0
-    for part in portions(batches):
-        words, lengths = split_words(pc.ascii_lower(part["text"]))
-        heads.append(np.stack([part["doc_id"], part["held_out"], lengths]))
-        coded.append(words.dictionary_encode())
-        size += part["text"].nbytes
+    parts, size = [], 0
+    for texts in portions(batches):
+        parts.append(_CodedTexts.of(texts))
+        size += texts["text"].nbytes
         if size >= BUNDLE_BYTES:
-            yield from _number_words(heads, coded)
-            heads, coded, size = [], [], 0
-    if heads:
-        yield from _number_words(heads, coded)
+            yield from _number_words(parts)
+            parts, size = [], 0
+    if parts:
+        yield from _number_words(parts)
+    # The worker now idles through the joins, during which the executor's heap is fullest.
+    pa.default_memory_pool().release_unused()
 
 
-def _number_words(
-    heads: list[np.ndarray], coded: list[pa.DictionaryArray]
-) -> Iterator[pa.RecordBatch]:
+def _number_words(parts: list[_CodedTexts]) -> Iterator[pa.RecordBatch]:
     """Give the distinct words of a bundle one code each, and count them in its training texts."""
-    end_first = pa.array([END], coded[0].type.value_type).dictionary_encode()
-    _, *unified = pa.chunked_array([end_first, *coded]).unify_dictionaries().chunks
-    dictionary = unified[0].dictionary
+    end_first = [pa.array([END], parts[0].words.type), *(part.words for part in parts)]
+    numbered = pa.concat_arrays(end_first).dictionary_encode()
+    pa.default_memory_pool().release_unused()
+    dictionary, unused = numbered.dictionary, numbered.indices.to_numpy()[1:]
     counts, packets = np.zeros(len(dictionary), np.int64), []
-    for (ids, held_out, lengths), words in zip(heads, unified):
-        codes = np.insert(words.indices.to_numpy(), np.cumsum(lengths), 0)
-        counts += np.bincount(codes[np.repeat(held_out == 0, lengths + 1)], minlength=len(counts))
+    for ids, held_out, lengths, places, words in parts:
+        own, unused = np.split(unused, [len(words)])
+        codes = np.insert(own[places], np.cumsum(lengths), 0)
+        counts += np.bincount(codes[np.repeat(~held_out, lengths + 1)], minlength=len(counts))
         packets.append(pack(ids, held_out, lengths + 1, codes))
-    name = pa.scalar(heads[0][0, 0])
+    name = pa.scalar(parts[0].ids[0])
     yield _bundle_rows(name, packet=packets)
     yield _bundle_rows(name, code=np.arange(len(counts)), word=dictionary, count=counts)
 
