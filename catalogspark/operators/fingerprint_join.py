@@ -14,10 +14,12 @@ arises exactly once, in the task that compares its two blocks, and can be reduce
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,11 @@ from catalogspark.operators.blocking import TILE, Split, meetings
 from catalogspark.operators.columns import with_costly_columns
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.partitioning import sample_for_sizing, spread
-from catalogspark.session import materialize, materialize_counted
+from catalogspark.session import materialize, materialize_counted, ship_with_tasks
 from catalogspark.settings import DEFAULTS
 
+ship_with_tasks(__name__)
+
 # The filters use a threshold lower by this much, so that rounding cannot cost a pair.
 MARGIN = 1e-9
 
@@ -155,7 +159,7 @@ class FingerprintGroups:
     ) -> SimilarGroups:
         near = _may_be_similar(threshold)
         accept = near & F.expr("a < b") if wanted is None else near & F.expr("a < b") & wanted
-        groups = self.rows.withColumn("block", _block("group_id"))
+        groups, found = self.rows.withColumn("block", _block("group_id")), 0
         if self.count > FEW_TILES * tile:
             one_in = max(tile // SIGHTINGS_PER_TILE, 1)
             sample = keyed(sample_for_sizing(self.rows, "group_id", one_in))
@@ -164,12 +168,14 @@ class FingerprintGroups:
             if found:
                 everyone = _as_side(keyed(self.rows), "a")
                 around = lookup(everyone, _as_side(centres, "b"), "bucket", "a", "inner")
-                groups = self._in_family_blocks(around.where(near), tile)
+                # Comparing whole items also stops Spark from pruning their fields, which it gets
+                # wrong below several generators.
+                groups = self._in_family_blocks(around.where(near | F.expr("a = b")), tile)
         placed = groups.withColumn("item", F.col("item").withField("block", F.col("block")))
         tiles = meetings(keyed(placed), self.count, accept, split, tile).selectExpr(
             "least(a.block, b.block) AS block_a", "greatest(a.block, b.block) AS block_b"
         )
-        return SimilarGroups(groups, materialize(tiles.distinct()), threshold)
+        return SimilarGroups(groups, materialize(tiles.distinct()), threshold, found > 0)
 
     def _family_centres(self, sighted: DataFrame) -> DataFrame:
         """The lowest partner of each group that has several even among the pairs of a sample."""
@@ -178,7 +184,7 @@ class FingerprintGroups:
         return self.rows.join(partners.where("group_id < last"), "group_id", "semi")
 
     def _in_family_blocks(self, around: DataFrame, tile: int) -> DataFrame:
-        """Give the groups `a` whose lowest centre is the same `b` blocks of about `tile` groups."""
+        """Cut the groups `a` with the same lowest centre `b` into blocks with positive numbers."""
         joining = around.groupBy(F.col("a.id").alias("group_id")).agg(F.min("b.id").alias("centre"))
         joining = materialize(joining)
         sized = lookup(joining, joining.groupBy("centre").count(), "centre", "group_id")
@@ -198,6 +204,7 @@ class SimilarGroups:
     groups: DataFrame
     tiles: DataFrame
     threshold: float
+    has_families: bool
 
     def pairs(self, details: DataFrame | None = None) -> DataFrame:
         """Each similar pair once, as `a` and `b`, with `shared_bits` and `similarity`.
@@ -206,24 +213,21 @@ class SimilarGroups:
         a row is left out.
         """
         described, fields = self._described(details)
-        blocks = described.groupBy("block").agg(F.collect_list(F.struct(*fields, "bits")))
-        # The large blocks of families have the higher numbers, and are not shuffled with each tile.
-        with_first = self.tiles.join(blocks.toDF("block_a", "listed_a"), "block_a")
-        candidates = (
-            spread(with_first, "block_b")
-            .join(blocks.toDF("block_b", "listed_b"), "block_b")
-            .selectExpr("*", "explode(listed_a) AS a")
-            .selectExpr("*", "explode(listed_b) AS b")
-            .where("block_a <> block_b OR a.group_id < b.group_id")
-        )
-        shared = F.size(F.array_intersect("a.bits", "b.bits"))
-        similarity = "shared_bits / (size(a.bits) + size(b.bits) - shared_bits) AS similarity"
-        sides = (F.col(side).dropFields("bits").alias(side) for side in "ab")
-        return (
-            with_costly_columns(candidates, shared_bits=shared)
-            .select(*sides, "shared_bits", F.expr(similarity))
-            .where(F.col("similarity") >= self.threshold)
-        )
+        member = F.struct(F.struct(*fields).alias("group"), "bits")
+        blocks = described.groupBy("block").agg(F.collect_list(member))
+
+        def filled(tiles: DataFrame) -> DataFrame:
+            # The large blocks of families come second, and are not shuffled with each tile.
+            with_first = tiles.join(blocks.toDF("block_a", "listed_a"), "block_a")
+            both = spread(with_first, "block_b").join(blocks.toDF("block_b", "listed_b"), "block_b")
+            return both.selectExpr("listed_a", "listed_b", "block_a = block_b AS same")
+
+        found = _compare_singly(filled(self.tiles.where("block_b <= 0")), self.threshold)
+        if not self.has_families:
+            return found
+        compare = partial(_compare_as_matrices, threshold=self.threshold)
+        of_families = filled(self.tiles.where("block_b > 0"))
+        return found.union(of_families.mapInArrow(compare, found.schema.toNullable()))
 
     def reach(self, details: DataFrame | None = None) -> DataFrame:
         """Each group as `own` with every similar `other`, itself included, and the `similarity`."""
@@ -240,6 +244,41 @@ class SimilarGroups:
         return located.join(details, "group_id"), details.columns
 
 
+def _compare_singly(tiles: DataFrame, threshold: float) -> DataFrame:
+    candidates = (
+        tiles.selectExpr("*", "explode(listed_a) AS a")
+        .selectExpr("*", "explode(listed_b) AS b")
+        .where("NOT same OR a.group.group_id < b.group.group_id")
+    )
+    shared = F.size(F.array_intersect("a.bits", "b.bits"))
+    similarity = "shared_bits / (size(a.bits) + size(b.bits) - shared_bits) AS similarity"
+    return (
+        with_costly_columns(candidates, shared_bits=shared)
+        .selectExpr("a.group AS a", "b.group AS b", "shared_bits", similarity)
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def _compare_as_matrices(
+    tiles: Iterator[pa.RecordBatch], threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """The same pairs as `_compare_singly`, at a fraction of its cost where blocks are large."""
+    for listed_a, listed_b, same in (tile for batch in tiles for tile in zip(*batch.columns)):
+        (a, bits_a), (b, bits_b) = listed_a.values.flatten(), listed_b.values.flatten()
+        bits = pa.concat_arrays([bits_a, bits_b])
+        sizes, positions = bits.value_lengths().to_numpy(), bits.flatten().dictionary_encode()
+        is_set = np.zeros((len(bits), len(positions.dictionary)), np.float32)
+        is_set[np.repeat(np.arange(len(bits)), sizes), positions.indices.to_numpy()] = 1
+        shared = (is_set[: len(a)] @ is_set[len(a) :].T).astype(np.int32)
+        similarity = shared / (sizes[: len(a), None] + sizes[len(a) :] - shared)
+        wanted = similarity >= threshold
+        if same.as_py():
+            wanted &= a.field("group_id").to_numpy()[:, None] < b.field("group_id").to_numpy()
+        one, other = np.nonzero(wanted)
+        columns = [a.take(one), b.take(other), shared[wanted], similarity[wanted]]
+        yield pa.record_batch(columns, ["a", "b", "shared_bits", "similarity"])
+
+
 def _block(*names: Column | str) -> Column:
     """A negative number for a block. Should two share one, they are merely compared as one."""
     return -F.shiftrightunsigned(F.xxhash64(*names), 1)

@@ -157,6 +157,11 @@ def test_a_dense_family_is_compared_in_blocks_and_reduced_in_tasks(spark, monkey
     assert tuples(representatives) == true_representatives(rows)
     check_neighbours(tuples(structure_similarity.all_neighbours(index, 0.6, 5, tile=tile)), rows)
 
+    terms = "double(ingredient_id % 50) price", "if(ingredient_id % 3 = 0, 'II', NULL) restriction"
+    priced = index.selectExpr("ingredient_id", "bits", "inci_name AS function_list", *terms)
+    in_blocks = tuples(structure_similarity.substitutes(priced, 0.85, tile))
+    assert in_blocks == tuples(structure_similarity.substitutes(priced, 0.85)) != []
+
 
 def test_neighbours_pass_over_namesakes_among_many_copies(index):
     check_neighbours(tuples(structure_similarity.all_neighbours(index, 0.6, 5)), made_index())
