@@ -20,7 +20,7 @@ from catalogspark.session import materialize, together
 from catalogspark.settings import DEFAULTS, Settings
 from catalogspark.sources.files import signature
 from catalogspark.sources.store import Store
-from catalogspark.sources.tables import has_table, read_table, table_path
+from catalogspark.sources.tables import has_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def _inputs_signature(ingredients: DataFrame, data_dir: str) -> str:
     spark = ingredients.sparkSession
     paths = ingredients.select("ingredient_id", "inci_name", "smiles").inputFiles()
     if has_table(spark, data_dir, "structures"):
-        paths.append(table_path(data_dir, "structures"))
+        paths += read_table(spark, data_dir, "structures").inputFiles()
     return signature(spark, paths)
 
 

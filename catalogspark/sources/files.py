@@ -13,11 +13,11 @@ from pyspark.sql import SparkSession
 
 
 def signature(spark: SparkSession, paths: list[str]) -> str:
-    """Changes when a file at or below these URIs comes, goes or is written. No content is read."""
+    """Changes when one of the files at these URIs comes, goes or is written. None is read."""
     if not paths:
         return ""
     literal = [_without_wildcards(unquote(path)) for path in paths]
-    files = spark.read.load(literal, "binaryFile", recursiveFileLookup=True)
+    files = spark.read.load(literal, "binaryFile")
     return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
 

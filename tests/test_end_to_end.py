@@ -75,21 +75,27 @@ def test_checks_and_descriptors_work_on_the_imported_star(run):
     assert run(quality.constraint_violations).isEmpty()
 
 
-@pytest.mark.parametrize("change", [{"export_path": None}, {"fresh": True}], ids=["star", "export"])
-def test_the_jobs_search_and_slice_what_was_built(run, change):
+@pytest.mark.parametrize(
+    ("change", "rows", "categories", "failed_checks"),
+    [({"export_path": None}, 3, 2, 1), ({"fresh": True}, 4, 3, 3)],
+    ids=["star", "export"],
+)
+def test_the_jobs_search_and_slice_what_was_built(run, change, rows, categories, failed_checks):
+    """The export also holds a supplier's row without name and roles, which the import drops."""
+
     def names(job):
         return tuples(run(job, **change).select("inci_name"))
 
     assert names(search.ingredient_search) == [("GLYCERIN",)]
-    nameless_rows = 1 if "fresh" in change else 0
-    assert tuples(run(search.search_result_counts, **change)) == [(1, True, 3 + nameless_rows, 1)]
-    assert run(search.facet_lists, **change).where("facet = 'category'").count() == 2
+    assert tuples(run(search.search_result_counts, **change)) == [(1, True, rows, 1)]
+    assert run(search.facet_lists, **change).where("facet = 'category'").count() == categories
     assert len(names(similarity.fingerprint_index)) == 3
     assert names(similarity.similar_ingredients) == [("PROPYLENE GLYCOL",)]
     assert names(similarity.structure_search) == [("BENZOIC ACID",)]
     slices = run(taxonomy.taxonomy_slices, **change).where("dimension = 'cat' AND row_count > 0")
     assert tuples(slices.select("label", "row_count")) == [("Conservateur", 1), ("Humectant", 2)]
-    assert run(quality.inventory_quality_gate, **change).where("NOT passed").count() == 1
+    gate = run(quality.inventory_quality_gate, **change)
+    assert gate.where("NOT passed").count() == failed_checks
 
 
 @pytest.mark.parametrize("from_export", [False, True])
