@@ -1,6 +1,7 @@
 """All jobs by name."""
 
 from catalogspark.plans import (
+    answers,
     catalogue,
     chemistry,
     deduplication,
@@ -25,12 +26,15 @@ JOBS = {
         catalogue.source_consolidate,
         catalogue.catalogue_build,
         catalogue.catalogue_build_summary,
+        catalogue.catalogue_lineage,
+        answers.built_catalogue_search,
         inventory.inventory_parse,
         inventory.inventory_etl,
         inventory.inventory_load_report,
         inventory.inventory_upsert,
         enrichment.compound_lookup,
         enrichment.compound_enrich,
+        enrichment.inventory_enrich_resume,
         enrichment.enrich_next_batch,
         enrichment.enrich_resume,
         enrichment.enrich_run_stats,
@@ -99,6 +103,7 @@ JOBS = {
         chemistry.circular_fingerprints,
         chemistry.structure_table,
         similarity.fingerprint_index,
+        similarity.aromatic_fingerprints,
         similarity.text_fingerprints,
         similarity.similar_ingredients,
         similarity.structure_search,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.operators.columns import stack
-from catalogspark.operators.deduplication import deduplicate, rate_records
+from catalogspark.operators.deduplication import deduplicate, rate_records, trace_records
 from catalogspark.sources.tables import conform
 
 # The source label of rows from the official inventory.
@@ -34,12 +34,27 @@ def consolidate(inventory: DataFrame | None, offers: DataFrame | None) -> DataFr
     return conform(stack(sources), CONSOLIDATED_SCHEMA)
 
 
+def _data_columns(consolidated: DataFrame) -> list[str]:
+    return consolidated.drop("origin_id", "row_no").columns
+
+
+def _rated(consolidated: DataFrame) -> DataFrame:
+    order = F.expr(f"struct(source <> '{INVENTORY_SOURCE}' AS is_offer, origin_id, row_no)")
+    name = F.coalesce("inci_name", "ingredient_name")
+    return rate_records(consolidated, name, order, _data_columns(consolidated))
+
+
 def unify(consolidated: DataFrame, threshold: float) -> DataFrame:
     """Harmonise and de-duplicate consolidated rows. In `row_order`, the inventory comes first."""
-    columns = consolidated.drop("origin_id", "row_no").columns
-    order = F.expr(f"struct(source <> '{INVENTORY_SOURCE}' AS is_offer, origin_id, row_no)")
-    rated = rate_records(consolidated, F.coalesce("inci_name", "ingredient_name"), order, columns)
-    return deduplicate(rated, [*columns, "row_order"], threshold).drop("merged_rows")
+    columns = [*_data_columns(consolidated), "row_order"]
+    return deduplicate(_rated(consolidated), columns, threshold).drop("merged_rows")
+
+
+def trace(consolidated: DataFrame, threshold: float) -> DataFrame:
+    """Where each consolidated row came from, its `input_name`, and what `unify` makes of it."""
+    origin = ["source", "origin_id", "row_no", "raw_name"]
+    traced = trace_records(_rated(consolidated), origin, threshold)
+    return traced.withColumnRenamed("raw_name", "input_name")
 
 
 def in_catalogue_order(unified: DataFrame) -> DataFrame:

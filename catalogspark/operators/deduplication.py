@@ -11,7 +11,7 @@ from catalogspark.functions.basic import ColumnOrName, column
 from catalogspark.functions.cas import first_valid_cas, has_cas
 from catalogspark.functions.text import clean_name, lower_name
 from catalogspark.operators.columns import with_costly_columns, without_nans
-from catalogspark.operators.graphs import EDGES_PER_TASK, first_claims
+from catalogspark.operators.graphs import EDGES_PER_TASK, chain_ends, first_claims
 from catalogspark.operators.harmonization import trust_order, with_number
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.name_matching import similar_names
@@ -87,22 +87,33 @@ def thin_by_name(
     Of records with equal name and completeness, only the first can survive or drop another that
     the first doesn't. So all copies of a name shrink to one contender per level of completeness.
     """
-    kept = dict.fromkeys([*columns, "raw_name", "row_order", "completeness"])
-    named = rated.where(~has_cas("cas")).select(*kept, lower_name("raw_name").alias("name"))
-    contenders = materialize(first_per_group(named, ["name", "completeness"], "row_order"))
-    dropped = _dropped(_meetings(contenders, threshold), edges_per_task)
-    survivors = contenders.join(dropped, "row_order", "anti")
+    contenders = _contenders(_without_number(rated, columns))
+    losses = _losses(_meetings(contenders, threshold), edges_per_task)
+    survivors = contenders.join(losses.select("row_order").distinct(), "row_order", "anti")
     return survivors.select(clean_name("raw_name").alias("canonical_name"), *columns)
 
 
-def _dropped(meetings: DataFrame, edges_per_task: int) -> DataFrame:
-    """The `row_order` of each contender that loses a meeting which does take place."""
+def _without_number(rated: DataFrame, columns: Sequence[str]) -> DataFrame:
+    kept = dict.fromkeys([*columns, "raw_name", "row_order", "completeness"])
+    return rated.where(~has_cas("cas")).select(*kept, lower_name("raw_name").alias("name"))
+
+
+def _contenders(named: DataFrame) -> DataFrame:
+    return materialize(first_per_group(named, ["name", "completeness"], "row_order"))
+
+
+def _losses(meetings: DataFrame, edges_per_task: int) -> DataFrame:
+    """The `row_order` of each contender that is dropped, with the `winner`s that it meets.
+
+    Its first loss is the one before its own visit, or else the one `in_visit` to the earliest.
+    """
     meetings, counts = materialize_measured(meetings, won=F.count_if("src_wins"))
     claims = first_claims(meetings.where("src_wins"), edges_per_task, counts["won"])
     before_visit = claims.withColumnRenamed("node", "dst")
     lost = lookup(meetings.where("NOT src_wins"), before_visit, "dst", "src")
-    in_visit = lost.where("claimed_by IS NULL OR claimed_by > src")
-    return before_visit.select("dst").union(in_visit.select("src")).toDF("row_order").distinct()
+    in_visit = lost.where("claimed_by IS NULL OR claimed_by > src").selectExpr("src", "dst", "true")
+    losses = claims.selectExpr("node", "claimed_by", "false").union(in_visit)
+    return losses.toDF("row_order", "winner", "in_visit")
 
 
 def _meetings(contenders: DataFrame, threshold: float) -> DataFrame:
@@ -130,3 +141,46 @@ def deduplicate(rated: DataFrame, columns: Sequence[str], threshold: float) -> D
         lambda: thin_by_name(rated, columns, threshold),
     )
     return merged.unionByName(survivors.selectExpr("*", "'' AS canonical_cas", "1L AS merged_rows"))
+
+
+def trace_records(rated: DataFrame, columns: Sequence[str], threshold: float) -> DataFrame:
+    """The `columns` of every record, its `fate` in `deduplicate`, and the row that it ends in.
+
+    That row is given by `canonical_cas` and `canonical_name`. A record with a registry number is
+    the 'base' of its group or is 'merged' into it. One without is 'kept' or 'dropped'.
+    """
+    needed = dict.fromkeys([*columns, "source", "cas", "raw_name", "row_order", "completeness"])
+    records = materialize(rated.select(*needed))
+    by_number, by_name = together(
+        rated.sparkSession,
+        lambda: _trace_by_number(records),
+        lambda: _trace_by_name(records, columns, threshold),
+    )
+    shown = [*columns, "fate", "canonical_cas", "canonical_name"]
+    return by_number.select(shown).union(by_name.select(shown))
+
+
+def _trace_by_number(records: DataFrame) -> DataFrame:
+    groups = merge_by_number(records, ["row_order"]).withColumnRenamed("row_order", "base")
+    placed = lookup(with_number(records), materialize(groups), "canonical_cas", "row_order")
+    return placed.selectExpr("*", "if(row_order = base, 'base', 'merged') AS fate")
+
+
+def _trace_by_name(records: DataFrame, columns: Sequence[str], threshold: float) -> DataFrame:
+    """A dropped record ends where the first one that it lost to ends.
+
+    A copy loses to its contender, or to whichever dropped that, so it ends where that does.
+    """
+    contenders = _contenders(_without_number(records, []))
+    losses = _losses(_meetings(contenders, threshold), EDGES_PER_TASK)
+    first = F.min(F.struct("in_visit", "winner"))["winner"]
+    ends = chain_ends(losses.groupBy("row_order").agg(first).toDF("node", "target"))
+    led = contenders.join(ends.toDF("row_order", "target"), "row_order", "left").selectExpr(
+        "name", "completeness", "coalesce(target, row_order) AS survivor"
+    )
+    names = contenders.select("row_order", clean_name("raw_name")).toDF("survivor", "canonical_name")
+    outcomes = materialize(lookup(led, names, "survivor", "name"))
+    named = _without_number(records, columns)
+    return lookup(named, outcomes, ["name", "completeness"], "row_order").selectExpr(
+        "*", "if(row_order = survivor, 'kept', 'dropped') AS fate", "'' AS canonical_cas"
+    )

@@ -25,7 +25,7 @@ COMPOUND_COLUMNS = ["cid", *PROPERTIES.values()]
 # What the enrichment of an inventory takes over from an earlier one.
 INVENTORY_PROGRESS = """
     inci_name string, cas string, cid string, smiles string, inchi string, formula string,
-    iupac_name string, checked boolean, attempts int"""
+    iupac_name string, checked boolean, attempts int, first_run int"""
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -97,19 +97,31 @@ def within_cap(pending: DataFrame, id_column: str, cap: int | None) -> Column:
 
 
 def enrich_inventory(
-    inventory: DataFrame, compounds: DataFrame, earlier: DataFrame, cap: int | None = None
+    inventory: DataFrame,
+    compounds: DataFrame,
+    earlier: DataFrame,
+    cap: int | None = None,
+    refresh: bool = True,
 ) -> DataFrame:
     """Add the compound columns, `checked`, the row's `attempts`, and whether this run `tried` it.
 
     A row that `earlier` has under the same name and number goes on from there. Once checked, it
-    takes no place under the cap, and keeps its values unless `compounds` has an answer.
+    takes no place under the cap and keeps its values; with `refresh`, only until `compounds` has
+    an answer. `first_run` numbers, from 1, the runs in which rows were first tried.
     """
     settled = f"if(checked, struct({', '.join(COMPOUND_COLUMNS)}), NULL) AS settled"
-    progress = earlier.selectExpr("inci_name", "cas", "attempts", settled)
+    progress = earlier.selectExpr("inci_name", "cas", "attempts", "first_run", settled)
     state = inventory.join(progress, ["inci_name", "cas"], "left").fillna({"attempts": 0})
     pending = F.expr("cas IS NOT NULL AND settled IS NULL")
     chosen = state.withColumn("tried", pending & within_cap(state.where(pending), "line_id", cap))
-    asking = chosen.selectExpr("*", "if(tried OR settled IS NOT NULL, cas, NULL) AS asked")
+    this_run = earlier.selectExpr("coalesce(max(first_run), 0) + 1").scalar()
+    is_asked = F.expr("tried OR settled IS NOT NULL" if refresh else "tried")
+    asking = chosen.withColumns(
+        {
+            "asked": F.when(is_asked, F.col("cas")),
+            "first_run": F.coalesce("first_run", F.when(F.col("tried"), this_run)),
+        }
+    )
     values = (
         f"if(settled IS NULL OR {IS_SETTLED}, {name}, settled.{name}) AS {name}"
         for name in COMPOUND_COLUMNS
@@ -120,6 +132,7 @@ def enrich_inventory(
         *values,
         f"settled IS NOT NULL OR {IS_SETTLED} AS checked",
         "attempts + int(tried) AS attempts",
+        "first_run",
         "tried",
     )
 

@@ -1,6 +1,6 @@
 """Graph steps behind clustering and de-duplication.
 
-Both operators shrink their graph with joins and aggregations, writing each pass to the shared
+The operators shrink their graph with joins and aggregations, writing each pass to the shared
 folder. Only a remainder that has been counted, and fits `edges_per_task`, is finished in a task,
 so neither a component nor a node's neighbourhood has to fit in memory.
 """
@@ -19,7 +19,12 @@ from catalogspark.operators.columns import stack
 from catalogspark.operators.joins import lookup
 from catalogspark.operators.ordering import number_rows
 from catalogspark.operators.partitioning import combine_in_tasks, spread
-from catalogspark.session import materialize, materialize_counted, ship_with_tasks
+from catalogspark.session import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    ship_with_tasks,
+)
 
 ship_with_tasks(__name__)
 
@@ -99,6 +104,20 @@ def lowest_linked(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return root
 
 
+def chain_ends(pointers: DataFrame) -> DataFrame:
+    """Replace each `node`'s one `target` by the end of the chain of targets, which has no cycles.
+
+    Each pass doubles the distance covered, so the passes grow with the logarithm of the length.
+    """
+    pointers, moved = materialize_counted(pointers.select("node", "target"))
+    while moved:
+        ahead = lookup(pointers, pointers.toDF("target", "further"), "target", "node")
+        jumped, measured = materialize_measured(ahead, moved=F.count("further"))
+        pointers = jumped.selectExpr("node", "coalesce(further, target) AS target")
+        moved = measured["moved"]
+    return pointers
+
+
 def first_claims(
     edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, size: int | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from catalogspark.functions.elements import thousandths, total_weight
 from catalogspark.functions.fingerprints import fold_to_bits
 from catalogspark.functions.smiles import parse_smiles
 from catalogspark.functions.text import is_filled, trim
+from catalogspark.operators.aromaticity import in_aromatic_form
 from catalogspark.operators.columns import with_costly_columns
 
 # A fingerprint describes each atom up to this many bonds away.
@@ -33,20 +34,6 @@ HYDROGENS = f"""zip_with(
         filter({VALENCES}[atom.element], valence -> valence >= used),
         valence -> greatest(valence - used - int(atom.aromatic), 0)))))"""
 
-# A ring is aromatic if it is written so, or if its atoms bring six pi electrons: one for a double
-# bond to a ring atom, two for a lone pair, none for a carbonyl. Any other atom breaks the ring.
-AROMATIC_RINGS = """filter(ring_atoms, ring ->
-    forall(ring, at -> atoms[at].aromatic)
-    OR size(ring) >= 5 AND 6 <=> aggregate(ring, 0, (electrons, at) -> electrons + CASE
-        WHEN exists(atoms[at].bonds, bond -> bond.order = 2 AND atoms[bond.atom].on_ring) THEN 1
-        WHEN atoms[at].element = 'C' AND exists(atoms[at].bonds,
-            bond -> bond.order = 2 AND atoms[bond.atom].element <> 'C') THEN 0
-        WHEN atoms[at].element IN ('N', 'O', 'S') AND atoms[at].charge <= 0
-            AND array_max(atoms[at].bonds.order) = 1 THEN 2 END))"""
-
-# Stands for the order of every bond in an aromatic ring. No written bond has it.
-AROMATIC_ORDER = 5
-
 
 def read_molecules(rows: DataFrame) -> DataFrame:
     """The rows with a `smiles`, with its `atoms`, `ring_atoms`, `hydrogens` and `mol_weight`.
@@ -99,24 +86,6 @@ def read_skeletons(rows: DataFrame) -> DataFrame:
     return with_costly_columns(bonded, atoms=F.expr(skeleton)).drop("hydrogens", "heavy_bonds")
 
 
-def in_aromatic_form(skeletons: DataFrame) -> DataFrame:
-    """Mark the atoms of aromatic rings and give their bonds one order, however they are written."""
-    marked = f"""if(size(aromatic_rings) = 0, atoms, transform(atoms, (atom, at) -> named_struct(
-        'element', atom.element,
-        'aromatic', exists(aromatic_rings, ring -> array_contains(ring, at)),
-        'charge', atom.charge,
-        'hydrogens', atom.hydrogens,
-        'on_ring', atom.on_ring,
-        'bonds', transform(atom.bonds, bond -> named_struct(
-            'atom', bond.atom,
-            'order', if(
-                exists(aromatic_rings,
-                    ring -> array_contains(ring, at) AND array_contains(ring, bond.atom)),
-                {AROMATIC_ORDER}, bond.order))))))"""
-    ringed = with_costly_columns(skeletons, aromatic_rings=F.expr(AROMATIC_RINGS))
-    return with_costly_columns(ringed, atoms=F.expr(marked)).drop("aromatic_rings")
-
-
 def add_fingerprints(skeletons: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Add `environment_count` and the `bits` of a circular fingerprint (Rogers and Hahn, 2010).
 
@@ -149,3 +118,9 @@ def fingerprint_structures(
     """
     skeletons = read_skeletons(rows) if as_written else in_aromatic_form(read_skeletons(rows))
     return add_fingerprints(skeletons, radius).select(*rows.columns, "environment_count", "bits")
+
+
+def fingerprint_aromatic_forms(rows: DataFrame) -> DataFrame:
+    """`fingerprint_structures`, also giving the number of `aromatic_atoms`."""
+    fingerprints = add_fingerprints(in_aromatic_form(read_skeletons(rows)))
+    return fingerprints.select(*rows.columns, "aromatic_atoms", "environment_count", "bits")

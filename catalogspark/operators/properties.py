@@ -12,13 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.functions.text import is_filled
+from catalogspark.operators.aromaticity import in_aromatic_form
 from catalogspark.operators.columns import with_costly_columns
-from catalogspark.operators.molecules import (
-    AROMATIC_RINGS,
-    add_fingerprints,
-    in_aromatic_form,
-    read_skeletons,
-)
+from catalogspark.operators.molecules import add_fingerprints, read_skeletons
 from catalogspark.operators.partitioning import spread
 from catalogspark.session import materialize
 
@@ -150,6 +146,17 @@ POLAR_SURFACE: AtomRules = {
     },
 }
 
+# For these contributions a ring is aromatic if it is written so, or if its atoms bring six pi
+# electrons: one for a double bond to a ring atom, two for a lone pair, none for a carbonyl.
+SEXTET_RINGS = """filter(ring_atoms, ring ->
+    forall(ring, at -> atoms[at].aromatic)
+    OR size(ring) >= 5 AND 6 <=> aggregate(ring, 0, (electrons, at) -> electrons + CASE
+        WHEN exists(atoms[at].bonds, bond -> bond.order = 2 AND atoms[bond.atom].on_ring) THEN 1
+        WHEN atoms[at].element = 'C' AND exists(atoms[at].bonds,
+            bond -> bond.order = 2 AND atoms[bond.atom].element <> 'C') THEN 0
+        WHEN atoms[at].element IN ('N', 'O', 'S') AND atoms[at].charge <= 0
+            AND array_max(atoms[at].bonds.order) = 1 THEN 2 END))"""
+
 IS_DONOR = "element IN ('N', 'O', 'S') AND hydrogens > 0"
 
 # Acid hydroxyls, amide nitrogens and those whose lone pair is part of a ring accept nothing.
@@ -176,7 +183,7 @@ def _describe_atoms(skeletons: DataFrame, key: str) -> DataFrame:
     `doubles`, `triples`, `aryls`, `substituent` and `double_partner` leave out the bonds of the
     atom's own aromatic rings. "Beyond" are the other atoms on its first neighbour.
     """
-    ringed = with_costly_columns(skeletons, aromatic_rings=F.expr(AROMATIC_RINGS))
+    ringed = with_costly_columns(skeletons, aromatic_rings=F.expr(SEXTET_RINGS))
     located = """transform(atoms, (atom, at) -> named_struct(
         'element', atom.element,
         'charge', atom.charge,

@@ -8,7 +8,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogspark.operators.consolidation import consolidate, in_catalogue_order, unify
+from catalogspark.operators.consolidation import consolidate, in_catalogue_order, trace, unify
 from catalogspark.operators.deduplication import prepare_for_merging
 from catalogspark.operators.inventory import clean_inventory
 from catalogspark.operators.pricing import PRICE, normalize_prices
@@ -67,6 +67,21 @@ def catalogue_build_summary(
     return as_metrics(profile.by_source, overall, "null_pct")
 
 
+def catalogue_lineage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Trace every inventory and supplier row to the catalogue row that it ends in, and save that.
+
+    With a registry number, a row's `fate` is 'base' if it is the most complete of its group, else
+    'merged'. Without one it is 'kept', or 'dropped' in favour of a similarly named row.
+    """
+    store = Store(spark, settings.out_dir)
+    prepared, _ = _source_rows(store, data_dir, settings)
+    fates = ("base", "merged", "kept", "dropped")
+    counts = {fate: F.count_if(F.col("fate") == fate) for fate in fates}
+    return store.publish("catalogue_lineage", trace(prepared, settings.fuzzy_threshold), **counts)
+
+
 def _inventory_rows(store: Store, data_dir: str, settings: Settings) -> DataFrame | None:
     if not settings.use_inventory:
         return None
@@ -82,8 +97,8 @@ def _offer_rows(store: Store, data_dir: str, settings: Settings) -> DataFrame |
     return None
 
 
-def _build(store: Store, data_dir: str, settings: Settings) -> tuple[DataFrame, Profile]:
-    started = time.monotonic()
+def _source_rows(store: Store, data_dir: str, settings: Settings) -> tuple[DataFrame, bool]:
+    """The rows that enter the catalogue, and whether a supplier folder is among their sources."""
     inventory, offers = together(
         store.spark,
         lambda: _inventory_rows(store, data_dir, settings),
@@ -91,8 +106,14 @@ def _build(store: Store, data_dir: str, settings: Settings) -> tuple[DataFrame,
     )
     stacked = consolidate(inventory, offers)
     prepared = prepare_for_merging(stacked, settings.split_numbers, settings.empty_is_missing)
+    return prepared, offers is not None
+
+
+def _build(store: Store, data_dir: str, settings: Settings) -> tuple[DataFrame, Profile]:
+    started = time.monotonic()
+    prepared, has_offers = _source_rows(store, data_dir, settings)
     unified = unify(prepared, settings.fuzzy_threshold)
-    if offers is None:
+    if not has_offers:
         priced = unified.withColumn(PRICE, F.lit(None).cast("double"))
     else:
         priced = normalize_prices(unified, settings.rates).select(*unified.columns, PRICE)

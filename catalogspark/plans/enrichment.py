@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from catalogspark.sources.tables import conform, empty_table, read_table
 
 ENRICHED_INGREDIENTS = "enriched_ingredients"
 ENRICHED_INVENTORY = "enriched_inventory"
+ENRICHED_INVENTORY_CSV = "enriched_inventory_csv"
 
 
 def _parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +35,11 @@ def known_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advance_enrichment(
-    store: Store, inventory: DataFrame, compounds: DataFrame, settings: Settings
+    store: Store,
+    inventory: DataFrame,
+    compounds: DataFrame,
+    settings: Settings,
+    refresh: bool = True,
 ) -> DataFrame:
     """Enrich a clean inventory and save it in `store`, going on from the last one saved there."""
     saved = store.table(ENRICHED_INVENTORY)
@@ -43,8 +49,10 @@ def advance_enrichment(
         earlier = empty_table(store.spark, enrichment.INVENTORY_PROGRESS)
     return store.publish(
         ENRICHED_INVENTORY,
-        enrichment.enrich_inventory(inventory, compounds, earlier, settings.lookup_cap),
+        enrichment.enrich_inventory(inventory, compounds, earlier, settings.lookup_cap, refresh),
         tried=F.count_if("tried"),
+        newly_found=F.expr("count_if(tried AND smiles IS NOT NULL)"),
+        newly_not_found=F.expr("count_if(tried AND checked AND smiles IS NULL)"),
         found=F.count("smiles"),
         not_found=F.expr("count_if(checked AND smiles IS NULL)"),
         unanswered=F.expr("count_if(tried AND NOT checked)"),
@@ -53,23 +61,57 @@ def advance_enrichment(
 
 
 def enrich_saved_inventory(
-    store: Store, compounds: DataFrame, settings: Settings = DEFAULTS
+    store: Store, compounds: DataFrame, settings: Settings = DEFAULTS, refresh: bool = True
 ) -> DataFrame:
     """Enrich the clean inventory in `store`, which must exist, and save the result beside it."""
     inventory = store.table(CLEAN_INVENTORY, "csv").read()
-    enriched = advance_enrichment(store, inventory, compounds, settings)
-    store.publish(f"{ENRICHED_INVENTORY}_csv", enriched, "csv")
+    enriched = advance_enrichment(store, inventory, compounds, settings, refresh)
+    store.publish(ENRICHED_INVENTORY_CSV, enriched, "csv")
     return enriched
 
 
-def clean_and_enrich(store: Store, data_dir: str, settings: Settings) -> DataFrame:
-    """Save the clean inventory of a release, then the enriched one, and return that."""
+def enrich_in_runs(store: Store, compounds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Repeat `enrich_saved_inventory` until all targets have been tried; return the saved CSV."""
+    inventory = store.table(CLEAN_INVENTORY, "csv").read()
+    per_run = settings.targets_per_run or 0
+    if 0 < per_run < 1:
+        per_run *= inventory.dropna(subset="cas").count()
+    run = replace(settings, lookup_cap=math.ceil(per_run))
+    while True:
+        enrich_saved_inventory(store, compounds, run, refresh=False)
+        figures = store.read_report(ENRICHED_INVENTORY)
+        _report_run(store, figures)
+        if not figures["never_tried"]:
+            return store.table(ENRICHED_INVENTORY_CSV).read()
+        run = replace(run, fresh=False)
+
+
+def _report_run(store: Store, figures: Mapping[str, int]) -> None:
+    """Each run's report bears the name of the version that it saved, so none replaces another."""
+    version = store.table(ENRICHED_INVENTORY).current_folders()[-1].rpartition("/")[2]
+    this_run = {
+        "tried": figures["tried"],
+        "found": figures["newly_found"],
+        "not_found": figures["newly_not_found"],
+        "unanswered": figures["unanswered"],
+    }
+    totals = {name: figures[name] for name in ("found", "not_found", "never_tried")}
+    store.report(f"enrichment_runs/{version}", {"this_run": this_run, "totals": totals})
+
+
+def _clean_and_resolve(store: Store, data_dir: str, settings: Settings) -> DataFrame:
+    """Save the clean inventory of a release, and meanwhile store and return the known compounds."""
     _, compounds = together(
         store.spark,
         lambda: save_clean_inventory(parsed_lines(store.spark, data_dir, settings), store),
         lambda: materialize(known_compounds(store.spark, data_dir)),
     )
-    return enrich_saved_inventory(store, compounds, settings)
+    return compounds
+
+
+def clean_and_enrich(store: Store, data_dir: str, settings: Settings) -> DataFrame:
+    """Save the clean inventory of a release, then the enriched one, and return that."""
+    return enrich_saved_inventory(store, _clean_and_resolve(store, data_dir, settings), settings)
 
 
 def _saved_ingredients(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -115,6 +157,21 @@ def compound_enrich(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return enriched.select("inci_name", "cas", *enrichment.COMPOUND_COLUMNS, "checked")
 
 
+def inventory_enrich_resume(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Enrich the whole clean inventory in several runs, each going on from what the last saved.
+
+    A run tries `targets_per_run` unchecked rows, those never tried first, so unanswered rows hold
+    no others back. `first_run` is the run that first tried a row, and null without a registry
+    number. Progress that any job has saved in `out_dir` is picked up, unless `fresh` is set.
+    """
+    store = Store(spark, settings.out_dir)
+    saved = enrich_in_runs(store, _clean_and_resolve(store, data_dir, settings), settings)
+    values = (null_if_empty(name).alias(name) for name in enrichment.COMPOUND_COLUMNS)
+    return saved.select("inci_name", "line_id", "cas", *values, "checked", "first_run")
+
+
 def enrich_next_batch(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -60,3 +60,12 @@ SELECT count(asked) AS total, count(*) FILTER (outcome = 'found') AS success,
        {percent("success", "total", 1)} AS coverage_pct,
        count(*) AS ingredients_total, count(smiles) AS smiles_total
 FROM ({_RESUMED})"""
+
+INVENTORY_ENRICHED_IN_HALVES = f"""
+SELECT i.inci_name, i.line_id, i.cas, nullif(e.cid, '') AS cid, nullif(e.smiles, '') AS smiles,
+       nullif(e.inchi, '') AS inchi, nullif(e.formula, '') AS formula,
+       nullif(e.iupac_name, '') AS iupac_name, e.checked,
+       CASE WHEN i.cas IS NULL THEN NULL
+            WHEN count(i.cas) OVER (ORDER BY i.line_id) <= ceil(count(i.cas) OVER () / 2) THEN 1
+            ELSE 2 END AS first_run
+FROM ({CLEAN_INVENTORY}) i JOIN ({ENRICHED_INVENTORY}) e ON i.inci_name = e.inci_name"""

@@ -11,7 +11,7 @@ from catalogspark.functions.fingerprints import bit_set, fold_to_bits, name_bits
 from catalogspark.functions.text import folded, is_filled, shingles
 from catalogspark.operators import structure_similarity
 from catalogspark.operators.fingerprint_join import build_index
-from catalogspark.operators.molecules import fingerprint_structures
+from catalogspark.operators.molecules import fingerprint_aromatic_forms, fingerprint_structures
 from catalogspark.operators.neighbour_search import nearest_ingredients, resolve_names
 from catalogspark.operators.pricing import PRICE
 from catalogspark.plans.pricing import ingredient_offers
@@ -31,12 +31,11 @@ NEIGHBOURING = 0.6
 NEIGHBOURS_KEPT = 5
 
 SAVED_INDEX = "fingerprint_index"
+SAVED_FINGERPRINTS = "aromatic_fingerprints"
 
-# Lies beside the files of a saved index, and tells which input files it was built from.
-BUILT_FROM = "_built_from"
 
-
-def _index(ingredients: DataFrame, data_dir: str, *more: str) -> DataFrame:
+def structure_index(ingredients: DataFrame, data_dir: str, *more: str) -> DataFrame:
+    """The ingredients that have a fingerprint, with its `bits`."""
     named = ingredients.select("ingredient_id", "inci_name", "smiles", *more)
     return build_index(named, structures_of(ingredients, data_dir))
 
@@ -54,10 +53,8 @@ def _searched_index(ingredients: DataFrame, data_dir: str, settings: Settings) -
     spark = ingredients.sparkSession
     saved = Store(spark, settings.out_dir).table(SAVED_INDEX)
     if settings.fresh or not saved.exists():
-        return _index(ingredients, data_dir)
-    mark = f"{saved.current_folders()[0]}/{BUILT_FROM}"
-    built_from = saved.files.read_text(mark) if saved.files.exists(mark) else None
-    if built_from == _inputs_signature(ingredients, data_dir):
+        return structure_index(ingredients, data_dir)
+    if saved.built_from() == _inputs_signature(ingredients, data_dir):
         return saved.read()
     log.warning("The inputs of the saved fingerprint index have changed, so it is rebuilt")
     return fingerprint_index(spark, data_dir, settings)
@@ -70,11 +67,11 @@ def _structure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fingerprints(spark: SparkSession, data_dir: str, settings: Settings, *more: str) -> DataFrame:
-    index = _index(current_catalogue(spark, data_dir, settings), data_dir)
+    index = structure_index(current_catalogue(spark, data_dir, settings), data_dir)
     return materialize(index.select("ingredient_id", "bits", *more))
 
 
-def _with_requested_bits(requests: DataFrame, data_dir: str) -> DataFrame:
+def with_requested_bits(requests: DataFrame, data_dir: str) -> DataFrame:
     """Look up the few requested structures without de-duplicating all the others first."""
     found = structures_of(requests, data_dir).select("smiles", "bits").join(requests, "smiles")
     return found.dropDuplicates(["request_id"]).withColumn("bits", bit_set("bits"))
@@ -95,15 +92,35 @@ def fingerprint_index(
     )
     index = store.publish(
         SAVED_INDEX,
-        _index(ingredients, data_dir).withColumn("bit_count", F.size("bits")),
+        structure_index(ingredients, data_dir).withColumn("bit_count", F.size("bits")),
         indexed=F.count("*"),
         skipped=total - F.count("*"),
     )
-    saved = store.table(SAVED_INDEX)
-    saved.files.write_text(f"{saved.current_folders()[0]}/{BUILT_FROM}", built_from)
+    store.table(SAVED_INDEX).mark_built_from(built_from)
     return index
 
 
+def _named_structures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    ingredients = current_catalogue(spark, data_dir, settings, spread=True)
+    return ingredients.select("ingredient_id", "inci_name", "smiles")
+
+
+def aromatic_fingerprints(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A saved fingerprint of each valid structure that doesn't depend on how rings are written.
+
+    `aromatic_atoms` counts the atoms on aromatic rings. `computed_structure_search` with the same
+    `out_dir` reads these fingerprints, for as long as the catalogue's files stay as they are.
+    """
+    structures = _named_structures(spark, data_dir, settings)
+    built_from = signature(spark, structures.inputFiles())
+    saved = Store(spark, settings.out_dir).table(SAVED_FINGERPRINTS)
+    fingerprints = saved.replace(fingerprint_aromatic_forms(structures))
+    saved.mark_built_from(built_from)
+    return fingerprints.drop("inci_name", "smiles")
+
+
 def text_fingerprints(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -138,7 +155,7 @@ def similar_ingredients(
     index = _searched_index(ingredients, data_dir, settings)
 
     def answer() -> DataFrame:
-        found = nearest_ingredients(_with_requested_bits(requests, data_dir), index)
+        found = nearest_ingredients(with_requested_bits(requests, data_dir), index)
         return store.publish("similar_ingredients", found, "json")
 
     unknown = requests.where("ingredient_id IS NULL").select("request_id", "inci_name")
@@ -153,7 +170,7 @@ def structure_search(
     One row per request and `rank`, up to its `top_n`. Ingredients with that very structure count
     too.
     """
-    requests = _with_requested_bits(_structure_requests(spark, data_dir), data_dir)
+    requests = with_requested_bits(_structure_requests(spark, data_dir), data_dir)
     ingredients = current_catalogue(spark, data_dir, settings)
     return nearest_ingredients(requests, _searched_index(ingredients, data_dir, settings))
 
@@ -166,8 +183,10 @@ def computed_structure_search(
     Requests and ingredients are both fingerprinted here, so no `structures` table is needed, and
     it doesn't matter whether a ring is written as aromatic or with double bonds.
     """
-    ingredients = current_catalogue(spark, data_dir, settings, spread=True)
-    index = fingerprint_structures(ingredients.select("ingredient_id", "inci_name", "smiles"))
+    structures = _named_structures(spark, data_dir, settings)
+    saved = Store(spark, settings.out_dir).table(SAVED_FINGERPRINTS)
+    is_current = saved.exists() and saved.built_from() == signature(spark, structures.inputFiles())
+    index = saved.read() if is_current and not settings.fresh else fingerprint_structures(structures)
     return nearest_ingredients(fingerprint_structures(_structure_requests(spark, data_dir)), index)
 
 
@@ -257,6 +276,6 @@ def cheaper_substitutes(
     offers = ingredient_offers(spark, data_dir, settings)
     lowest = offers.groupBy("ingredient_id").agg(F.min(PRICE).alias("price"))
     ingredients = current_catalogue(spark, data_dir, settings)
-    index = _index(ingredients, data_dir, "restriction", "function_list")
+    index = structure_index(ingredients, data_dir, "restriction", "function_list")
     candidates = materialize(index.join(lowest, "ingredient_id").drop("inci_name", "smiles"))
     return structure_similarity.substitutes(candidates, RELATED)

@@ -46,6 +46,8 @@ class Settings:
             again. Recall stays the same. Use 5 from 60,000 distinct items, 7 from 1.5 million and
             9 from 40 million.
         lookup_cap: The most rows that one run enriches, least tried first; 0 or None means all.
+        targets_per_run: The rows that each run of `inventory_enrich_resume` tries: a number, or
+            below 1 a share of those with a registry number; 0 or None means all.
         next_batch_size: The rows picked for the next capped run; 0 or None means all.
         save_every: Enrichment saves its progress after about this many rows.
         fresh: Start from the input tables, not from what earlier runs saved in `out_dir`.
@@ -69,6 +71,7 @@ class Settings:
     rates: Rates = field(default_factory=Rates)
     band_size: int = 4
     lookup_cap: int | None = None
+    targets_per_run: float | None = 0.5
     next_batch_size: int | None = 200
     save_every: int = 50_000_000
     fresh: bool = False
@@ -81,8 +84,9 @@ class Settings:
         for name in ("band_size", "save_every", "stream_batches", "batch_bytes"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
-        if min(self.lookup_cap or 0, self.next_batch_size or 0) < 0:
-            raise ValueError("lookup_cap and next_batch_size must not be negative")
+        for name in ("lookup_cap", "targets_per_run", "next_batch_size"):
+            if (getattr(self, name) or 0) < 0:
+                raise ValueError(f"{name} must not be negative")
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:

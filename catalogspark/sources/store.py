@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 COMPLETE = "_COMPLETE"
 LAYOUT = "_layout.json"
+BUILT_FROM = "_built_from"
 
 # A version holds either rows to add or the whole table. With equal numbers, the whole sorts last.
 ADDED, WHOLE = "added", "whole"
@@ -92,6 +93,15 @@ class Table:
         with self.new_version() as folder:
             self._describe(StructType.fromDDL(schema), folder)
 
+    def mark_built_from(self, inputs: str) -> None:
+        """Note a signature of the inputs beside the current version. The next one starts without."""
+        self.files.write_text(f"{self.current_folders()[-1]}/{BUILT_FROM}", inputs)
+
+    def built_from(self) -> str | None:
+        """The signature that the current version was marked with, if any."""
+        marks = (f"{folder}/{BUILT_FROM}" for folder in self.current_folders()[-1:])
+        return next((self.files.read_text(mark) for mark in marks if self.files.exists(mark)), None)
+
     def has_batch(self, batch: int) -> bool:
         return batch <= self._last_number()
 

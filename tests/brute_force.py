@@ -32,14 +32,24 @@ def name_pairs(names, threshold):
 
 def fuzzy_survivors(records, threshold):
     """The places of the (name, completeness) records that the sequential procedure keeps."""
-    alive = [True] * len(records)
+    return [place for place, end in enumerate(fuzzy_ends(records, threshold)) if place == end]
+
+
+def fuzzy_ends(records, threshold):
+    """For each record, the place of the survivor that its chain of first losses leads to."""
+    lost_to = {}
     for visitor, (name, completeness) in enumerate(records):
-        rivals = range(visitor + 1, len(records)) if alive[visitor] else ()
+        rivals = () if visitor in lost_to else range(visitor + 1, len(records))
         for rival in rivals:
             rival_name, rival_completeness = records[rival]
-            if alive[rival] and is_similar(name.lower(), rival_name.lower(), threshold):
-                alive[visitor if completeness < rival_completeness else rival] = False
-    return [place for place, is_alive in enumerate(alive) if is_alive]
+            if rival not in lost_to and is_similar(name.lower(), rival_name.lower(), threshold):
+                outcome = (visitor, rival) if completeness < rival_completeness else (rival, visitor)
+                lost_to.setdefault(*outcome)
+
+    def end_of(place):
+        return end_of(lost_to[place]) if place in lost_to else place
+
+    return [end_of(place) for place in range(len(records))]
 
 
 def neighbours_of(edges):
