@@ -13,7 +13,7 @@ pairs of shards are taken in stored passes, each of which shuffles a fixed multi
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,7 +30,6 @@ from catalogspark.llm.small_world import NO_NODE, SmallWorld, layer_sizes
 from catalogspark.operators.columns import stack
 from catalogspark.operators.graphs import connected_components, lowest_linked
 from catalogspark.operators.joins import lookup
-from catalogspark.operators.partitioning import spread
 from catalogspark.session import materialize, materialize_measured
 
 # The graphs use single precision, so they also offer hits this far below the threshold.
@@ -38,9 +37,8 @@ SEARCH_SLACK = 1e-4
 
 COSINES_AT_ONCE = 1 << 20
 
-INDEX = """
-    dimension int, shard int, vec_id long, copies long, vector array<double>,
-    node int, links array<int>, beam int"""
+# What the index holds beside each vector.
+GRAPH = "node int, links array<int>, beam int"
 
 # A row without a vector reports the audit of its task.
 LINKS = "vec_id long, links long, root_id long, recall double, beam long"
@@ -74,8 +72,10 @@ def embedding_duplicates(
     non-finite components, link with nothing, nor do those of different lengths with each other.
     Rows without an id are left out, and rows that share one count once, with the greatest vector.
     """
-    # Adding zero turns -0.0 into 0.0.
-    vector = F.transform(F.col("embedding").cast("array<double>"), lambda value: value + 0.0)
+    # Single precision is widened only inside the tasks. Adding zero turns -0.0 into 0.0.
+    kind = "float" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    zero = F.lit(0).cast(kind)
+    vector = F.transform(F.col("embedding").cast(f"array<{kind}>"), lambda value: value + zero)
     given = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     rows = one_per_id(given, "vec_id", "vector")
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
@@ -123,8 +123,7 @@ def _build_index(
     dimension = F.size("vector").alias("dimension")
     dealt = distinct.select(dimension, shard, "vec_id", "copies", "vector")
     build = partial(_index_shard, threshold=threshold, settings=settings)
-    keys = ["dimension", "shard"]
-    return spread(dealt, *keys).groupBy(keys).applyInArrow(lambda rows: build(rows), INDEX)
+    return _in_own_tasks(dealt, "shard", shards, build, f"{dealt.schema.toDDL()}, {GRAPH}")
 
 
 def _query_every_shard(
@@ -133,17 +132,27 @@ def _query_every_shard(
     """The `LINKS` of each pass. Two shards meet in the pass that the sum of their numbers picks."""
     link = partial(_link_shards, threshold=threshold, settings=settings)
     ends = {"lower": F.least("shard", "other"), "upper": F.greatest("shard", "other")}
-    keys = ["dimension", *ends]
     passes = math.ceil(shards / settings.partners_per_pass)
+    tasks = shards * math.ceil(shards / passes)
+    # A shard's meeting with itself is half the work of another, so those come last.
+    task = F.expr(f"int({tasks - 1} - (upper - lower) DIV {passes} * {shards} - lower)")
     for turn in range(passes):
         others = f"explode(sequence(pmod({turn} - shard, {passes}), {shards - 1}, {passes}))"
         paired = index.withColumn("other", F.expr(others)).withColumns(ends).drop("other")
-        yield spread(paired, *keys).groupBy(keys).applyInArrow(lambda rows: link(rows), LINKS)
+        yield _in_own_tasks(paired.withColumn("task", task), "task", tasks, link, LINKS)
+
+
+def _in_own_tasks(
+    rows: DataFrame, number: str, count: int, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Give each `number` a task. The groups are few and heavy, so hashing would pile some up."""
+    groups = rows.repartitionById(count, number).groupBy(number, "dimension")
+    return groups.applyInArrow(lambda group: work(group), schema)
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The vectors and their lengths. Scaling by a power of two is exact, and prevents overflow."""
-    values = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+    values = pc.list_flatten(rows["vector"]).to_numpy().astype(float).reshape(len(rows), -1)
     scaled = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
     return scaled, np.linalg.norm(scaled, axis=1)
 
@@ -182,7 +191,7 @@ def _index_shard(rows: pa.Table, threshold: float, settings: SearchSettings) ->
 
 
 class _Shard:
-    """The rows of `INDEX` that belong to one graph."""
+    """The rows of the index that belong to one graph."""
 
     def __init__(self, rows: pa.Table, degree: int) -> None:
         rows = rows.sort_by("node")

@@ -97,3 +97,10 @@ def test_odd_rows(spark):
 
 def test_no_vectors(spark):
     assert embedding_duplicates(embeddings(spark, [])).collect() == []
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 2.0**-13]), (3, [1.0, -0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = embedding_duplicates(vectors, threshold=1 - 1e-9)
+    assert dict(found.select("vec_id", "component_id").collect()) == {1: 1, 2: 2, 3: 1}
