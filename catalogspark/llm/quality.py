@@ -92,7 +92,7 @@ def _cutoffs(unseen: DataFrame, settings: QualitySettings) -> DataFrame:
 
 
 def _quantile(name: str, share: float) -> Column:
-    """The upper edge of the bin in which `share` is reached. Tasks shuffle only their histograms."""
+    """The upper edge of the bin in which `share` is reached. Tasks shuffle only histograms."""
     edge = f"ceil(log10({name}) * {BINS_PER_DECADE})"
     reached = F.expr(f"percentile_disc({share}D) WITHIN GROUP (ORDER BY {edge})")
     return F.pow(10, reached / BINS_PER_DECADE)
