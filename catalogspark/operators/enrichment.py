@@ -109,13 +109,14 @@ def enrich_inventory(
     takes no place under the cap and keeps its values; with `refresh`, only until `compounds` has
     an answer. `first_run` numbers, from 1, the runs in which rows were first tried.
     """
-    settled = f"if(checked, struct({', '.join(COMPOUND_COLUMNS)}), NULL) AS settled"
-    progress = earlier.selectExpr("inci_name", "cas", "attempts", "first_run", settled)
-    state = inventory.join(progress, ["inci_name", "cas"], "left").fillna({"attempts": 0})
-    pending = F.expr("cas IS NOT NULL AND settled IS NULL")
+    saved = ["checked AS settled", f"struct({', '.join(COMPOUND_COLUMNS)}) AS saved"]
+    progress = earlier.selectExpr("inci_name", "cas", "attempts", "first_run", *saved)
+    known = inventory.join(progress, ["inci_name", "cas"], "left")
+    state = known.fillna({"attempts": 0, "settled": False})
+    pending = F.expr("cas IS NOT NULL AND NOT settled")
     chosen = state.withColumn("tried", pending & within_cap(state.where(pending), "line_id", cap))
     this_run = earlier.selectExpr("coalesce(max(first_run), 0) + 1").scalar()
-    is_asked = F.expr("tried OR settled IS NOT NULL" if refresh else "tried")
+    is_asked = F.expr("tried OR settled" if refresh else "tried")
     asking = chosen.withColumns(
         {
             "asked": F.when(is_asked, F.col("cas")),
@@ -123,14 +124,13 @@ def enrich_inventory(
         }
     )
     values = (
-        f"if(settled IS NULL OR {IS_SETTLED}, {name}, settled.{name}) AS {name}"
-        for name in COMPOUND_COLUMNS
+        f"if(tried OR {IS_SETTLED}, {name}, saved.{name}) AS {name}" for name in COMPOUND_COLUMNS
     )
     answers = compounds.withColumnRenamed("cas", "asked")
     return lookup(asking, answers, "asked", "line_id").selectExpr(
         *inventory.columns,
         *values,
-        f"settled IS NOT NULL OR {IS_SETTLED} AS checked",
+        f"settled OR {IS_SETTLED} AS checked",
         "attempts + int(tried) AS attempts",
         "first_run",
         "tried",
