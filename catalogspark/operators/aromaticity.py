@@ -17,8 +17,9 @@ AROMATIC_ORDER = 5
 PLACES = "transform(atoms, (atom, at) -> at)"
 
 # Per atom: its bonds that lie on a ring.
-RING_BONDS = """transform(atoms, (atom, at) -> filter(atom.bonds, bond -> atom.on_ring
-    AND exists(ring_atoms, ring -> array_contains(ring, at) AND array_contains(ring, bond.atom))))"""
+RING_BONDS = """transform(atoms, (atom, at) -> filter(atom.bonds, bond ->
+    atom.on_ring AND exists(ring_atoms,
+        ring -> array_contains(ring, at) AND array_contains(ring, bond.atom))))"""
 
 # The lower-case atoms that have a valence left for a double bond.
 SPARE = f"""filter({PLACES}, at -> atoms[at].aromatic
@@ -55,10 +56,13 @@ def _rings(starts: str, size: int, allowed: str = "true") -> str:
         next -> array_append(path, next))))"""
     first = f"cast(transform({starts}, at -> array(at)) AS array<array<int>>)"
     return f"""filter(aggregate(sequence(2, {size}), {first}, (paths, step) -> {longer}), path ->
-        path[1] < path[{size - 1}] AND array_contains(ring_bonds[path[0]].atom, path[{size - 1}]))"""
+        path[1] < element_at(path, -1)
+        AND array_contains(ring_bonds[path[0]].atom, element_at(path, -1)))"""
 
 
-AROMATIC_RINGS = f"concat({_rings('unsaturated', 6, 'next > path[0]')}, {_rings('lone_pairs', 5)})"
+AROMATIC_RINGS = f"""concat(
+    {_rings("unsaturated", 6, allowed="next > path[0]")},
+    {_rings("lone_pairs", 5)})"""
 
 REWRITTEN_ATOMS = f"""transform(atoms, (atom, at) -> named_struct(
     'element', atom.element,

@@ -178,7 +178,8 @@ def _trace_by_name(records: DataFrame, columns: Sequence[str], threshold: float)
     led = contenders.join(ends.toDF("row_order", "target"), "row_order", "left").selectExpr(
         "name", "completeness", "coalesce(target, row_order) AS survivor"
     )
-    names = contenders.select("row_order", clean_name("raw_name")).toDF("survivor", "canonical_name")
+    survivor = F.col("row_order").alias("survivor")
+    names = contenders.select(survivor, clean_name("raw_name").alias("canonical_name"))
     outcomes = materialize(lookup(led, names, "survivor", "name"))
     named = _without_number(records, columns)
     return lookup(named, outcomes, ["name", "completeness"], "row_order").selectExpr(

@@ -185,8 +185,9 @@ def computed_structure_search(
     """
     structures = _named_structures(spark, data_dir, settings)
     saved = Store(spark, settings.out_dir).table(SAVED_FINGERPRINTS)
-    is_current = saved.exists() and saved.built_from() == signature(spark, structures.inputFiles())
-    index = saved.read() if is_current and not settings.fresh else fingerprint_structures(structures)
+    built_from = None if settings.fresh else saved.built_from()
+    is_current = built_from and built_from == signature(spark, structures.inputFiles())
+    index = saved.read() if is_current else fingerprint_structures(structures)
     return nearest_ingredients(fingerprint_structures(_structure_requests(spark, data_dir)), index)
 
 

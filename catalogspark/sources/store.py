@@ -94,7 +94,7 @@ class Table:
             self._describe(StructType.fromDDL(schema), folder)
 
     def mark_built_from(self, inputs: str) -> None:
-        """Note a signature of the inputs beside the current version. The next one starts without."""
+        """Note a signature of the inputs beside the current version, and only that one."""
         self.files.write_text(f"{self.current_folders()[-1]}/{BUILT_FROM}", inputs)
 
     def built_from(self) -> str | None:

@@ -43,8 +43,10 @@ def fuzzy_ends(records, threshold):
         for rival in rivals:
             rival_name, rival_completeness = records[rival]
             if rival not in lost_to and is_similar(name.lower(), rival_name.lower(), threshold):
-                outcome = (visitor, rival) if completeness < rival_completeness else (rival, visitor)
-                lost_to.setdefault(*outcome)
+                if completeness < rival_completeness:
+                    lost_to.setdefault(visitor, rival)
+                else:
+                    lost_to[rival] = visitor
 
     def end_of(place):
         return end_of(lost_to[place]) if place in lost_to else place

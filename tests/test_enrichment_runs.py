@@ -35,8 +35,8 @@ def test_runs_go_on_from_another_job_and_try_no_checked_row_again(
     for name in ("found", "not_found"):
         assert third["totals"][name] == second["totals"][name] + third["this_run"][name]
 
-    changed = enrichment.known_compounds(spark, small_dir).selectExpr("* EXCEPT (cid)", "'0' AS cid")
-    answered = changed.where("outcome <> 'unanswered'")
+    known = enrichment.known_compounds(spark, small_dir).where("outcome <> 'unanswered'")
+    answered = known.selectExpr("* EXCEPT (cid)", "'0' AS cid")
     all_at_once = replace(settings, targets_per_run=None)
     again = enrichment.enrich_in_runs(store, answered, all_at_once)
     assert_same_rows(

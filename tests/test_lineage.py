@@ -26,7 +26,8 @@ def expected_lineage(data_dir):
 
     def traced(row, fate, end):
         name = row["ingredient_name"] if row["inci_name"] is None else row["inci_name"]
-        return row["source"], row["origin_id"], row["row_no"], name, fate, end["number"], end["name"]
+        origin = row["source"], row["origin_id"], row["row_no"]
+        return *origin, name, fate, end["number"], end["name"]
 
     unnumbered = groups.pop("")
     ends = brute_force.fuzzy_ends([(row["name"], completeness(row)) for row in unnumbered], 0.95)
