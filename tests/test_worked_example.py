@@ -144,6 +144,10 @@ EXPECTED = {
         "cas smiles checked",
         [(GLYCOL, "C", True), (GLY, None, True), (None, None, False)],
     ),
+    "inventory_enrich_resume": (
+        "line_id cid checked first_run",
+        [(3, "7", True, 1), (4, None, True, 2), (9, None, False, None)],
+    ),
     "enrich_next_batch": ("ingredient_id position pending_total", [(2, 1, 2), (4, 2, 2)]),
     "enrich_resume": (
         "ingredient_id smiles checked",
