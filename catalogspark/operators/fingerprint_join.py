@@ -62,7 +62,8 @@ FEW_TILES = 4
 def build_index(ingredients: DataFrame, structures: DataFrame) -> DataFrame:
     """The ingredients whose structure has a fingerprint, even an empty one, with its `bits`."""
     known = structures.where("bits IS NOT NULL").select("smiles", "bits").dropDuplicates(["smiles"])
-    found = lookup(ingredients, known, "smiles", "ingredient_id", "inner")
+    sought = ingredients.dropna(subset="smiles")
+    found = lookup(sought, known, "smiles", "ingredient_id", "inner", hot_keys_apart=True)
     return found.select(*ingredients.columns, bit_set("bits").alias("bits"))
 
 
@@ -95,9 +96,18 @@ class FingerprintGroups:
         return cls(rows, count, member_id)
 
     def label(self, index: DataFrame) -> DataFrame:
-        """Replace `bits` by `group_id` and `members`, which are null for an empty fingerprint."""
-        groups = self.rows.select("bits", "group_id", "members")
-        return lookup(index, groups, "bits", self.member_id).drop("bits")
+        """Replace `bits` by `group_id` and `members`, which are null for an empty fingerprint.
+
+        `index` holds rows that were grouped. One without copies is its own group, so only the
+        groups of several members are joined.
+        """
+        copied = self.rows.where("members > 1").select("bits", "group_id", "members")
+        has_bits = F.size("bits") > 0
+        group = {
+            "group_id": F.when(has_bits, F.coalesce("group_id", self.member_id)),
+            "members": F.when(has_bits, F.coalesce("members", F.lit(1))),
+        }
+        return lookup(index, copied, "bits", self.member_id).withColumns(group).drop("bits")
 
     def similar(
         self,
@@ -110,6 +120,7 @@ class FingerprintGroups:
 
         `labels` has rows of a `group_id`, a `label` and its `terms` there. With them, a pair may be
         missed unless it shares a label under which `a.terms` and `b.terms` satisfy `wanted`.
+        Groups without a label are left out, and the others come with their terms `by_label`.
         """
         least = threshold - MARGIN
         rarest_first = None if threshold >= PARTS_FROM_THRESHOLD else self._rarest_first()
@@ -118,14 +129,17 @@ class FingerprintGroups:
             start = _in_one_bucket(groups)
             if labels is not None:
                 item = F.col("item").withField("terms", F.col("terms"))
-                labelled = start.join(labels, "group_id")
+                labelled = start.selectExpr(
+                    "* EXCEPT (by_label)", "explode(by_label) AS (label, terms)"
+                )
                 start = labelled.withColumns({"bucket": F.xxhash64("label"), "item": item})
             if rarest_first is None:
                 return _split_by_parts(_in_two_classes(start), 0, least)
             return _by_rare_pairs(start, rarest_first, least)
 
         split = _split_by_parts if rarest_first is None else _split_other_keys
-        return self._compared(keyed, partial(split, least=least), threshold, tile, wanted)
+        searched = self if labels is None else self._with_labels(labels)
+        return searched._compared(keyed, partial(split, least=least), threshold, tile, wanted)
 
     def probably_similar(
         self, threshold: float, band_size: int = DEFAULTS.band_size, tile: int = TILE
@@ -140,6 +154,12 @@ class FingerprintGroups:
         split = partial(_split_other_keys, least=threshold - MARGIN)
         return self._compared(keyed, split, threshold, tile)
 
+    def _with_labels(self, labels: DataFrame) -> FingerprintGroups:
+        """Join the labels once, since every join to them shuffles all fingerprints."""
+        by_label = F.map_from_entries(F.collect_list(F.struct("label", "terms"))).alias("by_label")
+        labelled = self.rows.join(labels.groupBy("group_id").agg(by_label), "group_id")
+        return FingerprintGroups(*materialize_counted(labelled), self.member_id)
+
     def _rarest_first(self) -> Column:
         """`bits` sorted by how many groups have them. One count per position is collected."""
         positions = self.rows.selectExpr("explode(bits) AS bit")
@@ -164,8 +184,9 @@ class FingerprintGroups:
             one_in = max(tile // SIGHTINGS_PER_TILE, 1)
             sample = keyed(sample_for_sizing(self.rows, "group_id", one_in))
             sighted = meetings(sample, self.count // one_in, accept, split, tile)
-            centres, found = materialize_counted(keyed(self._family_centres(sighted)))
+            centre_ids, found = materialize_counted(self._family_centres(sighted))
             if found:
+                centres = materialize(keyed(self.rows.join(centre_ids, "group_id", "semi")))
                 everyone = _as_side(keyed(self.rows), "a")
                 around = lookup(everyone, _as_side(centres, "b"), "bucket", "a", "inner")
                 # Comparing whole items also stops Spark from pruning their fields, which it gets
@@ -177,11 +198,12 @@ class FingerprintGroups:
         )
         return SimilarGroups(groups, materialize(tiles.distinct()), threshold, found > 0)
 
-    def _family_centres(self, sighted: DataFrame) -> DataFrame:
+    @staticmethod
+    def _family_centres(sighted: DataFrame) -> DataFrame:
         """The lowest partner of each group that has several even among the pairs of a sample."""
         ends = F.min("a.id").alias("group_id"), F.max("a.id").alias("last")
         partners = sighted.groupBy("b.id").agg(*ends)
-        return self.rows.join(partners.where("group_id < last"), "group_id", "semi")
+        return partners.where("group_id < last").select("group_id").distinct()
 
     def _in_family_blocks(self, around: DataFrame, tile: int) -> DataFrame:
         """Cut the groups `a` with the same lowest centre `b` into blocks with positive numbers."""
@@ -209,8 +231,8 @@ class SimilarGroups:
     def pairs(self, details: DataFrame | None = None) -> DataFrame:
         """Each similar pair once, as `a` and `b`, with `shared_bits` and `similarity`.
 
-        Both have their `group_id`, and the columns of their row in `details`. A group without such
-        a row is left out.
+        Both have their `group_id`, any terms `by_label`, and the columns of their row in `details`.
+        A group without such a row is left out.
         """
         described, fields = self._described(details)
         member = F.struct(F.struct(*fields).alias("group"), "bits")
@@ -222,7 +244,9 @@ class SimilarGroups:
             both = spread(with_first, "block_b").join(blocks.toDF("block_b", "listed_b"), "block_b")
             return both.selectExpr("listed_a", "listed_b", "block_a = block_b AS same")
 
-        found = _compare_singly(filled(self.tiles.where("block_b <= 0")), self.threshold)
+        # With the same filter on both blocks, one shuffle of the blocks serves both joins.
+        of_singles = filled(self.tiles.where("block_a <= 0 AND block_b <= 0"))
+        found = _compare_singly(of_singles, self.threshold)
         if not self.has_families:
             return found
         compare = partial(_compare_as_matrices, threshold=self.threshold)
@@ -238,10 +262,10 @@ class SimilarGroups:
         return self.pairs(details).selectExpr(both_ways, "similarity").union(itself)
 
     def _described(self, details: DataFrame | None) -> tuple[DataFrame, list[str]]:
-        located = self.groups.select("group_id", "block", "bits")
-        if details is None:
-            return located, ["group_id"]
-        return located.join(details, "group_id"), details.columns
+        described = self.groups.drop("members", "item")
+        if details is not None:
+            described = described.join(details, "group_id")
+        return described, described.drop("block", "bits").columns
 
 
 def _compare_singly(tiles: DataFrame, threshold: float) -> DataFrame:

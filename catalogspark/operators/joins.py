@@ -24,18 +24,31 @@ SHARES_PER_TASK = 8
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    hot_keys_apart: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row, or a few, for each key.
 
     A table within the session's broadcast limit is left to Spark to broadcast. Otherwise the rows
     of each frequent key, null included, are dealt out by `spread_by`, a column that varies among
     them, and only those keys' table rows are copied. `how` is "left", "inner", "semi" or "anti".
+
+    Dealing out shuffles the whole table again, even one just grouped by the key. `hot_keys_apart`
+    avoids that by broadcasting the table rows of the frequent keys, of which there are at most
+    `MOST_SALTED_KEYS`. Both inputs are then read twice, so it suits those that are cheap to read.
     """
     keys = [on] if isinstance(on, str) else list(on)
     shares = {} if within_broadcast_limit(table) else _hot_key_shares(rows, keys, spread_by)
     if not shares:
         return rows.join(table, keys, how)
+    if hot_keys_apart:
+        is_hot = F.xxhash64(*keys).isin(*shares)
+        hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+        return rows.where(~is_hot).join(table, keys, how).union(hot)
     share_count = mapped(F.xxhash64(*keys), shares, 1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), share_count))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), share_count - 1)))

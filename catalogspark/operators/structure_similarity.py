@@ -225,16 +225,15 @@ def substitutes(priced: DataFrame, threshold: float, tile: int = TILE) -> DataFr
         )
     )
     terms = F.struct(F.min("offer").alias("offer"), F.max("price").alias("dearest")).alias("terms")
-    labels = materialize(roles.groupBy("group_id", F.col("role").alias("label")).agg(terms))
+    labels = roles.groupBy("group_id", F.col("role").alias("label")).agg(terms)
     undercuts = F.expr(
         "a.terms.offer.offer_price < b.terms.dearest OR b.terms.offer.offer_price < a.terms.dearest"
     )
-    by_role = F.map_from_entries(F.collect_list(F.struct("label", "terms"))).alias("by_role")
     offered = (
         groups.similar(threshold, tile, labels, undercuts)
-        .reach(labels.groupBy("group_id").agg(by_role))
-        .selectExpr("own", "similarity", "explode(other.by_role) AS (role, terms)")
-        .where("terms.offer.offer_price < own.by_role[role].dearest")
+        .reach()
+        .selectExpr("own", "similarity", "explode(other.by_label) AS (role, terms)")
+        .where("terms.offer.offer_price < own.by_label[role].dearest")
         .selectExpr("own.group_id", "role", "terms.offer.*", "-similarity AS distance")
     )
     choices = materialize(
