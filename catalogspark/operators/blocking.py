@@ -13,11 +13,11 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogspark.operators.columns import stack
-from catalogspark.operators.partitioning import sample_for_sizing
+from catalogspark.operators.partitioning import sample_for_sizing, spread
 from catalogspark.session import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,12 @@ def matching_pairs(
 
 
 def meetings(
-    entries: DataFrame, item_count: int, accept: Column, split: Split, tile: int = TILE
+    entries: DataFrame,
+    item_count: int,
+    accept: Column,
+    split: Split,
+    tile: int = TILE,
+    rank: Column | None = None,
 ) -> DataFrame:
     """The pairs of items, as `a` and `b`, that satisfy `accept`, once for each bucket they share.
 
@@ -72,17 +77,45 @@ def meetings(
         split: Given some entries and the number of the split, returns their entries in finer
             buckets, such that wanted pairs still share one.
         tile: The number of items on each side of a tile.
+        rank: If every entry is `as_b`, a value that is never higher for `a` than for `b` in an
+            accepted pair. Outside crowded buckets, one shuffle then serves both sides.
     """
-    if item_count > FEW_TILES * tile:
-        entries = _relieve_crowding(entries, split, tile)
+    levels = _cheapest_levels(entries, split, tile) if item_count > FEW_TILES * tile else []
+    if rank is None:
+        return _joined(_relieve_crowding(entries, levels, split), accept, tile)
+    if not levels or not levels[0].crowded_entries:
+        return _paired_in_order(entries, accept, rank)
+    crowded = _relieve_crowding(entries.join(levels[0].crowded, "bucket", "semi"), levels, split)
+    roomy = entries.join(levels[0].crowded, "bucket", "anti")
+    return _joined(crowded, accept, tile).union(_paired_in_order(roomy, accept, rank))
+
+
+def _joined(entries: DataFrame, accept: Column, tile: int) -> DataFrame:
     # Spark's size estimates ignore how entries multiply, so it must not choose to broadcast them.
     side_a, side_b = _side(entries, "a", "b", tile), _side(entries, "b", "a", tile).hint("merge")
     return side_a.join(side_b, "bucket").where(accept).select("a", "b")
 
 
-def _relieve_crowding(entries: DataFrame, split: Split, tile: int) -> DataFrame:
+def _paired_in_order(entries: DataFrame, accept: Column, rank: Column) -> DataFrame:
+    """Pair each entry with side `a` up to its rank: a short list, if the bucket is not crowded."""
+    # Each item stands in one of two columns, so that the window's sort holds it only once.
+    sides = spread(entries, "bucket").withColumns(
+        {"either": F.expr("if(as_a, item, NULL)"), "only_b": F.expr("if(as_a, NULL, item)")}
+    )
+    so_far = Window.partitionBy("bucket").orderBy(rank)
+    return (
+        sides.withColumn("side_a", F.collect_list("either").over(so_far))
+        .selectExpr("side_a", "coalesce(either, only_b) AS b")
+        .selectExpr("explode(side_a) AS a", "b")
+        .where(accept)
+    )
+
+
+def _relieve_crowding(entries: DataFrame, levels: list[_Level], split: Split) -> DataFrame:
     """The entries after splitting. Buckets that are still crowded get `size_a` and `size_b`."""
-    *coarser, finest = _cheapest_levels(entries, split, tile)
+    if not levels:
+        return entries
+    *coarser, finest = levels
     settled = []
     for depth, level in enumerate(coarser, 1):
         settled.append(entries.join(level.crowded, "bucket", "anti"))

@@ -138,8 +138,9 @@ class FingerprintGroups:
             return _by_rare_pairs(start, rarest_first, least)
 
         split = _split_by_parts if rarest_first is None else _split_other_keys
+        rank = None if rarest_first is None else F.col("item.size")
         searched = self if labels is None else self._with_labels(labels)
-        return searched._compared(keyed, partial(split, least=least), threshold, tile, wanted)
+        return searched._compared(keyed, partial(split, least=least), threshold, tile, wanted, rank)
 
     def probably_similar(
         self, threshold: float, band_size: int = DEFAULTS.band_size, tile: int = TILE
@@ -176,6 +177,7 @@ class FingerprintGroups:
         threshold: float,
         tile: int,
         wanted: Column | None = None,
+        rank: Column | None = None,
     ) -> SimilarGroups:
         near = _may_be_similar(threshold)
         accept = near & F.expr("a < b") if wanted is None else near & F.expr("a < b") & wanted
@@ -183,7 +185,7 @@ class FingerprintGroups:
         if self.count > FEW_TILES * tile:
             one_in = max(tile // SIGHTINGS_PER_TILE, 1)
             sample = keyed(sample_for_sizing(self.rows, "group_id", one_in))
-            sighted = meetings(sample, self.count // one_in, accept, split, tile)
+            sighted = meetings(sample, self.count // one_in, accept, split, tile, rank)
             centre_ids, found = materialize_counted(self._family_centres(sighted))
             if found:
                 centres = materialize(keyed(self.rows.join(centre_ids, "group_id", "semi")))
@@ -193,7 +195,7 @@ class FingerprintGroups:
                 # wrong below several generators.
                 groups = self._in_family_blocks(around.where(near | F.expr("a = b")), tile)
         placed = groups.withColumn("item", F.col("item").withField("block", F.col("block")))
-        tiles = meetings(keyed(placed), self.count, accept, split, tile).selectExpr(
+        tiles = meetings(keyed(placed), self.count, accept, split, tile, rank).selectExpr(
             "least(a.block, b.block) AS block_a", "greatest(a.block, b.block) AS block_b"
         )
         return SimilarGroups(groups, materialize(tiles.distinct()), threshold, found > 0)
@@ -334,8 +336,10 @@ def _by_rare_pairs(entries: DataFrame, rarest_first: Column, least: float) -> Da
         f"item.size - int(ceil(item.size * {shared}D)) + {BIT_CLASSES + 1}"
         for shared in (least, 2 * least / (1 + least))
     )
+    prefixes = with_costly_columns(entries, rare=F.slice(rarest_first, 1, F.expr(as_larger)))
+    # Each row becomes dozens of entries, too many for the few tasks that scan the groups.
     return (
-        with_costly_columns(entries, rare=F.slice(rarest_first, 1, F.expr(as_larger)))
+        spread(prefixes, "group_id")
         .selectExpr("*", "posexplode(rare) AS (at, bit)")
         .selectExpr("*", f"explode(slice(rare, 1, at + int({as_larger} > item.size))) AS partner")
         .where(f"pmod(bit, {BIT_CLASSES}) = pmod(partner, {BIT_CLASSES})")

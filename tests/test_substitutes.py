@@ -5,7 +5,9 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from catalogspark.operators.blocking import meetings
 from catalogspark.operators.fingerprint_join import FingerprintGroups, build_index
 from catalogspark.operators.structure_similarity import substitutes
 from catalogspark.session import materialize
@@ -109,3 +111,22 @@ def test_fingerprints_are_shuffled_once_for_each_step(priced, shuffles_of):
     with_bits = sum("bits" in columns for columns in shuffles)
     assert with_bits == grouping + labelling_copies + joining_roles
     assert sum("block" in columns for columns in shuffles) == 1
+
+
+def test_both_sides_of_a_bucket_share_one_shuffle(priced, shuffles_of):
+    shuffles = shuffles_of(lambda: substitutes(priced, 0.7))
+    assert sum("bucket" in columns and "rare" not in columns for columns in shuffles) == 1
+
+
+@pytest.mark.parametrize("tile", [1024, 16], ids=["no crowded bucket", "one crowded bucket"])
+def test_ranked_entries_meet_as_they_do_in_a_join(spark, tile):
+    entries = spark.range(600).selectExpr(
+        "if(id % 5 = 0, -1, id % 97) AS bucket",
+        "named_struct('size', id % 4, 'id', id % 388) AS item",
+        "id % 3 > 0 AND id % 97 > 0 AS as_a",
+        "true AS as_b",
+    )
+    side_a = entries.where("as_a").selectExpr("bucket", "item AS a")
+    joined = side_a.join(entries.selectExpr("bucket", "item AS b"), "bucket").where("a < b")
+    met = meetings(entries, 600, F.expr("a < b"), lambda rows, _: rows, tile, F.col("item.size"))
+    assert tuples(met) == tuples(joined.drop("bucket"))
