Count the duplicates of export_summary by row digest

Symptom: export_summary wrote and read 82 MB of shuffle for 27 MB of input.
Evidence: One exchange carried nearly all of it: 658,624 whole rows of 17 columns, grouped only to count their copies.
Fix: Rows are grouped by their source, their missing columns and a full SHA-256 of an unambiguous encoding that keeps null, empty text, NaN, raw bytes and microseconds apart. Copies still collapse before the shuffle, the table is still scanned once, and nothing is broadcast.
Effect: at 1 GB of input CPU 126 -> 142 s, shuffle 0.83 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 394 -> 372 s, shuffle 4.97 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 169 -> 163 s, shuffle 0.82 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -9,30 +9,52 @@ from pyspark.sql import functions as F
 
 from catalogspark.operators.columns import without_nans
 
+# For the types that go into a row's digest, a text that is equal just where the values are.
+# Adding zero turns -0.0 into 0.0, and a local time could stand for two instants.
+EXACT_TEXT = {
+    **dict.fromkeys(["string", "boolean", "int", "bigint"], "string(`{}`)"),
+    **dict.fromkeys(["float", "double"], "string(`{}` + 0D)"),
+    "timestamp": "string(unix_micros(`{}`))",
+}
+
 
 def count_by_source(rows: DataFrame, find_duplicates: bool) -> DataFrame:
     """Per `source`, if there is such a column: `rows`, `duplicated` and each column's `missing`.
 
-    Finding duplicated rows shuffles the distinct rows; without it, this is one scan.
+    Finding duplicated rows shuffles a digest of each distinct row. Either way, this is one scan.
     """
     names = rows.columns
+    identity = _identity(rows) if find_duplicates else {}
+    source = "source" if "source" in names else "string(NULL)"
+    gaps = ", ".join(f"isnull(`{name}`)" for name in names)
+    brief = without_nans(rows.withColumns(identity)).selectExpr(
+        f"{source} AS source", f"array({gaps}) AS gaps", *identity
+    )
     if find_duplicates:
-        weighted = rows.groupBy(names).agg(F.count("*").alias("_copies"))
+        weighted = brief.groupBy(brief.columns).agg(F.count("*").alias("_copies"))
     else:
-        weighted = rows.withColumn("_copies", F.lit(1))
-    missing = ", ".join(f"sum(nvl2(`{name}`, 0, _copies)) AS `{name}`" for name in names)
-    source = "source" if "source" in names else "string(NULL)"
-    return (
-        without_nans(weighted)
-        .groupBy(F.expr(f"{source} AS source"))
-        .agg(
-            F.sum("_copies").alias("rows"),
-            F.expr("sum(_copies - 1) AS duplicated"),
-            F.expr(f"struct({missing}) AS missing"),
-        )
+        weighted = brief.withColumn("_copies", F.lit(1))
+    missing = (f"sum(if(gaps[{at}], _copies, 0)) AS `{name}`" for at, name in enumerate(names))
+    return weighted.groupBy("source").agg(
+        F.sum("_copies").alias("rows"),
+        F.expr("sum(_copies - 1) AS duplicated"),
+        F.expr(f"struct({', '.join(missing)}) AS missing"),
     )
 
 
+def _identity(rows: DataFrame) -> dict[str, Column]:
+    """Columns in which only equal rows agree: a SHA-256 digest, and values of any other type."""
+    # As binary, text keeps any bytes that are not valid UTF-8.
+    texts = [
+        F.expr(EXACT_TEXT[kind].format(name)).cast("binary")
+        for name, kind in rows.dtypes
+        if kind in EXACT_TEXT
+    ]
+    others = [name for name, kind in rows.dtypes if kind not in EXACT_TEXT]
+    digest = F.unhex(F.sha2(F.to_json(F.array(texts)), 256))
+    return {"_digest": digest, **{f"_value_{at}": F.col(name) for at, name in enumerate(others)}}
+
+
 def totals(columns: Sequence[str]) -> dict[str, Column]:
     """Aggregates over `count_by_source` that describe the whole table. `missing_pct` is a list."""
 
